@@ -1,0 +1,99 @@
+"""What a stream computes for the recent candles of one series, where Spark has no row windows.
+
+A step is given the candles in time order, how many of them are ``settled``, and the first one that is new or has changed.
+It returns which rows it has results for, those results, and its memory. Afterwards the stream forgets all settled
+candles but the last ``reach``.
+"""
+
+from dataclasses import dataclass
+
+import numpy as np
+from numpy.lib.stride_tricks import sliding_window_view
+
+from wickline.kernels.averages import Ema, Macd
+from wickline.schemas import OHLCV, SERVING_FEATURES, Fields, forward_columns, typed
+
+Memory = list[list[float]] | None
+Result = tuple[slice, dict[str, np.ndarray], Memory]
+
+
+@dataclass(frozen=True)
+class TargetStep:
+    """The close ``horizon`` candles ahead, for every candle that has one."""
+
+    horizon: int
+
+    inputs = ("close",)
+
+    @property
+    def reach(self) -> int:
+        return self.horizon
+
+    @property
+    def outputs(self) -> Fields:
+        return typed(("close", forward_columns(self.horizon)[0]), "double")
+
+    def __call__(self, values: np.ndarray, settled: int, changed: int, memory: Memory) -> Result:
+        closes = values[:, 0]
+        rows = slice(max(changed - self.horizon, 0), max(len(closes) - self.horizon, 0))
+        return rows, dict(zip(self.outputs, (closes, closes[self.horizon :]))), None
+
+
+class ServingStep:
+    """The serving profile, and ``fallback`` until the series has had a complete row.
+
+    The memory holds the averages' states before the oldest kept candle, and whether a settled row was complete.
+    """
+
+    inputs = OHLCV
+    reach = 49
+    outputs = typed(SERVING_FEATURES, "double") | {"fallback": "boolean"}
+    averages = (Ema(14, adjusted=True), Ema(50, adjusted=True), Macd(adjusted=True))
+
+    def __call__(self, values: np.ndarray, settled: int, changed: int, memory: Memory) -> Result:
+        *states, (was_complete,) = memory or [*(average.start for average in self.averages), [False]]
+        columns = dict(zip(self.inputs, values.T))
+        closes = columns["close"]
+        with np.errstate(all="ignore"):
+            columns |= _bounded_indicators(closes)
+        forgotten = closes[: max(settled - self.reach, 0)]
+        memory = []
+        for average, state in zip(self.averages, states):
+            columns.update(zip(average.columns, average.run(closes, state)[0]))
+            memory.append([float(part) for part in average.run(forgotten, state)[1]])
+
+        columns = {name: _finite(column) for name, column in columns.items()}
+        complete = ~np.isnan(list(columns.values())).any(axis=0) | bool(was_complete)
+        columns["fallback"] = ~np.logical_or.accumulate(complete)
+        return slice(changed, None), columns, [*memory, [float(complete[:settled].any())]]
+
+
+def _bounded_indicators(closes: np.ndarray) -> dict[str, np.ndarray]:
+    previous = np.concatenate(([np.nan], closes[:-1]))
+    returns, changes = _finite(closes / previous) - 1, closes - previous
+    gain, loss = (_trailing(np.maximum(sign * changes, 0), 14).mean(axis=1) for sign in (1, -1))
+    band = _trailing(closes, 20)
+    middle, spread = band.mean(axis=1), 2 * (band - closes[:, None]).std(axis=1, ddof=1)
+    return {
+        "return": returns,
+        "log_return": np.log(closes) - np.log(previous),
+        "volatility": _trailing(returns, 14).std(axis=1, ddof=1),
+        "sma_14": _trailing(closes, 14).mean(axis=1),
+        "sma_50": _trailing(closes, 50).mean(axis=1),
+        "rsi": 100 - 100 / (1 + gain / (loss + 1e-9)),
+        "bb_upper": middle + spread,
+        "bb_lower": middle - spread,
+        "bb_width": 2 * spread,
+    }
+
+
+def _trailing(values: np.ndarray, length: int) -> np.ndarray:
+    """For each row its last ``length`` values. A missing one makes any aggregate over them NaN."""
+    return sliding_window_view(np.concatenate((np.full(length - 1, np.nan), values)), length)
+
+
+def _finite(values: np.ndarray) -> np.ndarray:
+    return np.where(np.isfinite(values), values, np.nan)
+
+
+Step = TargetStep | ServingStep
