@@ -1,127 +1,94 @@
-"""Indicators that look at a bounded number of neighbouring candles, as window expressions.
+"""Indicators that look at a bounded number of neighbouring candles, as SQL window expressions.
 
 Windows count rows, not time, so they span holes in a series. A window of n rows has a value only when all n inputs
 do. Each indicator states how far it reaches, which lets a long series be computed in overlapping blocks.
 """
 
-from collections.abc import Callable
-from dataclasses import dataclass, replace
+from dataclasses import dataclass, field, replace
 
-from pyspark.sql import Column, WindowSpec
-from pyspark.sql import functions as F
-
-from wickline.functions.numbers import finite
 from wickline.schemas import forward_columns
 from wickline.settings import DEFAULT_HORIZON
 
-# The column in which the operator that applies indicators provides the close of the row before.
-PREVIOUS_CLOSE = "_previous_close"
+# Columns that every formula may use besides ``close``. ``{series}`` stands for the partitioning and order of a window.
+HELPERS = {"_previous": "lag(close) OVER ({series})", "_row": "row_number() OVER ({series})"}
 # Keeps the relative strength defined for a window without losses.
-_RSI_EPSILON = 1e-9
+RSI_EPSILON = 1e-9
+
+_RETURN = "try_divide(close, _previous) - 1"
+_LOG_RETURN = "ln(try_divide(close, _previous))"
 
 
 @dataclass(frozen=True)
 class Windowed:
-    """An indicator in two steps, so that each window aggregate is evaluated once however often it is used.
+    """``measures`` are window aggregates, and ``columns`` the formulas that refer to them as ``{name}``.
 
-    ``measure`` gives the aggregates over a series ordered by the window; ``finish`` turns them into named columns.
+    Each distinct measure is evaluated once, however many formulas use it. A result that isn't finite becomes null.
     """
 
-    measure: Callable[[WindowSpec], list[Column]]
-    finish: Callable[..., dict[str, Column]]
+    columns: dict[str, str]
+    measures: dict[str, str] = field(default_factory=dict)
     behind: int = 0
     ahead: int = 0
 
     def prefixed(self, prefix: str) -> "Windowed":
         """The same indicator under other names, to compute two variants side by side."""
-
-        def finish(*measures: Column) -> dict[str, Column]:
-            return {prefix + name: column for name, column in self.finish(*measures).items()}
-
-        return replace(self, finish=finish)
+        return replace(self, columns={prefix + name: formula for name, formula in self.columns.items()})
 
 
 def returns(subtract_logs: bool = False) -> Windowed:
     """``return`` and ``log_return`` since the previous candle. Subtracting logs needs both closes positive."""
-
-    def finish() -> dict[str, Column]:
-        log_return = F.log("close") - F.log(PREVIOUS_CLOSE) if subtract_logs else F.log(_growth())
-        return {"return": _growth() - 1, "log_return": log_return}
-
-    return Windowed(lambda series: [], finish, behind=1)
+    log_return = "ln(close) - ln(_previous)" if subtract_logs else _LOG_RETURN
+    return Windowed({"return": _RETURN, "log_return": log_return}, behind=1)
 
 
 def volatility(length: int = 14, of_log_returns: bool = True) -> Windowed:
     """``volatility``: the sample deviation of the last ``length`` returns, not annualised."""
-
-    def measure(series: WindowSpec) -> list[Column]:
-        return [_trailing(F.stddev_samp, F.log(_growth()) if of_log_returns else _growth() - 1, series, length)]
-
-    return Windowed(measure, lambda deviation: {"volatility": finite(deviation)}, behind=length)
+    deviation = _trailing("stddev_samp", _LOG_RETURN if of_log_returns else _RETURN, length)
+    return Windowed({"volatility": "{deviation}"}, {"deviation": deviation}, behind=length)
 
 
 def sma(length: int = 14) -> Windowed:
     """``sma_<length>``: the mean of the last ``length`` closes."""
-    return Windowed(
-        lambda series: [_trailing(F.avg, F.col("close"), series, length)],
-        lambda mean: {f"sma_{length}": finite(mean)},
-        behind=length - 1,
-    )
+    return Windowed({f"sma_{length}": "{mean}"}, {"mean": _trailing_mean("close", length)}, behind=length - 1)
 
 
 def rsi(length: int = 14, missing_is_flat: bool = True) -> Windowed:
     """``rsi`` from the plain means of gains and losses. An unknown change counts as none, or voids the window."""
-
-    def measure(series: WindowSpec) -> list[Column]:
-        change = finite(F.col("close") - F.col(PREVIOUS_CLOSE))
-        zero = F.lit(0.0)
-        frame = series.rowsBetween(1 - length, 0)
-        return [
-            F.count(zero if missing_is_flat else change).over(frame),
-            F.avg(F.greatest(change, zero)).over(frame),
-            F.avg(F.greatest(-change, zero)).over(frame),
-        ]
-
-    def finish(changes: Column, gain: Column, loss: Column) -> dict[str, Column]:
-        return {"rsi": F.when(changes == length, finite(100 - 100 / (1 + gain / (loss + _RSI_EPSILON))))}
-
-    return Windowed(measure, finish, behind=length)
+    change = "coalesce(close - _previous, 0)" if missing_is_flat else "(close - _previous)"
+    measures = {
+        "gain": _trailing_mean(f"IF({change} < 0, 0, {change})", length),
+        "loss": _trailing_mean(f"IF({change} > 0, 0, -{change})", length),
+    }
+    return Windowed({"rsi": f"100 - 100 / (1 + {{gain}} / ({{loss}} + {RSI_EPSILON}))"}, measures, behind=length)
 
 
 def bollinger(length: int = 20, deviations: float = 2.0, relative_width: bool = True) -> Windowed:
     """``bb_upper``, ``bb_lower`` and their distance ``bb_width``, as a share of the mean or in price units."""
-
-    def measure(series: WindowSpec) -> list[Column]:
-        frame = series.rowsBetween(1 - length, 0)
-        return [_trailing(F.avg, F.col("close"), series, length), F.stddev_samp("close").over(frame) * deviations]
-
-    def finish(mean: Column, reach: Column) -> dict[str, Column]:
-        upper, lower = mean + reach, mean - reach
-        width = F.try_divide(upper - lower, mean) if relative_width else upper - lower
-        return {"bb_upper": finite(upper), "bb_lower": finite(lower), "bb_width": finite(width)}
-
-    return Windowed(measure, finish, behind=length - 1)
+    measures = {
+        "mean": _trailing_mean("close", length),
+        "reach": f"{deviations}D * {_trailing('stddev_samp', 'close', length)}",
+    }
+    width = "try_divide(2 * {reach}, {mean})" if relative_width else "2 * {reach}"
+    columns = {"bb_upper": "{mean} + {reach}", "bb_lower": "{mean} - {reach}", "bb_width": width}
+    return Windowed(columns, measures, behind=length - 1)
 
 
 def forward_targets(horizon: int = DEFAULT_HORIZON) -> Windowed:
     """The close ``horizon`` candles ahead and the return up to it."""
-    target_name, return_name = forward_columns(horizon)
-    return Windowed(
-        lambda series: [F.lead("close", horizon).over(series)],
-        lambda target: {target_name: target, return_name: forward_return(F.col("close"), target)},
-        ahead=horizon,
-    )
+    columns = dict(zip(forward_columns(horizon), ("{target}", forward_return("{target}"))))
+    return Windowed(columns, {"target": f"lead(close, {horizon}) OVER ({{series}})"}, ahead=horizon)
 
 
-def forward_return(close: Column, target: Column) -> Column:
-    """The return from ``close`` to ``target``. ``target / close - 1`` would put 100 to 103 above 3%."""
-    return finite(F.try_divide(target - close, close))
+def forward_return(target: str) -> str:
+    """The return from the close to ``target``. Written as ``target / close - 1``, 100 to 103 would be above 3%."""
+    return f"try_divide({target} - close, close)"
 
 
-def _growth() -> Column:
-    return finite(F.try_divide("close", PREVIOUS_CLOSE))
+def _trailing(aggregate: str, value: str, length: int) -> str:
+    """A null enters as NaN, which spoils the result. That costs half as much as also counting each frame's values."""
+    over_frame = f"{aggregate}(coalesce({value}, double('NaN'))) OVER ({{series}} ROWS {length - 1} PRECEDING)"
+    return f"IF(_row >= {length}, {over_frame}, NULL)"
 
 
-def _trailing(aggregate: Callable[[Column], Column], value: Column, series: WindowSpec, length: int) -> Column:
-    frame = series.rowsBetween(1 - length, 0)
-    return F.when(F.count(value).over(frame) == length, aggregate(value).over(frame))
+def _trailing_mean(value: str, length: int) -> str:
+    return f"{_trailing('sum', value, length)} / {length}"

@@ -8,8 +8,10 @@ _DECIMAL = r"\A *[+-]?(?:\d+(?:\.\d*)?|\.\d+)(?:[eE][+-]?\d+)? *\z"
 _INTEGER = r"\A *[+-]?\d+ *\z"
 
 
-def finite(value: Column) -> Column:
-    """``value``, or null for NaN and the infinities. Spark orders NaN above infinity."""
+def finite(value: Column | str) -> Column:
+    """A column or SQL expression with null for NaN and the infinities. Spark orders NaN above infinity."""
+    if isinstance(value, str):
+        return F.expr(f"IF(abs({value}) < double('inf'), {value}, NULL)")
     return F.when(F.abs(value) < float("inf"), value)
 
 

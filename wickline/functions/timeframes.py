@@ -41,11 +41,11 @@ def common_timeframe(timeframes: Iterable[str]) -> str:
     return f"{math.gcd(_UNIT_SECONDS['h'], *map(seconds_of, timeframes))}s"
 
 
-def candle_seconds(column: str = "timeframe") -> Column:
-    """The length of one candle for each token in ``column``, null where it isn't a timeframe."""
+def candle_seconds(column: str) -> str:
+    """SQL for the length of one candle for each token in ``column``, null where it isn't a timeframe."""
     units = " ".join(f"WHEN '{unit}' THEN {seconds}L" for unit, seconds in _UNIT_SECONDS.items())
     count = f"try_cast(substr({column}, 1, length({column}) - 1) AS smallint)"
-    return F.expr(f"IF({count} > 0, {count} * CASE substr({column}, -1) {units} END, NULL)")
+    return f"IF({count} > 0, {count} * CASE substr({column}, -1) {units} END, NULL)"
 
 
 def bucket_start(time: Column, timeframe: str) -> Column:

@@ -1,6 +1,7 @@
 """Moving columns between Arrow, where a missing number is null, and NumPy, where it is NaN."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -33,3 +34,23 @@ def keyed(group: pa.Table, keys: Sequence[str], columns: Mapping[str, pa.Array])
     """``columns``, with the keys of ``group`` repeated on every row."""
     length = len(next(iter(columns.values())))
     return pa.table({**{key: pa.repeat(group[key][0], length) for key in keys}, **columns})
+
+
+def whole_groups(batches: Iterable[pa.RecordBatch], keys: Sequence[str]) -> Iterator[tuple[pa.Table, list[slice]]]:
+    """Cut a partition that is sorted by non-null ``keys`` into tables of whole groups, each with its groups' rows.
+
+    Only a batch and one unfinished group are held at a time. Unlike a grouped call, small groups share a transfer.
+    """
+    unfinished: list[pa.RecordBatch] = []
+    for batch in filter(len, batches):
+        rows = pa.Table.from_batches([*unfinished, batch])
+        differs = np.zeros(len(rows) - 1, bool)
+        for key in keys:
+            differs |= pc.not_equal(rows[key][1:], rows[key][:-1]).to_numpy()
+        starts = [0, *(np.flatnonzero(differs) + 1).tolist()]
+        unfinished = rows[starts[-1] :].to_batches()
+        if starts[-1]:
+            yield rows[: starts[-1]], [slice(*bounds) for bounds in pairwise(starts)]
+    if unfinished:
+        rows = pa.Table.from_batches(unfinished)
+        yield rows, [slice(0, len(rows))]

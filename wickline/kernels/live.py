@@ -10,6 +10,7 @@ from dataclasses import dataclass
 import numpy as np
 from numpy.lib.stride_tricks import sliding_window_view
 
+from wickline.functions.indicators import RSI_EPSILON
 from wickline.kernels.averages import Ema, Macd
 from wickline.schemas import OHLCV, SERVING_FEATURES, Fields, forward_columns, typed
 
@@ -80,7 +81,7 @@ def _bounded_indicators(closes: np.ndarray) -> dict[str, np.ndarray]:
         "volatility": _trailing(returns, 14).std(axis=1, ddof=1),
         "sma_14": _trailing(closes, 14).mean(axis=1),
         "sma_50": _trailing(closes, 50).mean(axis=1),
-        "rsi": 100 - 100 / (1 + gain / (loss + 1e-9)),
+        "rsi": 100 - 100 / (1 + gain / (loss + RSI_EPSILON)),
         "bb_upper": middle + spread,
         "bb_lower": middle - spread,
         "bb_width": 2 * spread,

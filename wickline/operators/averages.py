@@ -5,48 +5,32 @@
 3. Every block is computed from its starting state, in parallel.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from wickline.kernels.arrow import extended, from_floats, keyed, to_floats
+from wickline.kernels.arrow import extended, from_floats, keyed, to_floats, whole_groups
 from wickline.kernels.averages import Average
-from wickline.operators.blocks import BLOCK, BLOCK_KEY
+from wickline.operators.blocks import BLOCK, BLOCK_KEY, sorted_blocks
 from wickline.schemas import SERIES, SERIES_FIELDS, ddl, typed
 
 _BLOCK_FIELDS = SERIES_FIELDS | {BLOCK: "bigint"}
+# For each average a list of numbers.
+_LISTS, _LISTS_IN_ARROW = "array<array<double>>", pa.list_(pa.list_(pa.float64()))
 
 
-def with_averages(blocked: DataFrame, states: DataFrame, averages: Sequence[Average]) -> DataFrame:
-    """Add the columns of ``averages`` of the close to rows that have a block number, given ``starting_states``."""
+def starting_states(closes: DataFrame, averages: Sequence[Average]) -> DataFrame:
+    """Steps 1 and 2 on rows from ``into_blocks``: one row of ``_states`` for every block but a series' first."""
 
-    def run(block: pa.Table, carried: pa.Table) -> pa.Table:
-        block = block.sort_by("open_time")
-        closes = to_floats(block["close"])
-        starts = carried["states"][0].as_py() if len(carried) else [average.start for average in averages]
-        added = {}
-        for average, state in zip(averages, starts):
-            added.update(zip(average.columns, map(from_floats, average.run(closes, state)[0])))
-        return extended(block, added)
-
-    fields = dict(blocked.dtypes) | typed((name for average in averages for name in average.columns), "double")
-    return blocked.groupBy(*BLOCK_KEY).cogroup(states.groupBy(*BLOCK_KEY)).applyInArrow(run, ddl(fields))
-
-
-def _summaries(blocked: DataFrame, averages: Sequence[Average]) -> DataFrame:
-    def summarize(block: pa.Table) -> pa.Table:
-        closes = to_floats(block["close"])[np.argsort(block["open_time"].to_numpy())]
-        return keyed(block, BLOCK_KEY, {"summaries": _per_block([[each.summarize(closes) for each in averages]])})
-
-    closes = blocked.select(*BLOCK_KEY, "open_time", "close").groupBy(*BLOCK_KEY)
-    return closes.applyInArrow(summarize, ddl(_BLOCK_FIELDS | {"summaries": "array<array<double>>"}))
-
-
-def starting_states(blocked: DataFrame, averages: Sequence[Average]) -> DataFrame:
-    """The state of each average at the start of every block but a series' first."""
+    def summarize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows, blocks in whole_groups(batches, BLOCK_KEY):
+            values = to_floats(rows["close"])
+            summaries = [[average.summarize(values[block]) for average in averages] for block in blocks]
+            keys = rows.select(BLOCK_KEY).take([block.start for block in blocks])
+            yield from extended(keys, {"summaries": pa.array(summaries, _LISTS_IN_ARROW)}).to_batches()
 
     def chain(series: pa.Table) -> pa.Table:
         series = series.sort_by(BLOCK)
@@ -54,13 +38,33 @@ def starting_states(blocked: DataFrame, averages: Sequence[Average]) -> DataFram
         for block in series["summaries"][:-1]:
             steps = zip(averages, states[-1], block.as_py())
             states.append([average.skip(state, summary) for average, state, summary in steps])
-        return keyed(series, SERIES, {BLOCK: series[BLOCK][1:], "states": _per_block(states[1:])})
-
-    blocks = F.count("*").over(Window.partitionBy(*SERIES))
-    long_series = _summaries(blocked, averages).withColumn("_blocks", blocks).where("_blocks > 1")
-    return long_series.groupBy(*SERIES).applyInArrow(chain, ddl(_BLOCK_FIELDS | {"states": "array<array<double>>"}))
-
-
-def _per_block(values: list) -> pa.Array:
-    """For each block and each average, a list of numbers."""
-    return pa.array(values, pa.list_(pa.list_(pa.float64())))
+        return keyed(series, SERIES, {BLOCK: series[BLOCK][1:], "_states": pa.array(states[1:], _LISTS_IN_ARROW)})
+
+    return (
+        sorted_blocks(closes)
+        .mapInArrow(summarize, ddl(_BLOCK_FIELDS | {"summaries": _LISTS}))
+        .withColumn("blocks", F.count("*").over(Window.partitionBy(*SERIES)))
+        .where("blocks > 1")
+        .groupBy(*SERIES)
+        .applyInArrow(chain, ddl(_BLOCK_FIELDS | {"_states": _LISTS}))
+    )
+
+
+def with_averages(blocks: DataFrame, averages: Sequence[Average]) -> DataFrame:
+    """Step 3 on rows from ``into_blocks``, among which the starting states have been put as rows without a time."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows, spans in whole_groups(batches, BLOCK_KEY):
+            closes, carried = to_floats(rows["close"]), rows["_states"]
+            added = {name: np.empty(len(rows)) for average in averages for name in average.columns}
+            for block in spans:
+                states = carried[block.stop - 1].as_py() or [average.start for average in averages]
+                for average, state in zip(averages, states):
+                    for name, values in zip(average.columns, average.run(closes[block], state)[0]):
+                        added[name][block] = values
+            columns = {name: from_floats(values) for name, values in added.items()}
+            yield from extended(rows.drop_columns("_states"), columns).to_batches()
+
+    fields = {name: sql_type for name, sql_type in blocks.dtypes if name != "_states"}
+    fields |= typed((name for average in averages for name in average.columns), "double")
+    return sorted_blocks(blocks).mapInArrow(run, ddl(fields)).where("open_time IS NOT NULL")

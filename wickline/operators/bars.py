@@ -25,7 +25,7 @@ _SUMMED = (
 
 def is_valid_trade() -> Column:
     """Whether price and quantity are both finite and above zero; never null."""
-    return F.coalesce((finite(F.col("price")) > 0) & (finite(F.col("qty")) > 0), F.lit(False))
+    return F.coalesce((finite("price") > 0) & (finite("qty") > 0), F.lit(False))
 
 
 def trade_aggregates() -> list[Column]:
@@ -94,7 +94,7 @@ def roll_up(candles: DataFrame, timeframe: str = DEFAULT_TIMEFRAME, sources: Seq
     """Each series of a source timeframe as coarser candles, with how many went into each and whether that is all."""
     if timeframe.endswith("M") or any(seconds_of(timeframe) % seconds_of(source) for source in sources):
         raise ValueError(f"A {timeframe} candle isn't a fixed number of candles of each of {', '.join(sources)}")
-    is_full = F.col("n_candles") * candle_seconds("source_timeframe") == seconds_of(timeframe)
+    is_full = F.expr(f"n_candles * {candle_seconds('source_timeframe')} = {seconds_of(timeframe)}")
     aggregated = (
         candles.where(F.col("timeframe").isin(*sources))
         .withColumnsRenamed({"timeframe": "source_timeframe", "open_time": "part_time"})

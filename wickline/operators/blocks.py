@@ -8,23 +8,28 @@ on a table with a bounded number of rows per block.
 All functions take rows that are unique in symbol, timeframe and open time.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wickline.functions.timeframes import candle_seconds
 from wickline.schemas import SERIES
+from wickline.session import task_count
 from wickline.settings import BLOCK_ROWS, BROADCAST_ROWS
 
 BLOCK = "_block"
 BLOCK_KEY = (*SERIES, BLOCK)
+# The window over the rows of one block.
+IN_BLOCK = f"PARTITION BY {', '.join(BLOCK_KEY)} ORDER BY open_time NULLS LAST"
+
+_OF_SERIES = f"PARTITION BY {', '.join(SERIES)}"
 
 
 def block_number(rows: DataFrame) -> Column:
     """The block of each row. It rises with time; an unknown timeframe is cut like the finest one."""
-    block_seconds = F.coalesce(candle_seconds(), F.lit(1)) * BLOCK_ROWS.of(rows.sparkSession)
-    return F.floor(F.unix_seconds("open_time") / block_seconds)
+    block_seconds = f"coalesce({candle_seconds('timeframe')}, 1) * {BLOCK_ROWS.of(rows.sparkSession)}"
+    return F.expr(f"floor(unix_seconds(open_time) / ({block_seconds}))")
 
 
 def with_block(rows: DataFrame) -> DataFrame:
@@ -32,58 +37,58 @@ def with_block(rows: DataFrame) -> DataFrame:
     return rows.withColumn(BLOCK, block_number(rows))
 
 
-def in_block() -> WindowSpec:
-    """The rows of one block in time order."""
-    return Window.partitionBy(*BLOCK_KEY).orderBy("open_time")
+def into_blocks(blocked: DataFrame, *extras: DataFrame) -> DataFrame:
+    """Bring each block's rows into one task, together with the rows of ``extras`` that have its number."""
+    for extra in extras:
+        blocked = blocked.unionByName(extra, allowMissingColumns=True)
+    return blocked.repartition(task_count(blocked.sparkSession), *BLOCK_KEY)
 
 
-def over_blocks(
-    blocked: DataFrame,
-    add_columns: Callable[[DataFrame, WindowSpec], DataFrame],
-    behind: int,
-    ahead: int,
-    reads: Sequence[str],
-) -> DataFrame:
-    """Apply window expressions as if each series were one partition.
+def sorted_blocks(blocks: DataFrame) -> DataFrame:
+    """Rows from ``into_blocks`` in the order of ``IN_BLOCK``, which costs nothing after such a window."""
+    return blocks.sortWithinPartitions(*BLOCK_KEY, F.asc_nulls_last("open_time"))
 
-    ``add_columns`` may look at the columns ``reads`` of up to ``behind`` earlier and ``ahead`` later rows. Each block
-    borrows those rows from its neighbours for the time of the computation.
-    """
-    borrowed = _borrowed_rows(blocked.select(*BLOCK_KEY, "open_time", *reads), behind, ahead)
-    padded = blocked.unionByName(borrowed.withColumn("_borrowed", F.lit(True)), allowMissingColumns=True)
-    return add_columns(padded, in_block()).where("_borrowed IS NULL").drop("_borrowed")
 
+def borrowed_rows(blocks: DataFrame, behind: int, ahead: int) -> DataFrame:
+    """For each block from ``into_blocks``, copies of the ``behind`` rows before it and the ``ahead`` rows after it.
+
+    With them, a window that reaches that far gives over a block what it would give over the whole series, however thin
+    the neighbouring blocks are. ``without_borrowed`` removes them again.
+    """
+    values = [f"`{name}`" for name in blocks.columns if name != BLOCK]
+    near_end = f"lead(1, {behind}) OVER ({IN_BLOCK}) IS NULL OR lag(1, {ahead}) OVER ({IN_BLOCK}) IS NULL"
+    has_neighbours = f"min({BLOCK}) OVER ({_OF_SERIES}) < max({BLOCK}) OVER ({_OF_SERIES})"
+    in_reach = f"{_OF_SERIES} ORDER BY open_time ROWS BETWEEN {ahead} PRECEDING AND {behind} FOLLOWING"
+    return (
+        blocks.selectExpr("*", f"{near_end} AS near_end")
+        .where("near_end")
+        .selectExpr("*", f"{has_neighbours} AS has_neighbours")
+        .where("has_neighbours")
+        .selectExpr("*", f"collect_set({BLOCK}) OVER ({in_reach}) AS readers")
+        .selectExpr(*values, f"explode(array_remove(readers, {BLOCK})) AS {BLOCK}", "true AS _borrowed")
+    )
 
-def _borrowed_rows(blocked: DataFrame, behind: int, ahead: int) -> DataFrame:
-    """A copy of each row for every other block that has it within reach, however thin the blocks between are."""
-    block = in_block()
-    near_end = F.lead("open_time", behind).over(block).isNull() | F.lag("open_time", ahead).over(block).isNull()
-    ends = blocked.withColumn("_wanted", near_end).where("_wanted")
 
-    series = Window.partitionBy(*SERIES).orderBy("open_time")
-    whole = series.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    ends = ends.withColumn("_wanted", F.min(BLOCK).over(whole) < F.max(BLOCK).over(whole)).where("_wanted")
-    ends = ends.withColumn("_readers", F.collect_set(BLOCK).over(series.rowsBetween(-ahead, behind)))
-    values = [name for name in blocked.columns if name != BLOCK]
-    return ends.select(*values, F.expr(f"explode(array_remove(_readers, {BLOCK})) AS {BLOCK}"))
+def without_borrowed(rows: DataFrame) -> DataFrame:
+    """Each block's own rows."""
+    return rows.where("_borrowed IS NULL").drop("_borrowed")
 
 
 def with_position(rows: DataFrame) -> DataFrame:
     """Add ``position``, a row's rank by time in its series from 0, and ``series_rows``, the series' length."""
     blocked = with_block(rows)
-    series = Window.partitionBy(*SERIES).orderBy(BLOCK)
-    whole = series.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     offsets = (
         blocked.groupBy(*BLOCK_KEY)
         .count()
-        .select(
+        .selectExpr(
             *BLOCK_KEY,
-            (F.sum("count").over(series) - F.col("count")).alias("position"),
-            F.sum("count").over(whole).alias("series_rows"),
+            f"sum(count) OVER ({_OF_SERIES} ORDER BY {BLOCK}) - count AS position",
+            f"sum(count) OVER ({_OF_SERIES}) AS series_rows",
         )
     )
-    position = F.col("position") + F.row_number().over(in_block()) - 1
-    return blocked.join(offsets.hint("shuffle_hash"), list(BLOCK_KEY)).withColumn("position", position).drop(BLOCK)
+    position = F.expr(f"position + row_number() OVER ({IN_BLOCK}) - 1")
+    placed = into_blocks(blocked).join(offsets.hint("shuffle_hash"), list(BLOCK_KEY))
+    return placed.withColumn("position", position).drop(BLOCK)
 
 
 def join_lookup(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:

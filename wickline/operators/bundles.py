@@ -40,6 +40,10 @@ class Bundles:
         """Without the bundles whose manifest names anything but ``columns``."""
         return replace(self, manifests=self.manifests.where(_unknown_names(columns) == 0))
 
+    def trained_on(self, profile: str) -> "Bundles":
+        """The bundles whose features followed the named profile."""
+        return replace(self, manifests=self.manifests.where(F.col("profile") == profile))
+
     def sound_manifests(self) -> DataFrame:
         """The manifests that are complete and have a scaler to match."""
         return self.manifests.where(f"{_HAS_MANIFEST} AND {_HAS_SCALER}")

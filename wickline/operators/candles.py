@@ -2,12 +2,21 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wickline.functions.numbers import finite
 from wickline.functions.timeframes import MILLISECOND, shift
-from wickline.operators.blocks import BLOCK, BLOCK_KEY, over_blocks, with_block, with_position
+from wickline.operators.blocks import (
+    BLOCK,
+    BLOCK_KEY,
+    IN_BLOCK,
+    borrowed_rows,
+    into_blocks,
+    with_block,
+    with_position,
+    without_borrowed,
+)
 from wickline.schemas import CANDLE_FIELDS, CANDLE_KEY, RAW_FIELDS, SERIES, numeric_columns
 from wickline.settings import FETCH_LIMIT
 
@@ -49,13 +58,13 @@ def newest(rows: DataFrame, key: Sequence[str], version: Sequence[str]) -> DataF
 
     Spark applies the limit of one row before the shuffle too, so a key with any number of rows is no burden.
     """
-    latest_first = Window.partitionBy(*key).orderBy(*map(F.desc, version))
-    return rows.withColumn("_rank", F.row_number().over(latest_first)).where("_rank = 1").drop("_rank")
+    latest_first = f"PARTITION BY {', '.join(key)} ORDER BY {', '.join(f'{name} DESC' for name in version)}"
+    return rows.selectExpr("*", f"row_number() OVER ({latest_first}) AS _rank").where("_rank = 1").drop("_rank")
 
 
 def with_finite_values(rows: DataFrame) -> DataFrame:
     """Turn NaN and the infinities into null in every double column."""
-    return rows.withColumns({name: finite(F.col(name)) for name, sql_type in rows.dtypes if sql_type == "double"})
+    return rows.withColumns({name: finite(f"`{name}`") for name, sql_type in rows.dtypes if sql_type == "double"})
 
 
 def current_candles(landing: DataFrame) -> DataFrame:
@@ -91,7 +100,7 @@ def earliest(candles: DataFrame, limit: int) -> DataFrame:
     return _leading(candles, F.asc("open_time"), limit, "rank")
 
 
-def _leading(candles: DataFrame, order, limit: int, rank: str) -> DataFrame:
+def _leading(candles: DataFrame, order: Column, limit: int, rank: str) -> DataFrame:
     """Cuts each block to the limit first, so that only those rows of a long series meet in one task."""
     rows = with_block(candles)
     for group in (BLOCK_KEY, SERIES):
@@ -102,15 +111,11 @@ def _leading(candles: DataFrame, order, limit: int, rank: str) -> DataFrame:
 
 def gaps(candles: DataFrame) -> DataFrame:
     """The stretches of time between neighbouring candles that no candle covers."""
-    neighbours = over_blocks(
-        with_block(candles.select(*CANDLE_KEY, "close_time")),
-        lambda rows, series: rows.withColumn("gap_end", F.lead("open_time").over(series)),
-        behind=0,
-        ahead=1,
-        reads=["close_time"],
-    )
+    times = with_block(candles.select(*CANDLE_KEY, "close_time"))
+    padded = into_blocks(times, borrowed_rows(into_blocks(times), behind=0, ahead=1))
     return (
-        neighbours.withColumn("gap_start", shift(F.col("close_time"), MILLISECOND))
+        without_borrowed(padded.selectExpr("*", f"lead(open_time) OVER ({IN_BLOCK}) AS gap_end"))
+        .withColumn("gap_start", shift(F.col("close_time"), MILLISECOND))
         .where("gap_end > gap_start")
         .selectExpr(
             *SERIES,

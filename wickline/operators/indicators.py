@@ -5,40 +5,74 @@ is measured on, in how averages start, in what an unknown change does to the RSI
 """
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, WindowSpec
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wickline.functions.indicators import (
-    PREVIOUS_CLOSE,
-    Windowed,
-    bollinger,
-    forward_targets,
-    returns,
-    rsi,
-    sma,
-    volatility,
-)
+from wickline.functions.indicators import HELPERS, Windowed, bollinger, forward_targets, returns, rsi, sma, volatility
+from wickline.functions.numbers import finite
 from wickline.kernels.averages import Average, Ema, Macd
 from wickline.operators.averages import starting_states, with_averages
-from wickline.operators.blocks import BLOCK, over_blocks, with_block
-from wickline.schemas import CANDLE_KEY, OHLCV, RAW_FIELDS, SERIES, SERVING_FEATURES, processed_fields
+from wickline.operators.blocks import (
+    BLOCK,
+    BLOCK_KEY,
+    IN_BLOCK,
+    borrowed_rows,
+    into_blocks,
+    with_block,
+    without_borrowed,
+)
+from wickline.schemas import (
+    CANDLE_FIELDS,
+    CANDLE_KEY,
+    INDICATORS,
+    OHLCV,
+    RAW_FIELDS,
+    SERIES,
+    numeric_columns,
+    processed_fields,
+)
 from wickline.settings import DEFAULT_HORIZON
 
 Indicator = Windowed | Average
 
-BATCH_PROFILE = (returns(), volatility(), sma(14), sma(50), Ema(14), Ema(50), rsi(), Macd(), bollinger())
-SERVING_PROFILE = (
-    returns(subtract_logs=True),
-    volatility(of_log_returns=False),
-    sma(14),
-    sma(50),
-    Ema(14, adjusted=True),
-    Ema(50, adjusted=True),
-    rsi(missing_is_flat=False),
-    Macd(adjusted=True),
-    bollinger(relative_width=False),
+
+@dataclass(frozen=True)
+class Profile:
+    """One definition of the features: the candle values that are passed on, and the indicators."""
+
+    name: str
+    inputs: tuple[str, ...]
+    indicators: tuple[Indicator, ...]
+
+    @property
+    def features(self) -> tuple[str, ...]:
+        return (*self.inputs, *INDICATORS)
+
+
+BATCH = Profile(
+    "batch",
+    numeric_columns(CANDLE_FIELDS),
+    (returns(), volatility(), sma(14), sma(50), Ema(14), Ema(50), rsi(), Macd(), bollinger()),
 )
+SERVING = Profile(
+    "serving",
+    OHLCV,
+    (
+        returns(subtract_logs=True),
+        volatility(of_log_returns=False),
+        sma(14),
+        sma(50),
+        Ema(14, adjusted=True),
+        Ema(50, adjusted=True),
+        rsi(missing_is_flat=False),
+        Macd(adjusted=True),
+        bollinger(relative_width=False),
+    ),
+)
+PROFILES = {profile.name: profile for profile in (BATCH, SERVING)}
+
 SERVING_PREFIX = "serving_"
 # The indicators on whose values the profiles disagree even where both are defined.
 _DIVERGING = ("volatility", "ema_14", "ema_50", "macd", "macd_signal", "macd_hist", "bb_width")
@@ -48,50 +82,52 @@ def with_indicators(candles: DataFrame, *indicators: Indicator) -> DataFrame:
     """Add any mix of indicators to candles that are unique in their key and whose closes are finite or null."""
     windowed = [indicator for indicator in indicators if isinstance(indicator, Windowed)]
     averages = [indicator for indicator in indicators if not isinstance(indicator, Windowed)]
-    rows = blocked = with_block(candles)
+    blocked = with_block(candles)
+    closes = into_blocks(blocked.select(*BLOCK_KEY, "open_time", "close"))
+    extras = [starting_states(closes, averages)] if averages else []
     if windowed:
-        rows = over_blocks(
-            blocked,
-            lambda padded, series: with_windowed(padded, series, windowed),
-            behind=max(indicator.behind for indicator in windowed),
-            ahead=max(indicator.ahead for indicator in windowed),
-            reads=["close"],
-        )
+        behind, ahead = max(each.behind for each in windowed), max(each.ahead for each in windowed)
+        extras.append(borrowed_rows(closes, behind, ahead))
+
+    rows = into_blocks(blocked, *extras)
+    if windowed:
+        rows = without_borrowed(with_windowed(rows, IN_BLOCK, windowed))
     if averages:
-        rows = with_averages(rows, starting_states(blocked, averages), averages)
+        rows = with_averages(rows, averages)
     return rows.drop(BLOCK)
 
 
-def with_windowed(rows: DataFrame, series: WindowSpec, indicators: Sequence[Windowed]) -> DataFrame:
-    """Add bounded indicators over the partitions of ``series``, all with one sort."""
-    measures = [
-        {f"_measure_{number}_{slot}": column for slot, column in enumerate(indicator.measure(series))}
-        for number, indicator in enumerate(indicators)
-    ]
-    measured, finished = {}, {}
-    for indicator, own in zip(indicators, measures):
-        measured |= own
-        finished |= indicator.finish(*map(F.col, own))
-    rows = rows.withColumn(PREVIOUS_CLOSE, F.lag("close").over(series))
-    return rows.withColumns(measured).withColumns(finished).drop(PREVIOUS_CLOSE, *measured)
+def with_windowed(rows: DataFrame, series: str, indicators: Sequence[Windowed]) -> DataFrame:
+    """Add bounded indicators with one sort. ``series`` is the PARTITION BY and ORDER BY of their windows."""
+    measured: dict[str, str] = {}
+    columns = {}
+    for indicator in indicators:
+        own = {name: measured.setdefault(sql, f"_measure_{len(measured)}") for name, sql in indicator.measures.items()}
+        columns |= {name: finite(formula.format(**own)) for name, formula in indicator.columns.items()}
+    return (
+        rows.selectExpr("*", *[f"{sql.format(series=series)} AS {name}" for name, sql in HELPERS.items()])
+        .selectExpr("*", *[f"{sql.format(series=series)} AS {name}" for sql, name in measured.items()])
+        .withColumns(columns)
+        .drop(*HELPERS, *measured.values())
+    )
 
 
 def batch_features(candles: DataFrame, horizon: int = DEFAULT_HORIZON) -> DataFrame:
     """The processed table: raw values, batch indicators and forward targets, of the rows that have them all."""
-    rows = with_indicators(candles.select(*RAW_FIELDS), *BATCH_PROFILE, forward_targets(horizon))
+    rows = with_indicators(candles.select(*RAW_FIELDS), *BATCH.indicators, forward_targets(horizon))
     return rows.select(*processed_fields(horizon)).dropna()
 
 
-def serving_features(candles: DataFrame) -> DataFrame:
-    """OHLCV and the serving indicators of every candle, null while they warm up."""
-    rows = with_indicators(candles.select(*CANDLE_KEY, *OHLCV), *SERVING_PROFILE)
-    return rows.select(*CANDLE_KEY, *SERVING_FEATURES)
+def profile_features(candles: DataFrame, profile: Profile) -> DataFrame:
+    """A profile's features for every candle, null while they warm up. No row depends on a later one."""
+    rows = with_indicators(candles.select(*CANDLE_KEY, *profile.inputs), *profile.indicators)
+    return rows.select(*CANDLE_KEY, *profile.features)
 
 
 def paired_features(candles: DataFrame, horizon: int = DEFAULT_HORIZON) -> DataFrame:
     """The processed table with each row's serving indicators beside it as ``serving_<name>``, from one pass."""
-    serving = [indicator.prefixed(SERVING_PREFIX) for indicator in SERVING_PROFILE]
-    rows = with_indicators(candles.select(*RAW_FIELDS), *BATCH_PROFILE, forward_targets(horizon), *serving)
+    serving = [indicator.prefixed(SERVING_PREFIX) for indicator in SERVING.indicators]
+    rows = with_indicators(candles.select(*RAW_FIELDS), *BATCH.indicators, forward_targets(horizon), *serving)
     return rows.dropna(subset=list(processed_fields(horizon)))
 
 

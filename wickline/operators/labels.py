@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from wickline.functions.classes import direction, label, signal_name
 from wickline.functions.indicators import forward_targets, rsi, sma
 from wickline.functions.numbers import finite
-from wickline.operators.indicators import SERVING_PROFILE, batch_features, with_indicators
+from wickline.operators.indicators import SERVING, batch_features, with_indicators
 from wickline.schemas import CANDLE_KEY, OHLCV, SERIES, forward_columns
 from wickline.settings import Labeling
 
@@ -21,7 +21,7 @@ _QUANTILE_ACCURACY = 10_000
 def with_labels(rows: DataFrame, labeling: Labeling = Labeling()) -> DataFrame:
     """Add ``label`` and the signed ``label_binary`` to rows that have the horizon's forward return."""
     _, forward_return = forward_columns(labeling.horizon)
-    class_id = label(finite(F.col(forward_return)), labeling)
+    class_id = label(finite(forward_return), labeling)
     return rows.withColumns({"label": class_id, "label_binary": direction(class_id)})
 
 
@@ -32,7 +32,7 @@ def labeled_rows(candles: DataFrame, labeling: Labeling = Labeling()) -> DataFra
 
 def serving_rows(candles: DataFrame, labeling: Labeling = Labeling()) -> DataFrame:
     """Like ``labeled_rows``, but with the columns and the indicator definitions of serving."""
-    rows = with_indicators(candles.select(*CANDLE_KEY, *OHLCV), *SERVING_PROFILE, forward_targets(labeling.horizon))
+    rows = with_indicators(candles.select(*CANDLE_KEY, *OHLCV), *SERVING.indicators, forward_targets(labeling.horizon))
     return with_labels(rows.dropna(), labeling)
 
 

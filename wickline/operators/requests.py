@@ -9,7 +9,7 @@ from wickline.functions.indicators import Windowed
 from wickline.functions.numbers import finite
 from wickline.kernels.averages import Average, Ema
 from wickline.operators.bundles import Bundles
-from wickline.operators.indicators import SERVING_PROFILE, with_windowed
+from wickline.operators.indicators import SERVING, with_windowed
 from wickline.operators.scoring import HAS_VOTES, SHARD, score
 from wickline.operators.signals import is_complete, with_fallback
 from wickline.operators.votes import with_signal
@@ -19,8 +19,8 @@ from wickline.settings import BLOCK_ROWS
 
 REFUSED_REQUEST_FIELDS = {"request_id": "bigint", "coin": "string", "reason": "string", "first_bad": "int"}
 
-_WINDOWED = [indicator for indicator in SERVING_PROFILE if isinstance(indicator, Windowed)]
-_AVERAGES = [indicator for indicator in SERVING_PROFILE if not isinstance(indicator, Windowed)]
+_WINDOWED = [indicator for indicator in SERVING.indicators if isinstance(indicator, Windowed)]
+_AVERAGES = [indicator for indicator in SERVING.indicators if not isinstance(indicator, Windowed)]
 _FULL_HISTORY = 1 + max(indicator.behind for indicator in _WINDOWED)
 _IS_ACCEPTED = "status IN ('ok', 'short')"
 
@@ -54,7 +54,7 @@ def refused_requests(validated: DataFrame) -> DataFrame:
 
 def last_candle_features(validated: DataFrame) -> DataFrame:
     """The serving features of each accepted request's last candle, with the ``fallback`` for short histories."""
-    averages = [finite(F.col(f"averages.{name}")).alias(name) for average in _AVERAGES for name in average.columns]
+    averages = [finite(f"averages.{name}").alias(name) for average in _AVERAGES for name in average.columns]
     # Averages exist from the first candle on, so their final values can stand in when earlier rows are checked.
     candles = (
         validated.where(_IS_ACCEPTED)
@@ -62,10 +62,10 @@ def last_candle_features(validated: DataFrame) -> DataFrame:
         .select("request_id", "coin", "n_candles", "averages", F.posexplode("candles").alias("position", "candle"))
         .select("request_id", "coin", "n_candles", "position", "candle.*", *averages)
     )
-    history = Window.partitionBy("request_id").orderBy("position")
+    history = "PARTITION BY request_id ORDER BY position"
     last = (
         with_windowed(candles, history, _WINDOWED)
-        .withColumn("fallback", ~F.bool_or(is_complete()).over(history))
+        .selectExpr("*", f"NOT bool_or({is_complete(SERVING)}) OVER ({history}) AS fallback")
         .where("position = n_candles - 1")
     )
     return with_fallback(last).select("request_id", "coin", "fallback", *SERVING_FEATURES)

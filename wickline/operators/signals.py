@@ -1,20 +1,29 @@
 """Signals for stored candles by the serving rules, and how they compare with the batch path."""
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from wickline.functions.classes import majority_earliest, majority_lowest
 from wickline.operators.bundles import Bundles
-from wickline.operators.indicators import SERVING_PREFIX
-from wickline.operators.scoring import score, score_candles
+from wickline.operators.indicators import SERVING_PREFIX, Profile, profile_features
+from wickline.operators.scoring import HAS_VOTES, score, score_candles
 from wickline.operators.votes import with_signal
-from wickline.schemas import CANDLE_KEY, INDICATORS, OHLCV, SERIES, SERVING_FEATURES, VOTES, numeric_columns
+from wickline.schemas import (
+    CANDLE_KEY,
+    INDICATORS,
+    OHLCV,
+    SERIES,
+    SERVING_FEATURES,
+    SIGNAL_FIELDS,
+    VOTES,
+    numeric_columns,
+)
 from wickline.session import materialize
 
 
-def is_complete() -> Column:
-    """Whether a row of serving features has all its values."""
-    return F.expr(" AND ".join(f"`{name}` IS NOT NULL" for name in SERVING_FEATURES))
+def is_complete(profile: Profile) -> str:
+    """SQL for whether a row has all features of the profile."""
+    return " AND ".join(f"`{name}` IS NOT NULL" for name in profile.features)
 
 
 def with_fallback(features: DataFrame) -> DataFrame:
@@ -22,15 +31,17 @@ def with_fallback(features: DataFrame) -> DataFrame:
     return features.withColumns({name: F.expr(f"IF(fallback, 0D, `{name}`)") for name in INDICATORS})
 
 
-def latest_features(features: DataFrame) -> DataFrame:
-    """Each series' last row of OHLCV and indicators, ready to be scored."""
-    last = [F.expr(f"max_by(`{name}`, open_time) AS `{name}`") for name in ("open_time", *SERVING_FEATURES)]
-    return with_fallback(features.groupBy(*SERIES).agg(*last, (~F.bool_or(is_complete())).alias("fallback")))
+def latest_features(candles: DataFrame, profile: Profile) -> DataFrame:
+    """The features of each series' last candle, ready to be scored."""
+    last = [F.expr(f"max_by(`{name}`, open_time) AS `{name}`") for name in ("open_time", *profile.features)]
+    fallback = F.expr(f"NOT bool_or({is_complete(profile)}) AS fallback")
+    return with_fallback(profile_features(candles, profile).groupBy(*SERIES).agg(*last, fallback))
 
 
-def latest_signals(features: DataFrame, bundles: Bundles) -> DataFrame:
-    """The signal of each series' last candle; null where the symbol has no usable bundle."""
-    return with_signal(score(latest_features(features), bundles, SERVING_FEATURES))
+def latest_signals(candles: DataFrame, bundles: Bundles, profile: Profile) -> DataFrame:
+    """The signal of the last candle of each series whose symbol has a usable bundle."""
+    scored = score(latest_features(candles, profile), bundles, profile.features).where(HAS_VOTES)
+    return with_signal(scored).select("symbol", "open_time", "close", *SIGNAL_FIELDS)
 
 
 def path_disagreement(paired: DataFrame, bundles: Bundles) -> DataFrame:

@@ -19,10 +19,19 @@ def screen_responses(workspace: Workspace, payloads: DataFrame) -> DataFrame:
 
 
 def ingest_responses(
-    workspace: Workspace, payloads: DataFrame, symbols: Symbols = None, timeframe: str | None = None
+    workspace: Workspace,
+    payloads: DataFrame,
+    symbols: Symbols = None,
+    timeframe: str | None = None,
+    limit: int | None = None,
 ) -> DataFrame:
-    """Make each series of the raw stage a copy of its newest good response. Returns the skipped symbols."""
+    """Make each series of the raw stage a copy of its newest good response. Returns the skipped symbols.
+
+    ``limit`` keeps a response's last candles only, as if it had been fetched with that limit.
+    """
     responses = newest_good_responses(screen_responses(workspace, select_series(payloads, symbols, timeframe)))
+    if limit is not None:
+        responses = responses.withColumn("rows", F.expr(f"slice(rows, greatest(size(rows) - {limit}, 0) + 1, {limit})"))
     workspace.raw.replace(decode_responses(responses), worked_on=responses)
     return report_skipped(workspace, "ingest", symbols, responses, "no_good_response")
 

@@ -1,18 +1,19 @@
 """Jobs that apply saved bundles: to the labeled history, to exported files, to the latest candles and to requests."""
 
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wickline.operators.bundles import Bundles, UnusableBundle
-from wickline.operators.candles import Symbols, earliest, select_series, symbol_table
-from wickline.operators.indicators import serving_features
+from wickline.operators.candles import Symbols, current_candles, earliest, select_series, symbol_table
+from wickline.operators.indicators import PROFILES
 from wickline.operators.requests import answer_requests, refused_requests, validate_requests
-from wickline.operators.scoring import HAS_VOTES, score_candles
+from wickline.operators.scoring import score_candles
 from wickline.operators.signals import latest_signals
 from wickline.operators.votes import class_distribution, with_majority
-from wickline.schemas import CLASSES, SIGNAL_FIELDS, SIGNALS
+from wickline.schemas import CLASSES, SIGNALS
 from wickline.session import concurrently, materialize
 from wickline.settings import DEFAULT_TIMEFRAME
 from wickline.sources.model_input import ModelInput, read_model_input, read_model_inputs, write_model_input
@@ -135,12 +136,24 @@ def _input_statuses(workspace: Workspace, files: ModelInput, bundles: Bundles) -
 
 
 def signal_latest(
-    workspace: Workspace, candles: DataFrame, bundles: Bundles, timeframe: str = DEFAULT_TIMEFRAME
+    workspace: Workspace,
+    landing: DataFrame,
+    bundles: Bundles,
+    timeframe: str = DEFAULT_TIMEFRAME,
+    profile: str | None = None,
 ) -> DataFrame:
-    """The signal of each symbol's last current candle. Symbols without a usable bundle are reported."""
-    signals = materialize(latest_signals(serving_features(select_series(candles, timeframe=timeframe)), bundles))
-    workspace.report("signal_skipped", bundles.with_status(signals.where(f"NOT {HAS_VOTES}").select("symbol")))
-    return signals.where(HAS_VOTES).select("symbol", "open_time", "close", *SIGNAL_FIELDS)
+    """The signal of each symbol's last stored candle. Symbols without a usable bundle are reported.
+
+    Features follow the given ``profile``, or else the one that each bundle was trained on.
+    """
+    landing = select_series(landing, timeframe=timeframe)
+    workspace.report("signal_skipped", bundles.with_status(landing.select("symbol").distinct()).where("status != 'ok'"))
+    by_profile = {profile: bundles} if profile else {name: bundles.trained_on(name) for name in PROFILES}
+    signals = [
+        latest_signals(current_candles(select_series(landing, own.sound_manifests())), own, PROFILES[name])
+        for name, own in by_profile.items()
+    ]
+    return reduce(DataFrame.unionByName, signals)
 
 
 def screen_requests(workspace: Workspace, requests: DataFrame) -> DataFrame:

@@ -6,14 +6,15 @@ from wickline.functions import indicators as windowed
 from wickline.kernels.averages import Ema, Macd
 from wickline.operators.candles import current_candles
 from wickline.operators.indicators import (
+    SERVING,
     Indicator,
     paired_features,
     profile_differences,
-    serving_features,
+    profile_features,
     with_indicators,
 )
 from wickline.plans.features import build_processed, process_csv_folder
-from wickline.queries.ingestion import restored_csv_folder
+from wickline.queries.inputs import restored_csv_folder
 from wickline.schemas import CANDLE_KEY
 from wickline.sources.tables import read_candles, read_checked_table
 from wickline.workspace import Workspace
@@ -75,7 +76,7 @@ def bollinger_bands(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def features_serving(spark: SparkSession, data_dir: str) -> DataFrame:
     """The serving indicators of every stored candle."""
-    return serving_features(read_candles(spark, data_dir))
+    return profile_features(read_candles(spark, data_dir), SERVING)
 
 
 def features_batch(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,10 +6,10 @@ from pyspark.sql import functions as F
 from wickline.operators.candles import symbol_table
 from wickline.plans import ingest
 from wickline.plans.features import scan_csv_folder
+from wickline.queries.inputs import restored_csv_folder
 from wickline.schemas import CANDLE_FIELDS, RAW_FIELDS, SERIES
-from wickline.session import scratch_folder
 from wickline.settings import DEFAULT_TIMEFRAME
-from wickline.sources.raw_csv import list_raw_files, unpack_archive
+from wickline.sources.raw_csv import list_raw_files
 from wickline.sources.responses import audit_responses, decode_responses, inspect_responses
 from wickline.sources.tables import read_candles, read_table
 from wickline.workspace import Workspace
@@ -56,13 +56,6 @@ def candle_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
     return workspace.compacted.read()
 
 
-def restored_csv_folder(spark: SparkSession, data_dir: str) -> str:
-    """Restore the archived raw CSV files into a scratch folder and return its path."""
-    folder = scratch_folder(spark)
-    unpack_archive(read_table(spark, data_dir, "raw_csv_files"), folder)
-    return folder
-
-
 def csv_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """The good lines of the archived raw CSV files as one typed table."""
     return scan_csv_folder(Workspace.scratch(spark), restored_csv_folder(spark, data_dir))

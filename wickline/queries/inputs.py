@@ -6,11 +6,19 @@ from wickline.operators.candles import Symbols
 from wickline.operators.datasets import fit_scalers, with_split, with_vector
 from wickline.operators.labels import labeled_rows
 from wickline.schemas import CANDLE_KEY, FEATURES
-from wickline.session import materialize
+from wickline.session import materialize, scratch_folder
 from wickline.settings import DEFAULT_TIMEFRAME
+from wickline.sources.raw_csv import unpack_archive
 from wickline.sources.tables import read_candles, read_table
 
 
+def restored_csv_folder(spark: SparkSession, data_dir: str) -> str:
+    """Restore the archived raw CSV files into a scratch folder and return its path."""
+    folder = scratch_folder(spark)
+    unpack_archive(read_table(spark, data_dir, "raw_csv_files"), folder)
+    return folder
+
+
 def labeled_table(spark: SparkSession, data_dir: str, symbols: Symbols = None, timeframe: str | None = None) -> DataFrame:
     """The labeled rows of the chosen series, computed once."""
     return materialize(labeled_rows(read_candles(spark, data_dir, symbols, timeframe)))

@@ -13,7 +13,7 @@ def escape_name(text: Column) -> Column:
     name = F.url_encode(text)
     for pattern, escaped in (("%", "~"), (r"\+", "~20"), (r"\*", "~2A"), ("^_", "~5F"), (r"^\.", "~2E")):
         name = F.regexp_replace(name, pattern, escaped)
-    return name
+    return F.when(text.rlike("[^0-9A-Za-z]"), name).otherwise(text)
 
 
 def unescape_name(name: Column) -> Column:

@@ -30,8 +30,9 @@ def read_candles(spark: SparkSession, data_dir: str, symbols: Symbols = None, ti
 
 
 def read_bundles(spark: SparkSession, data_dir: str) -> Bundles:
-    """The bundles held in the tables ``model_bundles`` and ``model_trees``, which keep no revisions."""
-    manifests = read_table(spark, data_dir, "model_bundles").selectExpr("*", "bigint(NULL) AS bundle_revision")
+    """The bundles held in the tables ``model_bundles`` and ``model_trees``: of the batch profile, without revisions."""
+    manifests = read_table(spark, data_dir, "model_bundles")
+    manifests = manifests.selectExpr("*", "'batch' AS profile", "bigint(NULL) AS bundle_revision")
     return Bundles(manifests, read_table(spark, data_dir, "model_trees"))
 
 

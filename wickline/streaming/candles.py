@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from wickline.functions.indicators import forward_return
+from wickline.functions.numbers import finite
 from wickline.kernels.live import ServingStep, Step, TargetStep
 from wickline.operators.bundles import Bundles
 from wickline.operators.candles import select_series
@@ -48,7 +49,7 @@ def start_labels(tables: LiveTables, landing: DataFrame, trigger: Trigger = AVAI
     target, change = forward_columns(labeling.horizon)
 
     def write(targets: DataFrame, number: int) -> None:
-        returns = targets.withColumn(change, forward_return(F.col("close"), F.col(target)))
+        returns = targets.withColumn(change, finite(forward_return(target)))
         tables.labels.upsert(with_labels(returns, labeling), number)
 
     return start_following(accepted_candles(landing), TargetStep(labeling.horizon), tables.labels, trigger, write)

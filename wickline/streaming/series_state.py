@@ -68,7 +68,7 @@ def follow_series(feed: DataFrame, step: Step) -> DataFrame:
         "version",
         (F.unix_micros("close_time") + (MILLISECOND + LATENESS_MICROS)).alias("final_at"),
         F.unix_micros("arrived_at").alias("arrived_at"),
-        *[finite(F.col(name)).alias(name) for name in step.inputs],
+        *[finite(name).alias(name) for name in step.inputs],
     )
     output = ddl(SERIES_FIELDS | {"open_time": "bigint", "version": "bigint", "out_of_order": "boolean"} | step.outputs)
     followed = numbers.groupBy(*SERIES).applyInPandasWithState(update, output, _STATE, "update", GroupStateTimeout.NoTimeout)
