@@ -13,13 +13,11 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from wickline.kernels.arrow import extended, from_floats, keyed, to_floats, whole_groups
-from wickline.kernels.averages import Average
+from wickline.kernels.averages import Average, State
 from wickline.operators.blocks import BLOCK, BLOCK_KEY, sorted_blocks
 from wickline.schemas import SERIES, SERIES_FIELDS, ddl, typed
 
 _BLOCK_FIELDS = SERIES_FIELDS | {BLOCK: "bigint"}
-# For each average a list of numbers.
-_LISTS, _LISTS_IN_ARROW = "array<array<double>>", pa.list_(pa.list_(pa.float64()))
 
 
 def starting_states(closes: DataFrame, averages: Sequence[Average]) -> DataFrame:
@@ -30,7 +28,7 @@ def starting_states(closes: DataFrame, averages: Sequence[Average]) -> DataFrame
             values = to_floats(rows["close"])
             summaries = [[average.summarize(values[block]) for average in averages] for block in blocks]
             keys = rows.select(BLOCK_KEY).take([block.start for block in blocks])
-            yield from extended(keys, {"summaries": pa.array(summaries, _LISTS_IN_ARROW)}).to_batches()
+            yield from extended(keys, {"summaries": pa.array(summaries)}).to_batches()
 
     def chain(series: pa.Table) -> pa.Table:
         series = series.sort_by(BLOCK)
@@ -38,15 +36,15 @@ def starting_states(closes: DataFrame, averages: Sequence[Average]) -> DataFrame
         for block in series["summaries"][:-1]:
             steps = zip(averages, states[-1], block.as_py())
             states.append([average.skip(state, summary) for average, state, summary in steps])
-        return keyed(series, SERIES, {BLOCK: series[BLOCK][1:], "_states": pa.array(states[1:], _LISTS_IN_ARROW)})
+        return keyed(series, SERIES, {BLOCK: series[BLOCK][1:], "_states": pa.array(map(_pack, states[1:]))})
 
     return (
         sorted_blocks(closes)
-        .mapInArrow(summarize, ddl(_BLOCK_FIELDS | {"summaries": _LISTS}))
+        .mapInArrow(summarize, ddl(_BLOCK_FIELDS | {"summaries": "array<array<double>>"}))
         .withColumn("blocks", F.count("*").over(Window.partitionBy(*SERIES)))
         .where("blocks > 1")
         .groupBy(*SERIES)
-        .applyInArrow(chain, ddl(_BLOCK_FIELDS | {"_states": _LISTS}))
+        .applyInArrow(chain, ddl(_BLOCK_FIELDS | {"_states": "binary"}))
     )
 
 
@@ -58,8 +56,7 @@ def with_averages(blocks: DataFrame, averages: Sequence[Average]) -> DataFrame:
             closes, carried = to_floats(rows["close"]), rows["_states"]
             added = {name: np.empty(len(rows)) for average in averages for name in average.columns}
             for block in spans:
-                states = carried[block.stop - 1].as_py() or [average.start for average in averages]
-                for average, state in zip(averages, states):
+                for average, state in zip(averages, _unpack(carried[block.stop - 1].as_py(), averages)):
                     for name, values in zip(average.columns, average.run(closes[block], state)[0]):
                         added[name][block] = values
             columns = {name: from_floats(values) for name, values in added.items()}
@@ -68,3 +65,13 @@ def with_averages(blocks: DataFrame, averages: Sequence[Average]) -> DataFrame:
     fields = {name: sql_type for name, sql_type in blocks.dtypes if name != "_states"}
     fields |= typed((name for average in averages for name in average.columns), "double")
     return sorted_blocks(blocks).mapInArrow(run, ddl(fields)).where("open_time IS NOT NULL")
+
+
+def _pack(states: Sequence[State]) -> bytes:
+    """States travel as bytes because Spark is very slow to convert a list column that is nearly all null to Arrow."""
+    return np.concatenate(states).tobytes()
+
+
+def _unpack(packed: bytes | None, averages: Sequence[Average]) -> list[State]:
+    starts = [average.start for average in averages]
+    return np.split(np.frombuffer(packed), np.cumsum([len(start) for start in starts])[:-1]) if packed else starts

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from wickline.functions.timeframes import candle_seconds
 from wickline.schemas import SERIES
-from wickline.session import task_count
+from wickline.session import spread
 from wickline.settings import BLOCK_ROWS, BROADCAST_ROWS
 
 BLOCK = "_block"
@@ -38,10 +38,15 @@ def with_block(rows: DataFrame) -> DataFrame:
 
 
 def into_blocks(blocked: DataFrame, *extras: DataFrame) -> DataFrame:
-    """Bring each block's rows into one task, together with the rows of ``extras`` that have its number."""
+    """Bring each block's rows into one task, together with the rows of ``extras`` that have its number.
+
+    Each part is shuffled on its own, so the large one needn't wait for the extras, which are derived from it. Spark
+    unites equally partitioned parts in place and then leaves out the last shuffle.
+    """
+    rows = spread(blocked, *BLOCK_KEY)
     for extra in extras:
-        blocked = blocked.unionByName(extra, allowMissingColumns=True)
-    return blocked.repartition(task_count(blocked.sparkSession), *BLOCK_KEY)
+        rows = rows.unionByName(spread(extra, *BLOCK_KEY), allowMissingColumns=True)
+    return spread(rows, *BLOCK_KEY) if extras else rows
 
 
 def sorted_blocks(blocks: DataFrame) -> DataFrame:
@@ -57,8 +62,10 @@ def borrowed_rows(blocks: DataFrame, behind: int, ahead: int) -> DataFrame:
     """
     values = [f"`{name}`" for name in blocks.columns if name != BLOCK]
     near_end = f"lead(1, {behind}) OVER ({IN_BLOCK}) IS NULL OR lag(1, {ahead}) OVER ({IN_BLOCK}) IS NULL"
-    has_neighbours = f"min({BLOCK}) OVER ({_OF_SERIES}) < max({BLOCK}) OVER ({_OF_SERIES})"
-    in_reach = f"{_OF_SERIES} ORDER BY open_time ROWS BETWEEN {ahead} PRECEDING AND {behind} FOLLOWING"
+    series = f"{_OF_SERIES} ORDER BY open_time"
+    whole = f"{series} ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING"
+    has_neighbours = f"min({BLOCK}) OVER ({whole}) < max({BLOCK}) OVER ({whole})"
+    in_reach = f"{series} ROWS BETWEEN {ahead} PRECEDING AND {behind} FOLLOWING"
     return (
         blocks.selectExpr("*", f"{near_end} AS near_end")
         .where("near_end")

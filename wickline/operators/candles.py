@@ -58,7 +58,8 @@ def newest(rows: DataFrame, key: Sequence[str], version: Sequence[str]) -> DataF
 
     Spark applies the limit of one row before the shuffle too, so a key with any number of rows is no burden.
     """
-    latest_first = f"PARTITION BY {', '.join(key)} ORDER BY {', '.join(f'{name} DESC' for name in version)}"
+    # Sorting is fastest when the first column tells most rows apart, and a key's last column is its finest.
+    latest_first = f"PARTITION BY {', '.join(reversed(key))} ORDER BY {', '.join(f'{name} DESC' for name in version)}"
     return rows.selectExpr("*", f"row_number() OVER ({latest_first}) AS _rank").where("_rank = 1").drop("_rank")
 
 

@@ -14,15 +14,7 @@ from wickline.functions.indicators import HELPERS, Windowed, bollinger, forward_
 from wickline.functions.numbers import finite
 from wickline.kernels.averages import Average, Ema, Macd
 from wickline.operators.averages import starting_states, with_averages
-from wickline.operators.blocks import (
-    BLOCK,
-    BLOCK_KEY,
-    IN_BLOCK,
-    borrowed_rows,
-    into_blocks,
-    with_block,
-    without_borrowed,
-)
+from wickline.operators.blocks import BLOCK, IN_BLOCK, borrowed_rows, into_blocks, with_block, without_borrowed
 from wickline.schemas import (
     CANDLE_FIELDS,
     CANDLE_KEY,
@@ -83,7 +75,7 @@ def with_indicators(candles: DataFrame, *indicators: Indicator) -> DataFrame:
     windowed = [indicator for indicator in indicators if isinstance(indicator, Windowed)]
     averages = [indicator for indicator in indicators if not isinstance(indicator, Windowed)]
     blocked = with_block(candles)
-    closes = into_blocks(blocked.select(*BLOCK_KEY, "open_time", "close"))
+    closes = into_blocks(blocked.select(*CANDLE_KEY, "close", BLOCK))
     extras = [starting_states(closes, averages)] if averages else []
     if windowed:
         behind, ahead = max(each.behind for each in windowed), max(each.ahead for each in windowed)

@@ -14,7 +14,7 @@ from wickline.operators.scoring import HAS_VOTES, SHARD, score
 from wickline.operators.signals import is_complete, with_fallback
 from wickline.operators.votes import with_signal
 from wickline.schemas import MODELS, OHLCV, RESPONSE_FIELDS, SERVING_FEATURES, VOTES
-from wickline.session import materialize
+from wickline.session import materialize, spread
 from wickline.settings import BLOCK_ROWS
 
 REFUSED_REQUEST_FIELDS = {"request_id": "bigint", "coin": "string", "reason": "string", "first_bad": "int"}
@@ -57,7 +57,7 @@ def last_candle_features(validated: DataFrame) -> DataFrame:
     averages = [finite(f"averages.{name}").alias(name) for average in _AVERAGES for name in average.columns]
     # Averages exist from the first candle on, so their final values can stand in when earlier rows are checked.
     candles = (
-        validated.where(_IS_ACCEPTED)
+        spread(validated.where(_IS_ACCEPTED), "request_id")
         .withColumn("averages", _final_averages("candles.close", _AVERAGES))
         .select("request_id", "coin", "n_candles", "averages", F.posexplode("candles").alias("position", "candle"))
         .select("request_id", "coin", "n_candles", "position", "candle.*", *averages)

@@ -17,6 +17,7 @@ from wickline.kernels.trees import Trees
 from wickline.operators.blocks import block_number
 from wickline.operators.bundles import Bundles
 from wickline.schemas import MODELS, SCALER_FIELDS, SCORES, VOTES, ddl, typed
+from wickline.session import spread
 
 SHARD = "_shard"
 HAS_VOTES = f"coalesce({', '.join(VOTES)}) IS NOT NULL"
@@ -40,7 +41,7 @@ def score(
     # The two sides of a cogroup can't share a column, and the shards on this side come from the other.
     renamed = {key: f"tree_{key}" for key in group}
     models = bundles.known_trees().select(*keys, "model", "tree_id", "nodes").join(manifests, keys)
-    models = models.withColumnsRenamed(renamed).groupBy(*renamed.values())
+    models = spread(models, *group).withColumnsRenamed(renamed).groupBy(*renamed.values())
     score_names = [f"{model}_{name}" for model in MODELS for name in SCORES] if keep_scores else []
 
     def walk(shard: pa.Table, trees: pa.Table) -> pa.Table:
@@ -60,7 +61,7 @@ def score(
 
     fields = dict(rows.dtypes) | typed(VOTES, "int") | typed(score_names, "double")
     fields |= {name: sql_type for name, sql_type in manifests.dtypes if name in carry}
-    return rows.groupBy(*group).cogroup(models).applyInArrow(walk, ddl(fields)).drop(SHARD)
+    return spread(rows, *group).groupBy(*group).cogroup(models).applyInArrow(walk, ddl(fields)).drop(SHARD)
 
 
 def score_candles(rows: DataFrame, bundles: Bundles, columns: Sequence[str], **options) -> DataFrame:

@@ -7,7 +7,7 @@ from concurrent.futures import ThreadPoolExecutor
 from typing import Any
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
 
 def build_session(master: str | None = None, config: dict[str, str] | None = None) -> SparkSession:
@@ -47,8 +47,15 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 
 def task_count(spark: SparkSession) -> int:
-    """Partitions for work that is heavy per byte, which adaptive execution would merge into too few tasks."""
-    return max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    """The configured number of shuffle partitions, and at least one per core. One machine needs no more by default."""
+    context = spark.sparkContext
+    default = "1" if context.master.startswith("local") else "200"
+    return max(context.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions", default)))
+
+
+def spread(rows: DataFrame, *keys: Column | str) -> DataFrame:
+    """Partition by ``keys`` for work that is heavy per byte, which adaptive execution would merge into too few tasks."""
+    return rows.repartition(task_count(rows.sparkSession), *keys)
 
 
 def concurrently(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:

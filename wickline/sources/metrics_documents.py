@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from wickline.operators.metrics import RATES
 from wickline.schemas import CLASSES, MODELS, Fields, ddl, typed
-from wickline.session import task_count
+from wickline.session import spread
 from wickline.sources.files import make_folder
 from wickline.sources.stages import from_folder_names, replacing_folders, with_folder_names
 
@@ -41,8 +41,7 @@ def write_documents(evaluated: DataFrame, folder: str) -> None:
         for model in MODELS
     ]
     documents = (
-        evaluated.selectExpr("symbol", "model", "split", f"{_section()} AS section")
-        .repartition(task_count(evaluated.sparkSession), "symbol")
+        spread(evaluated.selectExpr("symbol", "model", "split", f"{_section()} AS section"), "symbol")
         .groupBy("symbol")
         .agg(*sections)
         .selectExpr("symbol", *entries)

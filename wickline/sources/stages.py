@@ -8,12 +8,21 @@ from pyspark.sql import functions as F
 
 from wickline.operators.blocks import block_number
 from wickline.schemas import SERIES, Fields, ddl, require_fields
-from wickline.session import materialize, task_count
+from wickline.session import materialize, spread, task_count
 from wickline.sources.files import escape_name, exists, unescape_name
 from wickline.sources.tables import empty_table
 
-CSV_TIMES = {"timestampFormat": "yyyy-MM-dd HH:mm:ss.SSSSSSxxx", "timeZone": "UTC"}
-FORMATS = {"parquet": {}, "csv": {"header": "true", "enforceSchema": "false", "mode": "FAILFAST"} | CSV_TIMES}
+# The options of each file format. Prices and indicators hardly repeat, so Parquet's dictionaries would be built in vain.
+FORMATS = {
+    "parquet": {"parquet.enable.dictionary": "false"},
+    "csv": {
+        "header": "true",
+        "enforceSchema": "false",
+        "mode": "FAILFAST",
+        "timestampFormat": "yyyy-MM-dd HH:mm:ss.SSSSSSxxx",
+        "timeZone": "UTC",
+    },
+}
 
 
 def replacing_folders(rows: DataFrame, *columns: str) -> DataFrameWriter:
@@ -77,8 +86,11 @@ class Stage:
         if worked_on is not None and exists(self.spark, self.path):
             rows = materialize(rows)
             rows = rows.unionByName(self._placeholders(worked_on, rows), allowMissingColumns=True)
-        if not clustered:
-            rows = rows.repartition(task_count(self.spark), *SERIES, block_number(rows))
+        if self.file_format == "csv":
+            # For readers outside Spark, a series' files then follow each other in time. Ranges take a second pass.
+            rows = materialize(rows).repartitionByRange(task_count(self.spark), *SERIES, "open_time")
+        elif not clustered:
+            rows = spread(rows, *SERIES, block_number(rows))
         rows = with_folder_names(rows, *SERIES).sortWithinPartitions(*SERIES, "open_time")
         replacing_folders(rows, *SERIES).options(**FORMATS[self.file_format]).save(self.path, self.file_format)
 
