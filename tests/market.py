@@ -249,6 +249,7 @@ def _untidy_files() -> list[dict]:
         lines[8].replace("2024-03-15", "2024-02-30", 1),
         lines[9].replace("+00:00", "Z"),
         '"' + lines[10],
+        lines[11] + "\r" + lines[12],
         ",".join([fields[0].replace("2024", "2025"), " 1e2 ", "n/a", "inf", "", *fields[5:8], "1.5", *fields[9:]]),
     ]
     clean = "\n".join([HEADER, *lines[:60], ""])

@@ -83,7 +83,7 @@ def test_a_symbol_asked_for_alone_fails_clearly(workspace, bundles, symbol, mess
 def test_the_latest_signal_follows_the_bundles_profile_unless_told(spark, workspace, data, bundles, profile, signal):
     signals = predict.signal_latest(workspace, read_table(spark, data, "candles"), bundles, profile=profile)
     assert dict(signals.select("symbol", "signal").collect())["BBB"] == signal
-    assert spark.read.parquet(f"{workspace.folder('reports')}/signal_skipped").collect() == [("BARE", "no_manifest")]
+    assert workspace.latest_report("signal_skipped").collect() == [("BARE", "no_manifest")]
 
 
 def test_responses_carry_the_votes_or_the_reason(spark, workspace, data, bundles):

@@ -1,6 +1,6 @@
 """Scoring rows with the models of their own symbol.
 
-All bundles together grow with the market, so they aren't broadcast. Instead a symbol's rows are cut into shards of
+All bundles together grow with the market, so no task can hold them. Instead a symbol's rows are cut into shards of
 bounded size, and each shard meets one copy of the symbol's trees in a cogroup.
 """
 

@@ -57,8 +57,8 @@ def process_csv_folder(
 
 def build_labeled(workspace: Workspace, symbols: Symbols = None, timeframe: str | None = None) -> DataFrame:
     """Replace the labeled rows of the chosen series from the processed stage, by the workspace's labeling."""
-    processed = select_series(workspace.processed.read(check=True), symbols, timeframe)
-    series = select_series(workspace.processed.series(), symbols, timeframe)
+    series = select_series(workspace.processed.read(check=True, placeholders=True), symbols, timeframe)
+    processed = series.where("open_time IS NOT NULL")
     workspace.labeled.replace(with_labels(processed, workspace.labeling), worked_on=series, clustered=True)
     return report_skipped(workspace, "label", symbols, processed, "no_processed_rows")
 

@@ -14,6 +14,7 @@ def build_session(master: str | None = None, config: dict[str, str] | None = Non
     """A session for the command line and for tests. No result depends on these settings."""
     defaults = {
         "spark.sql.session.timeZone": "UTC",
+        "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
         "spark.ui.enabled": "false",
         "spark.ui.showConsoleProgress": "false",
     }

@@ -61,7 +61,7 @@ RECIPES = {
     "lgbm": Recipe(size=100, max_depth=5, learning_rate=0.1, min_leaf_weight=1e-3, min_leaf_rows=20),
 }
 # The market-wide forest. Its depth keeps the model's size independent of the number of rows.
-POOLED_FOREST = Recipe(size=200, max_depth=8)
+POOLED_FOREST = Recipe(size=200, max_depth=6)
 
 
 @dataclass(frozen=True)
@@ -83,3 +83,5 @@ BROADCAST_ROWS = Bound("spark.wickline.broadcastRows", 50_000)
 TASK_FIT_ROWS = Bound("spark.wickline.taskFitRows", 200_000)
 # Rows of one series that a replay hands to a stream at a time, give or take a day's arrivals.
 DELIVERY_ROWS = Bound("spark.wickline.deliveryRows", 500_000)
+# Bytes of input files that a stream takes per micro-batch, which bounds what one series can bring at a time.
+BATCH_BYTES = Bound("spark.wickline.batchBytes", 256 * 2**20)

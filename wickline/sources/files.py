@@ -1,5 +1,7 @@
 """Folders and file names on whatever file system Spark is configured for."""
 
+import uuid
+
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
@@ -52,6 +54,25 @@ def finished_folders(spark: SparkSession, parent: str) -> list[str]:
     return sorted(marker.getPath().getParent().getName() for marker in file_system.globStatus(pattern) or [])
 
 
+def next_version(spark: SparkSession, parent: str) -> str:
+    """A new path in ``parent`` that ``latest_version`` will give once it is finished. Nothing is ever overwritten."""
+    finished = finished_folders(spark, parent)
+    return f"{parent}/{version_number(finished[-1]) + 1 if finished else 0:012d}-{uuid.uuid4().hex[:8]}"
+
+
+def latest_version(spark: SparkSession, parent: str) -> str:
+    """The last finished path from ``next_version``."""
+    finished = finished_folders(spark, parent)
+    if not finished:
+        raise FileNotFoundError(f"Nothing has been saved in {parent}")
+    return f"{parent}/{finished[-1]}"
+
+
+def version_number(folder: str) -> int:
+    """The number with which the name of a versioned folder starts."""
+    return int(folder.partition("-")[0])
+
+
 def _locate(spark: SparkSession, path: str):
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from wickline.operators.candles import newest
 from wickline.schemas import Fields, ddl
-from wickline.sources.files import exists, finished_folders
+from wickline.sources.files import exists, finished_folders, version_number
 from wickline.sources.tables import empty_table
 
 
@@ -59,11 +59,11 @@ class KeyedTable:
         """Write the current rows as a snapshot, from which readers then start. No folder is removed."""
         folders = finished_folders(self.spark, self.path)
         if folders and not folders[-1].endswith("snapshot"):
-            self.read().write.mode("overwrite").parquet(self._folder(_revision_of(folders[-1]), "snapshot"))
+            self.read().write.mode("overwrite").parquet(self._folder(version_number(folders[-1]), "snapshot"))
 
     def next_revision(self) -> int:
         folders = finished_folders(self.spark, self.path)
-        return _revision_of(folders[-1]) + 1 if folders else 0
+        return version_number(folders[-1]) + 1 if folders else 0
 
     def has_revision(self, revision: int) -> bool:
         return exists(self.spark, f"{self._folder(revision, 'changes')}/_SUCCESS")
@@ -74,7 +74,3 @@ class KeyedTable:
 
     def _folder(self, revision: int, kind: str) -> str:
         return f"{self.path}/{revision:012d}-{kind}"
-
-
-def _revision_of(folder: str) -> int:
-    return int(folder.partition("-")[0])

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from wickline.functions.numbers import parse_number
 from wickline.schemas import CANDLE_FIELDS, CANDLE_KEY, RAW_FIELDS, SERIES, typed
+from wickline.session import spread
 from wickline.sources.files import escape_name, make_folder, unescape_name
 
 REFUSED_LINE_FIELDS = typed(("file_name", "line", "reason"), "string")
@@ -20,7 +21,7 @@ _FILE_NAME = r"(?s)\A(.+)_([^_]+)_raw\.csv\z"
 _UTC_TIME = r"\A\d{4}-\d\d-\d\d \d\d:\d\d:\d\d(?:\.\d+)?\+00:00\z"
 # The CSV reader splits large files among tasks and drops each file's header. It is told to leave lines whole,
 # because its own count of fields depends on which columns a query asks for.
-_WHOLE_LINES = {"header": "true", "sep": "\r", "quote": "", "lineSep": "\n", "pathGlobFilter": _FILE_GLOB}
+_WHOLE_LINES = {"header": "true", "sep": "\x1f\x1e", "quote": "", "lineSep": "\n", "pathGlobFilter": _FILE_GLOB}
 
 
 def unpack_archive(archive: DataFrame, folder: str) -> None:
@@ -38,7 +39,7 @@ def unpack_archive(archive: DataFrame, folder: str) -> None:
             yield batch.select(["name"])
 
     files = archive.select(escape_name(F.col("file_name")).alias("name"), F.col("content").cast("binary"))
-    files.mapInArrow(write, "name string").write.format("noop").mode("append").save()
+    spread(files, "name").mapInArrow(write, "name string").write.format("noop").mode("append").save()
 
 
 def list_raw_files(spark: SparkSession, folder: str) -> DataFrame:
@@ -57,7 +58,8 @@ def read_raw_lines(spark: SparkSession, folder: str) -> DataFrame:
     A line is good if it has twelve fields and both times are real. An unreadable number is null and the line stays.
     """
     lines = spark.read.schema("line string").options(**_WHOLE_LINES).csv(folder)
-    lines = _with_series(lines.select(unescape_name(F.col("_metadata.file_name")).alias("file_name"), "line"))
+    line = F.regexp_replace("line", r"\r\z", "").alias("line")
+    lines = _with_series(lines.select(unescape_name(F.col("_metadata.file_name")).alias("file_name"), line))
     fields = F.col("fields")
     values = {name: _value(F.get(fields, slot), kind) for slot, (name, kind) in enumerate(CANDLE_FIELDS.items())}
     is_good = f"size(fields) = {len(CANDLE_FIELDS)} AND open_time IS NOT NULL AND close_time IS NOT NULL"

@@ -53,27 +53,21 @@ class Stage:
         if self.file_format not in FORMATS:
             raise ValueError(f"A stage is stored as {' or '.join(FORMATS)}, not {self.file_format!r}")
 
-    def read(self, check: bool = False) -> DataFrame:
+    def read(self, check: bool = False, placeholders: bool = False) -> DataFrame:
         """All rows, or none if nothing has been written. A filter on symbol or timeframe prunes folders.
 
-        ``check`` fails on Parquet files that were written with other columns, say for another horizon, where Spark would
-        read nulls. CSV headers are always checked.
+        ``check`` fails on Parquet files that were written with other columns, say for another horizon, where Spark
+        would read nulls; CSV headers are always checked. ``placeholders`` adds a row of nulls for each emptied series.
         """
-        if check and self.file_format == "parquet":
-            for file in self._load().inputFiles()[:1]:
-                stored = {name: kind for name, kind in self.fields.items() if name not in SERIES}
-                require_fields(self.spark.read.parquet(unquote(file)), stored, f"the stage {self.path}")
-        return self._load().where("open_time IS NOT NULL")
-
-    def series(self) -> DataFrame:
-        """The symbol and timeframe of every series written, emptied ones included."""
-        return self._load().select(*SERIES).distinct()
-
-    def _load(self) -> DataFrame:
         if not exists(self.spark, self.path):
             return empty_table(self.spark, self.fields)
         rows = self.spark.read.load(self.path, self.file_format, ddl(self.fields), **FORMATS[self.file_format])
-        return from_folder_names(rows, *SERIES).select(*self.fields)
+        if check and self.file_format == "parquet":
+            in_files = {name: sql_type for name, sql_type in self.fields.items() if name not in SERIES}
+            for (file,) in rows.select("_metadata.file_path").take(1):
+                require_fields(self.spark.read.parquet(unquote(file)), in_files, f"the stage {self.path}")
+        rows = from_folder_names(rows, *SERIES).select(*self.fields)
+        return rows if placeholders else rows.where("open_time IS NOT NULL")
 
     def replace(self, rows: DataFrame, worked_on: DataFrame | None = None, clustered: bool = False) -> None:
         """Replace every series that has ``rows``. Running it again after a stop gives the same stage.

@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from wickline.operators.bundles import Bundles
 from wickline.operators.candles import Symbols, current_candles, select_series
 from wickline.schemas import INPUT_TABLES, Fields, ddl, require_fields
+from wickline.settings import BATCH_BYTES
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -18,9 +19,10 @@ def read_checked_table(spark: SparkSession, data_dir: str, name: str) -> DataFra
     return read_table(spark, data_dir, name)
 
 
-def stream_table(spark: SparkSession, data_dir: str, name: str, batch_bytes: int = 64 * 2**30) -> DataFrame:
-    """The files of an input table as they appear. The pattern lets the table be a single file too."""
-    reader = spark.readStream.schema(ddl(INPUT_TABLES[name])).option("maxBytesPerTrigger", batch_bytes)
+def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """The files of an input table as they appear, in micro-batches of bounded size."""
+    reader = spark.readStream.schema(ddl(INPUT_TABLES[name])).option("maxBytesPerTrigger", BATCH_BYTES.of(spark))
+    # Written as a pattern, the path may name a single file too.
     return reader.parquet(f"{data_dir}/{{{name}.parquet}}")
 
 

@@ -23,6 +23,7 @@ from wickline.schemas import (
 from wickline.session import scratch_folder
 from wickline.settings import Labeling
 from wickline.sources.bundle_store import BundleStore
+from wickline.sources.files import latest_version, next_version
 from wickline.sources.keyed import KeyedTable
 from wickline.sources.raw_csv import REFUSED_LINE_FIELDS
 from wickline.sources.responses import REFUSED_FIELDS
@@ -54,11 +55,14 @@ class Workspace:
         return KeyedTable(self.spark, self.folder(name), fields, key, precedence)
 
     def report(self, name: str, rows: DataFrame) -> DataFrame:
-        """Store ``rows`` as the latest report of that name and return it as stored."""
-        path = f"{self.folder('reports')}/{name}"
-        rows.write.mode("overwrite").parquet(path)
+        """Store ``rows`` as the latest report of that name, beside the earlier ones, and return it as stored."""
+        path = next_version(self.spark, f"{self.folder('reports')}/{name}")
+        rows.write.parquet(path)
         return self.spark.read.schema(rows.schema).parquet(path)
 
+    def latest_report(self, name: str) -> DataFrame:
+        return self.spark.read.parquet(latest_version(self.spark, f"{self.folder('reports')}/{name}"))
+
     @property
     def raw(self) -> Stage:
         """Typed candles. Those from a response have its ``fetch_id`` and their ``position`` in it."""
