@@ -27,7 +27,7 @@ def run_sql(data_dir: Path | str, statement: str) -> pa.Table:
 def assert_same(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table) -> None:
     """Both have the same columns, types and rows in any order, doubles up to rounding."""
     actual, expected = _sorted(actual), _sorted(expected)
-    assert list(zip(actual.column_names, actual.schema.types)) == list(zip(expected.column_names, expected.schema.types))
+    assert (actual.column_names, actual.schema.types) == (expected.column_names, expected.schema.types)
     assert actual.num_rows == expected.num_rows
     for name in actual.column_names:
         if actual[name].type != pa.float64():
@@ -35,7 +35,8 @@ def assert_same(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table) ->
             continue
         assert actual[name].is_null().equals(expected[name].is_null()), name
         absolute = 1e-9 if any(part in name for part in _CANCELLING) else 1e-13
-        np.testing.assert_allclose(actual[name].to_numpy(), expected[name].to_numpy(), _RELATIVE_ERROR, absolute, err_msg=name)
+        values = actual[name].to_numpy(), expected[name].to_numpy()
+        np.testing.assert_allclose(*values, rtol=_RELATIVE_ERROR, atol=absolute, err_msg=name)
 
 
 def _sorted(rows: DataFrame | pa.Table) -> pa.Table:

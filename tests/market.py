@@ -164,9 +164,10 @@ def untidy_market() -> dict[str, list[dict]]:
         bundle("NULL", None),
         bundle("NOTREES"),
     ]
-    requests = [request(coin, walk(length, length)) for coin in (*symbols, "ODDNAME", "aaa") for length in (1, 49, 50, 77)]
-    requests += [request(None, walk(3)), request("AAA", None), request("AAA", []), request("AAA", [1.0, None, math.inf])]
-    requests += [request("AAA", [*walk(60), 0.0]), request("AAA", [*walk(45), 0.0, *walk(9)]), request("AAA", [-2.0] * 55)]
+    coins = (*symbols, "ODDNAME", "aaa")
+    requests = [request(coin, walk(length, length)) for coin in coins for length in (1, 49, 50, 77)]
+    odd_closes = [None, [], [1.0, None, math.inf], [*walk(60), 0.0], [*walk(45), 0.0, *walk(9)], [-2.0] * 55]
+    requests += [request(None, walk(3)), *(request("AAA", closes) for closes in odd_closes)]
     requests += [request("AAA", [1.0]) | {"candles": [None]}, *requests[:3]]
     return {
         "candles": candles,
@@ -184,11 +185,13 @@ def untidy_market() -> dict[str, list[dict]]:
 def _untidy_candles() -> list[dict]:
     random = np.random.default_rng(1)
     main, seconds = series(walk(170)), series(walk(200, 2), timeframe="1s")
-    holes = [None, None, *walk(70, 3), math.nan, *[None] * 30, math.inf, *walk(62, 4), 0.0, *walk(25, 5), -1.0, -2.0, None]
+    holes = [None, None, *walk(70, 3), math.nan, *[None] * 30, math.inf, *walk(62, 4)]
+    holes += [0.0, *walk(25, 5), -1.0, -2.0, None]
     rows = main + series(holes, "HOLES") + series([4.0] * 110 + walk(12, 6, 4.0), "FLAT") + series(walk(55), "SHORT")
     rows += series(walk(60, 7), timeframe="1m") + series(walk(3), timeframe="1M")
     rows += [row | {"timeframe": "odd"} for row in series(walk(60, 8), timeframe="1h")]
-    rows += [row | {"ingested_at": row["close_time"] + random.random() * 1.1 * HOUR} for row in seconds[:90] + seconds[90::7]]
+    thinning = seconds[:90] + seconds[90::7]
+    rows += [row | {"ingested_at": row["close_time"] + random.random() * 1.1 * HOUR} for row in thinning]
     for seed, symbol in enumerate((*AWKWARD, "", "ODDNAME", "NOSCALE", "NOTREES", "NOROW"), start=10):
         rows += series(walk(75, seed, 10.0 ** (seed % 4 - 2)), symbol)
     rows += [
@@ -209,8 +212,10 @@ def _untidy_trades() -> list[dict]:
         for number, price in enumerate(walk(330, seed))
         if not 100 < number < 110
     ]
-    rows += [trade(START, price, qty) for price, qty in ((77.0, 1.0), (None, 1.0), (math.nan, 1.0), (0.0, 1.0), (9.0, -1.0))]
-    rows += [trade(START + 24 * HOUR - MILLISECOND, 111.0, delay=delay) for delay in (HOUR, HOUR + MILLISECOND, 90 * HOUR)]
+    odd_amounts = [(77.0, 1.0), (None, 1.0), (math.nan, 1.0), (0.0, 1.0), (9.0, -1.0)]
+    rows += [trade(START, price, qty) for price, qty in odd_amounts]
+    day_end = START + 24 * HOUR - MILLISECOND
+    rows += [trade(day_end, 111.0, delay=delay) for delay in (HOUR, HOUR + MILLISECOND, 90 * HOUR)]
     rows += [trade(START + 9000 * HOUR, 55.0, delay=-8999 * HOUR), trade(START, 1.0, math.inf, "ONLYBAD")]
     return rows + rows[::25]
 
@@ -219,7 +224,8 @@ def _untidy_responses() -> list[dict]:
     rows = wire_rows(series(walk(12, 20), start=START + 4 * 164 * HOUR))
     first = rows[0]
     odd_values = [first[0], " 1.5 ", 2.5e3, "1E-2", "NaN", None, first[6], "1d", "7.0", [1], "1e999", " +3"]
-    bad_bodies = ["", None, "<html>busy</html>", '{"code": -1}', json.dumps(rows)[:-9], "[] []", "[1]", "[null]", "null"]
+    bad_bodies = ["", None, "<html>busy</html>", '{"code": -1}', "[] []", "[1]", "[null]", "null"]
+    bad_bodies.append(json.dumps(rows)[:-9])
     bad_rows = [first[:11], [*first, "0"], [str(first[0]), *first[1:]], [1.0e12, *first[1:]], [-1, *first[1:]]]
     responses = [
         response(rows[:8], at=START),
@@ -253,7 +259,7 @@ def _untidy_files() -> list[dict]:
         ",".join([fields[0].replace("2024", "2025"), " 1e2 ", "n/a", "inf", "", *fields[5:8], "1.5", *fields[9:]]),
     ]
     clean = "\n".join([HEADER, *lines[:60], ""])
-    files = [csv_file(name, clean) for name in ("Ω_P_1M_raw.csv", "Ω_P_1m_raw.csv", "_1000_4h_raw.csv", "A+B%41_4h_raw.csv")]
+    files = [csv_file(f"{name}_raw.csv", clean) for name in ("Ω_P_1M", "Ω_P_1m", "_1000_4h", "A+B%41_4h")]
     files += [csv_file(name, clean) for name in ("A_4h_raw.csv.tmp", "A_4h_RAW.CSV", "_4h_raw.csv", "A__raw.csv")]
     files += [csv_file("FLAT_4h_raw.csv", None), csv_file("B_4h_raw.csv", ""), csv_file("C_4h_raw.csv", HEADER)]
     files += [csv_file("NOHEADER_4h_raw.csv", "\n".join(lines[:3]))]
@@ -262,7 +268,8 @@ def _untidy_files() -> list[dict]:
 
 def _untidy_votes(candles: list[dict]) -> list[dict]:
     random = np.random.default_rng(2)
-    voted_on = [row for row in candles if row["symbol"] in ("AAA", "HOLES", "FLAT", *AWKWARD)] + series(walk(4), "UNSEEN")
+    voted_on = [row for row in candles if row["symbol"] in ("AAA", "HOLES", "FLAT", *AWKWARD)]
+    voted_on += series(walk(4), "UNSEEN")
     rows = [
         vote(candle, model, (0, 0, 0, 1, 1, 2, None, -1)[random.integers(8)], random.integers(400) * HOUR)
         for candle in voted_on

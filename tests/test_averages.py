@@ -57,7 +57,8 @@ def test_macd_across_long_blocks_and_long_silences(adjusted, cuts):
     closes[:5] = closes[::13] = closes[2000:25_000] = np.nan
     line = by_pandas(closes, 12, adjusted) - by_pandas(closes, 26, adjusted)
     signal = by_pandas(line, 9, adjusted)
-    np.testing.assert_allclose(in_blocks(Macd(adjusted=adjusted), closes, cuts), [line, signal, line - signal], atol=1e-11)
+    expected = [line, signal, line - signal]
+    np.testing.assert_allclose(in_blocks(Macd(adjusted=adjusted), closes, cuts), expected, atol=1e-11)
 
 
 @pytest.mark.parametrize("adjusted", [False, True])

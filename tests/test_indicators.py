@@ -29,7 +29,8 @@ def columns(rows, order="open_time") -> dict[str, list]:
 @pytest.mark.parametrize("block_rows", [1, 1000])
 def test_windows_of_three_candles(spark, configure, block_rows):
     configure(BLOCK_ROWS.key, block_rows)
-    serving = [rsi(3, missing_is_flat=False).prefixed("serving_"), bollinger(3, relative_width=False).prefixed("serving_")]
+    variants = rsi(3, missing_is_flat=False), bollinger(3, relative_width=False)
+    serving = [variant.prefixed("serving_") for variant in variants]
     series = candles(spark, market.series([10.0, 12.0, 11.0, 15.0, 14.0]))
     result = columns(with_indicators(series, returns(), sma(3), rsi(3), bollinger(3), forward_targets(2), *serving))
     expected = {
@@ -112,7 +113,8 @@ def test_scalers_and_class_weights(spark):
     assert scaler["scaler_mean"] == [2.0, 0.1]
     assert scaler["scaler_scale"] == pytest.approx([math.sqrt(2 / 3), 1.0])
     train = spark.sql("SELECT 'A' AS symbol, explode(array(0, 0, 0, 0, 0, 0, 1, 1, 1, 2)) AS label")
-    assert columns(datasets.class_weights(train, ["symbol"]), "label")["weight"] == pytest.approx([5 / 9, 10 / 9, 10 / 3])
+    weights = columns(datasets.class_weights(train, ["symbol"]), "label")["weight"]
+    assert weights == pytest.approx([5 / 9, 10 / 9, 10 / 3])
 
 
 @pytest.mark.parametrize(

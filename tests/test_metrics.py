@@ -41,7 +41,8 @@ def test_both_tie_rules_on_every_possible_ballot(spark):
     ],
 )
 def test_accuracy_and_averaged_f1(spark, matrix, expected):
-    assert tuple(judged(spark, test=matrix).select("accuracy", "f1_macro", "f1_weighted").first()) == pytest.approx(expected)
+    figures = judged(spark, test=matrix).select("accuracy", "f1_macro", "f1_weighted").first()
+    assert tuple(figures) == pytest.approx(expected)
 
 
 def test_a_document_nests_the_test_split_under_the_validation_figures(spark, tmp_path):

@@ -42,7 +42,9 @@ def test_versions_are_reduced_before_the_shuffle_and_filters_reach_the_scan(spar
 
 def test_a_hot_series_is_spread_over_the_tasks(spark, configure):
     configure(BLOCK_ROWS.key, 500)
-    hot = spark.range(60_000).selectExpr("'HOT' symbol", "'1s' timeframe", "timestamp_seconds(id) open_time", "1D close")
+    hot = spark.sql(
+        "SELECT 'HOT' AS symbol, '1s' AS timeframe, timestamp_seconds(id) AS open_time, 1D AS close FROM range(60000)"
+    )
     loads = with_indicators(hot, sma(50), Ema(50)).groupBy(F.spark_partition_id()).agg(F.count("ema_50")).collect()
     assert sum(load for _, load in loads) == 60_000 and max(load for _, load in loads) < 15_000
 

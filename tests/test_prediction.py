@@ -16,7 +16,8 @@ from wickline.sources.tables import read_bundles, read_table
 
 @pytest.fixture(scope="module")
 def data(spark, tmp_path_factory) -> str:
-    by_trades = market.tree("BBB", "rf", market.split(0, 1.0, 1, 2), market.leaf(1.0, 0.0, 0.0), market.leaf(0.0, 1.0, 0.0))
+    leaves = market.leaf(1.0, 0.0, 0.0), market.leaf(0.0, 1.0, 0.0)
+    by_trades = market.tree("BBB", "rf", market.split(0, 1.0, 1, 2), *leaves)
     return market.write_tables(
         tmp_path_factory.mktemp("bundles"),
         candles=[row for symbol in ("AAA", "BBB", "ODD", "BARE") for row in market.series(market.walk(95), symbol)],
@@ -42,7 +43,8 @@ def test_exported_files_score_like_the_labeled_rows(spark, workspace, data, bund
     labeled = labeled_table(spark, data)
     left_out = predict.export_input(workspace, labeled, bundles, ["AAA", "BBB", "ODD", "BARE", "NOTREES"])
     assert dict(left_out.collect()) == {"ODD": "unknown_feature", "BARE": "no_manifest", "NOTREES": "no_labeled_rows"}
-    parts = [part.read_text().splitlines() for part in Path(workspace.folder("model_input")).glob("*BBB_4h_new.csv/part-*")]
+    files = Path(workspace.folder("model_input")).glob("*BBB_4h_new.csv/part-*")
+    parts = [file.read_text().splitlines() for file in files]
     assert len(parts) > 1 and sum(len(part) - 1 for part in parts) == 40
     assert {part[0] for part in parts} == {"open_time,number_of_trades,close"}
 
@@ -59,7 +61,8 @@ def test_one_bad_file_does_not_stop_the_others(workspace, bundles):
     folder.mkdir(parents=True)
     good = "close,open_time,number_of_trades\r\n1.5,2024-01-01 00:00:00+00:00,9\r\n1.5,2024-01-01 04:00:00+00:00,\r\n"
     # The junk is made up for the test.
-    for name, text in {"BBB_4h_new.csv": good, "AAA_4h_new.csv": "junk", "BBB_1h_new.csv": good, "notes.txt": good}.items():
+    files = {"BBB_4h_new.csv": good, "AAA_4h_new.csv": "junk", "BBB_1h_new.csv": good, "notes.txt": good}
+    for name, text in files.items():
         (folder / name).write_text(text)
     assert sorted(predict.predict_folder(workspace, bundles).collect()) == [
         ("AAA", "missing_column", 1, 0, 0, 0),
@@ -72,7 +75,13 @@ def test_one_bad_file_does_not_stop_the_others(workspace, bundles):
 
 @pytest.mark.parametrize(
     ("symbol", "message"),
-    [("BARE", "no_manifest"), ("ODD", "unknown_feature"), ("NOSCALER", "no_scaler"), ("NOTREES", "no_models"), ("AAA", "no 4h rows")],
+    [
+        ("BARE", "no_manifest"),
+        ("ODD", "unknown_feature"),
+        ("NOSCALER", "no_scaler"),
+        ("NOTREES", "no_models"),
+        ("AAA", "no 4h rows"),
+    ],
 )
 def test_a_symbol_asked_for_alone_fails_clearly(workspace, bundles, symbol, message):
     with pytest.raises(ValueError, match=message):

@@ -50,13 +50,14 @@ def files_of(stage: Stage, symbol: str) -> set[Path]:
 
 def test_only_one_whole_json_array_of_rows_is_a_good_response(spark):
     responses = [market.response(body) for body in BODIES]
-    statuses = dict(inspect_responses(market.table(spark, "kline_payloads", responses)).select("fetch_id", "status").collect())
+    inspected = inspect_responses(market.table(spark, "kline_payloads", responses))
+    statuses = dict(inspected.select("fetch_id", "status").collect())
     assert {response["body"]: statuses[response["fetch_id"]] for response in responses} == BODIES
 
 
 def test_ingest_selects_limits_quarantines_and_empties(spark, workspace):
     rows = market.wire_rows(market.series([1.0, 2.0, 3.0]))
-    responses = [market.response(rows), market.response("oops"), market.response(rows, "BBB"), market.response(rows, "CCC")]
+    responses = [market.response(rows, symbol) for symbol in ("AAA", "BBB", "CCC")] + [market.response("oops")]
     payloads = market.table(spark, "kline_payloads", responses)
     skipped = ingest.ingest_responses(workspace, payloads, ["AAA", "BBB", "ZZZ"], "4h", limit=2)
     assert skipped.collect() == [("ZZZ", "no_good_response")]
@@ -86,8 +87,9 @@ def test_a_stage_replaces_only_the_series_written(spark, tmp_path, file_format):
 def test_a_failed_write_leaves_a_stage_as_it_was(spark, workspace):
     stored = landing(spark, market.series([1.0, 2.0]), market.series([3.0], "BBB")).select(*RAW_FIELDS)
     workspace.bars.replace(stored)
+    failing = stored.repartition(2).where("IF(close + rand() < 3, true, raise_error('lost'))")
     with pytest.raises(Exception, match="lost"):
-        workspace.bars.replace(stored.repartition(2).where("IF(close + rand() < 3, true, raise_error('lost'))"), clustered=True)
+        workspace.bars.replace(failing, clustered=True)
     assert_same(workspace.bars.read(), stored)
 
 

@@ -54,7 +54,7 @@ def in_arrival_order(rows: list[dict], arrival: str, parts: int) -> list[list[di
 
 
 def shuffled_minutes() -> list[dict]:
-    """Five hours of one-minute candles, up to 70 minutes late, some corrected and some overtaken by their correction."""
+    """Five hours of one-minute candles, up to 70 minutes late, some overtaken by their own correction."""
     closes = market.walk(300)
     closes[100:103] = [None, float("nan"), 0.0]
     rows = market.series(closes, timeframe="1m")
@@ -162,7 +162,8 @@ def test_a_replay_bounds_the_rows_of_a_hot_series_per_delivery(spark, configure,
 def test_a_failing_query_stops_its_companions(spark, tables, tmp_path):
     market.append_file(tmp_path, "candles", market.series([1.0]))
     feed, trigger = stream_table(spark, str(tmp_path), "candles"), {"processingTime": "1 second"}
-    running = [candles.start_refusals(tables, feed, trigger), candles.start_signals(tables, feed, lambda: 1 / 0, trigger=trigger)]
+    failing = candles.start_signals(tables, feed, lambda: 1 / 0, trigger=trigger)
+    running = [candles.start_refusals(tables, feed, trigger), failing]
     with pytest.raises(Exception, match="division by zero"):
         await_all(running)
     assert not any(query.isActive for query in running)

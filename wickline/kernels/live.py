@@ -1,6 +1,6 @@
 """What a stream computes for the recent candles of one series, where Spark has no row windows.
 
-A step is given the candles in time order, how many of them are ``settled``, and the first one that is new or has changed.
+A step is given the candles in time order, how many of them are ``settled``, and the first that is new or ``changed``.
 It returns which rows it has results for, those results, and its memory. Afterwards the stream forgets all settled
 candles but the last ``reach``.
 """

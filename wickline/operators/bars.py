@@ -90,7 +90,9 @@ def bars_of_timeframes(trades: DataFrame, timeframes: Sequence[str]) -> DataFram
     )
 
 
-def roll_up(candles: DataFrame, timeframe: str = DEFAULT_TIMEFRAME, sources: Sequence[str] = FINE_TIMEFRAMES) -> DataFrame:
+def roll_up(
+    candles: DataFrame, timeframe: str = DEFAULT_TIMEFRAME, sources: Sequence[str] = FINE_TIMEFRAMES
+) -> DataFrame:
     """Each series of a source timeframe as coarser candles, with how many went into each and whether that is all."""
     if timeframe.endswith("M") or any(seconds_of(timeframe) % seconds_of(source) for source in sources):
         raise ValueError(f"A {timeframe} candle isn't a fixed number of candles of each of {', '.join(sources)}")

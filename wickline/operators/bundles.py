@@ -24,7 +24,9 @@ class UnusableBundle(ValueError):
 
 @dataclass(frozen=True)
 class Bundles:
-    """``manifests`` has one row per key: the input columns ``features`` and ``scaler_mean`` and ``scaler_scale`` by their
+    """The bundles of any number of keys, usually symbols.
+
+    ``manifests`` has one row per key: the input columns ``features``, and ``scaler_mean`` and ``scaler_scale`` by their
     positions. ``trees`` has one row per tree: key, ``model``, ``tree_id`` and ``nodes``.
     """
 
@@ -40,9 +42,10 @@ class Bundles:
         """Without the bundles whose manifest names anything but ``columns``."""
         return replace(self, manifests=self.manifests.where(_unknown_names(columns) == 0))
 
-    def trained_on(self, profile: str) -> "Bundles":
-        """The bundles whose features followed the named profile."""
-        return replace(self, manifests=self.manifests.where(F.col("profile") == profile))
+    def by_profile(self) -> dict[str, "Bundles"]:
+        """The bundles grouped by which of the two feature profiles they were trained on."""
+        names = [row["profile"] for row in self.manifests.select("profile").distinct().collect()]
+        return {name: replace(self, manifests=self.manifests.where(F.col("profile") == name)) for name in names}
 
     def sound_manifests(self) -> DataFrame:
         """The manifests that are complete and have a scaler to match."""
@@ -58,7 +61,7 @@ class Bundles:
         return self.sound_manifests().join(with_models, list(self.keys), "left_semi")
 
     def inventory(self, columns: Sequence[str] = LABELED_COLUMNS) -> DataFrame:
-        """What each bundle holds, and as ``status`` the first part it lacks. ``n_unknown`` names aren't in ``columns``."""
+        """What each bundle holds, the first part it lacks as ``status``, and how many names aren't in ``columns``."""
         present = ", ".join(f"IF(bool_or(model = '{model}'), '{model}', NULL)" for model in MODELS)
         models = self.trees.groupBy(*self.keys).agg(
             F.expr(f"concat_ws(',', {present}) AS models"), F.count_if(F.col("model").isin(*MODELS)).alias("n_trees")
@@ -75,7 +78,7 @@ class Bundles:
         )
 
     def with_status(self, symbols: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
-        """Add to a table of symbols the ``status`` of scoring each. With ``columns``, a manifest must stay within them."""
+        """Add the ``status`` of scoring each symbol. If ``columns`` are given, a manifest may name no others."""
         unknown = "FALSE" if columns is None else "n_unknown > 0"
         status = f"IF(status != 'no_manifest' AND {unknown}, 'unknown_feature', status) AS status"
         statuses = self.inventory(columns or LABELED_COLUMNS).selectExpr("symbol", status)

@@ -88,7 +88,8 @@ def _counted_versions(landing: DataFrame) -> DataFrame:
 def compact(landing: DataFrame) -> DataFrame:
     """The current candles with their number of versions, their position in the series and whether they had closed."""
     is_closed = F.expr("ingested_at > close_time AS is_closed")
-    return with_position(_counted_versions(landing)).select(*RAW_FIELDS, "ingest_id", "n_versions", "position", is_closed)
+    candles = with_position(_counted_versions(landing))
+    return candles.select(*RAW_FIELDS, "ingest_id", "n_versions", "position", is_closed)
 
 
 def latest(candles: DataFrame, limit: int = FETCH_LIMIT) -> DataFrame:

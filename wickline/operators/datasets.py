@@ -89,7 +89,7 @@ def fit_scalers(train: DataFrame, features: Sequence[str], keys: Sequence[str] =
     The scale is the population deviation, or 1 for a constant. Constants are told by their range, as a deviation merged
     from partial aggregates need not be exactly 0.
     """
-    scaler = """IF(min(value) = max(value),
+    scaler = """IF(min(value) = max(value) OR stddev_pop(value) = 0,
                    struct(slot, min(value) AS mean, 1D AS scale),
                    struct(slot, avg(value) AS mean, stddev_pop(value) AS scale)) AS scaler"""
     return (
@@ -115,7 +115,9 @@ def scaler_entries(scalers: DataFrame) -> DataFrame:
     )
 
 
-def with_vector(rows: DataFrame, scalers: DataFrame, features: Sequence[str], keys: Sequence[str] = SERIES) -> DataFrame:
+def with_vector(
+    rows: DataFrame, scalers: DataFrame, features: Sequence[str], keys: Sequence[str] = SERIES
+) -> DataFrame:
     """Add ``vector``, the row's features in manifest order standardised by its group's scaler, and ``n_train``."""
     scaled = ", ".join(f"(`{name}` - scaler_mean[{slot}]) / scaler_scale[{slot}]" for slot, name in enumerate(features))
     joined = join_lookup(rows, scalers.select(*keys, "n_train", "scaler_mean", "scaler_scale"), keys)
@@ -123,7 +125,7 @@ def with_vector(rows: DataFrame, scalers: DataFrame, features: Sequence[str], ke
 
 
 def drift(matrix: DataFrame, features: Sequence[str]) -> DataFrame:
-    """Per series, held-out split and feature, where its standardised values lie. Training rows have mean 0, spread 1."""
+    """Per series, held-out split and feature, where its standardised values lie. Train rows have mean 0, spread 1."""
     return (
         matrix.where("split != 'train'")
         .select(*SERIES, "split", F.posexplode("vector").alias("slot", "z"))

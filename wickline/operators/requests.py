@@ -99,7 +99,7 @@ def _final_averages(closes: str, averages: Sequence[Average]) -> Column:
 
 
 def align_to_manifests(features: DataFrame, bundles: Bundles) -> DataFrame:
-    """What the models are given for each request, by manifest position. A column that requests lack is 0, then scaled."""
+    """What the models get for each request, by manifest position. A column that requests lack is 0 before scaling."""
     rows = _sharded_by_coin(features)
     manifests = bundles.usable_manifests().join(rows.select("symbol", SHARD).distinct(), "symbol")
     names = ", ".join(f"'{name}'" for name in SERVING_FEATURES)
@@ -114,7 +114,7 @@ def align_to_manifests(features: DataFrame, bundles: Bundles) -> DataFrame:
 
 
 def answer_requests(validated: DataFrame, bundles: Bundles) -> DataFrame:
-    """A response per request: ``ok`` with signal, confidence and votes, ``no_model``, or ``invalid`` with the reason."""
+    """A response per request: ``ok`` with signal, confidence and votes, or ``no_model`` or ``invalid`` and why."""
     scored = score(_sharded_by_coin(last_candle_features(validated)), bundles, SERVING_FEATURES)
     votes = ", ".join(f"'{model}', {vote}" for model, vote in zip(MODELS, VOTES))
     answered = with_signal(scored).selectExpr(

@@ -65,7 +65,7 @@ def score(
 
 
 def score_candles(rows: DataFrame, bundles: Bundles, columns: Sequence[str], **options) -> DataFrame:
-    """``score`` for stored or materialized candle rows, sharded by their time blocks. Rows without votes are dropped."""
+    """``score`` for stored or materialized candle rows, sharded by time block. Rows without votes are left out."""
     return score(rows.withColumn(SHARD, block_number(rows)), bundles, columns, **options).where(HAS_VOTES)
 
 

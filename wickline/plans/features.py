@@ -10,7 +10,7 @@ from wickline.operators.candles import Symbols, current_candles, newest, select_
 from wickline.operators.indicators import batch_features
 from wickline.operators.labels import labeled_rows, with_labels
 from wickline.plans.reports import report_skipped
-from wickline.schemas import CANDLE_KEY, RAW_FIELDS, SERIES, require_fields
+from wickline.schemas import CANDLE_KEY, RAW_FIELDS, SERIES, SERIES_FIELDS, require_fields
 from wickline.session import concurrently, materialize
 from wickline.sources.raw_csv import bad_lines, disputed_lines, good_rows, list_raw_files, read_raw_lines, reconcile
 from wickline.workspace import Workspace
@@ -66,19 +66,19 @@ def build_labeled(workspace: Workspace, symbols: Symbols = None, timeframe: str
 def update_labeled(workspace: Workspace, landing: DataFrame, before: datetime | None = None) -> DataFrame:
     """Bring the labeled stage up to date with what has landed since the last run. Returns the series it rebuilt.
 
-    A late or corrected candle changes the averages of every later row and the targets of earlier ones, and can make rows
-    complete or incomplete. So a series with news is rebuilt, and all others are left alone. Progress is recorded last:
-    a run that stops is simply done again. ``before`` holds back rows whose landing may still be under way.
+    A late or corrected candle changes the averages of every later row and the targets of earlier ones, and can make
+    rows complete or incomplete. So a series with news is rebuilt, and all others are left alone. Progress is recorded
+    last: a run that stops is simply done again. ``before`` holds back rows whose landing may still be under way.
     """
-    progress = workspace.keyed("labeled_progress", {"source": "string", "read_micros": "bigint"}, ("source",))
-    done = progress.read().first()
+    progress = workspace.keyed("labeled_progress", SERIES_FIELDS | {"read_through": "timestamp"}, SERIES)
+    (read_micros,) = progress.versions().agg(F.unix_micros(F.max("read_through"))).first()
     if before is not None:
         landing = landing.where(F.col("ingested_at") < before)
-    news = landing if done is None else landing.where(F.col("ingested_at") > F.timestamp_micros(F.lit(done["read_micros"])))
-    touched = materialize(news.groupBy(*SERIES).agg(F.count("*").alias("n_new"), F.max("ingested_at").alias("landed")))
-    read_micros = touched.agg(F.unix_micros(F.max("landed"))).first()[0]
-    if read_micros is not None:
+    news = landing if read_micros is None else landing.where(f"ingested_at > timestamp_micros({read_micros})")
+    tallies = F.count("*").alias("n_new"), F.max("ingested_at").alias("read_through")
+    touched = materialize(news.groupBy(*SERIES).agg(*tallies))
+    if not touched.isEmpty():
         history = current_candles(join_lookup(landing, touched.select(*SERIES), SERIES, "left_semi"))
         workspace.labeled.replace(labeled_rows(history, workspace.labeling), worked_on=touched, clustered=True)
-        progress.upsert(workspace.spark.range(0, 1, 1, 1).selectExpr("'candles' AS source", f"{read_micros}L AS read_micros"))
+        progress.upsert(touched)
     return touched

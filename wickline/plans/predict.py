@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from wickline.operators.bundles import Bundles, UnusableBundle
 from wickline.operators.candles import Symbols, current_candles, earliest, select_series, symbol_table
-from wickline.operators.indicators import PROFILES
+from wickline.operators.indicators import BATCH, PROFILES
 from wickline.operators.requests import answer_requests, refused_requests, validate_requests
 from wickline.operators.scoring import score_candles
 from wickline.operators.signals import latest_signals
@@ -38,7 +38,7 @@ def export_input(
     symbols: Symbols = None,
     timeframe: str = DEFAULT_TIMEFRAME,
 ) -> DataFrame:
-    """Write each symbol's stored ``labeled`` rows in the columns of its manifest. Returns the others, with the reason."""
+    """Write each symbol's stored ``labeled`` rows in its manifest's columns. Returns the others, with the reason."""
     spark, columns = workspace.spark, workspace.labeled_columns
     rows = select_series(labeled, symbols, timeframe)
     listed = bundles.of(symbols).manifests.where("size(features) > 0")
@@ -148,7 +148,7 @@ def signal_latest(
     """
     landing = select_series(landing, timeframe=timeframe)
     workspace.report("signal_skipped", bundles.with_status(landing.select("symbol").distinct()).where("status != 'ok'"))
-    by_profile = {profile: bundles} if profile else {name: bundles.trained_on(name) for name in PROFILES}
+    by_profile = {profile: bundles} if profile else bundles.by_profile() or {BATCH.name: bundles}
     signals = [
         latest_signals(current_candles(select_series(landing, own.sound_manifests())), own, PROFILES[name])
         for name, own in by_profile.items()

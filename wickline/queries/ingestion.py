@@ -46,7 +46,8 @@ def candle_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     workspace = Workspace.scratch(spark)
     ingest.load_history(workspace, read_table(spark, data_dir, "candles"))
     merge = ingest.upsert_history(workspace, read_table(spark, data_dir, "kline_payloads"))
-    return workspace.history.read().withColumn("action", F.expr(f"IF(revision = {merge}, action, 'kept')")).drop("revision")
+    action = F.expr(f"IF(revision = {merge}, action, 'kept')")
+    return workspace.history.read().withColumn("action", action).drop("revision")
 
 
 def candle_compaction(spark: SparkSession, data_dir: str) -> DataFrame:

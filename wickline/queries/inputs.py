@@ -19,7 +19,9 @@ def restored_csv_folder(spark: SparkSession, data_dir: str) -> str:
     return folder
 
 
-def labeled_table(spark: SparkSession, data_dir: str, symbols: Symbols = None, timeframe: str | None = None) -> DataFrame:
+def labeled_table(
+    spark: SparkSession, data_dir: str, symbols: Symbols = None, timeframe: str | None = None
+) -> DataFrame:
     """The labeled rows of the chosen series, computed once."""
     return materialize(labeled_rows(read_candles(spark, data_dir, symbols, timeframe)))
 

@@ -31,7 +31,7 @@ def labeled_dataset(spark: SparkSession, data_dir: str) -> DataFrame:
 def labeled_incremental(
     spark: SparkSession, data_dir: str, first_run_at: datetime = datetime(2024, 4, 1, tzinfo=timezone.utc)
 ) -> DataFrame:
-    """The labeled stage built as of ``first_run_at`` and then updated, with whether each row was there the first time."""
+    """The labeled stage built as of ``first_run_at`` and then updated, with whether each row was there before."""
     workspace = Workspace.scratch(spark)
     landing = read_table(spark, data_dir, "candles")
     update_labeled(workspace, landing, before=first_run_at)
@@ -42,8 +42,8 @@ def labeled_incremental(
 
 
 def trades_to_label_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """From single trades: how many four-hour candles of each symbol led to a pump, a crash or neither, and their RSI."""
-    return labels.label_summary(materialize(bars(read_table(spark, data_dir, "trades")).select(*CANDLE_KEY, "close"))).drop("timeframe")
+    """From single trades: each symbol's four-hour candles that led to a pump, a crash or neither, and their RSI."""
+    return labels.label_summary(bars(read_table(spark, data_dir, "trades"))).drop("timeframe")
 
 
 def label_threshold_sweep(spark: SparkSession, data_dir: str) -> DataFrame:

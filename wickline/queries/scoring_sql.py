@@ -1,11 +1,11 @@
 """The scoring queries in DuckDB SQL. Trees are walked by a recursive join."""
 
 from wickline.queries.datasets_sql import NUMERIC_COLUMNS, values_of
-from wickline.queries.indicators_sql import SERVING_CTE, indicators_cte
+from wickline.queries.indicators_sql import SERVING_CTE, SERVING_NAMES, indicators_cte
 from wickline.queries.ingestion_sql import CURRENT_CTE
 from wickline.queries.labels_sql import LABELED_CTE
-from wickline.queries.votes_sql import BALLOT, EARLIEST, LOWEST, MAJORITY, SIGNAL
-from wickline.schemas import INDICATORS, SERVING_FEATURES
+from wickline.queries.votes_sql import BALLOT, EARLIEST, LOWEST, MAJORITY, SIGNAL, metrics_cte
+from wickline.schemas import FEATURES, INDICATORS, SERVING_FEATURES
 
 SERVING_COLUMNS = list(SERVING_FEATURES)
 
@@ -18,7 +18,7 @@ inventory AS (
             OR len([x FOR x IN scaler_scale IF isfinite(x) AND x != 0]) < len(features) THEN 'no_scaler'
         WHEN coalesce(trees, 0) = 0 THEN 'no_models' ELSE 'ok' END AS status,
         coalesce(len(features), 0)::INT AS n_features,
-        coalesce(len([x FOR x IN features IF x IS NULL OR NOT list_contains({NUMERIC_COLUMNS}, x)]), 0)::INT AS n_unknown,
+        coalesce(len([x FOR x IN features IF list_contains({NUMERIC_COLUMNS}, x) IS NOT TRUE]), 0)::INT AS n_unknown,
         coalesce(array_to_string([m FOR m IN ['rf', 'xgb', 'lgbm'] IF list_contains(names, m)], ','), '') AS models,
         coalesce(trees, 0) AS n_trees
     FROM model_bundles FULL JOIN (
@@ -42,7 +42,7 @@ def _cells(source: str, manifests: str, columns: list[str]) -> str:
 
 
 def scoring_cte(source: str, columns: list[str]) -> str:
-    """CTEs that score the rows of ``source``, which are unique in symbol and open time, ending in ``<source>_ballots``."""
+    """CTEs ending in ``<source>_ballots`` that score rows which are unique in symbol and open time."""
     return f"""
 {source}_inputs AS (
     SELECT symbol, open_time, position, feature, NOT list_contains({columns}, feature) AS absent,
@@ -68,17 +68,21 @@ def scoring_cte(source: str, columns: list[str]) -> str:
 ), {source}_ballots AS (SELECT symbol, open_time, {BALLOT} FROM {source}_scores GROUP BY ALL)"""
 
 
-# The rows of ``serving`` as each would be scored were it the last of its series.
-SERVED_CTE = f"""
+def _served_cte(source: str, columns: list[str]) -> str:
+    """The rows of ``source`` as each would be scored were it the last of its series."""
+    return f"""
 served AS (
     SELECT * REPLACE ({", ".join(f'CASE WHEN fallback THEN 0 ELSE "{name}" END AS "{name}"' for name in INDICATORS)})
     FROM (
-        SELECT *, max(list_count({values_of(SERVING_COLUMNS)})) OVER series < {len(SERVING_COLUMNS)} AS fallback,
+        SELECT *, max(list_count({values_of(columns)})) OVER series < {len(columns)} AS fallback,
             lead(open_time) OVER series IS NULL AS is_last
-        FROM serving WINDOW series AS (PARTITION BY symbol, timeframe ORDER BY open_time)
+        FROM {source} WINDOW series AS (PARTITION BY symbol, timeframe ORDER BY open_time)
     )
 )"""
 
+
+SERVED_CTE = _served_cte("serving", SERVING_COLUMNS)
+
 _HISTORY_CTE = f"""{LABELED_CTE}, {INVENTORY_CTE}, history AS (
     SELECT * FROM labeled WHERE timeframe = '4h' AND symbol IN (SELECT symbol FROM usable WHERE n_unknown = 0)
 ), {scoring_cte("history", NUMERIC_COLUMNS)}"""
@@ -131,12 +135,26 @@ SELECT symbol, open_time, position, feature, x AS value FROM ({_cells("labeled",
 WHERE timeframe = '4h' AND symbol IN (SELECT symbol FROM watchlist JOIN inventory USING (symbol) WHERE n_unknown = 0)
 """
 
-LATEST_SIGNAL = f"""
-WITH RECURSIVE {CURRENT_CTE}, {SERVING_CTE}, {SERVED_CTE}, {INVENTORY_CTE},
-latest AS (SELECT * FROM served WHERE timeframe = '4h' AND is_last), {scoring_cte("latest", SERVING_COLUMNS)}
+
+def _latest_signal(serving: bool, columns: list[str]) -> str:
+    return f"""
+WITH RECURSIVE {CURRENT_CTE}, {indicators_cte("profile", "current", serving)}, {_served_cte("profile", columns)},
+{INVENTORY_CTE}, latest AS (SELECT * FROM served WHERE timeframe = '4h' AND is_last), {scoring_cte("latest", columns)}
 SELECT symbol, open_time, close, {SIGNAL} FROM latest JOIN latest_ballots USING (symbol, open_time)
 """
 
+
+LATEST_SIGNAL = _latest_signal(serving=True, columns=SERVING_COLUMNS)
+LATEST_SIGNAL_AS_TRAINED = _latest_signal(serving=False, columns=list(FEATURES))
+
+SAVED_MODEL_SCORECARD = f"""
+WITH RECURSIVE {_HISTORY_CTE},
+judged AS (SELECT symbol, open_time, model, label, vote FROM history_scores JOIN history USING (symbol, open_time)),
+{metrics_cte("symbol, model")}
+SELECT symbol, model, n, accuracy, baseline_accuracy, f1_macro
+FROM scorecard JOIN (SELECT symbol, avg((label = 0)::INT) AS baseline_accuracy FROM history GROUP BY ALL) USING (symbol)
+"""
+
 PROFILE_SIGNAL_SKEW = f"""
 WITH RECURSIVE {_HISTORY_CTE}, {SERVING_CTE},
 live AS (SELECT * FROM serving WHERE timeframe = '4h'), {scoring_cte("live", SERVING_COLUMNS)}
@@ -156,11 +174,12 @@ FROM validated
 
 REQUEST_FEATURES = f"""
 WITH RECURSIVE {_REQUESTS_CTE}
-SELECT open_time AS request_id, symbol AS coin, fallback, {", ".join(f'"{name}"' for name in SERVING_COLUMNS)} FROM asked
+SELECT open_time AS request_id, symbol AS coin, fallback, {SERVING_NAMES} FROM asked
 """
 
 REQUEST_FEATURE_ALIGNMENT = f"""
-WITH RECURSIVE {_REQUESTS_CTE} SELECT open_time AS request_id, position, feature, absent, value, scaled FROM asked_inputs
+WITH RECURSIVE {_REQUESTS_CTE}
+SELECT open_time AS request_id, position, feature, absent, value, scaled FROM asked_inputs
 """
 
 REQUEST_SIGNALS = f"""

@@ -113,7 +113,8 @@ def stream_bundle_swap(spark: SparkSession, data_dir: str) -> DataFrame:
     workspace = Workspace.scratch(spark)
     tables, watchlist = LiveTables(workspace), read_table(spark, data_dir, "watchlist")
     replay = _candle_replay(select_series(read_table(spark, data_dir, "candles"), watchlist, DEFAULT_TIMEFRAME), 3)
-    scoring = candles.start_signals(tables, replay.stream(), workspace.bundles.load, trigger={"processingTime": "200 milliseconds"})
+    trigger = {"processingTime": "200 milliseconds"}
+    scoring = candles.start_signals(tables, replay.stream(), workspace.bundles.load, trigger=trigger)
     try:
         for delivery in replay:
             scoring.processAllAvailable()

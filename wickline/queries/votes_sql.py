@@ -26,7 +26,7 @@ truth AS (SELECT * FROM outcomes WHERE isfinite(future_return_6)),
 judged AS (SELECT * FROM votes JOIN truth USING (symbol, timeframe, open_time))"""
 
 
-def _metrics_cte(keys: str) -> str:
+def metrics_cte(keys: str) -> str:
     """The confusion ``matrix``, the per-class ``report`` and the ``scorecard`` of ``judged``, grouped by ``keys``."""
     return f"""
 seen AS (SELECT DISTINCT {keys}, unnest([label, vote]) AS class_id FROM judged),
@@ -69,7 +69,7 @@ FROM votes a JOIN votes b USING (symbol, timeframe, open_time)
 WHERE a.model || ' ' || b.model IN ('rf xgb', 'rf lgbm', 'xgb lgbm') GROUP BY ALL
 """
 
-_PER_MODEL = f"WITH {_TRUTH_CTE}, {_metrics_cte('symbol, timeframe, model')}"
+_PER_MODEL = f"WITH {_TRUTH_CTE}, {metrics_cte('symbol, timeframe, model')}"
 CONFUSION_MATRIX = f"{_PER_MODEL} SELECT * FROM matrix"
 CLASSIFICATION_REPORT = f"{_PER_MODEL} SELECT * EXCLUDE (support), support FROM report"
 MODEL_SCORECARD = f"{_PER_MODEL} SELECT * FROM scorecard"
@@ -96,7 +96,7 @@ METRICS_DOCUMENT = f"""
 WITH RECURSIVE {SPLIT_CTE}, {VOTES_CTE}, judged AS (
     SELECT symbol, open_time, model, split, label, vote FROM votes JOIN splits USING (symbol, timeframe, open_time)
     WHERE timeframe = '4h' AND split != 'train'
-), {_metrics_cte("symbol, model, split")}
+), {metrics_cte("symbol, model, split")}
 SELECT symbol, model, split, n AS support, accuracy, f1_macro, f1_weighted, classes, confusion_matrix
 FROM scorecard JOIN (
     SELECT symbol, model, split, string_agg(true_class, ',' ORDER BY true_class) AS classes,

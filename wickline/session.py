@@ -9,11 +9,17 @@ from typing import Any
 from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, SparkSession
 
+SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+
 
 def build_session(master: str | None = None, config: dict[str, str] | None = None) -> SparkSession:
     """A session for the command line and for tests. No result depends on these settings."""
     defaults = {
         "spark.sql.session.timeZone": "UTC",
+        # Jobs and micro-batches run the same long plans again and again.
+        "spark.sql.codegen.cache.maxEntries": "2000",
+        "spark.python.sql.dataFrameDebugging.enabled": "false",
+        "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
         "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
         "spark.ui.enabled": "false",
         "spark.ui.showConsoleProgress": "false",
@@ -51,11 +57,11 @@ def task_count(spark: SparkSession) -> int:
     """The configured number of shuffle partitions, and at least one per core. One machine needs no more by default."""
     context = spark.sparkContext
     default = "1" if context.master.startswith("local") else "200"
-    return max(context.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions", default)))
+    return max(context.defaultParallelism, int(spark.conf.get(SHUFFLE_PARTITIONS, default)))
 
 
 def spread(rows: DataFrame, *keys: Column | str) -> DataFrame:
-    """Partition by ``keys`` for work that is heavy per byte, which adaptive execution would merge into too few tasks."""
+    """Partition by ``keys`` for work that is heavy per byte, which adaptive execution would give too few tasks."""
     return rows.repartition(task_count(rows.sparkSession), *keys)
 
 

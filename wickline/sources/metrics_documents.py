@@ -1,4 +1,4 @@
-"""One JSON document of metrics per symbol: by model, the validation figures, and those of the test under ``test_eval``."""
+"""One JSON document per symbol: by model, the validation metrics, with those of the test under ``test_eval``."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -91,4 +91,5 @@ def _section() -> str:
     report.append("accuracy")
     report += [f"{rates(*[f'{rate}_{kind}' for rate in RATES], 'n')} AS `{kind} avg`" for kind in ("macro", "weighted")]
     matrix = "transform(seen.class_id, actual -> transform(seen.class_id, predicted -> cells[actual][predicted]))"
-    return f"struct(accuracy, f1_macro, struct({', '.join(report)}) AS classification_report, {matrix} AS confusion_matrix)"
+    members = "accuracy", "f1_macro", f"struct({', '.join(report)})", matrix
+    return f"struct({', '.join(f'{member} AS {key}' for member, key in zip(members, _SPLIT_FIELDS))})"

@@ -47,7 +47,7 @@ def list_raw_files(spark: SparkSession, folder: str) -> DataFrame:
     files = spark.read.format("binaryFile").option("pathGlobFilter", _FILE_GLOB).load(folder)
     # A scan passes over empty files; only the listing that Spark made for it has them.
     listed = spark.createDataFrame(pa.table({"path": pa.array(files.inputFiles(), pa.string())}))
-    sizes = files.selectExpr("_metadata.file_path AS path", "length").unionByName(listed.selectExpr("*", "0L AS length"))
+    sizes = files.selectExpr("_metadata.file_path AS path", "length").union(listed.selectExpr("path", "0L"))
     by_name = sizes.groupBy(unescape_name(F.substring_index("path", "/", -1)).alias("file_name"))
     return _with_series(by_name.agg(F.max("length").alias("size_bytes"))).select("file_name", *SERIES, "size_bytes")
 

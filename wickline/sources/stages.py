@@ -12,7 +12,7 @@ from wickline.session import materialize, spread, task_count
 from wickline.sources.files import escape_name, exists, unescape_name
 from wickline.sources.tables import empty_table
 
-# The options of each file format. Prices and indicators hardly repeat, so Parquet's dictionaries would be built in vain.
+# The options of each file format. Prices and indicators hardly repeat, so Parquet would build dictionaries in vain.
 FORMATS = {
     "parquet": {"parquet.enable.dictionary": "false"},
     "csv": {

@@ -26,7 +26,9 @@ def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return reader.parquet(f"{data_dir}/{{{name}.parquet}}")
 
 
-def read_candles(spark: SparkSession, data_dir: str, symbols: Symbols = None, timeframe: str | None = None) -> DataFrame:
+def read_candles(
+    spark: SparkSession, data_dir: str, symbols: Symbols = None, timeframe: str | None = None
+) -> DataFrame:
     """The current version of every stored candle of the chosen series."""
     return current_candles(select_series(read_table(spark, data_dir, "candles"), symbols, timeframe))
 

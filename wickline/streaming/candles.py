@@ -16,7 +16,7 @@ from wickline.operators.scoring import score_candles
 from wickline.operators.signals import with_fallback
 from wickline.operators.votes import with_signal
 from wickline.schemas import SERVING_FEATURES, forward_columns
-from wickline.session import concurrently, materialize
+from wickline.session import materialize
 from wickline.settings import DEFAULT_TIMEFRAME
 from wickline.sources.keyed import KeyedTable
 from wickline.streaming.series_state import LATENESS_MICROS, follow_series
@@ -69,12 +69,10 @@ def start_signals(
 
     def write(features: DataFrame, number: int) -> None:
         bundles = load_bundles()
-        signals = with_signal(score_candles(with_fallback(features), bundles, SERVING_FEATURES, carry=["bundle_revision"]))
+        scored = score_candles(with_fallback(features), bundles, SERVING_FEATURES, carry=["bundle_revision"])
         unscored = bundles.with_status(features.select("symbol").distinct()).where("status != 'ok'")
-        signals, _ = concurrently(
-            features.sparkSession, lambda: materialize(signals), lambda: tables.unscored_symbols.upsert(unscored, number)
-        )
-        tables.signals.upsert(signals, number)
+        tables.unscored_symbols.upsert(unscored, number)
+        tables.signals.upsert(with_signal(scored), number)
 
     feed = accepted_candles(select_series(landing, timeframe=timeframe))
     return start_following(feed, ServingStep(), tables.signals, trigger, write)

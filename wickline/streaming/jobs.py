@@ -32,7 +32,7 @@ def run_stream_job(
     timeframe: str,
     every: str | None = None,
 ) -> None:
-    """Resume a job from its checkpoints. It runs at the interval ``every`` until stopped, or else catches up and ends."""
+    """Resume a job from its checkpoints. With an interval ``every`` it keeps running; else it catches up and ends."""
     tables = LiveTables(workspace)
     trigger = {"processingTime": every} if every else AVAILABLE_NOW
 

@@ -1,8 +1,9 @@
 """Per-series state for streams of candles that may come out of order and in several versions.
 
-Results aren't held back until a watermark has passed. A candle's row is emitted when the candle arrives, and emitted again
-if a late or corrected candle changes it; the sink keeps the last. The state is bounded: the candles that can still change,
-which are those of the allowed lateness, and a fixed number before them.
+Results aren't held back until a watermark has passed. A candle's row is emitted when the candle arrives, and again if
+a late or corrected candle changes it; the sink keeps the last. The state is bounded: the candles that can still change,
+which are those of the allowed lateness, and a fixed number before them. What a series brings per micro-batch is bounded
+at the source, by ``BATCH_BYTES`` or in a replay by ``DELIVERY_ROWS``.
 """
 
 from collections.abc import Iterator
@@ -33,7 +34,7 @@ _STATE = (
 def follow_series(feed: DataFrame, step: Step) -> DataFrame:
     """Apply ``step`` to each series of a stream of candles with ``close_time``, ``version`` and ``arrived_at``.
 
-    The stream must be in order of arrival from one micro-batch to the next. A row that breaks this promise so far that it
+    The stream must be in order of arrival from one micro-batch to the next. A row so far out of that order that it
     belongs among settled candles is passed on as ``out_of_order``, with its ``version`` and no results.
     """
 
@@ -71,7 +72,8 @@ def follow_series(feed: DataFrame, step: Step) -> DataFrame:
         *[finite(name).alias(name) for name in step.inputs],
     )
     output = ddl(SERIES_FIELDS | {"open_time": "bigint", "version": "bigint", "out_of_order": "boolean"} | step.outputs)
-    followed = numbers.groupBy(*SERIES).applyInPandasWithState(update, output, _STATE, "update", GroupStateTimeout.NoTimeout)
+    by_series = numbers.groupBy(*SERIES)
+    followed = by_series.applyInPandasWithState(update, output, _STATE, "update", GroupStateTimeout.NoTimeout)
     return followed.withColumn("open_time", F.timestamp_micros("open_time"))
 
 

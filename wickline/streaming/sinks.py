@@ -3,11 +3,13 @@
 A micro-batch becomes the revision of its number, so one that Spark runs again after a stop adds nothing.
 """
 
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
+from contextlib import contextmanager
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from wickline.session import SHUFFLE_PARTITIONS, task_count
 from wickline.sources.keyed import KeyedTable
 
 # The arguments of ``DataStreamWriter.trigger``.
@@ -28,7 +30,21 @@ def start_batches(
             write(batch, number)
 
     writer = rows.writeStream.outputMode("update").foreachBatch(write_once).trigger(**trigger)
-    return writer.start(checkpointLocation=f"{table.path}/_checkpoint")
+    with _state_partitions(rows.sparkSession):
+        return writer.start(checkpointLocation=f"{table.path}/_checkpoint")
+
+
+@contextmanager
+def _state_partitions(spark: SparkSession) -> Iterator[None]:
+    """A query keeps the shuffle partitions it starts with, never merged. Unless they are configured, fit them."""
+    if spark.conf.get(SHUFFLE_PARTITIONS, None) is not None:
+        yield
+        return
+    spark.conf.set(SHUFFLE_PARTITIONS, task_count(spark))
+    try:
+        yield
+    finally:
+        spark.conf.unset(SHUFFLE_PARTITIONS)
 
 
 def start_upserts(rows: DataFrame, table: KeyedTable, trigger: Trigger) -> StreamingQuery:

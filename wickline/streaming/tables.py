@@ -74,6 +74,12 @@ class LiveTables:
         key = {"day": "date", "timeframe": "string", "model": "string"}
         return self._table("daily_accuracy", key | typed(("n_votes", "n_correct"), "bigint"), tuple(key))
 
+    @property
+    def results(self) -> tuple[KeyedTable, ...]:
+        """The tables that grow with every micro-batch."""
+        from_candles = self.features, self.labels, self.signals, self.verdicts, self.daily_accuracy
+        return self.raw, self.responses, self.bars, self.bar_features, *from_candles
+
     @property
     def refused_fetches(self) -> KeyedTable:
         return self._moved(self.workspace.refused_fetches, "refused_fetches")

@@ -37,7 +37,9 @@ def live_bars(trades: DataFrame, timeframe: str) -> DataFrame:
     return as_raw_candles(aggregated, timeframe)
 
 
-def start_bars(tables: LiveTables, trades: DataFrame, timeframe: str, trigger: Trigger = AVAILABLE_NOW) -> StreamingQuery:
+def start_bars(
+    tables: LiveTables, trades: DataFrame, timeframe: str, trigger: Trigger = AVAILABLE_NOW
+) -> StreamingQuery:
     """Keep the candles of all valid trades that were received on time."""
 
     def write(bars: DataFrame, number: int) -> None:
