@@ -41,7 +41,7 @@ def bundles(spark, data):
 def test_exported_files_score_like_the_labeled_rows(spark, workspace, data, bundles, configure):
     configure(BLOCK_ROWS.key, 8)
     labeled = labeled_table(spark, data)
-    left_out = predict.export_input(workspace, labeled, bundles, ["AAA", "BBB", "ODD", "BARE", "NOTREES"])
+    left_out = predict.export_input(workspace, labeled, bundles.manifests, ["AAA", "BBB", "ODD", "BARE", "NOTREES"])
     assert dict(left_out.collect()) == {"ODD": "unknown_feature", "BARE": "no_manifest", "NOTREES": "no_labeled_rows"}
     files = Path(workspace.folder("model_input")).glob("*BBB_4h_new.csv/part-*")
     parts = [file.read_text().splitlines() for file in files]

@@ -10,6 +10,21 @@ from wickline.schemas import CLASSES
 RATES = ("precision", "recall", "f1")
 AVERAGES = tuple(f"{rate}_{kind}" for kind in ("macro", "weighted") for rate in RATES)
 
+_COUNTS = """transform(cells, (row, class_id) -> struct(
+    class_id AS class_id,
+    aggregate(row, 0L, (total, n) -> total + n) AS support,
+    aggregate(cells, 0L, (total, other) -> total + other[class_id]) AS n_predicted,
+    row[class_id] AS n_correct))"""
+
+_COUNTS_AND_RATES = f"""transform({_COUNTS}, own -> struct(
+    own.class_id AS class_id,
+    own.support AS support,
+    own.n_predicted AS n_predicted,
+    own.n_correct AS n_correct,
+    own.n_correct / greatest(own.n_predicted, 1) AS precision,
+    own.n_correct / greatest(own.support, 1) AS recall,
+    2 * own.n_correct / greatest(own.support + own.n_predicted, 1) AS f1))"""
+
 
 def evaluate(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Compare ``prediction`` with ``label`` in each group. A rate of nothing out of nothing is 0.
@@ -20,22 +35,22 @@ def evaluate(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     * ``per_class``: each class's counts and rates;
     * ``seen``: those entries of ``per_class`` whose class occurs as label or prediction. Averages are over these.
     """
-    cells = _array(
-        _array(f"count_if(label = {true} AND prediction = {predicted})" for predicted in CLASSES) for true in CLASSES
-    )
-    total = _sum("support")
-    averages = {f"{rate}_macro": f"{_sum(rate)} / size(seen)" for rate in RATES}
-    averages |= {f"{rate}_weighted": f"{_sum(rate, 'support')} / {total}" for rate in RATES}
+    cells = [
+        F.array(*[F.expr(f"count_if(label = {true} AND prediction = {predicted})") for predicted in CLASSES])
+        for true in CLASSES
+    ]
+    size = _total("own.support")
     return (
         rows.groupBy(*keys)
-        .agg(F.expr(f"{cells} AS cells"))
-        .selectExpr("*", f"{_array(map(_class_entry, CLASSES))} AS per_class")
-        .selectExpr("*", "filter(per_class, entry -> entry.support + entry.n_predicted > 0) AS seen")
+        .agg(F.array(*cells).alias("cells"))
+        .selectExpr("*", f"{_COUNTS_AND_RATES} AS per_class")
+        .selectExpr("*", "filter(per_class, own -> own.support + own.n_predicted > 0) AS seen")
         .selectExpr(
             "*",
-            f"{total} AS n",
-            f"{_sum('n_correct')} / {total} AS accuracy",
-            *[f"{formula} AS {name}" for name, formula in averages.items()],
+            f"bigint({size}) AS n",
+            f"{_total('own.n_correct')} / {size} AS accuracy",
+            *[f"{_total(f'own.{rate}')} / size(seen) AS {rate}_macro" for rate in RATES],
+            *[f"{_total(f'own.{rate} * own.support')} / {size} AS {rate}_weighted" for rate in RATES],
         )
     )
 
@@ -54,22 +69,6 @@ def class_report(evaluated: DataFrame, keys: Sequence[str]) -> DataFrame:
     return evaluated.select(*keys, F.inline("seen")).select(*keys, "class_id", *RATES, "support")
 
 
-def _class_entry(class_id: int) -> str:
-    correct = f"cells[{class_id}][{class_id}]"
-    support = " + ".join(f"cells[{class_id}][{other}]" for other in CLASSES)
-    predicted = " + ".join(f"cells[{other}][{class_id}]" for other in CLASSES)
-    return f"""struct(
-        {class_id} AS class_id, {support} AS support, {predicted} AS n_predicted, {correct} AS n_correct,
-        {correct} / greatest({predicted}, 1) AS precision,
-        {correct} / greatest({support}, 1) AS recall,
-        2 * {correct} / greatest({support} + {predicted}, 1) AS f1)"""
-
-
-def _sum(*factors: str) -> str:
-    """The sum over all classes of a product of their entries. A class that isn't seen adds 0."""
-    terms = (" * ".join(f"per_class[{class_id}].{factor}" for factor in factors) for class_id in CLASSES)
-    return f"({' + '.join(terms)})"
-
-
-def _array(elements) -> str:
-    return f"array({', '.join(elements)})"
+def _total(term: str) -> str:
+    """The sum of a term over the classes seen, each as ``own``."""
+    return f"aggregate(seen, 0D, (total, own) -> total + {term})"

@@ -1,7 +1,5 @@
 """Prediction requests. Each brings its own short history as a list of candles and is answered for the last of them."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -54,11 +52,13 @@ def refused_requests(validated: DataFrame) -> DataFrame:
 
 def last_candle_features(validated: DataFrame) -> DataFrame:
     """The serving features of each accepted request's last candle, with the ``fallback`` for short histories."""
-    averages = [finite(f"averages.{name}").alias(name) for average in _AVERAGES for name in average.columns]
+    final_values = F.concat(*[_final_values(average, F.col("candles.close")) for average in _AVERAGES])
+    names = [name for average in _AVERAGES for name in average.columns]
+    averages = [finite(f"averages[{slot}]").alias(name) for slot, name in enumerate(names)]
     # Averages exist from the first candle on, so their final values can stand in when earlier rows are checked.
     candles = (
         spread(validated.where(_IS_ACCEPTED), "request_id")
-        .withColumn("averages", _final_averages("candles.close", _AVERAGES))
+        .withColumn("averages", final_values)
         .select("request_id", "coin", "n_candles", "averages", F.posexplode("candles").alias("position", "candle"))
         .select("request_id", "coin", "n_candles", "position", "candle.*", *averages)
     )
@@ -71,31 +71,31 @@ def last_candle_features(validated: DataFrame) -> DataFrame:
     return with_fallback(last).select("request_id", "coin", "fallback", *SERVING_FEATURES)
 
 
-def _final_averages(closes: str, averages: Sequence[Average]) -> Column:
-    """The last values of adjusted averages over a list of closes without nulls, from one fold over the list."""
+def _final_values(average: Average, closes: Column) -> Column:
+    """The last values of an adjusted average's columns over a list of closes without nulls, as an array."""
+    zero = F.lit(0.0)
 
-    def toward(name: str, target: str, span: int) -> str:
-        """The n-th value moves an adjusted average by its share of the n weights."""
+    def moved(old: Column, value: Column, count: Column, span: int) -> Column:
+        """The newest of ``count`` values moves the average by its share of their weights."""
         decay = Ema(span).decay
-        return f"(so_far.{name} + ({target} - so_far.{name}) * ((1 - {decay}D) / (1 - pow({decay}D, so_far.n + 1))))"
-
-    steps, results = {"n": "so_far.n + 1"}, {}
-    for average in averages:
-        if isinstance(average, Ema):
-            (name,) = average.columns
-            steps[name] = toward(name, "close", average.span)
-            results[name] = f"last.{name}"
-        else:
-            steps |= {"fast": toward("fast", "close", average.fast), "slow": toward("slow", "close", average.slow)}
-            steps["signal"] = toward("signal", f"{steps['fast']} - {steps['slow']}", average.signal)
-            line = "last.fast - last.slow"
-            results.update(zip(average.columns, (line, "last.signal", f"{line} - last.signal")))
-
-    def struct(members: dict[str, str]) -> str:
-        return f"struct({', '.join(f'{value} AS {name}' for name, value in members.items())})"
-
-    start = struct(dict.fromkeys(steps, "0D"))
-    return F.expr(f"aggregate({closes}, {start}, (so_far, close) -> {struct(steps)}, last -> {struct(results)})")
+        return old + (value - old) * ((1 - decay) / (1 - F.pow(decay, count)))
+
+    def ema_step(state: Column, close: Column) -> Column:
+        count = state[0] + 1
+        return F.array(count, moved(state[1], close, count, average.span))
+
+    def macd_step(state: Column, close: Column) -> Column:
+        count = state[0] + 1
+        fast, slow = moved(state[1], close, count, average.fast), moved(state[2], close, count, average.slow)
+        return F.array(count, fast, slow, moved(state[3], fast - slow, count, average.signal))
+
+    def macd_columns(state: Column) -> Column:
+        line, signal = state[1] - state[2], state[3]
+        return F.array(line, signal, line - signal)
+
+    if isinstance(average, Ema):
+        return F.aggregate(closes, F.array_repeat(zero, 2), ema_step, lambda state: F.array(state[1]))
+    return F.aggregate(closes, F.array_repeat(zero, 4), macd_step, macd_columns)
 
 
 def align_to_manifests(features: DataFrame, bundles: Bundles) -> DataFrame:

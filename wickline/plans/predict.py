@@ -34,14 +34,14 @@ class PredictionReports:
 def export_input(
     workspace: Workspace,
     labeled: DataFrame,
-    bundles: Bundles,
+    manifests: DataFrame,
     symbols: Symbols = None,
     timeframe: str = DEFAULT_TIMEFRAME,
 ) -> DataFrame:
     """Write each symbol's stored ``labeled`` rows in its manifest's columns. Returns the others, with the reason."""
     spark, columns = workspace.spark, workspace.labeled_columns
     rows = select_series(labeled, symbols, timeframe)
-    listed = bundles.of(symbols).manifests.where("size(features) > 0")
+    listed = select_series(manifests, symbols).where("size(features) > 0")
     is_known = F.size(F.array_except("features", F.lit(list(columns)))) == 0
     manifests = materialize(listed.select("symbol", "features", is_known.alias("is_known")))
 

@@ -82,6 +82,6 @@ BROADCAST_ROWS = Bound("spark.wickline.broadcastRows", 50_000)
 # Training rows up to which a model is fitted inside one task, and beyond which across the cluster.
 TASK_FIT_ROWS = Bound("spark.wickline.taskFitRows", 200_000)
 # Rows of one series that a replay hands to a stream at a time, give or take a day's arrivals.
-DELIVERY_ROWS = Bound("spark.wickline.deliveryRows", 500_000)
+DELIVERY_ROWS = Bound("spark.wickline.deliveryRows", 250_000)
 # Bytes of input files that a stream takes per micro-batch, which bounds what one series can bring at a time.
 BATCH_BYTES = Bound("spark.wickline.batchBytes", 256 * 2**20)

@@ -1,6 +1,6 @@
 """One JSON document per symbol: by model, the validation metrics, with those of the test under ``test_eval``."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wickline.operators.metrics import RATES
@@ -30,21 +30,18 @@ _DOCUMENT_FIELDS = typed(MODELS, _struct(_SPLIT_FIELDS | {"test_eval": _struct(_
 
 def write_documents(evaluated: DataFrame, folder: str) -> None:
     """Replace the documents of the symbols in the result of ``evaluate`` by symbol, model and split."""
-    sections = [
-        F.expr(f"any_value(section) FILTER (WHERE model = '{model}' AND split = '{split}') AS {model}_{split}")
-        for model in MODELS
-        for split in ("validation", "test")
-    ]
-    entries = [
-        f"""IF(coalesce({model}_validation, {model}_test) IS NULL, NULL,
-               struct({model}_validation.*, {model}_test AS test_eval)) AS {model}"""
-        for model in MODELS
-    ]
+
+    def of_split(split: str) -> Column:
+        return F.any_value(F.when(F.col("split") == split, F.col("section")), ignoreNulls=True)
+
     documents = (
-        spread(evaluated.selectExpr("symbol", "model", "split", f"{_section()} AS section"), "symbol")
+        spread(evaluated.select("symbol", "model", "split", _section().alias("section")), "symbol")
+        .groupBy("symbol", "model")
+        .agg(of_split("validation").alias("validation"), of_split("test").alias("test_eval"))
+        .select("symbol", "model", F.struct("validation.*", "test_eval").alias("entry"))
         .groupBy("symbol")
-        .agg(*sections)
-        .selectExpr("symbol", *entries)
+        .agg(F.map_from_entries(F.collect_list(F.struct("model", "entry"))).alias("entries"))
+        .select("symbol", *[F.try_element_at("entries", F.lit(model)).alias(model) for model in MODELS])
     )
     make_folder(evaluated.sparkSession, folder)
     replacing_folders(with_folder_names(documents, "symbol"), "symbol").json(folder, ignoreNullFields=True)
@@ -53,43 +50,44 @@ def write_documents(evaluated: DataFrame, folder: str) -> None:
 def read_documents(spark: SparkSession, folder: str) -> DataFrame:
     """The main figures of all documents, one row per symbol, model and split."""
     documents = spark.read.schema(ddl({"symbol": "string"} | _DOCUMENT_FIELDS)).json(folder, mode="FAILFAST")
-    sections = [
-        f"struct('{model}' AS model, '{split}' AS split, {', '.join(f'{place}.{key}' for key in _SPLIT_FIELDS)})"
-        for model in MODELS
-        for split, place in (("validation", model), ("test", f"{model}.test_eval"))
-    ]
-    classes = ", ".join(f"nvl2(classification_report.`{class_id}`, '{class_id}', NULL)" for class_id in CLASSES)
+    entry = F.col("entry")
+    by_split = F.create_map(F.lit("validation"), entry.dropFields("test_eval"), F.lit("test"), entry["test_eval"])
+    report = F.col("section.classification_report")
+    classes = [F.when(report[name].isNotNull(), name) for name in map(str, CLASSES)]
     return (
         from_folder_names(documents, "symbol")
-        .selectExpr("symbol", f"inline(array({', '.join(sections)}))")
-        .where("accuracy IS NOT NULL")
-        .selectExpr(
+        .unpivot("symbol", list(MODELS), "model", "entry")
+        .select("symbol", "model", F.explode(by_split).alias("split", "section"))
+        .where("section.accuracy IS NOT NULL")
+        .select(
             "symbol",
             "model",
             "split",
-            "bigint(classification_report.`weighted avg`.support) AS support",
-            "accuracy",
-            "f1_macro",
-            "classification_report.`weighted avg`.`f1-score` AS f1_weighted",
-            f"concat_ws(',', {classes}) AS classes",
-            "to_json(confusion_matrix) AS confusion_matrix",
+            report["weighted avg"]["support"].cast("bigint").alias("support"),
+            "section.accuracy",
+            "section.f1_macro",
+            report["weighted avg"]["f1-score"].alias("f1_weighted"),
+            F.concat_ws(",", *classes).alias("classes"),
+            F.to_json("section.confusion_matrix").alias("confusion_matrix"),
         )
     )
 
 
-def _section() -> str:
+def _section() -> Column:
     """The figures of one model on one split, in the shape of ``_SPLIT_FIELDS``."""
 
-    def rates(*values: str) -> str:
-        return f"struct({', '.join(f'double({value}) AS `{key}`' for key, value in zip(_RATE_KEYS, values))})"
-
-    report = [
-        f"""IF(array_contains(seen.class_id, {class_id}),
-               {rates(*[f"per_class[{class_id}].{name}" for name in (*RATES, "support")])}, NULL) AS `{class_id}`"""
-        for class_id in CLASSES
-    ]
-    report.append("accuracy")
-    report += [f"{rates(*[f'{rate}_{kind}' for rate in RATES], 'n')} AS `{kind} avg`" for kind in ("macro", "weighted")]
-    matrix = "transform(seen.class_id, actual -> transform(seen.class_id, predicted -> cells[actual][predicted]))"
-    members = "accuracy", "f1_macro", f"struct({', '.join(report)})", matrix
-    return f"struct({', '.join(f'{member} AS {key}' for member, key in zip(members, _SPLIT_FIELDS))})"
+    def rates(*values: Column) -> Column:
+        return F.struct(*[value.cast("double").alias(key) for key, value in zip(_RATE_KEYS, values)])
+
+    def of_class(class_id: int) -> Column:
+        own = F.col("per_class")[class_id]
+        figures = rates(*[own[rate] for rate in RATES], own["support"])
+        return F.when(F.array_contains("seen.class_id", class_id), figures).alias(str(class_id))
+
+    def averaged(kind: str) -> Column:
+        return rates(*[F.col(f"{rate}_{kind}") for rate in RATES], F.col("n")).alias(f"{kind} avg")
+
+    report = F.struct(*map(of_class, CLASSES), "accuracy", averaged("macro"), averaged("weighted"))
+    classes, cells = F.col("seen.class_id"), F.col("cells")
+    matrix = F.transform(classes, lambda true: F.transform(classes, lambda predicted: cells[true][predicted]))
+    return F.struct("accuracy", "f1_macro", report.alias("classification_report"), matrix.alias("confusion_matrix"))
