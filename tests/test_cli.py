@@ -43,3 +43,26 @@ def test_the_jobs_chain_from_responses_to_a_signal(spark, tmp_path, capsys):
         main([job, "--config", str(settings)])
         assert shown in capsys.readouterr().out, job
     assert list((tmp_path / "elsewhere").glob("symbol=AAA/timeframe=1h/*.csv"))
+
+
+@pytest.mark.parametrize(
+    ("job", "source"),
+    [(["upsert"], "history"), (["compact"], "compacted"), (["bars", "4h"], "bars"), (["latest", "--limit=2"], "raw")],
+)
+def test_every_store_of_candles_can_feed_a_signal(spark, tmp_path, capsys, job, source):
+    data = market.write_tables(
+        tmp_path / "data",
+        candles=market.series([1.0, 2.0, 3.25]),
+        trades=[market.trade(market.START, 3.25)],
+        model_bundles=[market.bundle("AAA")],
+        model_trees=market.stumps("AAA"),
+    )
+    folders = ["--data", data, "--workspace", str(tmp_path / "work")]
+    main([*job, *folders])
+    main(["signal", *folders, "--source", source, "--bundles", "tables"])
+    assert "|3.25 " in capsys.readouterr().out
+
+
+def test_a_missing_bundle_ends_with_a_plain_message(spark, tmp_path):
+    with pytest.raises(SystemExit, match="wickline: 'AAA' can't be scored: no_manifest"):
+        main(["predict", "--workspace", str(tmp_path), "--symbols", "AAA"])

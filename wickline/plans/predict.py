@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wickline.operators.bundles import Bundles, UnusableBundle
-from wickline.operators.candles import Symbols, current_candles, earliest, select_series, symbol_table
+from wickline.operators.candles import Symbols, earliest, select_series, symbol_table
 from wickline.operators.indicators import BATCH, PROFILES
 from wickline.operators.requests import answer_requests, refused_requests, validate_requests
 from wickline.operators.scoring import score_candles
@@ -137,23 +137,25 @@ def _input_statuses(workspace: Workspace, files: ModelInput, bundles: Bundles) -
 
 def signal_latest(
     workspace: Workspace,
-    landing: DataFrame,
+    candles: DataFrame,
     bundles: Bundles,
     timeframe: str = DEFAULT_TIMEFRAME,
     profile: str | None = None,
 ) -> DataFrame:
-    """The signal of each symbol's last stored candle. Symbols without a usable bundle are reported.
+    """Store and return the signal of each symbol's last current candle. Symbols without a usable bundle are reported.
 
     Features follow the given ``profile``, or else the one that each bundle was trained on.
     """
-    landing = select_series(landing, timeframe=timeframe)
-    workspace.report("signal_skipped", bundles.with_status(landing.select("symbol").distinct()).where("status != 'ok'"))
+    candles = select_series(candles, timeframe=timeframe)
     by_profile = {profile: bundles} if profile else bundles.by_profile() or {BATCH.name: bundles}
-    signals = [
-        latest_signals(current_candles(select_series(landing, own.sound_manifests())), own, PROFILES[name])
-        for name, own in by_profile.items()
-    ]
-    return reduce(DataFrame.unionByName, signals)
+    signals = [latest_signals(candles, own, PROFILES[name]) for name, own in by_profile.items()]
+    skipped = bundles.with_status(candles.select("symbol").distinct()).where("status != 'ok'")
+    stored, _ = concurrently(
+        workspace.spark,
+        lambda: workspace.report("latest_signals", reduce(DataFrame.unionByName, signals)),
+        lambda: workspace.report("signal_skipped", skipped),
+    )
+    return stored
 
 
 def screen_requests(workspace: Workspace, requests: DataFrame) -> DataFrame:
