@@ -9,8 +9,8 @@ from tests import market
 from wickline.functions.indicators import sma
 from wickline.kernels.averages import Ema
 from wickline.operators.blocks import join_lookup
-from wickline.operators.candles import select_series
 from wickline.operators.indicators import batch_features, with_indicators
+from wickline.operators.selection import select_series
 from wickline.queries.catalog import QUERIES
 from wickline.session import shared_folder
 from wickline.settings import BLOCK_ROWS, BROADCAST_ROWS

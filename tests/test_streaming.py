@@ -107,7 +107,7 @@ def test_signals_remember_a_complete_row_that_has_left_the_state(tables, deliver
     for part in in_arrival_order(rows, "ingested_at", 3):
         deliver("signals", candles=part)
     assert_holds(tables.signals.read(), streams_sql.STREAM_SIGNALS)
-    assert tables.unscored_symbols.read().select("symbol", "status").collect() == [("BARE", "no_manifest")]
+    assert dict(tables.bundle_statuses.read().drop("revision").collect()) == {"AAA": "ok", "BARE": "no_manifest"}
 
 
 def test_the_chain_from_trades_survives_a_trade_dated_in_the_future(spark, tables, deliver, assert_holds):

@@ -6,7 +6,7 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wickline.operators.candles import Symbols, select_series
+from wickline.operators.selection import Symbols, select_series
 from wickline.schemas import MODELS, labeled_fields, numeric_columns
 from wickline.settings import DEFAULT_HORIZON
 

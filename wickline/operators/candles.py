@@ -1,8 +1,6 @@
-"""Stored candles: picking series, resolving versions, merging in fetched ones and checking their quality."""
+"""Stored candles: resolving versions, merging in fetched ones and checking their quality."""
 
-from collections.abc import Sequence
-
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wickline.functions.numbers import finite
@@ -17,51 +15,10 @@ from wickline.operators.blocks import (
     with_position,
     without_borrowed,
 )
+from wickline.operators.selection import newest, select_series, symbol_table
 from wickline.schemas import CANDLE_FIELDS, CANDLE_KEY, RAW_FIELDS, SERIES, numeric_columns
 from wickline.settings import FETCH_LIMIT
 
-# One symbol, a list of them, a table with a ``symbol`` column, or None for all. Symbols match as exact text.
-Symbols = str | Sequence[str] | DataFrame | None
-
-
-def select_series(rows: DataFrame, symbols: Symbols = None, timeframe: str | None = None) -> DataFrame:
-    """The rows of the given symbols at the given timeframe."""
-    if timeframe is not None:
-        rows = rows.where(F.col("timeframe") == timeframe)
-    if symbols is None:
-        return rows
-    if isinstance(symbols, DataFrame):
-        return rows.join(symbols.select("symbol"), "symbol", "left_semi")
-    return rows.where(F.col("symbol").isin(_listed(symbols)))
-
-
-def symbol_table(spark: SparkSession, symbols: str | Sequence[str] | DataFrame) -> DataFrame:
-    """The given symbols as a table, each once."""
-    if isinstance(symbols, DataFrame):
-        return symbols.select("symbol").distinct()
-    names = F.lit(sorted(set(_listed(symbols)))).cast("array<string>")
-    return spark.range(1).select(F.explode(names).alias("symbol"))
-
-
-def absent_symbols(symbols: str | Sequence[str] | DataFrame, rows: DataFrame, reason: str) -> DataFrame:
-    """The requested symbols that have no rows, each with ``reason``."""
-    absent = symbol_table(rows.sparkSession, symbols).join(rows.select("symbol").distinct(), "symbol", "left_anti")
-    return absent.withColumn("reason", F.lit(reason))
-
-
-def _listed(symbols: str | Sequence[str]) -> list[str]:
-    return [symbols] if isinstance(symbols, str) else list(symbols)
-
-
-def newest(rows: DataFrame, key: Sequence[str], version: Sequence[str]) -> DataFrame:
-    """For each key the row that is highest in the ``version`` columns, whole, with its nulls.
-
-    Spark applies the limit of one row before the shuffle too, so a key with any number of rows is no burden.
-    """
-    # Sorting is fastest when the first column tells most rows apart, and a key's last column is its finest.
-    latest_first = f"PARTITION BY {', '.join(reversed(key))} ORDER BY {', '.join(f'{name} DESC' for name in version)}"
-    return rows.selectExpr("*", f"row_number() OVER ({latest_first}) AS _rank").where("_rank = 1").drop("_rank")
-
 
 def with_finite_values(rows: DataFrame) -> DataFrame:
     """Turn NaN and the infinities into null in every double column."""

@@ -36,32 +36,36 @@ class Profile:
 
     name: str
     inputs: tuple[str, ...]
-    indicators: tuple[Indicator, ...]
+    windowed: tuple[Windowed, ...]
+    averages: tuple[Average, ...]
 
     @property
     def features(self) -> tuple[str, ...]:
         return (*self.inputs, *INDICATORS)
 
+    @property
+    def indicators(self) -> tuple[Indicator, ...]:
+        return (*self.windowed, *self.averages)
+
 
 BATCH = Profile(
     "batch",
-    numeric_columns(CANDLE_FIELDS),
-    (returns(), volatility(), sma(14), sma(50), Ema(14), Ema(50), rsi(), Macd(), bollinger()),
+    inputs=numeric_columns(CANDLE_FIELDS),
+    windowed=(returns(), volatility(), sma(14), sma(50), rsi(), bollinger()),
+    averages=(Ema(14), Ema(50), Macd()),
 )
 SERVING = Profile(
     "serving",
-    OHLCV,
-    (
+    inputs=OHLCV,
+    windowed=(
         returns(subtract_logs=True),
         volatility(of_log_returns=False),
         sma(14),
         sma(50),
-        Ema(14, adjusted=True),
-        Ema(50, adjusted=True),
         rsi(missing_is_flat=False),
-        Macd(adjusted=True),
         bollinger(relative_width=False),
     ),
+    averages=(Ema(14, adjusted=True), Ema(50, adjusted=True), Macd(adjusted=True)),
 )
 PROFILES = {profile.name: profile for profile in (BATCH, SERVING)}
 
@@ -104,10 +108,15 @@ def with_windowed(rows: DataFrame, series: str, indicators: Sequence[Windowed])
     )
 
 
-def batch_features(candles: DataFrame, horizon: int = DEFAULT_HORIZON) -> DataFrame:
-    """The processed table: raw values, batch indicators and forward targets, of the rows that have them all."""
-    rows = with_indicators(candles.select(*RAW_FIELDS), *BATCH.indicators, forward_targets(horizon))
-    return rows.select(*processed_fields(horizon)).dropna()
+def batch_features(candles: DataFrame, horizon: int = DEFAULT_HORIZON, averages: bool = True) -> DataFrame:
+    """The processed table: raw values, batch indicators and forward targets, of the rows that have them all.
+
+    Spark can't prune unused ``averages`` itself. They exist wherever the close does, so they decide on no row.
+    """
+    indicators = BATCH.indicators if averages else BATCH.windowed
+    rows = with_indicators(candles.select(*RAW_FIELDS), *indicators, forward_targets(horizon))
+    computed = set(rows.columns)
+    return rows.select(*[name for name in processed_fields(horizon) if name in computed]).dropna()
 
 
 def profile_features(candles: DataFrame, profile: Profile) -> DataFrame:

@@ -25,9 +25,9 @@ def with_labels(rows: DataFrame, labeling: Labeling = Labeling()) -> DataFrame:
     return rows.withColumns({"label": class_id, "label_binary": direction(class_id)})
 
 
-def labeled_rows(candles: DataFrame, labeling: Labeling = Labeling()) -> DataFrame:
-    """The labeled table straight from current candles: complete feature rows with their classes."""
-    return with_labels(batch_features(candles, labeling.horizon), labeling)
+def labeled_rows(candles: DataFrame, labeling: Labeling = Labeling(), averages: bool = True) -> DataFrame:
+    """The labeled table straight from current candles: the rows of ``batch_features`` with their classes."""
+    return with_labels(batch_features(candles, labeling.horizon, averages), labeling)
 
 
 def serving_rows(candles: DataFrame, labeling: Labeling = Labeling()) -> DataFrame:

@@ -17,9 +17,7 @@ from wickline.settings import BLOCK_ROWS
 
 REFUSED_REQUEST_FIELDS = {"request_id": "bigint", "coin": "string", "reason": "string", "first_bad": "int"}
 
-_WINDOWED = [indicator for indicator in SERVING.indicators if isinstance(indicator, Windowed)]
-_AVERAGES = [indicator for indicator in SERVING.indicators if not isinstance(indicator, Windowed)]
-_FULL_HISTORY = 1 + max(indicator.behind for indicator in _WINDOWED)
+_FULL_HISTORY = 1 + max(indicator.behind for indicator in SERVING.windowed)
 _IS_ACCEPTED = "status IN ('ok', 'short')"
 
 
@@ -52,8 +50,8 @@ def refused_requests(validated: DataFrame) -> DataFrame:
 
 def last_candle_features(validated: DataFrame) -> DataFrame:
     """The serving features of each accepted request's last candle, with the ``fallback`` for short histories."""
-    final_values = F.concat(*[_final_values(average, F.col("candles.close")) for average in _AVERAGES])
-    names = [name for average in _AVERAGES for name in average.columns]
+    final_values = F.concat(*[_final_values(average, F.col("candles.close")) for average in SERVING.averages])
+    names = [name for average in SERVING.averages for name in average.columns]
     averages = [finite(f"averages[{slot}]").alias(name) for slot, name in enumerate(names)]
     # Averages exist from the first candle on, so their final values can stand in when earlier rows are checked.
     candles = (
@@ -64,7 +62,7 @@ def last_candle_features(validated: DataFrame) -> DataFrame:
     )
     history = "PARTITION BY request_id ORDER BY position"
     last = (
-        with_windowed(candles, history, _WINDOWED)
+        with_windowed(candles, history, SERVING.windowed)
         .selectExpr("*", f"NOT bool_or({is_complete(SERVING)}) OVER ({history}) AS fallback")
         .where("position = n_candles - 1")
     )

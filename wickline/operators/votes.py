@@ -11,16 +11,7 @@ from pyspark.sql import functions as F
 
 from wickline.functions.classes import majority_earliest, majority_lowest, signal_name, votes_cast, votes_for
 from wickline.operators.labels import outcomes
-from wickline.schemas import (
-    CANDLE_KEY,
-    CLASSES,
-    MODELS,
-    NEUTRAL,
-    PREDICTIONS,
-    SERIES,
-    VOTES,
-    forward_columns,
-)
+from wickline.schemas import CANDLE_KEY, CLASSES, MODELS, NEUTRAL, PREDICTIONS, SERIES, VOTES, forward_columns
 from wickline.settings import Labeling
 
 

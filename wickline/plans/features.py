@@ -6,11 +6,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wickline.operators.blocks import join_lookup
-from wickline.operators.candles import Symbols, current_candles, select_series
+from wickline.operators.candles import current_candles
 from wickline.operators.indicators import batch_features
 from wickline.operators.labels import labeled_rows, with_labels
+from wickline.operators.selection import Symbols, select_series
 from wickline.plans.reports import report_skipped
-from wickline.schemas import CANDLE_KEY, RAW_FIELDS, SERIES, SERIES_FIELDS, require_fields
+from wickline.schemas import RAW_FIELDS, SERIES, SERIES_FIELDS, require_fields
 from wickline.session import concurrently, materialize
 from wickline.sources.raw_csv import bad_lines, disputed_lines, good_rows, list_raw_files, read_raw_lines, reconcile
 from wickline.workspace import Workspace

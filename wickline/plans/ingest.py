@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wickline.operators.candles import Symbols, compact, fetched_changes, newest, select_series, stored_versions
+from wickline.operators.candles import compact, fetched_changes, stored_versions
+from wickline.operators.selection import Symbols, newest, select_series
 from wickline.plans.reports import report_skipped
 from wickline.schemas import CANDLE_KEY
 from wickline.session import materialize

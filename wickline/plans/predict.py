@@ -7,10 +7,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wickline.operators.bundles import Bundles, UnusableBundle
-from wickline.operators.candles import Symbols, earliest, select_series, symbol_table
+from wickline.operators.candles import earliest
 from wickline.operators.indicators import BATCH, PROFILES
 from wickline.operators.requests import answer_requests, refused_requests, validate_requests
 from wickline.operators.scoring import score_candles
+from wickline.operators.selection import Symbols, select_series, symbol_table
 from wickline.operators.signals import latest_signals
 from wickline.operators.votes import class_distribution, with_majority
 from wickline.schemas import CLASSES, SIGNALS
@@ -126,8 +127,7 @@ def _predictions(workspace: Workspace, rows: DataFrame, bundles: Bundles) -> Dat
 def _input_statuses(workspace: Workspace, files: ModelInput, bundles: Bundles) -> DataFrame:
     """Per symbol with a file: its rows, and its bundle's status or ``missing_column`` if a header falls short."""
     inputs = (
-        files.headers()
-        .join(bundles.manifests.select("symbol", "features"), "symbol", "left")
+        files.headers.join(bundles.manifests.select("symbol", "features"), "symbol", "left")
         .groupBy("symbol")
         .agg(F.sum("n_input").alias("n_input"), F.expr("bool_or(size(array_except(features, header)) > 0) AS is_short"))
     )

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame
 
-from wickline.operators.candles import Symbols, absent_symbols
+from wickline.operators.selection import Symbols, absent_symbols
 from wickline.schemas import typed
 from wickline.sources.tables import empty_table
 from wickline.workspace import Workspace

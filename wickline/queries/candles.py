@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from wickline.operators import bars, candles
+from wickline.operators.selection import Symbols
 from wickline.schemas import RAW_FIELDS
 from wickline.settings import DEFAULT_TIMEFRAME, FETCH_LIMIT
 from wickline.sources.tables import read_candles, read_table
@@ -32,7 +33,7 @@ def latest_candles(
     spark: SparkSession,
     data_dir: str,
     limit: int = FETCH_LIMIT,
-    symbols: candles.Symbols = None,
+    symbols: Symbols = None,
     timeframe: str | None = None,
 ) -> DataFrame:
     """The newest candles of each series, by default as many as one fetch returns."""

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wickline.operators.candles import symbol_table
+from wickline.operators.selection import symbol_table
 from wickline.plans import ingest
 from wickline.plans.features import scan_csv_folder
 from wickline.queries.inputs import restored_csv_folder

@@ -2,9 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wickline.operators.candles import Symbols
 from wickline.operators.datasets import fit_scalers, with_split, with_vector
 from wickline.operators.labels import labeled_rows
+from wickline.operators.selection import Symbols
 from wickline.schemas import CANDLE_KEY, FEATURES
 from wickline.session import materialize, scratch_folder
 from wickline.settings import DEFAULT_TIMEFRAME
@@ -28,7 +28,8 @@ def labeled_table(
 
 def labeled_keys(spark: SparkSession, data_dir: str, timeframe: str | None = None) -> DataFrame:
     """Just the key and the label of each labeled row, computed once."""
-    return materialize(labeled_rows(read_candles(spark, data_dir, timeframe=timeframe)).select(*CANDLE_KEY, "label"))
+    rows = labeled_rows(read_candles(spark, data_dir, timeframe=timeframe), averages=False)
+    return materialize(rows.select(*CANDLE_KEY, "label"))
 
 
 def watched_labeled_table(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -60,5 +60,5 @@ def forward_return_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def indicator_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Market-wide quantiles of the scale-free indicators per timeframe and class, to see what comes before a move."""
-    rows = labels.labeled_rows(read_candles(spark, data_dir))
+    rows = labels.labeled_rows(read_candles(spark, data_dir), averages=False)
     return labels.quantiles(rows, ["timeframe", "label"], labels.SCALE_FREE_INDICATORS, (5, 25, 50, 75, 95))

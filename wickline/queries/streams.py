@@ -8,8 +8,9 @@ from itertools import zip_longest
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wickline.operators.candles import current_candles, select_series
+from wickline.operators.candles import current_candles
 from wickline.operators.requests import flat_responses
+from wickline.operators.selection import select_series
 from wickline.plans.train import train_for_serving
 from wickline.schemas import CANDLE_FIELDS, SERIES, SIGNAL_FIELDS
 from wickline.session import concurrently, scratch_folder

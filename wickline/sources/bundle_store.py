@@ -6,6 +6,7 @@ from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
 from wickline.operators.bundles import Bundles
+from wickline.operators.selection import select_series
 from wickline.schemas import FITTED_TREE_FIELDS, SCALER_FIELDS, SERIES_FIELDS
 from wickline.sources.keyed import KeyedTable
 
@@ -25,14 +26,13 @@ class BundleStore:
 
     def save(self, bundles: Bundles, timeframe: str, profile: str = "batch") -> int:
         """Replace the bundles of these symbols, noting what they were trained on. Returns the new revision."""
-        revision = self._manifests.next_revision()
-        self._trees.upsert(bundles.trees, revision)
+        revision = self._trees.upsert(bundles.trees)
         origin = {"timeframe": F.lit(timeframe), "profile": F.lit(profile), "trained_at": F.current_timestamp()}
         return self._manifests.upsert(bundles.manifests.withColumns(origin), revision)
 
-    def load(self) -> Bundles:
-        """Every symbol's bundle as of now. A manifest's ``bundle_revision`` tells which save it is from."""
-        manifests = self._manifests.read()
+    def load(self, timeframe: str | None = None) -> Bundles:
+        """The current bundles, or those of them trained on ``timeframe``. ``bundle_revision`` tells each one's save."""
+        manifests = select_series(self._manifests.read(), timeframe=timeframe)
         trees = self._trees.versions().join(manifests, ["symbol", "revision"], "left_semi")
         return Bundles(manifests.withColumnRenamed("revision", "bundle_revision"), trees)
 

@@ -48,16 +48,30 @@ def move(spark: SparkSession, source: str, target: str) -> None:
         raise OSError(f"Could not move {source} to {target}")
 
 
-def finished_folders(spark: SparkSession, parent: str) -> list[str]:
-    """The sorted names of the folders in ``parent`` that a Spark job has finished writing."""
-    file_system, pattern = _locate(spark, f"{parent}/*/_SUCCESS")
+def finished_folders(spark: SparkSession, parent: str, prefix: str = "") -> list[str]:
+    """The sorted names of the folders in ``parent`` that start with ``prefix`` and have been written to the end."""
+    file_system, pattern = _locate(spark, f"{parent}/{prefix}*/_SUCCESS")
     return sorted(marker.getPath().getParent().getName() for marker in file_system.globStatus(pattern) or [])
 
 
-def next_version(spark: SparkSession, parent: str) -> str:
-    """A new path in ``parent`` that ``latest_version`` will give once it is finished. Nothing is ever overwritten."""
+def version_path(parent: str, number: int, kind: str) -> str:
+    """A path that sorts by number and then kind. Each attempt gets its own, so nothing is ever overwritten."""
+    return f"{parent}/{version_prefix(number)}{kind}-{uuid.uuid4().hex[:8]}"
+
+
+def version_prefix(number: int) -> str:
+    return f"{number:012d}-"
+
+
+def next_number(spark: SparkSession, parent: str) -> int:
+    """The number after that of the last finished ``version_path``."""
     finished = finished_folders(spark, parent)
-    return f"{parent}/{version_number(finished[-1]) + 1 if finished else 0:012d}-{uuid.uuid4().hex[:8]}"
+    return int(finished[-1].partition("-")[0]) + 1 if finished else 0
+
+
+def next_version(spark: SparkSession, parent: str) -> str:
+    """A new path in ``parent`` that ``latest_version`` will give once it is finished."""
+    return version_path(parent, next_number(spark, parent), "version")
 
 
 def latest_version(spark: SparkSession, parent: str) -> str:
@@ -68,11 +82,6 @@ def latest_version(spark: SparkSession, parent: str) -> str:
     return f"{parent}/{finished[-1]}"
 
 
-def version_number(folder: str) -> int:
-    """The number with which the name of a versioned folder starts."""
-    return int(folder.partition("-")[0])
-
-
 def _locate(spark: SparkSession, path: str):
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location

@@ -5,9 +5,9 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wickline.operators.candles import newest
+from wickline.operators.selection import newest
 from wickline.schemas import Fields, ddl
-from wickline.sources.files import exists, finished_folders, version_number
+from wickline.sources.files import finished_folders, next_number, version_path, version_prefix
 from wickline.sources.tables import empty_table
 
 
@@ -31,7 +31,7 @@ class KeyedTable:
         """Write ``rows`` as the given or else the next revision, and return its number."""
         revision = self.next_revision() if revision is None else revision
         changes = rows.select(*self.fields, F.expr(f"{revision}L AS revision"))
-        changes.write.mode("overwrite").parquet(self._folder(revision, "changes"))
+        changes.write.parquet(version_path(self.path, revision, "changes"))
         return revision
 
     def read(self) -> DataFrame:
@@ -43,7 +43,7 @@ class KeyedTable:
         folders = finished_folders(self.spark, self.path)
         if not folders:
             return empty_table(self.spark, self._stored_fields)
-        start = max((number for number, name in enumerate(folders) if name.endswith("snapshot")), default=0)
+        start = max((number for number, name in enumerate(folders) if "-snapshot-" in name), default=0)
         paths = [f"{self.path}/{name}" for name in folders[start:]]
         return self.spark.read.schema(ddl(self._stored_fields)).parquet(*paths)
 
@@ -53,24 +53,19 @@ class KeyedTable:
 
     def changes(self) -> DataFrame:
         """All upserted rows as a stream, for a job that follows this table."""
-        return self.spark.readStream.schema(ddl(self._stored_fields)).parquet(f"{self.path}/*-changes")
+        return self.spark.readStream.schema(ddl(self._stored_fields)).parquet(f"{self.path}/*-changes-*")
 
     def compact(self) -> None:
         """Write the current rows as a snapshot, from which readers then start. No folder is removed."""
-        folders = finished_folders(self.spark, self.path)
-        if folders and not folders[-1].endswith("snapshot"):
-            self.read().write.mode("overwrite").parquet(self._folder(version_number(folders[-1]), "snapshot"))
+        if following := self.next_revision():
+            self.read().write.parquet(version_path(self.path, following - 1, "snapshot"))
 
     def next_revision(self) -> int:
-        folders = finished_folders(self.spark, self.path)
-        return version_number(folders[-1]) + 1 if folders else 0
+        return next_number(self.spark, self.path)
 
     def has_revision(self, revision: int) -> bool:
-        return exists(self.spark, f"{self._folder(revision, 'changes')}/_SUCCESS")
+        return bool(finished_folders(self.spark, self.path, version_prefix(revision)))
 
     @property
     def _stored_fields(self) -> Fields:
         return self.fields | {"revision": "bigint"}
-
-    def _folder(self, revision: int, kind: str) -> str:
-        return f"{self.path}/{revision:012d}-{kind}"

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wickline.functions.numbers import parse_number
-from wickline.operators.candles import newest
+from wickline.operators.selection import newest
 from wickline.schemas import CANDLE_FIELDS, INPUT_TABLES, OHLCV, SERIES
 
 REFUSED_FIELDS = INPUT_TABLES["kline_payloads"] | {"reason": "string"}

@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from wickline.operators.bundles import Bundles
-from wickline.operators.candles import Symbols, current_candles, select_series
+from wickline.operators.candles import current_candles
+from wickline.operators.selection import Symbols, select_series
 from wickline.schemas import INPUT_TABLES, Fields, ddl, require_fields
 from wickline.settings import BATCH_BYTES
 

@@ -10,9 +10,9 @@ from wickline.functions.indicators import forward_return
 from wickline.functions.numbers import finite
 from wickline.kernels.live import ServingStep, Step, TargetStep
 from wickline.operators.bundles import Bundles
-from wickline.operators.candles import select_series
 from wickline.operators.labels import with_labels
 from wickline.operators.scoring import score_candles
+from wickline.operators.selection import select_series
 from wickline.operators.signals import with_fallback
 from wickline.operators.votes import with_signal
 from wickline.schemas import SERVING_FEATURES, forward_columns
@@ -70,8 +70,7 @@ def start_signals(
     def write(features: DataFrame, number: int) -> None:
         bundles = load_bundles()
         scored = score_candles(with_fallback(features), bundles, SERVING_FEATURES, carry=["bundle_revision"])
-        unscored = bundles.with_status(features.select("symbol").distinct()).where("status != 'ok'")
-        tables.unscored_symbols.upsert(unscored, number)
+        tables.bundle_statuses.upsert(bundles.with_status(features.select("symbol").distinct()), number)
         tables.signals.upsert(with_signal(scored), number)
 
     feed = accepted_candles(select_series(landing, timeframe=timeframe))

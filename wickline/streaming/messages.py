@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from wickline.operators.bundles import Bundles
-from wickline.operators.candles import newest
 from wickline.operators.requests import answer_requests, validate_requests
+from wickline.operators.selection import newest
 from wickline.schemas import CANDLE_KEY
 from wickline.session import materialize
 from wickline.sources.responses import decode_responses, inspect_responses, refused_responses

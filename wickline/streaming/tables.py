@@ -56,8 +56,9 @@ class LiveTables:
         return self._table("signals", KEY_FIELDS | SIGNAL_FIELDS | {"bundle_revision": "bigint"}, CANDLE_KEY)
 
     @property
-    def unscored_symbols(self) -> KeyedTable:
-        return self._table("unscored_symbols", typed(("symbol", "status"), "string"), ("symbol",))
+    def bundle_statuses(self) -> KeyedTable:
+        """Whether each symbol's last candles could be scored, ``ok``, or else what its bundle lacked."""
+        return self._table("bundle_statuses", typed(("symbol", "status"), "string"), ("symbol",))
 
     @property
     def responses(self) -> KeyedTable:
