@@ -25,7 +25,7 @@ def data_root() -> Path:
 
 @pytest.fixture
 def workspace(spark: SparkSession, tmp_path: Path) -> Workspace:
-    return Workspace(spark, str(tmp_path / "workspace"))
+    return Workspace(spark, str(tmp_path / "work space"))
 
 
 @pytest.fixture

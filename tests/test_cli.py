@@ -1,11 +1,13 @@
 """The command line, from settings to a signal."""
 
+import re
 from pathlib import Path
 
 import pytest
 
 from tests import market
 from wickline.cli import main, parse_options
+from wickline.queries.catalog import QUERIES
 
 
 def test_the_command_line_overrides_the_settings_file():
@@ -66,3 +68,8 @@ def test_every_store_of_candles_can_feed_a_signal(spark, tmp_path, capsys, job,
 def test_a_missing_bundle_ends_with_a_plain_message(spark, tmp_path):
     with pytest.raises(SystemExit, match="wickline: 'AAA' can't be scored: no_manifest"):
         main(["predict", "--workspace", str(tmp_path), "--symbols", "AAA"])
+
+
+def test_every_query_is_documented():
+    listing = (Path(__file__).parent.parent / "docs" / "queries.md").read_text()
+    assert set(re.findall(r"^\| `(\w+)`", listing, re.MULTILINE)) == set(QUERIES)

@@ -10,6 +10,7 @@ from wickline.operators.candles import current_candles
 from wickline.plans import features, ingest
 from wickline.schemas import RAW_FIELDS
 from wickline.settings import BLOCK_ROWS, Labeling
+from wickline.sources.raw_csv import list_raw_files, unpack_archive
 from wickline.sources.responses import inspect_responses
 from wickline.sources.stages import Stage
 from wickline.sources.tables import read_checked_table
@@ -115,6 +116,16 @@ def test_csv_folder_job_quarantines_and_reports(spark, workspace, tmp_path):
     assert workspace.processed.read().count() == 59 - 55
 
 
+def test_an_archive_is_restored_inside_its_folder_whatever_the_names(spark, tmp_path):
+    # Made-up names that would otherwise leave the folder or be hidden.
+    names = ["../UP_4h_raw.csv", ".DOT_4h_raw.csv", "A:B*_4h_raw.csv"]
+    folder = tmp_path / "raw files"
+    unpack_archive(market.table(spark, "raw_csv_files", [market.csv_file(name, "é") for name in names]), str(folder))
+    assert list(tmp_path.iterdir()) == [folder]
+    sizes = dict(list_raw_files(spark, str(folder)).select("file_name", "size_bytes").collect())
+    assert sizes == dict.fromkeys(names, 2)
+
+
 def test_a_keyed_table_ignores_unfinished_writes_and_survives_compaction(spark, workspace):
     table = workspace.keyed("table", {"key": "int", "value": "string"}, ("key",))
     table.upsert(spark.sql("VALUES (1, 'old'), (2, 'kept') AS t(key, value)"))

@@ -1,5 +1,6 @@
 """After every micro-batch and restart, a stream's table equals the batch result over what has arrived."""
 
+import shutil
 from datetime import timedelta
 from pathlib import Path
 
@@ -48,6 +49,17 @@ def assert_holds(tmp_path):
     return check
 
 
+@pytest.fixture
+def state_of(spark, tmp_path):
+    """The state of the stream that writes a table, from a copy: Spark's state reader fails on a space in the path."""
+
+    def read(table):
+        copy = shutil.copytree(f"{table.path}/_checkpoint", tmp_path / "checkpoint")
+        return spark.read.format("statestore").load(str(copy))
+
+    return read
+
+
 def in_arrival_order(rows: list[dict], arrival: str, parts: int) -> list[list[dict]]:
     rows = sorted(rows, key=lambda row: row[arrival])
     return [rows[len(rows) * part // parts : len(rows) * (part + 1) // parts] for part in range(parts)]
@@ -62,14 +74,13 @@ def shuffled_minutes() -> list[dict]:
     return rows + [market.version(row, 40 * MINUTE, close=None if row is rows[198] else 101.0) for row in rows[::9]]
 
 
-def test_features_follow_late_and_corrected_candles_with_bounded_state(spark, tables, deliver, assert_holds):
+def test_features_follow_late_and_corrected_candles_with_bounded_state(tables, deliver, assert_holds, state_of):
     rows = shuffled_minutes() + [market.version(market.series([1.0])[0], -market.HOUR)]
     for part in in_arrival_order(rows, "ingested_at", 5):
         deliver("features", candles=part)
         assert_holds(tables.features.read(), streams_sql.STREAM_FEATURES)
     assert {row["reason"] for row in tables.refused_candles.read().collect()} == {"late", "unfinished"}
-    state = spark.read.format("statestore").load(f"{tables.features.path}/_checkpoint")
-    assert state.selectExpr("size(value.groupState.stamps) / 3").first()[0] <= 49 + 61
+    assert state_of(tables.features).selectExpr("size(value.groupState.stamps) / 3").first()[0] <= 49 + 61
 
 
 def test_a_batch_that_runs_again_adds_nothing(tables, deliver, assert_holds):
@@ -110,15 +121,14 @@ def test_signals_remember_a_complete_row_that_has_left_the_state(tables, deliver
     assert dict(tables.bundle_statuses.read().drop("revision").collect()) == {"AAA": "ok", "BARE": "no_manifest"}
 
 
-def test_the_chain_from_trades_survives_a_trade_dated_in_the_future(spark, tables, deliver, assert_holds):
+def test_the_chain_from_trades_survives_a_trade_dated_in_the_future(tables, deliver, assert_holds, state_of):
     for part in in_arrival_order(market.untidy_market()["trades"], "received_at", 4):
         deliver("bar-features", trades=part)
     assert_holds(trades.finished_bars(tables), streams_sql.STREAM_OHLCV_BARS)
     assert_holds(tables.bar_features.read(), streams_sql.STREAM_TRADES_TO_FEATURES)
     assert dict(tables.refused_trades.read().groupBy("reason").count().collect()) == {"invalid": 5, "late": 2}
     assert trades.finished_bars(tables, market.START + 9 * market.HOUR).count() == 4
-    kept = spark.read.format("statestore").load(f"{tables.bars.path}/_checkpoint").count()
-    assert kept < tables.bars.read().count() / 3
+    assert state_of(tables.bars).count() < tables.bars.read().count() / 3
 
 
 def test_an_old_response_never_replaces_a_newer_one(tables, deliver, assert_holds):

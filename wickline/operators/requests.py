@@ -3,7 +3,6 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from wickline.functions.indicators import Windowed
 from wickline.functions.numbers import finite
 from wickline.kernels.averages import Average, Ema
 from wickline.operators.bundles import Bundles

@@ -53,7 +53,7 @@ def export_input(
     left_out = asked.join(manifests, "symbol", "left").selectExpr("symbol", reason).where("reason IS NOT NULL")
     _, report = concurrently(
         spark,
-        lambda: write_model_input(rows, manifests.where("is_known"), columns, workspace.folder("model_input")),
+        lambda: write_model_input(rows, columns, workspace.folder("model_input"), manifests.where("is_known")),
         lambda: workspace.report("export_skipped", left_out),
     )
     return report
