@@ -144,7 +144,7 @@ def vote(candle: dict, model: str, class_id, delay: timedelta = timedelta(minute
 def untidy_market() -> dict[str, list[dict]]:
     """All input tables, with every kind of dirt that the jobs have to cope with."""
     candles = _untidy_candles()
-    symbols = ["AAA", "FLAT", "HOLES", *AWKWARD]
+    symbols = ["AAA", "FLAT", "HOLES", "REPEATS", *AWKWARD]
     trees = [row for symbol in (*symbols[:-1], "NOSCALE", "ODDNAME", "NOROW") for row in stumps(symbol)]
     trees += stumps(AWKWARD[-1], ["xgb", "lgbm"]) + stumps("NOTREES", ["RF"])
     trees += [
@@ -190,6 +190,8 @@ def _untidy_candles() -> list[dict]:
     rows = main + series(holes, "HOLES") + series([4.0] * 110 + walk(12, 6, 4.0), "FLAT") + series(walk(55), "SHORT")
     rows += series(walk(60, 7), timeframe="1m") + series(walk(3), timeframe="1M")
     rows += [row | {"timeframe": "odd"} for row in series(walk(60, 8), timeframe="1h")]
+    # One candle short of a full history, unless repeats are taken for candles.
+    rows += series([1.0 + step for step in range(49)], "REPEATS") * 2
     thinning = seconds[:90] + seconds[90::7]
     rows += [row | {"ingested_at": row["close_time"] + random.random() * 1.1 * HOUR} for row in thinning]
     for seed, symbol in enumerate((*AWKWARD, "", "ODDNAME", "NOSCALE", "NOTREES", "NOROW"), start=10):

@@ -11,7 +11,7 @@ from wickline.plans import predict
 from wickline.queries.inputs import labeled_table
 from wickline.schemas import CANDLE_KEY, PREDICTION_FIELDS
 from wickline.settings import BLOCK_ROWS
-from wickline.sources.tables import read_bundles, read_table
+from wickline.sources.tables import read_bundles, read_candles, read_table
 
 
 @pytest.fixture(scope="module")
@@ -90,7 +90,7 @@ def test_a_symbol_asked_for_alone_fails_clearly(workspace, bundles, symbol, mess
 
 @pytest.mark.parametrize(("profile", "signal"), [(None, "pump"), ("serving", "neutral")])
 def test_the_latest_signal_follows_the_bundles_profile_unless_told(spark, workspace, data, bundles, profile, signal):
-    signals = predict.signal_latest(workspace, read_table(spark, data, "candles"), bundles, profile=profile)
+    signals = predict.signal_latest(workspace, read_candles(spark, data), bundles, profile=profile)
     assert dict(signals.select("symbol", "signal").collect())["BBB"] == signal
     assert workspace.latest_report("signal_skipped").collect() == [("BARE", "no_manifest")]
 
