@@ -5,7 +5,9 @@ It returns which rows it has results for, those results, and its memory. Afterwa
 candles but the last ``reach``.
 """
 
+from collections.abc import Sequence
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 from numpy.lib.stride_tricks import sliding_window_view
@@ -14,6 +16,11 @@ from wickline.functions.indicators import RSI_EPSILON
 from wickline.kernels.averages import Ema, Macd
 from wickline.schemas import OHLCV, SERVING_FEATURES, Fields, forward_columns, typed
 
+# The integers kept for each candle. No version of it can be accepted after ``final_at``.
+STAMPS = ("open_time", "version", "final_at")
+OPEN_TIME, VERSION, FINAL_AT = range(len(STAMPS))
+_NEVER = int(np.iinfo(np.int64).min)
+
 Memory = list[list[float]] | None
 Result = tuple[slice, dict[str, np.ndarray], Memory]
 
@@ -98,3 +105,45 @@ def _finite(values: np.ndarray) -> np.ndarray:
 
 
 Step = TargetStep | ServingStep
+
+
+class Recent(NamedTuple):
+    """A series' state: its latest arrival, its last settled open time, the kept candles and the step's memory.
+
+    A candle is settled once the clock has passed its ``final_at`` and those of all candles before it.
+    """
+
+    clock: int = _NEVER
+    settled_through: int = _NEVER
+    stamps: Sequence[int] = ()
+    values: Sequence[float] = ()
+    memory: Memory = None
+
+    def has_room_for(self, stamps: np.ndarray) -> np.ndarray:
+        """Which of these candles lie after the settled ones."""
+        return stamps[:, OPEN_TIME] > self.settled_through
+
+    def advance(
+        self, step: Step, stamps: np.ndarray, values: np.ndarray, clock: int
+    ) -> tuple["Recent", np.ndarray, dict[str, np.ndarray]]:
+        """Take in candles. Returns the next state, and the stamps and results of the rows that may have changed."""
+        earliest = stamps[:, OPEN_TIME].min()
+        stamps, values = _stacked(self.stamps, stamps), _stacked(self.values, values)
+        order = np.lexsort((stamps[:, VERSION], stamps[:, OPEN_TIME]))
+        newest = order[np.append(np.diff(stamps[order, OPEN_TIME]) > 0, True)]
+        stamps, values = stamps[newest], values[newest]
+
+        clock = max(self.clock, clock)
+        settled = int(np.logical_and.accumulate(stamps[:, FINAL_AT] < clock).sum())
+        changed = int(np.searchsorted(stamps[:, OPEN_TIME], earliest))
+        rows, results, memory = step(values, settled, changed, self.memory)
+
+        kept = slice(max(settled - step.reach, 0), None)
+        settled_through = int(stamps[settled - 1, OPEN_TIME]) if settled else _NEVER
+        following = Recent(clock, settled_through, stamps[kept].ravel().tolist(), values[kept].ravel().tolist(), memory)
+        return following, stamps[rows], {name: results[name][rows] for name in step.outputs}
+
+
+def _stacked(flat: Sequence, rows: np.ndarray) -> np.ndarray:
+    """Rows that the state holds as a flat list, followed by ``rows``."""
+    return np.concatenate((np.array(flat, rows.dtype).reshape(-1, rows.shape[1]), rows))

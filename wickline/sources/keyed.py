@@ -36,7 +36,7 @@ class KeyedTable:
 
     def read(self) -> DataFrame:
         """The current row of every key, with the ``revision`` that wrote it."""
-        return self.current(self.versions())
+        return newest(self.versions(), self.key, [*self.precedence, "revision"])
 
     def versions(self) -> DataFrame:
         """The rows written up to now, superseded ones included. Later upserts don't affect the result."""
@@ -47,10 +47,6 @@ class KeyedTable:
         paths = [f"{self.path}/{name}" for name in folders[start:]]
         return self.spark.read.schema(ddl(self._stored_fields)).parquet(*paths)
 
-    def current(self, versions: DataFrame) -> DataFrame:
-        """The rows that count among ``versions``, which a caller may first have narrowed to some keys."""
-        return newest(versions, self.key, [*self.precedence, "revision"])
-
     def changes(self) -> DataFrame:
         """All upserted rows as a stream, for a job that follows this table."""
         return self.spark.readStream.schema(ddl(self._stored_fields)).parquet(f"{self.path}/*-changes-*")

@@ -16,19 +16,15 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from wickline.functions.numbers import finite
 from wickline.functions.timeframes import MICROS, MILLISECOND
-from wickline.kernels.live import Step
+from wickline.kernels.live import OPEN_TIME, STAMPS, VERSION, Recent, Step
 from wickline.schemas import SERIES, SERIES_FIELDS, ddl
 
 # How long after its time a trade, or after its close a candle, is still accepted.
 LATENESS_SECONDS = 3_600
 LATENESS_MICROS = LATENESS_SECONDS * MICROS
 
-_OPEN_TIME, _VERSION, _FINAL_AT = range(3)
-_STAMPS = ["open_time", "version", "final_at"]
-_NEVER = int(np.iinfo(np.int64).min)
-_STATE = (
-    "clock bigint, settled_through bigint, stamps array<bigint>, values array<double>, memory array<array<double>>"
-)
+# The fields of ``Recent``.
+_STATE = "clock bigint, settled_through bigint, stamps array<bigint>, values array<double>, memory array<array<double>>"
 
 
 def follow_series(feed: DataFrame, step: Step) -> DataFrame:
@@ -39,29 +35,17 @@ def follow_series(feed: DataFrame, step: Step) -> DataFrame:
     """
 
     def update(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        clock, settled_through, stamps, values, memory = state.getOption or (_NEVER, _NEVER, [], [], None)
-        series = dict(zip(SERIES, key))
+        recent, series = Recent(*state.getOption or ()), dict(zip(SERIES, key))
         arrived = pd.concat(batches)
-        new_stamps, new_values = arrived[_STAMPS].to_numpy(), arrived[list(step.inputs)].to_numpy(np.float64)
-        in_order = new_stamps[:, _OPEN_TIME] > settled_through
+        stamps, values = arrived[list(STAMPS)].to_numpy(), arrived[list(step.inputs)].to_numpy(np.float64)
+        in_order = recent.has_room_for(stamps)
         if not in_order.all():
-            yield _frame(series, new_stamps[~in_order], dict.fromkeys(step.outputs), out_of_order=True)
-        if not in_order.any():
-            return
-
-        stamps = np.concatenate((np.array(stamps, np.int64).reshape(-1, len(_STAMPS)), new_stamps[in_order]))
-        values = np.concatenate((np.array(values, np.float64).reshape(-1, len(step.inputs)), new_values[in_order]))
-        current = _current_versions(stamps)
-        stamps, values = stamps[current], values[current]
-        clock = max(clock, int(arrived["arrived_at"].max()))
-        settled = int(np.logical_and.accumulate(stamps[:, _FINAL_AT] < clock).sum())
-        changed = int(np.searchsorted(stamps[:, _OPEN_TIME], new_stamps[in_order, _OPEN_TIME].min()))
-        rows, results, memory = step(values, settled, changed, memory)
-
-        kept = slice(max(settled - step.reach, 0), None)
-        settled_through = int(stamps[settled - 1, _OPEN_TIME]) if settled else _NEVER
-        state.update((clock, settled_through, stamps[kept].ravel().tolist(), values[kept].ravel().tolist(), memory))
-        yield _frame(series, stamps[rows], {name: results[name][rows] for name in step.outputs}, out_of_order=False)
+            yield _frame(series, stamps[~in_order], dict.fromkeys(step.outputs), out_of_order=True)
+        if in_order.any():
+            clock = int(arrived["arrived_at"].max())
+            recent, stamps, results = recent.advance(step, stamps[in_order], values[in_order], clock)
+            state.update(tuple(recent))
+            yield _frame(series, stamps, results, out_of_order=False)
 
     numbers = feed.select(
         *SERIES,
@@ -77,12 +61,6 @@ def follow_series(feed: DataFrame, step: Step) -> DataFrame:
     return followed.withColumn("open_time", F.timestamp_micros("open_time"))
 
 
-def _current_versions(stamps: np.ndarray) -> np.ndarray:
-    """The row of the highest version of each open time, in time order."""
-    order = np.lexsort((stamps[:, _VERSION], stamps[:, _OPEN_TIME]))
-    return order[np.append(np.diff(stamps[order, _OPEN_TIME]) > 0, True)]
-
-
 def _frame(series: dict, stamps: np.ndarray, results: dict, out_of_order: bool) -> pd.DataFrame:
-    candles = {"open_time": stamps[:, _OPEN_TIME], "version": stamps[:, _VERSION], "out_of_order": out_of_order}
+    candles = {"open_time": stamps[:, OPEN_TIME], "version": stamps[:, VERSION], "out_of_order": out_of_order}
     return pd.DataFrame(series | candles | results)
