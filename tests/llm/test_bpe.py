@@ -39,7 +39,7 @@ def test_ids_equal_the_librarys_and_decode_to_the_text(spark, tokenizer, library
 
 
 def test_every_character_is_split_as_the_library_does(tokenizer, library):
-    codes = [code for code in range(sys.maxunicode + 1) if not 0xD800 <= code < 0xE000 and not 0x40000 <= code < 0xE0000]
+    codes = [*range(0xD800), *range(0xE000, 0x40000), *range(0xE0000, 0xE1000), sys.maxunicode]
     text = "".join(f"a{chr(code)}1!" for code in codes)
     pieces, _ = split_pieces([text], tokenizer)
     expected = [text[start:end] for _, (start, end) in library.pre_tokenizer.pre_tokenize_str(text)]

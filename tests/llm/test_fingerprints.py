@@ -36,7 +36,8 @@ def test_odd_texts(spark):
 
 def test_a_fingerprint_is_compact_and_independent_of_other_rows(spark):
     sketch = MinHash()
-    docs = table(spark, [(0, "a b"), (0, "a b"), *((n, f"text {n}") for n in range(1, 500))]).selectExpr("*", "1 AS bins")
+    rows = [(0, "a b"), (0, "a b"), *((n, f"text {n}") for n in range(1, 500))]
+    docs = table(spark, rows).selectExpr("*", "1 AS bins")
     among_many = docs.select("doc_id", as_hex(sketch.fingerprint("text")))
     alone = table(spark, [(0, "a b")]).select(as_hex(sketch.fingerprint("text"))).first()[0]
     assert len(alone) == 256 and [row[1] for row in among_many.collect() if row.doc_id == 0] == [alone, alone]

@@ -9,6 +9,7 @@ from wickline.llm.html_tree import Node
 # All pages here are made up.
 FIRST, SECOND, THIRD, CHATTER = prose(1, 60), prose(2, 45), prose(3, 50), prose(4, 400)
 LINKS = "".join(f'<li><a href="/{number}">Section {number}</a>' for number in range(8))
+MENU = f"<ul>{LINKS}</ul>"
 STORY = f"<h1>Title</h1><p>{FIRST}</p><h2>Part</h2><p>{SECOND}<p>Short.</p><ul><li>one<li>two</ul><p>{THIRD}</p>"
 SCRAPS = [" ", "<a href=1>", *"< > </ <! <![ <!-- --> <? &# & ; x \0 ' p li h1 article script svg br".split()]
 STORY_TEXT = "\n".join(["Title", FIRST, "Part", SECOND, "Short.", "one", "two", THIRD])
@@ -17,10 +18,10 @@ STORY_TEXT = "\n".join(["Title", FIRST, "Part", SECOND, "Short.", "one", "two",
 @pytest.mark.parametrize(
     "page",
     [
-        f"<header><h1>Site</h1></header><nav><ul>{LINKS}</ul></nav><article>{STORY}</article><footer>{CHATTER}</footer>",
-        f"<div><ul>{LINKS}</ul></div><div><div>{STORY}</div><div><p>See also</p><ul>{LINKS}</ul></div></div><p>2024</p>",
+        f"<header><h1>Site</h1></header><nav>{MENU}</nav><article>{STORY}</article><footer>{CHATTER}</footer>",
+        f"<div>{MENU}</div><div><div>{STORY}</div><div><p>See also</p>{MENU}</div></div><p>2024</p>",
         f'<div class="cookieNotice">{CHATTER}</div><div>{STORY}</div><div id="comments"><p>{CHATTER}<p>{CHATTER}</div>',
-        f'<main><article>{STORY}<aside>{CHATTER}</aside><div class="ad-slot">Buy</div><ul>{LINKS}</ul></article></main>',
+        f'<main><article>{STORY}<aside>{CHATTER}</aside><div class="ad-slot">Buy</div>{MENU}</article></main>',
         f'<form><div class="page has-sidebar"><div>{STORY}</div><div class="sidebar">{FIRST}</div></div></form>',
         f"<article>{STORY}<form><p>Sign up</p><input></form><p hidden>secret</p></article><div>{FIRST}</div>",
         f"<title>T</title><script>var a = '</p><p>x';</script><style>p {{}}</style><!-- <p>old</p> -->{STORY}",
@@ -31,7 +32,7 @@ def test_the_article_is_found_among_furniture(page):
 
 
 def test_density_alone_finds_content_in_several_places():
-    menu = f"<div><ul>{LINKS}</ul></div>"
+    menu = f"<div>{MENU}</div>"
     page = f"{menu}<div><p>{FIRST}</p><p>{SECOND}</p></div>{menu}<div><p>{THIRD}</p></div><div>Imprint</div>"
     assert extract(page) == "\n".join([FIRST, SECOND, THIRD])
 

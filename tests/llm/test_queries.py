@@ -59,7 +59,8 @@ def test_page_texts_are_the_blocks_of_the_articles(spark, sample):
 
 
 def test_the_mixture_keeps_the_size_and_evens_out_the_sources(spark, sample):
-    natural = corpus_sql(Path(sample), r"SELECT sum(len(regexp_extract_all(text, '\S+')) + 1) FROM documents GROUP BY source")
+    sizes = r"SELECT sum(len(regexp_extract_all(text, '\S+')) + 1) FROM documents GROUP BY source"
+    natural = corpus_sql(Path(sample), sizes)
     before = [int(size) for size in natural[0].to_pylist()]
     after = [size for _, size in queries.source_mixture(spark, sample).groupBy("source").sum("n_tokens").collect()]
     assert sum(after) == pytest.approx(sum(before), rel=0.02)

@@ -29,7 +29,7 @@ def kept_words(rows, window):
 def test_removal_equals_comparing_all_windows(spark, configure, window):
     configure(PANEL_BYTES.key, 10_000)
     passage = invent(1, 200)
-    texts = [invent(seed, seed % 30) + passage[seed : seed + 40 + seed % 25] + invent(-seed, 9) for seed in range(2, 99)]
+    texts = [invent(n, n % 30) + passage[n : n + 40 + n % 25] + invent(-n, 9) for n in range(2, 99)]
     texts += [edited(invent(200, 400), seed, seed % 8) for seed in range(30)]
     texts += [invent(seed, 3) + invent(300, 1 + seed % 4, 3) * (10 + seed) for seed in range(40)]
     texts += [invent(seed, 200, vocabulary=2) for seed in range(10)]

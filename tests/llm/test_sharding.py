@@ -32,7 +32,8 @@ def test_shards_fill_by_weight(spark):
 
 def test_a_heavier_shard_moves_rows_only_into_the_subtrees_above_it(spark):
     layout = even_layout(48)
-    moves = [move for move in placements(spark, layout, [replace(layout[0], weight=3), *layout[1:]]) if len(set(move)) > 1]
+    heavier = [replace(layout[0], weight=3), *layout[1:]]
+    moves = [(before, after) for before, after in placements(spark, layout, heavier) if before != after]
     assert moves
     for before, after in moves:
         level = next(level for level in range(3) if layout[before].path[level] != layout[after].path[level])
@@ -41,7 +42,7 @@ def test_a_heavier_shard_moves_rows_only_into_the_subtrees_above_it(spark):
 
 def test_closing_a_shard_moves_only_its_rows(spark):
     layout = even_layout(20)
-    moves = placements(spark, layout, [replace(shard, is_open=False) if shard.number == 6 else shard for shard in layout])
+    moves = placements(spark, layout, [*layout[:6], replace(layout[6], is_open=False), *layout[7:]])
     assert all((before == 6) == (before != after) for before, after in moves)
 
 

@@ -68,7 +68,7 @@ class Tokenizer:
         return F.arrow_udf(_Codec(self).decode, "string")(ids)
 
     def round_trip(self, text: Column | str) -> Column:
-        """A struct of the ``ids`` and the text ``decoded`` from them, made in one pass, to show that nothing is lost."""
+        """A struct of the ``ids`` and the text ``decoded`` from them, in one pass, to show that nothing is lost."""
         return over_texts(_Codec(self).round_trip, "ids array<int>, decoded string", text)
 
 
@@ -165,7 +165,7 @@ def _added_spans(texts: list[str], origins: np.ndarray, added: list[str]) -> np.
 
 
 def _character_classes() -> CharacterRanges:
-    """Letters, numbers and white space. Libraries disagree on recent characters, so the file's own is asked for those."""
+    """Letters, numbers and white space. Libraries disagree on recent characters, so the file's own is asked."""
     table = CharacterRanges.matching([r"\p{L}", r"\p{N}", r"\s"]).table()
     splitter = ByteLevel(add_prefix_space=False)
     for kind, example in ((_LETTER, "a"), (_NUMBER, "1")):

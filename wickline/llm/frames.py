@@ -1,6 +1,7 @@
 """DataFrame helpers that the corpus operators share."""
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable
+from typing import Iterator
 
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -50,13 +51,13 @@ def over_texts(
 ) -> Column:
     """The column that ``compute`` makes from bounded slices of ``text``. Other columns stay in the JVM."""
 
-    def per_slice(batches):
+    def per_slice(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for texts in batches:
             for part in text_slices(texts, limit):
                 yield compute(texts[part])
 
     text = F.col(text) if isinstance(text, str) else text
-    return F.arrow_udf(per_slice, result_type, F.ArrowUDFType.SCALAR_ITER)(text.cast("string"))
+    return F.arrow_udf(per_slice, result_type)(text.cast("string"))
 
 
 def carried(rows: DataFrame, *replaced: str) -> Column:

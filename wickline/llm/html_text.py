@@ -26,7 +26,8 @@ _FURNITURE_ROLES = frozenset(
 _FURNITURE_WORDS = frozenset(
     "ad ads advert advertisement adverts banner breadcrumb breadcrumbs comment comments consent cookie cookies "
     "copyright disqus foot footer gdpr menu modal nav navbar navigation newsletter notice pager pagination popup promo "
-    "related replies reply respond share sharing sidebar signup social sponsor sponsored subscribe toolbar widget".split()
+    "related replies reply respond share sharing sidebar signup social sponsor sponsored subscribe toolbar "
+    "widget".split()
 )
 # The same for headers, which hold the headline when they are an article's own.
 _HEADER_WORDS = frozenset("header masthead topbar".split())
@@ -44,7 +45,7 @@ def main_text(html: Column | str) -> Column:
 
 
 def extract(html: str) -> str:
-    nodes = parse_blocks(html.removeprefix("﻿"))
+    nodes = parse_blocks(html.removeprefix("\ufeff"))
     link_share = sum(node.link_chars for node in nodes) / max(sum(node.chars for node in nodes), 1)
     nodes = _without_furniture(nodes)
     density, density_sum = {}, defaultdict(float)
@@ -65,8 +66,9 @@ def extract(html: str) -> str:
     roots = {article} if article else _dense_subtrees(nodes, density, density_sum, threshold)
     kept: set[Node] = set()
     for node in nodes:
-        is_link_list = node.links > 1 and node.link_chars > 0.7 * node.chars and density[node] < threshold
-        if node in roots or node.parent in kept and not is_link_list:
+        is_link_list = node.links > 1 and node.link_chars > 0.7 * node.chars
+        is_loose_box = not article and node.parent is nodes[0] and node.tag in ("div", "section")
+        if node in roots or node.parent in kept and (density[node] >= threshold or not (is_link_list or is_loose_box)):
             kept.add(node)
     return "\n".join(node.text for node in nodes if node.text and node in kept)
 

@@ -58,7 +58,7 @@ def code_points(text: str) -> np.ndarray:
 class Lexicon(NamedTuple):
     """The lower-cased words of a batch of texts.
 
-    Text ``t`` has the occurrences ``offsets[t]`` to ``offsets[t + 1]``. Each begins at code point ``starts`` of its text
+    Text ``t`` has the occurrences ``offsets[t]`` to ``offsets[t + 1]``. Each ``starts`` at a code point of its text
     and is the distinct word ``entries``, which has a kind of ``scripts`` and the ``letters`` at ``letter_offsets``.
     """
 

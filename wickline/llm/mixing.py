@@ -1,6 +1,6 @@
 """Temperature mixing: weigh each source by a power of its share of tokens and fill a token budget accordingly.
 
-The exponent is 1 for the natural mix and 0 for equal weights, and is found by bisection. A source's documents are hashed
+The exponent, found by bisection, is 1 for the natural mix and 0 for equal weights. A source's documents are hashed
 into blocks, and each epoch takes the blocks in a new seeded permutation until the source's budget is spent. Where the
 last epoch ends is worked out on keys and token counts alone. Every document can then tell from its source's row of the
 plan how often it is taken, so texts aren't shuffled unless there are too many sources to broadcast.

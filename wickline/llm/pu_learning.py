@@ -5,8 +5,8 @@ from typing import NamedTuple
 import numpy as np
 
 _STEPS, _STEP_SIZE = 300, 0.2
-# The price of weights, measured in misclassified positives: per unit, and per squared unit.
-_L1, _L2 = 0.04, 0.004
+# The price of half a squared unit of weight, measured in misclassified positives.
+_L2 = 0.004
 
 
 class SparseRows(NamedTuple):
@@ -53,7 +53,7 @@ def fit_non_negative(features: SparseRows, is_positive: np.ndarray, prior: float
         on_negatives = unlabelled - prior * positive
         costs = on_negatives - prior * positive if risk_parts(scores, is_positive, prior)[1] >= 0 else -on_negatives
         slopes = costs * scores * (1 - scores)
-        gradient = np.append(features.transposed_times(slopes) + one_positive * (_L1 + _L2 * weights), slopes.sum())
+        gradient = np.append(features.transposed_times(slopes) + one_positive * _L2 * weights, slopes.sum())
         momentum = 0.9 * momentum + 0.1 * gradient
         energy = 0.99 * energy + 0.01 * gradient**2
         direction = momentum / (1 - 0.9**step) / (np.sqrt(energy / (1 - 0.99**step)) + 1e-12)

@@ -26,7 +26,7 @@ THRESHOLD = 0.3
 # Lengths of the word beginnings that may be cues, beside the whole word.
 _STEMS = (3, 4, 5, 6, 8)
 # How many cues the examples choose among, and how many each of them chooses.
-_SHORTLIST, _NOMINATIONS = 200_000, 4
+_SHORTLIST, _NOMINATIONS = 200_000, 20
 
 
 @dataclass(frozen=True)
@@ -93,7 +93,9 @@ class ToxicityModel:
         return pa.array(sigmoid(features.times(self.weights) + self.bias))
 
 
-def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = THRESHOLD, text_col: str = "text") -> DataFrame:
+def drop_toxic(
+    docs: DataFrame, model: ToxicityModel, threshold: float = THRESHOLD, text_col: str = "text"
+) -> DataFrame:
     """The rows that score below ``threshold``, unchanged."""
     return docs.where(model.score(text_col) < threshold)
 
@@ -130,7 +132,8 @@ def _shortlist(sample: DataFrame, ratio: float, scripts: CharacterRanges) -> tup
 
     totals = _per_slice(sample, densities, "cue long, seen double, usual double").groupBy("cue")
     # Rounding keeps the order of summation out of the ranking.
-    totals = totals.agg(F.round(F.sum("seen"), 6).alias("seen"), ((F.round(F.sum("usual"), 6) + 1) * ratio).alias("due"))
+    seen, usual = (F.round(F.sum(name), 6) for name in ("seen", "usual"))
+    totals = totals.agg(seen.alias("seen"), ((usual + 1) * ratio).alias("due"))
     ranked = totals.where("seen > due").selectExpr("cue", "seen * ln(seen / due) - seen + due AS surprise")
     best = ranked.orderBy(F.desc("surprise"), "cue").limit(_SHORTLIST).toArrow().sort_by("cue")
     return best["cue"].to_numpy(), best["surprise"].to_numpy()
@@ -139,7 +142,7 @@ def _shortlist(sample: DataFrame, ratio: float, scripts: CharacterRanges) -> tup
 def _nominated(
     sample: DataFrame, cues: np.ndarray, surprise: np.ndarray, limit: int, scripts: CharacterRanges
 ) -> np.ndarray:
-    """The cues that are among the best few of some positive. So the copies of one text can't crowd the others out."""
+    """The cues that are among the best of two positives or more. So the copies of one text can't crowd others out."""
 
     def nominations(rows: pa.RecordBatch) -> dict:
         _, texts, columns, *_ = _cue_counts(rows["text"], scripts, cues)
@@ -147,7 +150,7 @@ def _nominated(
         return {"cue": cues[columns[best]]}
 
     votes = _per_slice(sample.where("is_positive"), nominations, "cue long").groupBy("cue").count()
-    return np.sort(votes.orderBy(F.desc("count"), "cue").limit(limit).toArrow()["cue"].to_numpy())
+    return np.sort(votes.where("count > 1").orderBy(F.desc("count"), "cue").limit(limit).toArrow()["cue"].to_numpy())
 
 
 def _training_rows(sample: DataFrame, cues: np.ndarray, scripts: CharacterRanges) -> tuple[SparseRows, np.ndarray]:
