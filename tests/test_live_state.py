@@ -1,32 +1,58 @@
-"""A series' stream state gives the same rows wherever the micro-batches are cut."""
+"""A series' stream state gives the rows of a batch run wherever the micro-batches are cut, and spreads a hot series."""
 
 import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
-from wickline.kernels.live import OPEN_TIME, Recent, ServingStep, Step, TargetStep
+from tests import market
+from tests.compare import assert_same
+from wickline.kernels.averages import Ema, Macd
+from wickline.operators.candles import current_candles
+from wickline.operators.indicators import SERVING, profile_features
+from wickline.settings import BLOCK_ROWS
+from wickline.sources.tables import empty_table
+from wickline.streaming.candles import SERVING_STEP, accepted_candles
+from wickline.streaming.series_state import Advance
+from wickline.streaming.tables import LiveTables
 
 
-def final_rows(step: Step, stamps: np.ndarray, values: np.ndarray, arrivals: np.ndarray, cuts: set[int]) -> np.ndarray:
-    """The last row emitted for each open time."""
-    recent, emitted = Recent(), {}
-    for batch in np.split(np.argsort(arrivals), sorted(cuts)):
-        assert recent.has_room_for(stamps[batch]).all()
-        recent, rows, results = recent.advance(step, stamps[batch], values[batch], int(arrivals[batch].max()))
-        emitted.update(zip(rows[:, OPEN_TIME], np.column_stack(list(results.values()))))
-    return np.array([[time, *emitted[time]] for time in sorted(emitted)])
+@pytest.mark.parametrize("average", [Ema(5), Ema(14, adjusted=True), Macd(), Macd(adjusted=True)])
+@settings(deadline=None, database=None)
+@given(closes=st.lists(st.floats(90, 110) | st.just(np.nan), min_size=1, max_size=60), data=st.data())
+def test_an_average_resumes_from_the_state_before_any_row(average, closes, data):
+    closes, cut = np.array(closes), data.draw(st.integers(0, len(closes) - 1))
+    resumed, _ = average.run(closes[cut:], average.states(closes, average.start)[cut])
+    np.testing.assert_allclose(resumed, np.array(average.run(closes, average.start)[0])[:, cut:], atol=1e-11)
 
 
-@pytest.mark.parametrize("step", [ServingStep(), TargetStep(6), TargetStep(1)], ids=["serving", "six", "one"])
-@settings(deadline=None, database=None)
-@given(seed=st.integers(0, 10**6), lateness=st.sampled_from([0, 3, 70]), cuts=st.sets(st.integers(1, 399), max_size=30))
-def test_any_cut_gives_the_rows_of_a_single_batch(step, seed, lateness, cuts):
-    random = np.random.default_rng(seed)
-    times = random.integers(0, 300, 400)
-    stamps = np.column_stack([times, random.permutation(400), times + lateness])
-    values = random.uniform(90, 110, (400, len(step.inputs)))
-    values[random.random(values.shape) < 0.02] = np.nan
-    values[random.random(values.shape) < 0.005] = 0.0
-    feed = stamps, values, times + random.integers(0, lateness + 1, 400)
-    np.testing.assert_allclose(final_rows(step, *feed, cuts), final_rows(step, *feed, set()), atol=1e-11)
+def test_random_cuts_and_short_blocks_give_the_rows_of_a_batch_run(spark, workspace, configure):
+    configure(BLOCK_ROWS.key, 37)
+    random = np.random.default_rng(7)
+    candles, minute = market.series(market.walk(400), timeframe="1m"), market.HOUR / 60
+    closes = random.choice([None, 0.0, *random.uniform(90, 110, 200)], 600)
+    rows = [market.version(random.choice(candles), random.uniform(1, 59) * minute, close=close) for close in closes]
+    rows.sort(key=lambda row: row["ingested_at"])
+    features = LiveTables(workspace).features
+    states = LiveTables.states(features, SERVING_STEP.state_fields)
+    for part in np.split(np.array(rows), [3, 250, 251, 420]):
+        advance = Advance.of(SERVING_STEP, accepted_candles(market.table(spark, "candles", list(part))), states.read())
+        assert advance.out_of_order is None
+        features.upsert(advance.results())
+        states.upsert(advance.states())
+    expected = profile_features(current_candles(market.table(spark, "candles", rows)), SERVING)
+    assert_same(features.read().drop("revision"), expected)
+
+
+def test_one_series_micro_batch_is_spread_over_the_tasks_and_leaves_a_bounded_tail(spark, configure):
+    configure(BLOCK_ROWS.key, 500)
+    hot = spark.sql(
+        """SELECT 'HOT' AS symbol, '1s' AS timeframe, timestamp_seconds(id) AS open_time, id AS version,
+                  timestamp_millis(1000 * id + 999) AS close_time, timestamp_seconds(id + 2) AS arrived_at,
+                  1D AS open, 1D AS high, 1D AS low, 1D AS close, 1D AS volume FROM range(60000)"""
+    )
+    advance = Advance.of(SERVING_STEP, hot, empty_table(spark, SERVING_STEP.state_fields))
+    loads = advance.results().groupBy(F.spark_partition_id()).agg(F.count("ema_50")).collect()
+    assert sum(load for _, load in loads) == 60_000 and max(load for _, load in loads) < 15_000
+    assert 3_600 < advance.states().select(F.size("tail")).first()[0] < 3_660

@@ -40,6 +40,23 @@ def test_versions_are_reduced_before_the_shuffle_and_filters_reach_the_scan(spar
     assert scans and all("EqualTo(symbol,AAA)" in scan and "EqualTo(timeframe,4h)" in scan for scan in scans)
 
 
+def test_the_preview_scores_five_rows_of_usable_symbols_only(spark, data_root):
+    preview = QUERIES["prediction_preview"](spark, str(data_root / "sf0.001"))
+    plan = preview._jdf.queryExecution().optimizedPlan().toString()
+    steps = "FlatMapCoGroupsInArrow", "row_number(), 5", "MapInArrow", "Join LeftSemi", "Relation [ingest_id"
+    from_the_top = [plan.index(step) for step in steps]
+    assert from_the_top == sorted(from_the_top)
+
+
+@pytest.mark.parametrize("name", ["training_matrix", "predict_batch"])
+def test_the_wide_table_is_checkpointed_once(spark, data_root, monkeypatch, name):
+    frame, stored = type(spark.range(1)), []
+    checkpoint = frame.checkpoint
+    monkeypatch.setattr(frame, "checkpoint", lambda rows: stored.append(rows.columns) or checkpoint(rows))
+    QUERIES[name](spark, str(data_root / "sf0.001"))
+    assert sum("macd" in columns for columns in stored) == 1
+
+
 def test_a_hot_series_is_spread_over_the_tasks(spark, configure):
     configure(BLOCK_ROWS.key, 500)
     hot = spark.sql(

@@ -1,16 +1,18 @@
 """Prediction jobs: files in, errors and reports out."""
 
+from dataclasses import replace
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests import market
 from tests.compare import assert_same
-from wickline.operators.bundles import UnusableBundle
-from wickline.plans import predict
+from wickline.plans import csv_stages, predict
 from wickline.queries.inputs import labeled_table
-from wickline.schemas import CANDLE_KEY, PREDICTION_FIELDS
+from wickline.schemas import CANDLE_KEY, PREDICTION_FIELDS, SERIES
 from wickline.settings import BLOCK_ROWS
+from wickline.sources.csv_files import read_csv_folder, typed_fields
 from wickline.sources.tables import read_bundles, read_candles, read_table
 
 
@@ -52,25 +54,21 @@ def test_exported_files_score_like_the_labeled_rows(spark, workspace, data, bund
     assert dict(reports.skipped.collect()) == {"ODD": "unknown_feature", "BARE": "no_manifest"}
     assert (reports.preview.count(), reports.counts.groupBy().sum("n_candles").first()[0]) == (10, 80)
     direct = workspace.predictions.read().select(*CANDLE_KEY, *PREDICTION_FIELDS).toArrow()
-    predict.predict_folder(workspace, bundles)
-    assert_same(workspace.predictions.read().select(*CANDLE_KEY, *PREDICTION_FIELDS), direct)
-
-
-def test_one_bad_file_does_not_stop_the_others(workspace, bundles):
-    folder = Path(workspace.folder("model_input"))
-    folder.mkdir(parents=True)
-    good = "close,open_time,number_of_trades\r\n1.5,2024-01-01 00:00:00+00:00,9\r\n1.5,2024-01-01 04:00:00+00:00,\r\n"
-    # The junk is made up for the test.
-    files = {"BBB_4h_new.csv": good, "AAA_4h_new.csv": "junk", "BBB_1h_new.csv": good, "notes.txt": good}
-    for name, text in files.items():
-        (folder / name).write_text(text)
-    assert sorted(predict.predict_folder(workspace, bundles).collect()) == [
-        ("AAA", "missing_column", 1, 0, 0, 0),
-        ("BBB", "ok", 2, 1, 1, 0),
-    ]
-    assert predict.predict_symbol(workspace, bundles, "BBB", input_path=str(folder / "notes.txt")).preview.count() == 2
-    with pytest.raises(UnusableBundle, match="missing_column"):
-        predict.predict_symbol(workspace, bundles, "AAA", input_path=str(folder / "notes.txt"))
+    csv_stages.predict_folder(workspace, bundles)
+    from_files = read_csv_folder(spark, workspace.folder("predicted_files"), "predictions").lines()
+    assert_same(from_files.select(*SERIES, *typed_fields({"open_time": "timestamp"} | PREDICTION_FIELDS)), direct)
+
+
+def test_a_bundle_of_the_serving_profile_never_meets_batch_features(spark, workspace, data, bundles):
+    profile = F.expr("IF(symbol = 'AAA', 'serving', profile)")
+    mixed = replace(bundles, manifests=bundles.manifests.withColumn("profile", profile))
+    reports = predict.predict_landing(workspace, read_table(spark, data, "candles"), mixed)
+    assert dict(reports.skipped.collect()) == {"AAA": "other_profile", "ODD": "unknown_feature", "BARE": "no_manifest"}
+    assert workspace.predictions.read().select("symbol").distinct().collect() == [("BBB",)]
+    predict.export_input(workspace, labeled_table(spark, data, "AAA"), mixed.manifests)
+    assert csv_stages.predict_folder(workspace, mixed).select("status").collect() == [("other_profile",)]
+    with pytest.raises(ValueError, match="other_profile"):
+        predict.predict_symbol(workspace, mixed, "AAA")
 
 
 @pytest.mark.parametrize(
@@ -92,6 +90,8 @@ def test_a_symbol_asked_for_alone_fails_clearly(workspace, bundles, symbol, mess
 def test_the_latest_signal_follows_the_bundles_profile_unless_told(spark, workspace, data, bundles, profile, signal):
     signals = predict.signal_latest(workspace, read_candles(spark, data), bundles, profile=profile)
     assert dict(signals.select("symbol", "signal").collect())["BBB"] == signal
+    n_absent = dict(signals.select("symbol", "n_absent").collect())
+    assert n_absent == {"AAA": int(profile == "serving"), "BBB": int(profile == "serving"), "ODD": 1}
     assert workspace.latest_report("signal_skipped").collect() == [("BARE", "no_manifest")]
 
 

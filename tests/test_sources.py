@@ -1,5 +1,6 @@
 """Reading responses and files, and what stages and keyed tables promise about replacing and resuming."""
 
+from dataclasses import replace
 from pathlib import Path
 
 import pytest
@@ -10,7 +11,8 @@ from wickline.operators.candles import current_candles
 from wickline.plans import features, ingest
 from wickline.schemas import RAW_FIELDS
 from wickline.settings import BLOCK_ROWS, Labeling
-from wickline.sources.raw_csv import list_raw_files, unpack_archive
+from wickline.sources.csv_files import write_files
+from wickline.sources.raw_csv import list_raw_files
 from wickline.sources.responses import inspect_responses
 from wickline.sources.stages import Stage
 from wickline.sources.tables import read_checked_table
@@ -120,7 +122,7 @@ def test_an_archive_is_restored_inside_its_folder_whatever_the_names(spark, tmp_
     # Made-up names that would otherwise leave the folder or be hidden.
     names = ["../UP_4h_raw.csv", ".DOT_4h_raw.csv", "A:B*_4h_raw.csv"]
     folder = tmp_path / "raw files"
-    unpack_archive(market.table(spark, "raw_csv_files", [market.csv_file(name, "é") for name in names]), str(folder))
+    write_files(market.table(spark, "raw_csv_files", [market.csv_file(name, "é") for name in names]), str(folder))
     assert list(tmp_path.iterdir()) == [folder]
     sizes = dict(list_raw_files(spark, str(folder)).select("file_name", "size_bytes").collect())
     assert sizes == dict.fromkeys(names, 2)
@@ -139,6 +141,16 @@ def test_a_keyed_table_ignores_unfinished_writes_and_survives_compaction(spark,
     assert sorted(table.versions().collect()) == [(1, None, 1), (2, "kept", 0), (3, "new", 2)]
 
 
+def test_a_folding_table_is_read_from_few_folders_and_as_of_any_revision(spark, workspace, monkeypatch):
+    monkeypatch.setattr("wickline.sources.keyed.FOLD_EVERY", 2)
+    table = replace(workspace.keyed("table", {"key": "int", "value": "int"}, ("key",)), folds=True)
+    for number in range(7):
+        table.upsert(spark.sql(f"SELECT {number % 5} AS key, {number} AS value"))
+    assert len({Path(file).parent for file in table.versions().inputFiles()}) == 3
+    for before in (3, 6, 7):
+        assert dict(table.read(before).drop("revision").collect()) == {number % 5: number for number in range(before)}
+
+
 def test_merging_the_same_responses_again_changes_no_candle(spark, workspace):
     tables = market.untidy_market()
     payloads = market.table(spark, "kline_payloads", tables["kline_payloads"])
@@ -162,6 +174,14 @@ def test_an_update_removes_rows_and_leaves_quiet_series_alone(spark, workspace):
     assert features.update_labeled(workspace, later).count() == 0
 
 
+def test_a_lag_catches_rows_that_appear_after_later_ones(spark, workspace):
+    prompt, slow = market.series(market.walk(57)), market.series(market.walk(56), "SLOW")
+    features.update_labeled(workspace, landing(spark, prompt))
+    assert features.update_labeled(workspace, landing(spark, prompt, slow)).count() == 0
+    features.update_labeled(workspace, landing(spark, prompt, slow), lag=5 * market.HOUR)
+    assert dict(workspace.labeled.read().groupBy("symbol").count().collect()) == {"AAA": 2, "SLOW": 1}
+
+
 def test_wrong_schemas_are_refused(spark, workspace, tmp_path):
     candles = landing(spark, market.series(market.walk(57)))
     candles.drop("volume").write.parquet(str(tmp_path / "candles.parquet"))

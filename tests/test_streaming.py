@@ -1,6 +1,6 @@
 """After every micro-batch and restart, a stream's table equals the batch result over what has arrived."""
 
-import shutil
+import random
 from datetime import timedelta
 from pathlib import Path
 
@@ -10,13 +10,12 @@ from tests import market
 from tests.compare import assert_same, run_sql
 from wickline.operators.requests import flat_responses
 from wickline.queries import streams, streams_sql
-from wickline.schemas import SERIES
-from wickline.settings import DELIVERY_ROWS
+from wickline.settings import BATCH_BYTES, BLOCK_ROWS
 from wickline.sources.tables import read_bundles, stream_table
 from wickline.streaming import candles, trades
 from wickline.streaming.accuracy import daily_accuracy
 from wickline.streaming.jobs import run_stream_job
-from wickline.streaming.replay import Replay
+from wickline.streaming.replay import Replay, even_pauses
 from wickline.streaming.sinks import await_all
 from wickline.streaming.tables import LiveTables
 
@@ -49,17 +48,6 @@ def assert_holds(tmp_path):
     return check
 
 
-@pytest.fixture
-def state_of(spark, tmp_path):
-    """The state of the stream that writes a table, from a copy: Spark's state reader fails on a space in the path."""
-
-    def read(table):
-        copy = shutil.copytree(f"{table.path}/_checkpoint", tmp_path / "checkpoint")
-        return spark.read.format("statestore").load(str(copy))
-
-    return read
-
-
 def in_arrival_order(rows: list[dict], arrival: str, parts: int) -> list[list[dict]]:
     rows = sorted(rows, key=lambda row: row[arrival])
     return [rows[len(rows) * part // parts : len(rows) * (part + 1) // parts] for part in range(parts)]
@@ -74,13 +62,14 @@ def shuffled_minutes() -> list[dict]:
     return rows + [market.version(row, 40 * MINUTE, close=None if row is rows[198] else 101.0) for row in rows[::9]]
 
 
-def test_features_follow_late_and_corrected_candles_with_bounded_state(tables, deliver, assert_holds, state_of):
+def test_features_follow_late_and_corrected_candles_with_bounded_state(tables, deliver, assert_holds):
     rows = shuffled_minutes() + [market.version(market.series([1.0])[0], -market.HOUR)]
     for part in in_arrival_order(rows, "ingested_at", 5):
         deliver("features", candles=part)
         assert_holds(tables.features.read(), streams_sql.STREAM_FEATURES)
     assert {row["reason"] for row in tables.refused_candles.read().collect()} == {"late", "unfinished"}
-    assert state_of(tables.features).selectExpr("size(value.groupState.stamps) / 3").first()[0] <= 49 + 61
+    states = LiveTables.states(tables.features, candles.SERVING_STEP.state_fields)
+    assert states.read().selectExpr("size(tail)").first()[0] <= 49 + 61
 
 
 def test_a_batch_that_runs_again_adds_nothing(tables, deliver, assert_holds):
@@ -95,6 +84,17 @@ def test_a_batch_that_runs_again_adds_nothing(tables, deliver, assert_holds):
     assert_holds(tables.labels.read(), streams_sql.STREAM_LABELS)
 
 
+def test_a_batch_that_stops_after_its_state_was_stored_is_done_again(tables, deliver, assert_holds):
+    first, second, third = in_arrival_order(shuffled_minutes(), "ingested_at", 3)
+    deliver("labels", candles=first)
+    deliver("labels", candles=second)
+    max(Path(tables.labels.path).glob("*/_SUCCESS")).unlink()
+    for commit in Path(tables.labels.path, "_checkpoint", "commits").glob("*1*"):
+        commit.unlink()
+    deliver("labels", candles=third)
+    assert_holds(tables.labels.read(), streams_sql.STREAM_LABELS)
+
+
 def test_a_candle_that_breaks_the_arrival_order_is_set_aside(tables, deliver):
     rows = market.series(market.walk(20))
     deliver("labels", candles=rows[:3] + rows[4:])
@@ -117,18 +117,33 @@ def test_signals_remember_a_complete_row_that_has_left_the_state(tables, deliver
     deliver("signals", model_bundles=[market.bundle("AAA")], model_trees=market.stumps("AAA"), candles=[])
     for part in in_arrival_order(rows, "ingested_at", 3):
         deliver("signals", candles=part)
-    assert_holds(tables.signals.read(), streams_sql.STREAM_SIGNALS)
+    assert_holds(tables.signals.read().where("status = 'ok'"), streams_sql.STREAM_SIGNALS)
+    unscored = tables.signals.read().where("status != 'ok'").select("symbol", "status", "signal", "confidence")
+    assert unscored.collect() == [("BARE", "no_bundle", None, None)] * 5
     assert dict(tables.bundle_statuses.read().drop("revision").collect()) == {"AAA": "ok", "BARE": "no_manifest"}
 
 
-def test_the_chain_from_trades_survives_a_trade_dated_in_the_future(tables, deliver, assert_holds, state_of):
+def test_the_chain_from_trades_survives_a_trade_dated_in_the_future(tables, deliver, assert_holds):
     for part in in_arrival_order(market.untidy_market()["trades"], "received_at", 4):
         deliver("bar-features", trades=part)
     assert_holds(trades.finished_bars(tables), streams_sql.STREAM_OHLCV_BARS)
     assert_holds(tables.bar_features.read(), streams_sql.STREAM_TRADES_TO_FEATURES)
     assert dict(tables.refused_trades.read().groupBy("reason").count().collect()) == {"invalid": 5, "late": 2}
     assert trades.finished_bars(tables, market.START + 9 * market.HOUR).count() == 4
-    assert state_of(tables.bars).count() < tables.bars.read().count() / 3
+
+
+@pytest.mark.parametrize(("batch_bytes", "n_batches"), [(1, 3), (2**30, 1)])
+def test_unordered_files_lose_no_trade(tables, deliver, assert_holds, configure, tmp_path, batch_bytes, n_batches):
+    configure(BATCH_BYTES.key, batch_bytes)
+    rows = market.untidy_market()["trades"]
+    random.Random(0).shuffle(rows)
+    for part in range(3):
+        market.append_file(tmp_path, "trades", rows[part::3])
+    deliver("bars")
+    assert tables.bars.next_revision() == n_batches
+    assert_holds(trades.finished_bars(tables), streams_sql.STREAM_OHLCV_BARS)
+    counted = tables.bars.read().groupBy().sum("number_of_trades").first()[0]
+    assert counted + tables.refused_trades.read().count() == len({(row["symbol"], row["trade_id"]) for row in rows})
 
 
 def test_an_old_response_never_replaces_a_newer_one(tables, deliver, assert_holds):
@@ -149,24 +164,25 @@ def test_a_repeated_request_is_answered_once(tables, deliver, assert_holds):
     assert_holds(flat_responses(tables.responses.versions()), streams_sql.STREAM_REQUEST_SIGNALS)
 
 
-def test_a_running_stream_takes_up_each_new_bundle(spark, tmp_path):
+def test_a_running_stream_gives_every_candle_a_row_and_takes_up_each_new_bundle(spark, configure, tmp_path):
     rows = market.series(market.walk(450)) + market.series(market.walk(450), "UNWATCHED")
     data = market.write_tables(tmp_path, candles=rows, watchlist=[{"symbol": "AAA"}])
-    signals = streams.stream_bundle_swap(spark, data).toArrow().sort_by("open_time").to_pandas()
-    assert set(signals["symbol"]) == {"AAA"} and set(signals["bundle_revision"]) == {0, 1}
-    assert signals["bundle_revision"].is_monotonic_increasing
-    assert list(signals["open_time"]) == [row["open_time"] for row in rows[450 - len(signals) : 450]]
-    judged = signals.merge(run_sql(data, streams_sql.STREAM_LABELS).to_pandas())
+    retrain_at = [rows[150]["ingested_at"], rows[280]["ingested_at"]]
+    result = streams.stream_bundle_swap(spark, data, retrain_at).toArrow().sort_by("open_time")
+    assert result["open_time"].to_pylist() == [row["open_time"] for row in rows[:450]]
+    assert result["bundle_revision"].to_pylist() == [None] * 150 + [0] * 130 + [1] * 170
+    assert result["status"].to_pylist() == ["no_bundle"] * 150 + ["ok"] * 300 and result["signal"].null_count == 150
+    judged = result[150:].to_pandas().merge(run_sql(data, streams_sql.STREAM_LABELS).to_pandas())
     assert (judged["vote_rf"] == judged["label"]).mean() > 0.8
+    configure(BLOCK_ROWS.key, 40)
+    configure(BATCH_BYTES.key, 1)
+    assert_same(streams.stream_bundle_swap(spark, data, retrain_at), result)
 
 
-def test_a_replay_bounds_the_rows_of_a_hot_series_per_delivery(spark, configure, tmp_path):
-    configure(DELIVERY_ROWS.key, 48)
-    rows = market.series([1.0] * 240, timeframe="1h") + market.series([1.0] * 60, "BBB")
-    replay = Replay(market.table(spark, "candles", rows), "ingested_at", SERIES, str(tmp_path))
-    totals = [replay.arrived().where("symbol = 'AAA'").count() for _ in replay]
-    assert max(later - earlier for earlier, later in zip([0, *totals], totals)) < 48 + 24
-    assert replay.arrived().count() == len(rows)
+def test_a_replay_delivers_every_row_once_between_its_pauses(spark, tmp_path):
+    table = market.table(spark, "candles", market.series([1.0] * 91, timeframe="1h"))
+    replay = Replay(table, "ingested_at", [market.START, *even_pauses(table, "ingested_at", 3)], str(tmp_path))
+    assert [replay.arrived().count() for _ in replay] == [0, 30, 60, 91]
 
 
 def test_a_failing_query_stops_its_companions(spark, tables, tmp_path):

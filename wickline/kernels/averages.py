@@ -7,6 +7,8 @@ three steps, which together let the blocks of a series be worked on independentl
 * ``skip`` moves a state across a block, given only that summary;
 * ``run`` computes a block's values from the state at its start.
 
+``states`` gives the state before each row of a block, from which a stream can later resume.
+
 A missing close is NaN. It repeats the previous average while the weight of older closes keeps fading.
 """
 
@@ -67,6 +69,15 @@ class Ema:
         filled = np.concatenate(([average], averages))[np.cumsum(present)]
         return [filled], (averages[-1], weight * self.decay ** (len(closes) - 1 - rows[-1]))
 
+    def states(self, closes: np.ndarray, state: State) -> np.ndarray:
+        average, weight = state
+        present = ~np.isnan(closes)
+        fade, gain = np.full(len(closes), self.decay), present.astype(float)
+        if not self.adjusted:
+            fade, gain = fade * ~present, gain / (1 - self.decay)
+        weights = linear_recurrence(np.append(0.0, fade), np.append(weight, gain))
+        return np.column_stack([np.append(average, self.run(closes, state)[0]), weights])[:-1]
+
     def summarize(self, closes: np.ndarray) -> list[float]:
         """The block's result had nothing come before it, and how strongly an earlier average would pull on that."""
         rows = np.flatnonzero(~np.isnan(closes))
@@ -138,6 +149,11 @@ class Macd:
         (signal_line,), signal_state = signal.run(line, state[4:6])
         return [line, signal_line, line - signal_line], (*fast_state, *slow_state, *signal_state)
 
+    def states(self, closes: np.ndarray, state: State) -> np.ndarray:
+        inputs = closes, closes, self.run(closes, state)[0][0]
+        parts = zip(self._averages(), inputs, (state[0:2], state[2:4], state[4:6]))
+        return np.hstack([average.states(values, own) for average, values, own in parts])
+
     def summarize(self, closes: np.ndarray) -> list[float]:
         """Summaries of the two averages of the close up to the block's tail, and the tail itself.
 

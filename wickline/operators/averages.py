@@ -17,11 +17,17 @@ from wickline.kernels.averages import Average, State
 from wickline.operators.blocks import BLOCK, BLOCK_KEY, sorted_blocks
 from wickline.schemas import SERIES, SERIES_FIELDS, ddl, typed
 
+# The column that holds the packed states of a list of averages.
+STATES = "_states"
+
 _BLOCK_FIELDS = SERIES_FIELDS | {BLOCK: "bigint"}
 
 
-def starting_states(closes: DataFrame, averages: Sequence[Average]) -> DataFrame:
-    """Steps 1 and 2 on rows from ``into_blocks``: one row of ``_states`` for every block but a series' first."""
+def starting_states(closes: DataFrame, averages: Sequence[Average], resume_from: DataFrame | None = None) -> DataFrame:
+    """Steps 1 and 2 on rows from ``into_blocks``: one row of ``STATES`` for every block that doesn't start afresh.
+
+    ``resume_from`` has, by series, the ``STATES`` before its first row.
+    """
 
     def summarize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows, blocks in whole_groups(batches, BLOCK_KEY):
@@ -32,38 +38,48 @@ def starting_states(closes: DataFrame, averages: Sequence[Average]) -> DataFrame
 
     def chain(series: pa.Table) -> pa.Table:
         series = series.sort_by(BLOCK)
-        states = [[average.start for average in averages]]
+        states = [_unpack(series[STATES][0].as_py(), averages)]
         for block in series["summaries"][:-1]:
             steps = zip(averages, states[-1], block.as_py())
             states.append([average.skip(state, summary) for average, state, summary in steps])
-        return keyed(series, SERIES, {BLOCK: series[BLOCK][1:], "_states": pa.array(map(_pack, states[1:]))})
+        return keyed(series, SERIES, {BLOCK: series[BLOCK], STATES: pa.array(map(_pack, states))})
+
+    summaries = sorted_blocks(closes).mapInArrow(summarize, ddl(_BLOCK_FIELDS | {"summaries": "array<array<double>>"}))
+    summaries = summaries.withColumn("blocks", F.count("*").over(Window.partitionBy(*SERIES)))
+    if resume_from is None:
+        summaries = summaries.withColumn(STATES, F.lit(None).cast("binary"))
+    else:
+        summaries = summaries.join(resume_from.select(*SERIES, STATES).hint("merge"), list(SERIES), "left")
+    chained = summaries.where(f"blocks > 1 OR {STATES} IS NOT NULL").groupBy(*SERIES)
+    return chained.applyInArrow(chain, ddl(_BLOCK_FIELDS | {STATES: "binary"}))
 
-    return (
-        sorted_blocks(closes)
-        .mapInArrow(summarize, ddl(_BLOCK_FIELDS | {"summaries": "array<array<double>>"}))
-        .withColumn("blocks", F.count("*").over(Window.partitionBy(*SERIES)))
-        .where("blocks > 1")
-        .groupBy(*SERIES)
-        .applyInArrow(chain, ddl(_BLOCK_FIELDS | {"_states": "binary"}))
-    )
 
+def with_averages(blocks: DataFrame, averages: Sequence[Average], keep_states: bool = False) -> DataFrame:
+    """Step 3 on rows from ``into_blocks``, among which the starting states have been put as rows without a time.
 
-def with_averages(blocks: DataFrame, averages: Sequence[Average]) -> DataFrame:
-    """Step 3 on rows from ``into_blocks``, among which the starting states have been put as rows without a time."""
+    ``keep_states`` gives every row the ``STATES`` before it.
+    """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows, spans in whole_groups(batches, BLOCK_KEY):
-            closes, carried = to_floats(rows["close"]), rows["_states"]
+            closes, carried = to_floats(rows["close"]), rows[STATES]
             added = {name: np.empty(len(rows)) for average in averages for name in average.columns}
+            states = []
             for block in spans:
-                for average, state in zip(averages, _unpack(carried[block.stop - 1].as_py(), averages)):
+                starts = list(zip(averages, _unpack(carried[block.stop - 1].as_py(), averages)))
+                for average, state in starts:
                     for name, values in zip(average.columns, average.run(closes[block], state)[0]):
                         added[name][block] = values
+                if keep_states:
+                    states.append(np.hstack([average.states(closes[block], state) for average, state in starts]))
             columns = {name: from_floats(values) for name, values in added.items()}
-            yield from extended(rows.drop_columns("_states"), columns).to_batches()
+            if keep_states:
+                columns[STATES] = pa.array(map(np.ndarray.tobytes, np.vstack(states)), pa.binary())
+            yield from extended(rows.drop_columns(STATES), columns).to_batches()
 
-    fields = {name: sql_type for name, sql_type in blocks.dtypes if name != "_states"}
+    fields = {name: sql_type for name, sql_type in blocks.dtypes if name != STATES}
     fields |= typed((name for average in averages for name in average.columns), "double")
+    fields |= {STATES: "binary"} if keep_states else {}
     return sorted_blocks(blocks).mapInArrow(run, ddl(fields)).where("open_time IS NOT NULL")
 
 

@@ -98,18 +98,20 @@ def with_position(rows: DataFrame) -> DataFrame:
     return placed.withColumn("position", position).drop(BLOCK)
 
 
-def fits_broadcast(lookup: DataFrame) -> bool:
-    """Count a table of small rows to tell whether it may be broadcast."""
-    return lookup.count() <= BROADCAST_ROWS.of(lookup.sparkSession)
+def fits_broadcast(lookup: DataFrame, n_rows: int | None = None) -> bool:
+    """Count a table of small rows, unless that has been done, to tell whether it may be broadcast."""
+    return (lookup.count() if n_rows is None else n_rows) <= BROADCAST_ROWS.of(lookup.sparkSession)
 
 
-def join_lookup(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+def join_lookup(
+    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner", lookup_rows: int | None = None
+) -> DataFrame:
     """Join candle rows with a table of one small row per key, without sending all rows of a key to one task.
 
     The lookup is broadcast if it is counted to be short. Otherwise each of its rows is copied to the blocks that need
     it and the join runs block by block. Either side may be read twice, so pass stored or materialized tables.
     """
-    if fits_broadcast(lookup):
+    if fits_broadcast(lookup, lookup_rows):
         return rows.join(F.broadcast(lookup), list(keys), how)
     blocked = with_block(rows)
     copies = blocked.select(*keys, BLOCK).distinct().join(lookup.hint("merge"), list(keys))

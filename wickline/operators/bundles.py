@@ -42,10 +42,18 @@ class Bundles:
         """Without the bundles whose manifest names anything but ``columns``."""
         return replace(self, manifests=self.manifests.where(_unknown_names(columns) == 0))
 
+    def trained_on(self, profile: str) -> "Bundles":
+        """The bundles that were trained on one feature profile."""
+        return replace(self, manifests=self.manifests.where(F.col("profile") == profile))
+
+    def counting_absent(self, columns: Sequence[str]) -> "Bundles":
+        """With ``n_absent`` in the manifests: how many of their names aren't among ``columns``."""
+        return replace(self, manifests=self.manifests.withColumn("n_absent", _unknown_names(columns)))
+
     def by_profile(self) -> dict[str, "Bundles"]:
         """The bundles grouped by which of the two feature profiles they were trained on."""
         names = [row["profile"] for row in self.manifests.select("profile").distinct().collect()]
-        return {name: replace(self, manifests=self.manifests.where(F.col("profile") == name)) for name in names}
+        return {name: self.trained_on(name) for name in names}
 
     def sound_manifests(self) -> DataFrame:
         """The manifests that are complete and have a scaler to match."""
@@ -77,18 +85,27 @@ class Bundles:
             F.expr("coalesce(n_trees, 0) AS n_trees"),
         )
 
-    def with_status(self, symbols: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
-        """Add the ``status`` of scoring each symbol. If ``columns`` are given, a manifest may name no others."""
+    def with_status(
+        self, symbols: DataFrame, columns: Sequence[str] | None = None, profile: str | None = None
+    ) -> DataFrame:
+        """Add the ``status`` of scoring each symbol.
+
+        If ``columns`` are given, a manifest may name no others. If a ``profile`` is, the bundle must be trained on it.
+        """
         unknown = "FALSE" if columns is None else "n_unknown > 0"
-        status = f"IF(status != 'no_manifest' AND {unknown}, 'unknown_feature', status) AS status"
-        statuses = self.inventory(columns or LABELED_COLUMNS).selectExpr("symbol", status)
+        status = F.expr(f"IF(status != 'no_manifest' AND {unknown}, 'unknown_feature', status)")
+        statuses = self.inventory(columns or LABELED_COLUMNS)
+        if profile is not None:
+            statuses = statuses.join(self.manifests.select("symbol", "profile"), "symbol", "left")
+            status = F.when((status == "ok") & (F.col("profile") != profile), "other_profile").otherwise(status)
+        statuses = statuses.select("symbol", status.alias("status"))
         return symbols.join(statuses, "symbol", "left").fillna({"status": "no_manifest"})
 
-    def require(self, symbol: str, columns: Sequence[str] | None = None) -> "Bundles":
+    def require(self, symbol: str, columns: Sequence[str] | None = None, profile: str | None = None) -> "Bundles":
         """The bundle of one symbol, or an ``UnusableBundle`` error that says what it lacks."""
         own = self.of(symbol)
         asked = self.manifests.sparkSession.range(1).select(F.lit(symbol).alias("symbol"))
-        status = own.with_status(asked, columns).first()["status"]
+        status = own.with_status(asked, columns, profile).first()["status"]
         if status != "ok":
             raise UnusableBundle(f"{symbol!r} can't be scored: {status}")
         return own

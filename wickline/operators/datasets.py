@@ -6,9 +6,22 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wickline.operators.blocks import join_lookup, with_position
-from wickline.schemas import CLASSES, FORWARD_PREFIXES, LABEL_FIELDS, SERIES, SIGNALS, numeric_columns
+from wickline.schemas import (
+    CANDLE_KEY,
+    CLASSES,
+    FEATURE_VALUES,
+    FORWARD_PREFIXES,
+    LABEL_FIELDS,
+    SERIES,
+    SIGNALS,
+    numeric_columns,
+)
+from wickline.session import materialize
 from wickline.settings import Splitting
 
+# The feature columns of all rows, or None if each row brings its own as ``FEATURE_VALUES``.
+Features = Sequence[str] | None
+
 
 def feature_columns(labeled: DataFrame, exclude: Sequence[str] | None = None) -> tuple[str, ...]:
     """The numeric columns to train on, in table order.
@@ -28,6 +41,16 @@ def with_split(rows: DataFrame, splitting: Splitting = Splitting()) -> DataFrame
     return (rows.where("NOT in_gap") if splitting.gap else rows).drop("in_gap")
 
 
+def with_split_in_place(rows: DataFrame, splitting: Splitting = Splitting()) -> DataFrame:
+    """``with_split`` without ``position``, for stored rows with many columns: only their keys are shuffled."""
+    splits = "train", "validation", "test"
+    ends = [f"{at}(IF(split = '{name}', open_time, NULL)) AS {at}_{name}" for name in splits for at in ("min", "max")]
+    periods = materialize(with_split(rows.select(*CANDLE_KEY), splitting).groupBy(*SERIES).agg(*map(F.expr, ends)))
+    cases = " ".join(f"WHEN open_time BETWEEN min_{name} AND max_{name} THEN '{name}'" for name in splits)
+    placed = join_lookup(rows, periods, SERIES).select(*rows.columns, F.expr(f"CASE {cases} END AS split"))
+    return placed.where("split IS NOT NULL") if splitting.gap else placed
+
+
 def _assign_splits(rows: DataFrame, splitting: Splitting) -> DataFrame:
     position, length = F.col("position"), F.col("series_rows")
     validation_end = length - F.floor(length * splitting.test_share)
@@ -83,11 +106,11 @@ def class_weights(train: DataFrame, keys: Sequence[str] = SERIES) -> DataFrame:
     )
 
 
-def fit_scalers(train: DataFrame, features: Sequence[str], keys: Sequence[str] = SERIES) -> DataFrame:
+def fit_scalers(train: DataFrame, features: Features, keys: Sequence[str] = SERIES) -> DataFrame:
     """One row per group: ``n_train``, the manifest ``features`` and, by its positions, the scaler.
 
     The scale is the population deviation, or 1 for a constant. Constants are told by their range, as a deviation merged
-    from partial aggregates need not be exactly 0.
+    from partial aggregates need not be exactly 0. Where rows bring their own features, the caller adds their names.
     """
     scaler = """IF(min(value) = max(value) OR stddev_pop(value) = 0,
                    struct(slot, min(value) AS mean, 1D AS scale),
@@ -115,13 +138,15 @@ def scaler_entries(scalers: DataFrame) -> DataFrame:
     )
 
 
-def with_vector(
-    rows: DataFrame, scalers: DataFrame, features: Sequence[str], keys: Sequence[str] = SERIES
-) -> DataFrame:
+def with_vector(rows: DataFrame, scalers: DataFrame, features: Features, keys: Sequence[str] = SERIES) -> DataFrame:
     """Add ``vector``, the row's features in manifest order standardised by its group's scaler, and ``n_train``."""
-    scaled = ", ".join(f"(`{name}` - scaler_mean[{slot}]) / scaler_scale[{slot}]" for slot, name in enumerate(features))
+    scaled = "({0} - scaler_mean[{1}]) / scaler_scale[{1}]".format
+    if features is None:
+        vector = f"transform({FEATURE_VALUES}, (value, slot) -> {scaled('value', 'slot')})"
+    else:
+        vector = "array({})".format(", ".join(scaled(f"`{name}`", slot) for slot, name in enumerate(features)))
     joined = join_lookup(rows, scalers.select(*keys, "n_train", "scaler_mean", "scaler_scale"), keys)
-    return joined.withColumn("vector", F.expr(f"array({scaled})")).drop("scaler_mean", "scaler_scale")
+    return joined.withColumn("vector", F.expr(vector)).drop("scaler_mean", "scaler_scale")
 
 
 def drift(matrix: DataFrame, features: Sequence[str]) -> DataFrame:
@@ -164,9 +189,11 @@ def leakage_audit(labeled: DataFrame, manifests: DataFrame) -> DataFrame:
     )
 
 
-def _values(columns: Sequence[str]) -> Column:
+def _values(columns: Features) -> Column:
+    if columns is None:
+        return F.col(FEATURE_VALUES)
     return F.expr("array({})".format(", ".join(f"double(`{name}`)" for name in columns)))
 
 
-def _names(columns: Sequence[str]) -> Column:
-    return F.array(*map(F.lit, columns))
+def _names(columns: Features) -> Column:
+    return F.lit(columns and list(columns)).cast("array<string>")

@@ -74,13 +74,16 @@ SERVING_PREFIX = "serving_"
 _DIVERGING = ("volatility", "ema_14", "ema_50", "macd", "macd_signal", "macd_hist", "bb_width")
 
 
-def with_indicators(candles: DataFrame, *indicators: Indicator) -> DataFrame:
-    """Add any mix of indicators to candles that are unique in their key and whose closes are finite or null."""
+def with_indicators(candles: DataFrame, *indicators: Indicator, resume_from: DataFrame | None = None) -> DataFrame:
+    """Add any mix of indicators to candles that are unique in their key and whose closes are finite or null.
+
+    With ``resume_from``, a series' averages go on from its ``STATES`` there, and each row gets the states before it.
+    """
     windowed = [indicator for indicator in indicators if isinstance(indicator, Windowed)]
     averages = [indicator for indicator in indicators if not isinstance(indicator, Windowed)]
     blocked = with_block(candles)
     closes = into_blocks(blocked.select(*CANDLE_KEY, "close", BLOCK))
-    extras = [starting_states(closes, averages)] if averages else []
+    extras = [starting_states(closes, averages, resume_from)] if averages else []
     if windowed:
         behind, ahead = max(each.behind for each in windowed), max(each.ahead for each in windowed)
         extras.append(borrowed_rows(closes, behind, ahead))
@@ -89,7 +92,7 @@ def with_indicators(candles: DataFrame, *indicators: Indicator) -> DataFrame:
     if windowed:
         rows = without_borrowed(with_windowed(rows, IN_BLOCK, windowed))
     if averages:
-        rows = with_averages(rows, averages)
+        rows = with_averages(rows, averages, keep_states=resume_from is not None)
     return rows.drop(BLOCK)
 
 

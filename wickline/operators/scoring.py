@@ -12,11 +12,12 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wickline.kernels.arrow import extended, to_floats
+from wickline.kernels.arrow import extended, to_floats, to_matrix
 from wickline.kernels.trees import Trees
 from wickline.operators.blocks import block_number
 from wickline.operators.bundles import Bundles
-from wickline.schemas import MODELS, SCALER_FIELDS, SCORES, VOTES, ddl, typed
+from wickline.operators.datasets import Features
+from wickline.schemas import FEATURE_VALUES, MODELS, SCALER_FIELDS, SCORES, VOTES, ddl, typed
 from wickline.session import spread
 
 SHARD = "_shard"
@@ -24,20 +25,26 @@ HAS_VOTES = f"coalesce({', '.join(VOTES)}) IS NOT NULL"
 
 
 def score(
-    rows: DataFrame, bundles: Bundles, columns: Sequence[str], keep_scores: bool = False, carry: Sequence[str] = ()
+    rows: DataFrame,
+    bundles: Bundles,
+    columns: Features,
+    keep_scores: bool = False,
+    carry: Sequence[str] = (),
+    shards: DataFrame | None = None,
 ) -> DataFrame:
     """Add each model's class as ``vote_<model>``, null without that model or without a usable bundle.
 
     A manifest name among ``columns`` takes that column of the row, and any other name 0 before scaling. If a symbol may
-    have many rows, they must come with a ``SHARD`` number; they are then read twice. ``keep_scores`` also adds the sums
-    behind each vote as ``<model>_score_<class>``, and ``carry`` adds further columns of the manifest.
+    have many rows, they must come with a ``SHARD`` number; they are then read twice, unless a cheaper table has all
+    their ``shards``. ``keep_scores`` also adds the sums behind each vote as ``<model>_score_<class>``, and ``carry``
+    adds further columns of the manifest.
     """
     keys = list(bundles.keys)
     manifests = bundles.sound_manifests().select(*keys, *SCALER_FIELDS, *carry)
     group = keys
     if SHARD in rows.columns:
         group = [*keys, SHARD]
-        manifests = manifests.join(rows.select(*group).distinct(), keys)
+        manifests = manifests.join((rows if shards is None else shards).select(*group).distinct(), keys)
     # The two sides of a cogroup can't share a column, and the shards on this side come from the other.
     renamed = {key: f"tree_{key}" for key in group}
     models = bundles.known_trees().select(*keys, "model", "tree_id", "nodes").join(manifests, keys)
@@ -64,7 +71,7 @@ def score(
     return spread(rows, *group).groupBy(*group).cogroup(models).applyInArrow(walk, ddl(fields)).drop(SHARD)
 
 
-def score_candles(rows: DataFrame, bundles: Bundles, columns: Sequence[str], **options) -> DataFrame:
+def score_candles(rows: DataFrame, bundles: Bundles, columns: Features, **options) -> DataFrame:
     """``score`` for stored or materialized candle rows, sharded by time block. Rows without votes are left out."""
     return score(rows.withColumn(SHARD, block_number(rows)), bundles, columns, **options).where(HAS_VOTES)
 
@@ -79,7 +86,9 @@ def scores_by_model(scored: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 
 def _scaled_values(
-    shard: pa.Table, columns: Sequence[str], features: list[str], means: list[float], scales: list[float]
+    shard: pa.Table, columns: Features, features: list[str], means: list[float], scales: list[float]
 ) -> np.ndarray:
+    if columns is None:
+        return (to_matrix(shard[FEATURE_VALUES]) - means) / scales
     values = [to_floats(shard[name]) if name in columns else np.zeros(len(shard)) for name in features]
     return (np.column_stack(values) - means) / scales

@@ -39,9 +39,13 @@ def latest_features(candles: DataFrame, profile: Profile) -> DataFrame:
 
 
 def latest_signals(candles: DataFrame, bundles: Bundles, profile: Profile) -> DataFrame:
-    """The signal of the last candle of each series whose symbol has a usable bundle."""
-    scored = score(latest_features(candles, profile), bundles, profile.features).where(HAS_VOTES)
-    return with_signal(scored).select("symbol", "open_time", "close", *SIGNAL_FIELDS)
+    """The signal of the last candle of each series whose symbol has a usable bundle.
+
+    ``n_absent`` counts the manifest's features that the profile can't compute, which were put before the models as 0.
+    """
+    bundles = bundles.counting_absent(profile.features)
+    scored = score(latest_features(candles, profile), bundles, profile.features, carry=["n_absent"]).where(HAS_VOTES)
+    return with_signal(scored).select("symbol", "open_time", "close", *SIGNAL_FIELDS, "n_absent")
 
 
 def path_disagreement(paired: DataFrame, bundles: Bundles) -> DataFrame:

@@ -1,6 +1,6 @@
 """Jobs that build the processed and the labeled stage. Those for chosen symbols return the ones they skipped."""
 
-from datetime import datetime
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -40,7 +40,7 @@ def process_csv_folder(
     """``build_processed`` from a folder of raw CSV files. Bad lines and contradicting ones go to the quarantine."""
     spark = workspace.spark
     files = select_series(list_raw_files(spark, folder), symbols, timeframe)
-    lines = materialize(select_series(read_raw_lines(spark, folder), symbols, timeframe))
+    lines = materialize(read_raw_lines(spark, folder, symbols, timeframe))
     candles = materialize(reconcile(good_rows(lines)))
     processed = batch_features(candles.where("NOT disputed"), workspace.labeling.horizon)
     concurrently(
@@ -59,18 +59,23 @@ def build_labeled(workspace: Workspace, symbols: Symbols = None, timeframe: str
     return report_skipped(workspace, "label", symbols, processed, "no_processed_rows")
 
 
-def update_labeled(workspace: Workspace, landing: DataFrame, before: datetime | None = None) -> DataFrame:
+def update_labeled(
+    workspace: Workspace, landing: DataFrame, before: datetime | None = None, lag: timedelta = timedelta(0)
+) -> DataFrame:
     """Bring the labeled stage up to date with what has landed since the last run. Returns the series it rebuilt.
 
     A late or corrected candle changes the averages of every later row and the targets of earlier ones, and can make
     rows complete or incomplete. So a series with news is rebuilt, and all others are left alone. Progress is recorded
     last: a run that stops is simply done again. ``before`` holds back rows whose landing may still be under way.
+    If rows can appear up to ``lag`` after their ``ingested_at``, that much before the last run's end is read again.
     """
     progress = workspace.keyed("labeled_progress", SERIES_FIELDS | {"read_through": "timestamp"}, SERIES)
     (read_micros,) = progress.versions().agg(F.unix_micros(F.max("read_through"))).first()
     if before is not None:
         landing = landing.where(F.col("ingested_at") < before)
-    news = landing if read_micros is None else landing.where(f"ingested_at > timestamp_micros({read_micros})")
+    news = landing
+    if read_micros is not None:
+        news = landing.where(f"ingested_at > timestamp_micros({read_micros - lag // timedelta(microseconds=1)})")
     tallies = F.count("*").alias("n_new"), F.max("ingested_at").alias("read_through")
     touched = materialize(news.groupBy(*SERIES).agg(*tallies))
     if not touched.isEmpty():

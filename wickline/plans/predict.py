@@ -1,4 +1,4 @@
-"""Jobs that apply saved bundles: to the labeled history, to exported files, to the latest candles and to requests."""
+"""Jobs that apply saved bundles: to the labeled history, to the latest candles and to requests."""
 
 from dataclasses import dataclass
 from functools import reduce
@@ -6,18 +6,19 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wickline.operators.bundles import Bundles, UnusableBundle
-from wickline.operators.candles import earliest
+from wickline.operators.blocks import block_number, join_lookup
+from wickline.operators.bundles import Bundles
+from wickline.operators.candles import current_candles, earliest
 from wickline.operators.indicators import BATCH, PROFILES
+from wickline.operators.labels import labeled_rows
 from wickline.operators.requests import answer_requests, refused_requests, validate_requests
-from wickline.operators.scoring import score_candles
+from wickline.operators.scoring import SHARD, score_candles
 from wickline.operators.selection import Symbols, select_series, symbol_table
 from wickline.operators.signals import latest_signals
 from wickline.operators.votes import class_distribution, with_majority
-from wickline.schemas import CLASSES, SIGNALS
 from wickline.session import concurrently, materialize
 from wickline.settings import DEFAULT_TIMEFRAME
-from wickline.sources.model_input import ModelInput, read_model_input, read_model_inputs, write_model_input
+from wickline.sources.model_input import write_model_input
 from wickline.workspace import Workspace
 
 PREVIEW_ROWS = 5
@@ -62,77 +63,68 @@ def export_input(
 def predict_history(
     workspace: Workspace, labeled: DataFrame, bundles: Bundles, timeframe: str = DEFAULT_TIMEFRAME
 ) -> PredictionReports:
-    """Score all stored ``labeled`` rows and replace the predictions of each symbol that has a usable bundle."""
+    """Score all stored ``labeled`` rows and replace the predictions of each symbol that has a usable bundle.
+
+    Labeled rows hold the batch profile's features, so a bundle trained on another is skipped as ``other_profile``.
+    """
     rows = select_series(labeled, timeframe=timeframe)
-    predictions = _predictions(workspace, rows, bundles)
-    statuses = bundles.with_status(rows.select("symbol").distinct(), workspace.labeled_columns)
-    _, *reports = concurrently(
-        workspace.spark,
-        lambda: workspace.predictions.replace(predictions, clustered=True),
-        lambda: workspace.report("predict_counts", class_distribution(predictions)),
-        lambda: workspace.report("predict_preview", earliest(predictions, PREVIEW_ROWS)),
-        lambda: workspace.report("predict_skipped", statuses.where("status != 'ok'")),
-    )
-    return PredictionReports(*reports)
+    return _store_predictions(workspace, _predictions(workspace, rows, bundles), _statuses(workspace, rows, bundles))
+
+
+def predict_landing(
+    workspace: Workspace, landing: DataFrame, bundles: Bundles, timeframe: str = DEFAULT_TIMEFRAME
+) -> PredictionReports:
+    """``predict_history`` straight from the landing table. Only symbols that can be scored get features."""
+    labeled, shards = _labeled_for_scoring(workspace, select_series(landing, timeframe=timeframe), bundles)
+    statuses = shards.drop(SHARD).distinct()
+    return _store_predictions(workspace, _predictions(workspace, labeled, bundles, shards), statuses)
+
+
+def preview_landing(
+    workspace: Workspace, landing: DataFrame, bundles: Bundles, timeframe: str = DEFAULT_TIMEFRAME
+) -> DataFrame:
+    """The preview that ``predict_landing`` would report. No other row is scored, and nothing is stored."""
+    labeled, shards = _labeled_for_scoring(workspace, select_series(landing, timeframe=timeframe), bundles)
+    return _predictions(workspace, earliest(labeled, PREVIEW_ROWS), bundles, shards)
 
 
 def predict_symbol(
-    workspace: Workspace,
-    bundles: Bundles,
-    symbol: str,
-    timeframe: str = DEFAULT_TIMEFRAME,
-    input_path: str | None = None,
+    workspace: Workspace, bundles: Bundles, symbol: str, timeframe: str = DEFAULT_TIMEFRAME
 ) -> PredictionReports:
-    """Score one symbol's labeled rows, or the CSV at ``input_path``. Whatever is missing for that is an error."""
-    own = bundles.require(symbol, workspace.labeled_columns)
-    if input_path is None:
-        rows = select_series(workspace.labeled.read(), symbol, timeframe)
-    else:
-        file = read_model_input(workspace.spark, input_path, symbol, timeframe)
-        problem = _input_statuses(workspace, file, own).where("status != 'ok'").first()
-        if problem:
-            raise UnusableBundle(f"{input_path} can't be scored for {symbol!r}: {problem['status']}")
-        rows = materialize(file.rows(workspace.labeled.fields))
+    """Score one symbol's labeled rows. Whatever is missing for that is an error."""
+    own = bundles.require(symbol, workspace.labeled_columns, BATCH.name)
+    rows = select_series(workspace.labeled.read(), symbol, timeframe)
     if rows.isEmpty():
         raise ValueError(f"There are no {timeframe} rows of {symbol!r} to score")
     return predict_history(workspace, rows, own, timeframe)
 
 
-def predict_folder(
-    workspace: Workspace, bundles: Bundles, symbols: Symbols = None, timeframe: str = DEFAULT_TIMEFRAME
-) -> DataFrame:
-    """Score every file of the model-input folder and return each symbol's ``status`` and class counts.
+def _statuses(workspace: Workspace, rows: DataFrame, bundles: Bundles, *keys: str) -> DataFrame:
+    return bundles.with_status(rows.select("symbol", *keys).distinct(), workspace.labeled_columns, BATCH.name)
 
-    What would make a symbol fail is found by a join beforehand, so it can't stop the one job that scores all others.
-    """
-    spark = workspace.spark
-    files = read_model_inputs(spark, workspace.folder("model_input"), timeframe)
-    rows, statuses = concurrently(
-        spark,
-        lambda: materialize(select_series(files.rows(workspace.labeled.fields), symbols)),
-        lambda: materialize(select_series(_input_statuses(workspace, files, bundles), symbols)),
-    )
-    predictions = _predictions(workspace, rows, bundles.of(statuses.where("status = 'ok'")))
-    tallies = [F.expr(f"count_if(pred_majority = {class_id}) AS n_{SIGNALS[class_id]}") for class_id in CLASSES]
-    outcome = statuses.join(predictions.groupBy("symbol").agg(*tallies), "symbol", "left").fillna(0)
-    workspace.predictions.replace(predictions, clustered=True)
-    return workspace.report("predict_all", outcome)
+
+def _labeled_for_scoring(workspace: Workspace, landing: DataFrame, bundles: Bundles) -> tuple[DataFrame, DataFrame]:
+    """A plan for the labeled rows of the usable symbols, and every symbol's shards with its status."""
+    shards = materialize(_statuses(workspace, landing.withColumn(SHARD, block_number(landing)), bundles, SHARD))
+    usable = join_lookup(landing, shards.where("status = 'ok'").select("symbol"), ["symbol"], "left_semi")
+    return labeled_rows(current_candles(usable), workspace.labeling), shards
 
 
-def _predictions(workspace: Workspace, rows: DataFrame, bundles: Bundles) -> DataFrame:
+def _predictions(workspace: Workspace, rows: DataFrame, bundles: Bundles, shards: DataFrame | None = None) -> DataFrame:
     columns = workspace.labeled_columns
-    return materialize(with_majority(score_candles(rows, bundles.within(columns), columns)))
+    return with_majority(score_candles(rows, bundles.trained_on(BATCH.name).within(columns), columns, shards=shards))
 
 
-def _input_statuses(workspace: Workspace, files: ModelInput, bundles: Bundles) -> DataFrame:
-    """Per symbol with a file: its rows, and its bundle's status or ``missing_column`` if a header falls short."""
-    inputs = (
-        files.headers.join(bundles.manifests.select("symbol", "features"), "symbol", "left")
-        .groupBy("symbol")
-        .agg(F.sum("n_input").alias("n_input"), F.expr("bool_or(size(array_except(features, header)) > 0) AS is_short"))
+def _store_predictions(workspace: Workspace, predictions: DataFrame, statuses: DataFrame) -> PredictionReports:
+    predictions = materialize(predictions)
+    _, *reports = concurrently(
+        workspace.spark,
+        lambda: workspace.predictions.replace(predictions, clustered=True),
+        lambda: workspace.report("predict_counts", class_distribution(predictions)),
+        lambda: workspace.report("predict_preview", earliest(predictions, PREVIEW_ROWS)),
+        lambda: workspace.report("predict_skipped", statuses.where("status != 'ok'")),
     )
-    status = "IF(status = 'ok' AND is_short, 'missing_column', status) AS status"
-    return bundles.with_status(inputs, workspace.labeled_columns).selectExpr("symbol", status, "n_input")
+    return PredictionReports(*reports)
 
 
 def signal_latest(

@@ -2,20 +2,20 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wickline.operators.datasets import fit_scalers, with_split, with_vector
+from wickline.operators.datasets import fit_scalers, with_split_in_place, with_vector
 from wickline.operators.labels import labeled_rows
 from wickline.operators.selection import Symbols
 from wickline.schemas import CANDLE_KEY, FEATURES
 from wickline.session import materialize, scratch_folder
 from wickline.settings import DEFAULT_TIMEFRAME
-from wickline.sources.raw_csv import unpack_archive
+from wickline.sources.csv_files import write_files
 from wickline.sources.tables import read_candles, read_table
 
 
 def restored_csv_folder(spark: SparkSession, data_dir: str) -> str:
     """Restore the archived raw CSV files into a scratch folder and return its path."""
     folder = scratch_folder(spark)
-    unpack_archive(read_table(spark, data_dir, "raw_csv_files"), folder)
+    write_files(read_table(spark, data_dir, "raw_csv_files"), folder)
     return folder
 
 
@@ -39,6 +39,6 @@ def watched_labeled_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def feature_matrix(spark: SparkSession, data_dir: str, timeframe: str | None = None) -> DataFrame:
     """Each labeled row's split, label and ``vector`` of features, standardised by its series' train rows."""
-    rows = materialize(with_split(labeled_table(spark, data_dir, timeframe=timeframe)))
+    rows = with_split_in_place(labeled_table(spark, data_dir, timeframe=timeframe))
     scalers = materialize(fit_scalers(rows.where("split = 'train'"), FEATURES))
     return with_vector(rows, scalers, FEATURES).select(*CANDLE_KEY, "split", "label", "vector")

@@ -145,7 +145,10 @@ SELECT symbol, open_time, close, {SIGNAL} FROM latest JOIN latest_ballots USING
 
 
 LATEST_SIGNAL = _latest_signal(serving=True, columns=SERVING_COLUMNS)
-LATEST_SIGNAL_AS_TRAINED = _latest_signal(serving=False, columns=list(FEATURES))
+LATEST_SIGNAL_AS_TRAINED = f"""
+SELECT signals.*, len([name FOR name IN features IF name NOT IN {list(FEATURES)}])::INT AS n_absent
+FROM ({_latest_signal(serving=False, columns=list(FEATURES))}) signals JOIN model_bundles USING (symbol)
+"""
 
 SAVED_MODEL_SCORECARD = f"""
 WITH RECURSIVE {_HISTORY_CTE},

@@ -1,9 +1,11 @@
 """The streaming jobs run over the stored tables.
 
-Where order matters, a table is replayed in order of arrival, and the job is started anew from its checkpoint for every
-delivery, as a scheduler would start it.
+Where order matters, a table is replayed in order of arrival, in two halves, and the job is started anew from
+its checkpoint for the second, as a scheduler would start it.
 """
 
+from collections.abc import Sequence
+from datetime import datetime
 from itertools import zip_longest
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,23 +14,27 @@ from wickline.operators.candles import current_candles
 from wickline.operators.requests import flat_responses
 from wickline.operators.selection import select_series
 from wickline.plans.train import train_for_serving
-from wickline.schemas import CANDLE_FIELDS, SERIES, SIGNAL_FIELDS
+from wickline.schemas import CANDLE_FIELDS, SIGNAL_FIELDS
 from wickline.session import concurrently, scratch_folder
 from wickline.settings import DEFAULT_TIMEFRAME
 from wickline.sources.tables import read_bundles, read_table, stream_table
 from wickline.streaming import accuracy, candles, messages, trades
-from wickline.streaming.replay import Replay
+from wickline.streaming.replay import Replay, even_pauses
 from wickline.streaming.sinks import await_all
 from wickline.streaming.tables import LiveTables
 from wickline.workspace import Workspace
 
 
-def _candle_replay(landing: DataFrame, at_least: int = 2) -> Replay:
-    return Replay(landing, "ingested_at", SERIES, scratch_folder(landing.sparkSession), at_least)
+def _in_halves(table: DataFrame, arrival: str) -> Replay:
+    return Replay(table, arrival, even_pauses(table, arrival, 2), scratch_folder(table.sparkSession))
+
+
+def _candle_replay(landing: DataFrame) -> Replay:
+    return _in_halves(landing, "ingested_at")
 
 
 def _trade_replay(spark: SparkSession, data_dir: str) -> Replay:
-    return Replay(read_table(spark, data_dir, "trades"), "received_at", ["symbol"], scratch_folder(spark))
+    return _in_halves(read_table(spark, data_dir, "trades"), "received_at")
 
 
 def _catch_up_with_trades(tables: LiveTables, feed: DataFrame) -> None:
@@ -88,7 +94,7 @@ def stream_signals(spark: SparkSession, data_dir: str) -> DataFrame:
     replay = _candle_replay(select_series(read_table(spark, data_dir, "candles"), timeframe=DEFAULT_TIMEFRAME))
     for _ in replay:
         await_all([candles.start_signals(tables, replay.stream(), lambda: bundles)])
-    return tables.signals.read().select("symbol", "open_time", *SIGNAL_FIELDS)
+    return tables.signals.read().where("status = 'ok'").select("symbol", "open_time", *SIGNAL_FIELDS)
 
 
 def stream_model_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -97,7 +103,7 @@ def stream_model_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
     landing, votes = concurrently(
         spark,
         lambda: _candle_replay(read_table(spark, data_dir, "candles")),
-        lambda: Replay(read_table(spark, data_dir, "vote_log"), "scored_at", SERIES, scratch_folder(spark)),
+        lambda: _in_halves(read_table(spark, data_dir, "vote_log"), "scored_at"),
     )
     for _ in zip_longest(landing, votes):
         await_all([candles.start_labels(tables, landing.stream())])
@@ -105,15 +111,18 @@ def stream_model_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
     return accuracy.daily_accuracy(tables)
 
 
-def stream_bundle_swap(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Signals from one stream that keeps running while the watched symbols are trained and trained again.
+def stream_bundle_swap(spark: SparkSession, data_dir: str, retrain_at: Sequence[datetime] | None = None) -> DataFrame:
+    """A row for every accepted watched candle, from one stream that keeps running while its models are retrained.
 
-    After each delivery but the last, the symbols are trained on all that has arrived. So the first delivery finds no
-    bundle, and each later candle is scored by models that haven't seen it; ``bundle_revision`` says by which.
+    At each time of ``retrain_at``, by default after one and two thirds of the feed's span, the symbols are trained on
+    all that has arrived. A candle is scored by models that haven't seen it; ``bundle_revision`` says by which. While
+    its symbol has none, the ``status`` is ``no_bundle`` and the signal null.
     """
     workspace = Workspace.scratch(spark)
     tables, watchlist = LiveTables(workspace), read_table(spark, data_dir, "watchlist")
-    replay = _candle_replay(select_series(read_table(spark, data_dir, "candles"), watchlist, DEFAULT_TIMEFRAME), 3)
+    landing = select_series(read_table(spark, data_dir, "candles"), watchlist, DEFAULT_TIMEFRAME)
+    pauses = even_pauses(landing, "ingested_at", 3) if retrain_at is None else retrain_at
+    replay = Replay(landing, "ingested_at", pauses, scratch_folder(spark))
     trigger = {"processingTime": "200 milliseconds"}
     scoring = candles.start_signals(tables, replay.stream(), workspace.bundles.load, trigger=trigger)
     try:
@@ -123,4 +132,4 @@ def stream_bundle_swap(spark: SparkSession, data_dir: str) -> DataFrame:
                 train_for_serving(workspace, current_candles(candles.accepted_candles(replay.arrived())))
     finally:
         scoring.stop()
-    return tables.signals.read().select("symbol", "open_time", "bundle_revision", *SIGNAL_FIELDS)
+    return tables.signals.read().select("symbol", "open_time", "status", "bundle_revision", *SIGNAL_FIELDS)

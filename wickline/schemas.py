@@ -85,6 +85,8 @@ INDICATORS = (
 )
 FEATURES = (*numeric_columns(CANDLE_FIELDS), *INDICATORS)
 SERVING_FEATURES = (*OHLCV, *INDICATORS)
+# An array that holds a row's features in the order of its own symbol's manifest, for symbols that differ in them.
+FEATURE_VALUES = "feature_values"
 
 LABEL_FIELDS = typed(("label", "label_binary"), "int")
 PREDICTIONS = tuple(f"pred_{model}" for model in MODELS)

@@ -8,6 +8,8 @@ DEFAULT_TIMEFRAME = "4h"
 DEFAULT_HORIZON = 6
 # The number of candles that one exchange response holds at most.
 FETCH_LIMIT = 1000
+# The train rows that one model is fitted on at most. A forest of full depth on as many takes about 200 MB.
+MAX_TRAIN_ROWS = 50_000
 
 
 @dataclass(frozen=True)
@@ -25,14 +27,19 @@ class Labeling:
 
 @dataclass(frozen=True)
 class Splitting:
-    """The shares of a series that are held out, and how many rows before each boundary are left unused."""
+    """The shares of a series that are held out, and how many rows before each boundary are left unused.
+
+    A series with more than ``max_train_rows`` train rows has its models fitted on a fixed random sample of that many.
+    """
 
     test_share: float = 0.15
     validation_share: float = 0.10
     gap: int = 0
+    max_train_rows: int = MAX_TRAIN_ROWS
 
     def __post_init__(self) -> None:
-        if min(self.test_share, self.validation_share, self.gap) < 0 or self.test_share + self.validation_share >= 1:
+        leaves_rows = self.test_share + self.validation_share < 1 and self.max_train_rows > 0
+        if min(self.test_share, self.validation_share, self.gap) < 0 or not leaves_rows:
             raise ValueError(f"{self} must not be negative and must leave rows to train on")
 
 
@@ -79,9 +86,5 @@ class Bound:
 BLOCK_ROWS = Bound("spark.wickline.blockRows", 65_536)
 # Rows of a per-series lookup, under 1 kB each, up to which it is broadcast.
 BROADCAST_ROWS = Bound("spark.wickline.broadcastRows", 50_000)
-# Training rows up to which a model is fitted inside one task, and beyond which across the cluster.
-TASK_FIT_ROWS = Bound("spark.wickline.taskFitRows", 200_000)
-# Rows of one series that a replay hands to a stream at a time, give or take a day's arrivals.
-DELIVERY_ROWS = Bound("spark.wickline.deliveryRows", 250_000)
-# Bytes of input files that a stream takes per micro-batch, which bounds what one series can bring at a time.
+# Bytes of input files that a stream takes per micro-batch.
 BATCH_BYTES = Bound("spark.wickline.batchBytes", 256 * 2**20)

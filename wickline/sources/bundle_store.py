@@ -10,7 +10,8 @@ from wickline.operators.selection import select_series
 from wickline.schemas import FITTED_TREE_FIELDS, SCALER_FIELDS, SERIES_FIELDS
 from wickline.sources.keyed import KeyedTable
 
-_MANIFEST_FIELDS = SERIES_FIELDS | {"profile": "string", "trained_at": "timestamp", "n_train": "bigint"} | SCALER_FIELDS
+_ORIGIN_FIELDS = {"profile": "string", "trained_at": "timestamp", "n_train": "bigint", "n_fitted": "bigint"}
+_MANIFEST_FIELDS = SERIES_FIELDS | _ORIGIN_FIELDS | SCALER_FIELDS
 
 
 @dataclass(frozen=True)

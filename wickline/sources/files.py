@@ -19,9 +19,9 @@ def escape_name(text: Column) -> Column:
 
 
 def unescape_name(name: Column) -> Column:
-    """The text behind a name from ``escape_name``, or behind an ordinary name as Spark reports it in a path."""
-    encoded = F.regexp_replace(F.regexp_replace(name, r"\+", "%2B"), "~(?=[0-9A-F]{2})", "%")
-    return F.when(name.rlike("[~%]"), F.coalesce(F.try_url_decode(encoded), name)).otherwise(name)
+    """The text behind a name from ``escape_name``."""
+    decoded = F.try_url_decode(F.replace(name, F.lit("~"), F.lit("%")))
+    return F.when(name.contains("~"), F.coalesce(decoded, name)).otherwise(name)
 
 
 def exists(spark: SparkSession, path: str) -> bool:
@@ -29,11 +29,23 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
+def has_match(spark: SparkSession, folder: str, pattern: str) -> bool:
+    """Whether any name in the folder matches a glob."""
+    file_system, location = _locate(spark, f"{folder}/{pattern}")
+    return bool(len(file_system.globStatus(location) or []))
+
+
+def qualified(spark: SparkSession, path: str) -> str:
+    """The full URI of a path."""
+    file_system, location = _locate(spark, path)
+    return file_system.makeQualified(location).toUri().toASCIIString()
+
+
 def make_folder(spark: SparkSession, path: str) -> str:
     """Create the folder if need be and return its full URI."""
     file_system, location = _locate(spark, path)
     file_system.mkdirs(location)
-    return file_system.makeQualified(location).toUri().toASCIIString()
+    return qualified(spark, path)
 
 
 def touch(spark: SparkSession, path: str) -> None:

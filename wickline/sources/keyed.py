@@ -10,6 +10,9 @@ from wickline.schemas import Fields, ddl
 from wickline.sources.files import finished_folders, next_number, version_path, version_prefix
 from wickline.sources.tables import empty_table
 
+# How many folders of one size a table that ``folds`` merges into one.
+FOLD_EVERY = 16
+
 
 @dataclass(frozen=True)
 class KeyedTable:
@@ -19,6 +22,9 @@ class KeyedTable:
     folder counts only once Spark has finished it. There is one writer at a time.
 
     Of a key's rows, the one that is highest in the ``precedence`` columns and then in ``revision`` counts.
+
+    A table that ``folds`` merges every 16 upserts into a snapshot, every 16 of those into a larger one, and so on. A
+    reader then opens a few dozen folders, however long a stream has been writing.
     """
 
     spark: SparkSession
@@ -26,25 +32,34 @@ class KeyedTable:
     fields: Fields
     key: tuple[str, ...]
     precedence: tuple[str, ...] = ()
+    folds: bool = False
 
     def upsert(self, rows: DataFrame, revision: int | None = None) -> int:
         """Write ``rows`` as the given or else the next revision, and return its number."""
         revision = self.next_revision() if revision is None else revision
         changes = rows.select(*self.fields, F.expr(f"{revision}L AS revision"))
         changes.write.parquet(version_path(self.path, revision, "changes"))
+        span = 1
+        while self.folds and (revision + 1) % (span * FOLD_EVERY) == 0:
+            span *= FOLD_EVERY
+        if span > 1:
+            self._fold(revision + 1 - span, revision)
         return revision
 
-    def read(self) -> DataFrame:
-        """The current row of every key, with the ``revision`` that wrote it."""
-        return newest(self.versions(), self.key, [*self.precedence, "revision"])
+    def read(self, before: int | None = None) -> DataFrame:
+        """The current row of every key, or its row ``before`` a revision, with the ``revision`` that wrote it."""
+        return newest(self.versions(before), self.key, [*self.precedence, "revision"])
 
-    def versions(self) -> DataFrame:
+    def versions(self, before: int | None = None, since: int = 0) -> DataFrame:
         """The rows written up to now, superseded ones included. Later upserts don't affect the result."""
-        folders = finished_folders(self.spark, self.path)
-        if not folders:
+        paths = []
+        for name in reversed(finished_folders(self.spark, self.path)):
+            first, last = _revisions_in(name)
+            if since <= last and (before is None or last < before):
+                paths.append(f"{self.path}/{name}")
+                before = first
+        if not paths:
             return empty_table(self.spark, self._stored_fields)
-        start = max((number for number, name in enumerate(folders) if "-snapshot-" in name), default=0)
-        paths = [f"{self.path}/{name}" for name in folders[start:]]
         return self.spark.read.schema(ddl(self._stored_fields)).parquet(*paths)
 
     def changes(self) -> DataFrame:
@@ -54,7 +69,7 @@ class KeyedTable:
     def compact(self) -> None:
         """Write the current rows as a snapshot, from which readers then start. No folder is removed."""
         if following := self.next_revision():
-            self.read().write.parquet(version_path(self.path, following - 1, "snapshot"))
+            self._fold(0, following - 1)
 
     def next_revision(self) -> int:
         return next_number(self.spark, self.path)
@@ -62,6 +77,19 @@ class KeyedTable:
     def has_revision(self, revision: int) -> bool:
         return bool(finished_folders(self.spark, self.path, version_prefix(revision)))
 
+    def _fold(self, first: int, last: int) -> None:
+        """Write the newest rows of some revisions as a snapshot, in time order so that a scan can skip most of it."""
+        rows = newest(self.versions(last + 1, first), self.key, [*self.precedence, "revision"])
+        if "open_time" in self.fields:
+            rows = rows.sortWithinPartitions("open_time")
+        rows.write.parquet(version_path(self.path, last, f"fold{first}" if first else "snapshot"))
+
     @property
     def _stored_fields(self) -> Fields:
         return self.fields | {"revision": "bigint"}
+
+
+def _revisions_in(folder: str) -> tuple[int, int]:
+    """The first and last revision that a folder holds. Among folders that end alike, the widest sorts last."""
+    last, kind, _ = folder.split("-")
+    return int({"changes": last, "snapshot": 0}.get(kind, kind.removeprefix("fold"))), int(last)

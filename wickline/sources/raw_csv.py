@@ -1,75 +1,34 @@
 """Folders of raw candles as CSV, one file ``<symbol>_<timeframe>_raw.csv`` per series."""
 
-import re
-import uuid
-from collections.abc import Iterator
-
-import pyarrow as pa
-import pyarrow.fs
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wickline.functions.numbers import parse_number
-from wickline.schemas import CANDLE_FIELDS, CANDLE_KEY, RAW_FIELDS, SERIES, typed
-from wickline.session import spread
-from wickline.sources.files import escape_name, make_folder, unescape_name
+from wickline.operators.selection import Symbols
+from wickline.schemas import CANDLE_FIELDS, CANDLE_KEY, RAW_FIELDS
+from wickline.sources.csv_files import list_csv_folder, read_csv_folder
 
-REFUSED_LINE_FIELDS = typed(("file_name", "line", "reason"), "string")
+REFUSED_LINE_FIELDS = {"file_name": "string", "line_no": "bigint", "line": "string", "reason": "string"}
 
-_FILE_GLOB = "*_raw.csv"
-_FILE_NAME = r"(?s)\A(.+)_([^_]+)_raw\.csv\z"
 _UTC_TIME = r"\A\d{4}-\d\d-\d\d \d\d:\d\d:\d\d(?:\.\d+)?\+00:00\z"
-# The CSV reader splits large files among tasks and drops each file's header. It is told to leave lines whole,
-# because its own count of fields depends on which columns a query asks for.
-_WHOLE_LINES = {"header": "true", "sep": "\x1f\x1e", "quote": "", "lineSep": "\n", "pathGlobFilter": _FILE_GLOB}
-
-
-def unpack_archive(archive: DataFrame, folder: str) -> None:
-    """Restore a folder from a table with one row per file. The tasks write the files, and each appears whole."""
-    uri = re.sub("^s3[an]:", "s3:", make_folder(archive.sparkSession, folder))
-
-    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        file_system, root = pyarrow.fs.FileSystem.from_uri(uri)
-        for batch in batches:
-            for name, content in zip(batch["name"], batch["content"]):
-                partial = f"{root}/.{uuid.uuid4().hex}"
-                with file_system.open_output_stream(partial, compression=None) as file:
-                    file.write(content.as_py() or b"")
-                file_system.move(partial, f"{root}/{name}")
-            yield batch.select(["name"])
-
-    files = archive.select(escape_name(F.col("file_name")).alias("name"), F.col("content").cast("binary"))
-    spread(files, "name").mapInArrow(write, "name string").write.format("noop").mode("append").save()
 
 
 def list_raw_files(spark: SparkSession, folder: str) -> DataFrame:
     """The series files of a folder with their size, without opening any."""
-    files = spark.read.format("binaryFile").option("pathGlobFilter", _FILE_GLOB).load(folder)
-    # A scan passes over empty files; only the listing that Spark made for it has them.
-    listed = spark.createDataFrame(pa.table({"path": pa.array(files.inputFiles(), pa.string())}))
-    sizes = files.selectExpr("_metadata.file_path AS path", "length").union(listed.selectExpr("path", "0L"))
-    by_name = sizes.groupBy(unescape_name(F.substring_index("path", "/", -1)).alias("file_name"))
-    return _with_series(by_name.agg(F.max("length").alias("size_bytes"))).select("file_name", *SERIES, "size_bytes")
+    return list_csv_folder(spark, folder, "raw").where("symbol != ''")
 
 
-def read_raw_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """Every line after the header of each series file, with its typed values and whether it ``is_good``.
+def read_raw_lines(
+    spark: SparkSession, folder: str, symbols: Symbols = None, timeframe: str | None = None
+) -> DataFrame:
+    """Every line after the first of the chosen series' files, with its typed values and whether it ``is_good``.
 
     A line is good if it has twelve fields and both times are real. An unreadable number is null and the line stays.
     """
-    lines = spark.read.schema("line string").options(**_WHOLE_LINES).csv(folder)
-    line = F.regexp_replace("line", r"\r\z", "").alias("line")
-    lines = _with_series(lines.select(unescape_name(F.col("_metadata.file_name")).alias("file_name"), line))
-    fields = F.col("fields")
-    values = {name: _value(F.get(fields, slot), kind) for slot, (name, kind) in enumerate(CANDLE_FIELDS.items())}
-    is_good = f"size(fields) = {len(CANDLE_FIELDS)} AND open_time IS NOT NULL AND close_time IS NOT NULL"
-    return (
-        lines.where("line != ''")
-        .withColumn("fields", F.split("line", ","))
-        .withColumns(values)
-        .withColumn("is_good", F.expr(is_good))
-        .drop("fields")
-    )
+    lines = read_csv_folder(spark, folder, "raw", symbols, timeframe).lines().where("symbol != ''")
+    values = {name: _value(F.get("fields", slot), kind) for slot, (name, kind) in enumerate(CANDLE_FIELDS.items())}
+    is_good = f"size(fields) = {len(CANDLE_FIELDS)} AND open_time IS NOT NULL AND close_time IS NOT NULL AS is_good"
+    return lines.withColumns(values).select("file_name", "line_no", "line", *RAW_FIELDS, F.expr(is_good))
 
 
 def good_rows(lines: DataFrame) -> DataFrame:
@@ -79,7 +38,7 @@ def good_rows(lines: DataFrame) -> DataFrame:
 
 def bad_lines(lines: DataFrame) -> DataFrame:
     """The other lines, for the quarantine."""
-    return lines.where("NOT is_good").selectExpr("file_name", "line", "'malformed' AS reason")
+    return lines.where("NOT is_good").selectExpr("file_name", "line_no", "line", "'malformed' AS reason")
 
 
 def reconcile(rows: DataFrame) -> DataFrame:
@@ -92,12 +51,7 @@ def reconcile(rows: DataFrame) -> DataFrame:
 def disputed_lines(lines: DataFrame, reconciled: DataFrame) -> DataFrame:
     """The good lines of the disputed candles, for the quarantine."""
     disputed = lines.where("is_good").join(reconciled.where("disputed"), list(CANDLE_KEY), "left_semi")
-    return disputed.selectExpr("file_name", "line", "'conflict' AS reason")
-
-
-def _with_series(files: DataFrame) -> DataFrame:
-    parts = {name: F.regexp_extract("file_name", _FILE_NAME, group) for group, name in enumerate(SERIES, start=1)}
-    return files.where(F.col("file_name").rlike(_FILE_NAME)).withColumns(parts)
+    return disputed.selectExpr("file_name", "line_no", "line", "'conflict' AS reason")
 
 
 def _value(text: Column, sql_type: str) -> Column:

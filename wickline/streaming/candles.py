@@ -6,23 +6,25 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from wickline.functions.indicators import forward_return
-from wickline.functions.numbers import finite
-from wickline.kernels.live import ServingStep, Step, TargetStep
+from wickline.functions.indicators import forward_targets
+from wickline.operators.blocks import block_number, join_lookup
 from wickline.operators.bundles import Bundles
+from wickline.operators.indicators import SERVING
 from wickline.operators.labels import with_labels
-from wickline.operators.scoring import score_candles
+from wickline.operators.scoring import HAS_VOTES, SHARD, score
 from wickline.operators.selection import select_series
 from wickline.operators.signals import with_fallback
 from wickline.operators.votes import with_signal
-from wickline.schemas import SERVING_FEATURES, forward_columns
-from wickline.session import materialize
+from wickline.schemas import SERIES, SERVING_FEATURES
+from wickline.session import concurrently, materialize
 from wickline.settings import DEFAULT_TIMEFRAME
 from wickline.sources.keyed import KeyedTable
-from wickline.streaming.series_state import LATENESS_MICROS, follow_series
+from wickline.streaming.series_state import LATENESS_MICROS, Advance, Step
 from wickline.streaming.sinks import AVAILABLE_NOW, Trigger, start_batches, start_upserts
 from wickline.streaming.tables import LiveTables
 
+SERVING_STEP = Step(SERVING.inputs, SERVING.indicators)
+
 _REFUSAL = f"""CASE WHEN ingested_at <= close_time THEN 'unfinished'
                     WHEN unix_micros(ingested_at) - unix_micros(close_time) > {LATENESS_MICROS} THEN 'late' END"""
 
@@ -40,19 +42,19 @@ def start_refusals(tables: LiveTables, landing: DataFrame, trigger: Trigger = AV
 
 def start_features(tables: LiveTables, landing: DataFrame, trigger: Trigger = AVAILABLE_NOW) -> StreamingQuery:
     """Keep the serving indicators of every accepted candle."""
-    return start_following(accepted_candles(landing), ServingStep(), tables.features, trigger, tables.features.upsert)
+    feed = accepted_candles(landing)
+    return start_following(feed, SERVING_STEP, tables.features, trigger, lambda advance, _: advance.results())
 
 
 def start_labels(tables: LiveTables, landing: DataFrame, trigger: Trigger = AVAILABLE_NOW) -> StreamingQuery:
     """Label each accepted candle as soon as the candle a horizon later has been accepted."""
     labeling = tables.workspace.labeling
-    target, change = forward_columns(labeling.horizon)
+    feed, step = accepted_candles(landing), Step(("close",), (forward_targets(labeling.horizon),))
 
-    def write(targets: DataFrame, number: int) -> None:
-        returns = targets.withColumn(change, finite(forward_return(target)))
-        tables.labels.upsert(with_labels(returns, labeling), number)
+    def labels(advance: Advance, _: int) -> DataFrame:
+        return with_labels(advance.results(), labeling)
 
-    return start_following(accepted_candles(landing), TargetStep(labeling.horizon), tables.labels, trigger, write)
+    return start_following(feed, step, tables.labels, trigger, labels)
 
 
 def start_signals(
@@ -62,31 +64,40 @@ def start_signals(
     timeframe: str = DEFAULT_TIMEFRAME,
     trigger: Trigger = AVAILABLE_NOW,
 ) -> StreamingQuery:
-    """Give every accepted candle of one timeframe its signal, and report the symbols without a usable bundle.
+    """Give every accepted candle of one timeframe a row: its signal, or the status ``no_bundle`` and nulls.
 
-    Bundles are loaded for each micro-batch, so one that has been saved meanwhile is taken up without a restart.
+    Bundles are loaded for each micro-batch, so one that has been saved meanwhile is taken up without a restart. What a
+    symbol's bundle lacks is reported beside the signals.
     """
 
-    def write(features: DataFrame, number: int) -> None:
-        bundles = load_bundles()
-        scored = score_candles(with_fallback(features), bundles, SERVING_FEATURES, carry=["bundle_revision"])
-        tables.bundle_statuses.upsert(bundles.with_status(features.select("symbol").distinct()), number)
-        tables.signals.upsert(with_signal(scored), number)
+    def signals(advance: Advance, number: int) -> DataFrame:
+        bundles, features = load_bundles(), advance.results()
+        series = materialize(advance.states().select(*SERIES, "complete_since"))
+        tables.bundle_statuses.upsert(bundles.with_status(series.select("symbol")), number)
+        features = join_lookup(features, series, SERIES).withColumns(
+            {"fallback": F.expr("(open_time >= complete_since) IS NOT TRUE"), SHARD: block_number(features)}
+        )
+        scored = score(with_fallback(features), bundles, SERVING_FEATURES, carry=["bundle_revision"])
+        return with_signal(scored).withColumn("status", F.expr(f"IF({HAS_VOTES}, 'ok', 'no_bundle')"))
 
     feed = accepted_candles(select_series(landing, timeframe=timeframe))
-    return start_following(feed, ServingStep(), tables.signals, trigger, write)
+    return start_following(feed, SERVING_STEP, tables.signals, trigger, signals)
 
 
 def start_following(
-    feed: DataFrame, step: Step, table: KeyedTable, trigger: Trigger, write: Callable[[DataFrame, int], object]
+    feed: DataFrame, step: Step, table: KeyedTable, trigger: Trigger, finish: Callable[[Advance, int], DataFrame]
 ) -> StreamingQuery:
-    """Run ``step`` on each series of ``feed`` and give each micro-batch's materialized results to ``write``."""
+    """Run ``step`` on each series of ``feed``, and upsert what ``finish`` makes of a micro-batch and its number.
+
+    A micro-batch starts from the states before its own number, so one that runs again after a stop gives the same.
+    """
+    states = LiveTables.states(table, step.state_fields)
 
-    def write_batch(batch: DataFrame, number: int) -> None:
-        batch = materialize(batch)
-        misplaced = batch.where("out_of_order")
-        if misplaced.count():
-            LiveTables.out_of_order(table).upsert(misplaced, number)
-        write(batch.where("NOT out_of_order"), number)
+    def write(batch: DataFrame, number: int) -> None:
+        advance = Advance.of(step, batch, states.read(before=number))
+        if advance.out_of_order is not None:
+            LiveTables.out_of_order(table).upsert(advance.out_of_order, number)
+        rows = finish(advance, number)
+        concurrently(table.spark, lambda: table.upsert(rows, number), lambda: states.upsert(advance.states(), number))
 
-    return start_batches(follow_series(feed, step), table, trigger, write_batch)
+    return start_batches(feed, table, trigger, write, states)

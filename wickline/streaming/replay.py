@@ -1,30 +1,23 @@
 """Playing a stored table back as a stream, to backfill a streaming job or to try it on the past."""
 
 from collections.abc import Iterator, Sequence
+from datetime import UTC, datetime, timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wickline.functions.timeframes import utc_date
-from wickline.settings import DELIVERY_ROWS
-from wickline.sources.files import make_folder, move
+from wickline.sources.files import exists, make_folder, move
 
+_EPOCH = datetime(1970, 1, 1, tzinfo=UTC)
 
-class Replay:
-    """The rows of a table in the order of their ``arrival`` column, in deliveries of whole days.
 
-    A delivery may span any number of series, but holds only about ``DELIVERY_ROWS`` rows of any one value of ``group``.
-    That bounds what a stateful operator gets per key, however skewed the table is.
-    """
+class Replay:
+    """A table's rows in the order of their ``arrival`` column: those before each of the ``pauses``, then the rest."""
 
-    def __init__(self, table: DataFrame, arrival: str, group: Sequence[str], folder: str, at_least: int = 2) -> None:
+    def __init__(self, table: DataFrame, arrival: str, pauses: Sequence[datetime], folder: str) -> None:
         self._spark, self._folder, self._schema = table.sparkSession, folder, table.schema
-        day = F.unix_date(utc_date(F.col(arrival)))
-        loads = table.groupBy(day.alias("day"), *group).count().groupBy("day").agg(F.max("count"))
-        # One row per calendar day.
-        self._first_days = _first_days(sorted(loads.collect()), DELIVERY_ROWS.of(self._spark), at_least)
-        first_days = F.lit(self._first_days).cast("array<int>")
-        delivery = F.array_max(F.filter(first_days, lambda first_day: first_day <= day))
+        self._deliveries = len(pauses) + 1
+        delivery = F.size(F.filter(F.lit(list(pauses)).cast("array<timestamp>"), lambda pause: pause <= F.col(arrival)))
         table.withColumn("delivery", delivery).write.partitionBy("delivery").parquet(f"{folder}/waiting")
         make_folder(self._spark, f"{folder}/arrived")
 
@@ -37,22 +30,19 @@ class Replay:
         return self._spark.read.schema(self._schema).parquet(f"{self._folder}/arrived", recursiveFileLookup=True)
 
     def __len__(self) -> int:
-        return len(self._first_days)
+        return self._deliveries
 
     def __iter__(self) -> Iterator[int]:
         """Make the deliveries one by one. The caller lets its stream catch up before asking for the next."""
-        for number, first_day in enumerate(self._first_days):
-            move(self._spark, f"{self._folder}/waiting/delivery={first_day}", f"{self._folder}/arrived/{number}")
+        for number in range(len(self)):
+            if exists(self._spark, waiting := f"{self._folder}/waiting/delivery={number}"):
+                move(self._spark, waiting, f"{self._folder}/arrived/{number}")
             yield number
 
 
-def _first_days(loads: list[tuple[int, int]], limit: int, at_least: int) -> list[int]:
-    """The day on which each delivery starts, given the days in order with their rows of the busiest group."""
-    limit = min(limit, sum(rows for _, rows in loads) / at_least)
-    first_days, filled = [], limit
-    for day, rows in loads:
-        if filled >= limit:
-            first_days.append(day)
-            filled = 0
-        filled += rows
-    return first_days
+def even_pauses(table: DataFrame, arrival: str, parts: int) -> list[datetime]:
+    """The times that cut the span from the first to the last arrival into equal parts. An empty table has none."""
+    first, last = table.agg(F.unix_micros(F.min(arrival)), F.unix_micros(F.max(arrival))).first()
+    if first is None:
+        return []
+    return [_EPOCH + timedelta(microseconds=first + (last - first) * part // parts) for part in range(1, parts)]

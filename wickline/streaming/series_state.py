@@ -1,66 +1,125 @@
-"""Per-series state for streams of candles that may come out of order and in several versions.
+"""Indicators on streams of candles that may come out of order and in several versions.
+
+A micro-batch runs the same block plan as a batch job, over its new candles and each series' stored *tail*, and resumes
+the exponential averages from the state stored with the tail. So a hot series is spread over the tasks, and only its
+tail meets in one row: the candles that can still change, which are those of the allowed lateness, and the few before
+them that the windows reach.
 
 Results aren't held back until a watermark has passed. A candle's row is emitted when the candle arrives, and again if
-a late or corrected candle changes it; the sink keeps the last. The state is bounded: the candles that can still change,
-which are those of the allowed lateness, and a fixed number before them. What a series brings per micro-batch is bounded
-at the source, by ``BATCH_BYTES`` or in a replay by ``DELIVERY_ROWS``.
+a late or corrected candle changes it; the sink keeps the last.
 """
 
-from collections.abc import Iterator
+from dataclasses import dataclass
 
-import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
+from wickline.functions.indicators import Windowed
 from wickline.functions.numbers import finite
 from wickline.functions.timeframes import MICROS, MILLISECOND
-from wickline.kernels.live import OPEN_TIME, STAMPS, VERSION, Recent, Step
-from wickline.schemas import SERIES, SERIES_FIELDS, ddl
+from wickline.operators.averages import STATES
+from wickline.operators.blocks import join_lookup
+from wickline.operators.indicators import Indicator, with_indicators
+from wickline.operators.selection import newest
+from wickline.schemas import CANDLE_KEY, SERIES, SERIES_FIELDS, Fields, array_of, typed
+from wickline.session import materialize
 
 # How long after its time a trade, or after its close a candle, is still accepted.
-LATENESS_SECONDS = 3_600
-LATENESS_MICROS = LATENESS_SECONDS * MICROS
-
-# The fields of ``Recent``.
-_STATE = "clock bigint, settled_through bigint, stamps array<bigint>, values array<double>, memory array<array<double>>"
-
-
-def follow_series(feed: DataFrame, step: Step) -> DataFrame:
-    """Apply ``step`` to each series of a stream of candles with ``close_time``, ``version`` and ``arrived_at``.
-
-    The stream must be in order of arrival from one micro-batch to the next. A row so far out of that order that it
-    belongs among settled candles is passed on as ``out_of_order``, with its ``version`` and no results.
-    """
-
-    def update(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        recent, series = Recent(*state.getOption or ()), dict(zip(SERIES, key))
-        arrived = pd.concat(batches)
-        stamps, values = arrived[list(STAMPS)].to_numpy(), arrived[list(step.inputs)].to_numpy(np.float64)
-        in_order = recent.has_room_for(stamps)
-        if not in_order.all():
-            yield _frame(series, stamps[~in_order], dict.fromkeys(step.outputs), out_of_order=True)
-        if in_order.any():
-            clock = int(arrived["arrived_at"].max())
-            recent, stamps, results = recent.advance(step, stamps[in_order], values[in_order], clock)
-            state.update(tuple(recent))
-            yield _frame(series, stamps, results, out_of_order=False)
-
-    numbers = feed.select(
-        *SERIES,
-        F.unix_micros("open_time").alias("open_time"),
-        "version",
-        (F.unix_micros("close_time") + (MILLISECOND + LATENESS_MICROS)).alias("final_at"),
-        F.unix_micros("arrived_at").alias("arrived_at"),
-        *[finite(name).alias(name) for name in step.inputs],
-    )
-    output = ddl(SERIES_FIELDS | {"open_time": "bigint", "version": "bigint", "out_of_order": "boolean"} | step.outputs)
-    by_series = numbers.groupBy(*SERIES)
-    followed = by_series.applyInPandasWithState(update, output, _STATE, "update", GroupStateTimeout.NoTimeout)
-    return followed.withColumn("open_time", F.timestamp_micros("open_time"))
+LATENESS_MICROS = 3_600 * MICROS
+
+
+@dataclass(frozen=True)
+class Step:
+    """What a stream computes: the candle values that it passes on, and indicators that look either back or ahead."""
+
+    inputs: tuple[str, ...]
+    indicators: tuple[Indicator, ...]
+
+    @property
+    def outputs(self) -> tuple[str, ...]:
+        return (*self.inputs, *(name for indicator in self.indicators for name in indicator.columns))
+
+    @property
+    def reach(self) -> int:
+        return max(max(each.behind, each.ahead) for each in self.indicators if isinstance(each, Windowed))
+
+    @property
+    def looks_ahead(self) -> bool:
+        return any(each.ahead for each in self.indicators if isinstance(each, Windowed))
+
+    @property
+    def tail_fields(self) -> Fields:
+        return {"open_time": "timestamp", "version": "bigint"} | typed(self.inputs, "double")
+
+    @property
+    def state_fields(self) -> Fields:
+        """A series' state. Nothing up to ``settled_through`` can change; ``complete_since`` is its first full row."""
+        times = typed(("settled_through", "complete_since"), "timestamp")
+        return SERIES_FIELDS | times | {"tail": array_of(self.tail_fields), STATES: "binary"}
 
 
-def _frame(series: dict, stamps: np.ndarray, results: dict, out_of_order: bool) -> pd.DataFrame:
-    candles = {"open_time": stamps[:, OPEN_TIME], "version": stamps[:, VERSION], "out_of_order": out_of_order}
-    return pd.DataFrame(series | candles | results)
+@dataclass(frozen=True)
+class Advance:
+    """What one micro-batch does to its series."""
+
+    step: Step
+    # All candles of the tails and the batch with their indicators, beside the times that concern their series.
+    computed: DataFrame
+    # The arrived versions that belong among settled candles and get no results, if there are any.
+    out_of_order: DataFrame | None
+
+    @classmethod
+    def of(cls, step: Step, batch: DataFrame, earlier: DataFrame) -> "Advance":
+        """Apply candles with ``close_time``, ``version`` and ``arrived_at`` to the ``earlier`` states."""
+        series = materialize(_touched_series(batch, earlier))
+        n_series, disordered = series.agg(F.count("*"), F.expr("bool_or(earliest <= settled_through)")).first()
+
+        def beside(rows: DataFrame, *times: str) -> DataFrame:
+            return join_lookup(rows, series.select(*SERIES, *times), SERIES, lookup_rows=n_series)
+
+        arrived = batch.select(*CANDLE_KEY, "version", *[finite(name).alias(name) for name in step.inputs])
+        out_of_order = None
+        if disordered:
+            placed = beside(arrived, "changed_since")
+            arrived = placed.where("open_time >= changed_since").drop("changed_since")
+            out_of_order = placed.where("open_time < changed_since")
+
+        candles = newest(arrived.unionByName(series.select(*SERIES, F.inline("tail"))), CANDLE_KEY, ["version"])
+        at_reach = f"lead(unix_micros(open_time), {step.reach}) OVER ({{series}})"
+        reached = Windowed({"reached_time": "{at_reach}"}, {"at_reach": at_reach}, ahead=step.reach)
+        rows = with_indicators(candles, *step.indicators, reached, resume_from=series)
+        rows = materialize(rows.withColumn("reached_time", F.timestamp_micros("reached_time")))
+        times = "settled_through", "complete_since", "changed_since", "final_before"
+        return cls(step, beside(rows, *times), out_of_order)
+
+    def results(self) -> DataFrame:
+        """The outputs of every candle that is new or may have changed."""
+        decisive = "reached_time" if self.step.looks_ahead else "open_time"
+        return self.computed.where(f"{decisive} >= changed_since").select(*CANDLE_KEY, *self.step.outputs)
+
+    def states(self) -> DataFrame:
+        """The next state of each series in the batch. A candle leaves the tail once the one at its reach is final."""
+        is_complete = " AND ".join(f"`{name}` IS NOT NULL" for name in self.step.outputs)
+        averages = f"min_by({STATES}, open_time) FILTER (WHERE stays)" if STATES in self.computed.columns else "NULL"
+        aggregates = {
+            "settled_through": "greatest(max(settled_through), max(reached_time) FILTER (WHERE NOT stays))",
+            "complete_since": f"least(min(complete_since), min(open_time) FILTER (WHERE {is_complete}))",
+            "tail": f"collect_list(struct({', '.join(self.step.tail_fields)})) FILTER (WHERE stays)",
+            STATES: f"binary({averages})",
+        }
+        rows = self.computed.withColumn("stays", F.expr("(reached_time < final_before) IS NOT TRUE"))
+        return rows.groupBy(*SERIES).agg(*[F.expr(sql).alias(name) for name, sql in aggregates.items()])
+
+
+def _touched_series(batch: DataFrame, earlier: DataFrame) -> DataFrame:
+    """Each series of the batch with its state, where its news begin and before which time its candles are final."""
+    longest = "max(unix_micros(close_time) - unix_micros(open_time))"
+    final_before = f"unix_micros(max(arrived_at)) - greatest({longest}, 0) - {MILLISECOND + LATENESS_MICROS}"
+    news = batch.groupBy(*SERIES).agg(
+        F.min("open_time").alias("earliest"), F.expr(f"timestamp_micros({final_before}) AS final_before")
+    )
+    derived = {
+        "changed_since": F.expr("greatest(earliest, timestamp_micros(unix_micros(settled_through) + 1))"),
+        "complete_since": F.expr("IF(complete_since <= settled_through, complete_since, NULL)"),
+    }
+    return news.join(earlier.hint("merge"), list(SERIES), "left").withColumns(derived)

@@ -18,25 +18,22 @@ AVAILABLE_NOW: Trigger = {"availableNow": True}
 
 
 def start_batches(
-    rows: DataFrame, table: KeyedTable, trigger: Trigger, write: Callable[[DataFrame, int], None]
+    rows: DataFrame, table: KeyedTable, trigger: Trigger, write: Callable[[DataFrame, int], None], *others: KeyedTable
 ) -> StreamingQuery:
-    """Call ``write`` for each micro-batch that ``table`` doesn't have yet. It must upsert into ``table`` last."""
+    """Call ``write`` for each micro-batch that ``table`` or one of the ``others`` lacks. It must upsert those last."""
 
     def write_once(batch: DataFrame, number: int) -> None:
-        if table.has_revision(number):
-            # Stateful operators commit their state only when the batch is computed.
-            batch.write.format("noop").mode("append").save()
-        else:
+        if not all(each.has_revision(number) for each in (table, *others)):
             write(batch, number)
 
     writer = rows.writeStream.outputMode("update").foreachBatch(write_once).trigger(**trigger)
-    with _state_partitions(rows.sparkSession):
+    with _fitted_partitions(rows.sparkSession):
         return writer.start(checkpointLocation=f"{table.path}/_checkpoint")
 
 
 @contextmanager
-def _state_partitions(spark: SparkSession) -> Iterator[None]:
-    """A query keeps the shuffle partitions it starts with, never merged. Unless they are configured, fit them."""
+def _fitted_partitions(spark: SparkSession) -> Iterator[None]:
+    """A query keeps the number of shuffle partitions that it starts with. Unless they are configured, fit them."""
     if spark.conf.get(SHUFFLE_PARTITIONS, None) is not None:
         yield
         return

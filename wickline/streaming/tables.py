@@ -9,6 +9,7 @@ from wickline.schemas import (
     KEY_FIELDS,
     LABEL_FIELDS,
     RAW_FIELDS,
+    SERIES,
     SERVING_FEATURES,
     SIGNAL_FIELDS,
     Fields,
@@ -32,6 +33,11 @@ class LiveTables:
         """Closed candles from responses. The highest fetch wins, in whichever order responses arrive."""
         return self._table("raw", RAW_FIELDS | {"fetch_id": "bigint"}, CANDLE_KEY, precedence=("fetch_id",))
 
+    @property
+    def accepted_trades(self) -> KeyedTable:
+        """The trades that count, each with the open time of its candle."""
+        return self._table("accepted_trades", INPUT_TABLES["trades"] | {"open_time": "timestamp"}, TRADE_KEY)
+
     @property
     def bars(self) -> KeyedTable:
         """Candles from trades, with the arrival of the last trade in each."""
@@ -53,7 +59,8 @@ class LiveTables:
     @property
     def signals(self) -> KeyedTable:
         """Signals, each with the revision of its bundle if that came from a bundle store."""
-        return self._table("signals", KEY_FIELDS | SIGNAL_FIELDS | {"bundle_revision": "bigint"}, CANDLE_KEY)
+        origin = {"status": "string", "bundle_revision": "bigint"}
+        return self._table("signals", KEY_FIELDS | SIGNAL_FIELDS | origin, CANDLE_KEY)
 
     @property
     def bundle_statuses(self) -> KeyedTable:
@@ -99,8 +106,13 @@ class LiveTables:
         fields = KEY_FIELDS | {"version": "bigint"}
         return KeyedTable(table.spark, f"{table.path}_out_of_order", fields, tuple(fields))
 
+    @staticmethod
+    def states(table: KeyedTable, fields: Fields) -> KeyedTable:
+        """What the stream writing ``table`` remembers of each series."""
+        return KeyedTable(table.spark, f"{table.path}_states", fields, SERIES, folds=True)
+
     def _table(self, name: str, fields: Fields, key: tuple[str, ...], precedence: tuple[str, ...] = ()) -> KeyedTable:
-        return KeyedTable(self.workspace.spark, f"{self.workspace.folder('live')}/{name}", fields, key, precedence)
+        return self._moved(self.workspace.keyed(name, fields, key, precedence), name)
 
     def _moved(self, table: KeyedTable, name: str) -> KeyedTable:
-        return replace(table, path=f"{self.workspace.folder('live')}/{name}")
+        return replace(table, path=f"{self.workspace.folder('live')}/{name}", folds=True)

@@ -1,4 +1,8 @@
-"""Candles from a live trade feed, and indicators on those candles."""
+"""Candles from a live trade feed, and indicators on those candles.
+
+A watermark would silently drop the trades of a file that is read after a later one. So accepted trades are kept in a
+table, and each micro-batch makes the candles that it brings trades for anew. Files may then come in any order.
+"""
 
 from datetime import datetime
 
@@ -6,47 +10,46 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from wickline.functions.timeframes import MILLISECOND, bucket_start, seconds_of, shift
-from wickline.kernels.live import ServingStep
+from wickline.functions.timeframes import MILLISECOND, bucket_start, shift
 from wickline.operators.bars import TRADE_KEY, as_raw_candles, is_valid_trade, trade_aggregates
-from wickline.streaming.candles import start_following
-from wickline.streaming.series_state import LATENESS_MICROS, LATENESS_SECONDS
+from wickline.session import materialize
+from wickline.streaming.candles import SERVING_STEP, start_following
+from wickline.streaming.series_state import LATENESS_MICROS
 from wickline.streaming.sinks import AVAILABLE_NOW, Trigger, start_batches, start_upserts
 from wickline.streaming.tables import LiveTables
 
+_BUCKET = ["symbol", "open_time"]
+
 
 def _refusal() -> Column:
     is_late = F.col("received_at") > shift(F.col("trade_time"), LATENESS_MICROS)
     return F.when(~is_valid_trade(), "invalid").when(is_late, "late")
 
 
-def live_bars(trades: DataFrame, timeframe: str) -> DataFrame:
-    """A stream of candles, each emitted again whenever an accepted trade joins it. A repeated trade counts once."""
-    bucketed = trades.where(_refusal().isNull()).withColumn("open_time", bucket_start(F.col("trade_time"), timeframe))
-    # The watermark only frees state, once no trade can be accepted for a bucket any more. Spark follows the slower of
-    # two, so the second, made of arrival times and no rows, keeps a trade dated in the future from closing buckets.
-    delay = f"{seconds_of(timeframe) + LATENESS_SECONDS} seconds"
-    clock = trades.selectExpr("received_at AS open_time").withWatermark("open_time", delay).where("open_time IS NULL")
-    aggregated = (
-        bucketed.withWatermark("open_time", delay)
-        .unionByName(clock, allowMissingColumns=True)
-        .dropDuplicates([*TRADE_KEY, "open_time"])
-        .groupBy("symbol", "open_time")
-        .agg(*trade_aggregates(), F.max("received_at").alias("arrived_at"))
-    )
-    return as_raw_candles(aggregated, timeframe)
-
-
 def start_bars(
     tables: LiveTables, trades: DataFrame, timeframe: str, trigger: Trigger = AVAILABLE_NOW
 ) -> StreamingQuery:
-    """Keep the candles of all valid trades that were received on time."""
-
-    def write(bars: DataFrame, number: int) -> None:
+    """Keep the candles of all valid trades that were received on time. A repeated trade counts once."""
+
+    def write(batch: DataFrame, number: int) -> None:
+        tables.accepted_trades.upsert(batch, number)
+        if number > 0:
+            batch = batch.unionByName(_same_buckets(tables.accepted_trades.versions(before=number), batch))
+        aggregates = *trade_aggregates(), F.max("received_at").alias("arrived_at")
+        bars = as_raw_candles(batch.dropDuplicates(list(TRADE_KEY)).groupBy(*_BUCKET).agg(*aggregates), timeframe)
         # With a symbol's candles in one file, a stream that follows the table sees them all at once.
         tables.bars.upsert(bars.repartition("symbol"), number)
 
-    return start_batches(live_bars(trades, timeframe), tables.bars, trigger, write)
+    accepted = trades.where(_refusal().isNull()).withColumn("open_time", bucket_start(F.col("trade_time"), timeframe))
+    return start_batches(accepted, tables.bars, trigger, write)
+
+
+def _same_buckets(stored: DataFrame, batch: DataFrame) -> DataFrame:
+    """The stored trades of the batch's candles. Their span of time lets the scan skip nearly all others."""
+    buckets = materialize(batch.select(*_BUCKET).distinct())
+    first, last = buckets.agg(F.unix_micros(F.min("open_time")), F.unix_micros(F.max("open_time"))).first()
+    in_span = F.col("open_time").between(*(F.timestamp_micros(F.lit(end).cast("long")) for end in (first, last)))
+    return stored.where(in_span).join(buckets, _BUCKET, "left_semi").drop("revision")
 
 
 def start_refused_trades(tables: LiveTables, trades: DataFrame, trigger: Trigger = AVAILABLE_NOW) -> StreamingQuery:
@@ -58,7 +61,7 @@ def start_refused_trades(tables: LiveTables, trades: DataFrame, trigger: Trigger
 def start_bar_features(tables: LiveTables, trigger: Trigger = AVAILABLE_NOW) -> StreamingQuery:
     """Follow the table of candles from trades and keep their serving indicators."""
     feed = tables.bars.changes().withColumnRenamed("revision", "version")
-    return start_following(feed, ServingStep(), tables.bar_features, trigger, tables.bar_features.upsert)
+    return start_following(feed, SERVING_STEP, tables.bar_features, trigger, lambda advance, _: advance.results())
 
 
 def finished_bars(tables: LiveTables, fed_until: datetime | None = None) -> DataFrame:

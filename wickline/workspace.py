@@ -118,7 +118,7 @@ class Workspace:
 
     @property
     def refused_lines(self) -> KeyedTable:
-        return self.keyed("refused_lines", REFUSED_LINE_FIELDS, ("file_name", "line"))
+        return self.keyed("refused_lines", REFUSED_LINE_FIELDS, ("file_name", "line_no", "line"))
 
     @property
     def refused_requests(self) -> KeyedTable:
