@@ -8,7 +8,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wickline.llm.frames import stored
+from wickline.llm.frames import lookup, stored
 
 EDGE_SCHEMA = "node long, parent long"
 # Arrow batches of edges that a task contracts together.
@@ -45,10 +45,11 @@ def connected_components(edges: DataFrame) -> DataFrame:
         nodes = ends.groupBy("node").agg(
             F.min("parent").alias("least"), F.sum("n_parents").alias("n_parents"), F.count("*").alias("degree")
         )
-        unsettled = stored(nodes.where("n_parents > 0 AND degree > 1").select(F.col("node").alias("parent"), "least"))
-        if unsettled.isEmpty():
+        unsettled = nodes.where("n_parents > 0 AND degree > 1").select(F.col("node").alias("parent"), "least")
+        if not (n_unsettled := unsettled.count()):
             return edges
-        moved = edges.join(unsettled, "parent", "left").select("node", F.coalesce("least", "parent").alias("parent"))
+        moved = edges.join(lookup(unsettled, n_unsettled), "parent", "left")
+        moved = moved.select("node", F.coalesce("least", "parent").alias("parent"))
         # Contracting before the shuffle too leaves a node with many parents only a few of them per task.
         by_node = moved.mapInArrow(_contracted, EDGE_SCHEMA).repartition("node").sortWithinPartitions("node")
         edges = by_node.mapInArrow(_contracted, EDGE_SCHEMA)

@@ -27,17 +27,20 @@ def stored(rows: DataFrame) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
-def broadcast_if_small(table: DataFrame) -> DataFrame:
-    """Mark a stored, narrow table for broadcast if it has at most ``LOOKUP_ROWS`` rows."""
-    return F.broadcast(table) if table.count() <= LOOKUP_ROWS.of(table.sparkSession) else table
+def broadcast_if_small(table: DataFrame, at_most: int | None = None) -> DataFrame:
+    """Mark a stored, narrow table for broadcast if its rows, counted unless ``at_most`` bounds them, are few enough."""
+    n_rows = table.count() if at_most is None else at_most
+    return F.broadcast(table) if n_rows <= LOOKUP_ROWS.of(table.sparkSession) else table
 
 
-def lookup(rows: DataFrame) -> DataFrame:
-    """Prepare the narrow side of a join whose other side may have a hot key.
+def lookup(rows: DataFrame, at_most: int | None = None) -> DataFrame:
+    """Prepare the narrow side of a join whose other side may have a hot key. ``at_most`` is a known bound on its rows.
 
     A small one is broadcast. A large one is a plain scan, which lets adaptive execution split the hot partition; it
     can't while the join sits directly on an aggregation.
     """
+    if at_most is not None and at_most <= LOOKUP_ROWS.of(rows.sparkSession):
+        return F.broadcast(rows)
     return broadcast_if_small(stored(rows))
 
 

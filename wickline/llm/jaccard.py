@@ -13,6 +13,7 @@ product of two bounded blocks of rows, and bounds that follow from the set sizes
 Nothing is capped or sampled. N-grams are compared by 64-bit hashes.
 """
 
+import math
 from collections.abc import Callable
 from dataclasses import dataclass
 from fractions import Fraction
@@ -60,6 +61,8 @@ class JaccardJoin:
     members: DataFrame
     # The leading columns that several rows have, with the least such row: column, row, size, home.
     entries: DataFrame
+    # The rows that may have a partner. Their number bounds every lookup by row, so none has to be counted.
+    n_rows: int
 
     @classmethod
     def of(
@@ -76,11 +79,12 @@ class JaccardJoin:
         matrix = stored(panels.apply(partial(_bounded_rows, width=width, threshold=least), schema, frequencies))
 
         eligible = matrix.where(F.col("digest").isNotNull())
-        eligible = eligible.join(lookup(eligible.groupBy("digest").agg(F.min("id").alias("row"))), "digest")
+        n_rows, n_leading = eligible.agg(F.count("*"), F.coalesce(F.sum(F.size("leading")), F.lit(0))).first()
+        eligible = eligible.join(lookup(eligible.groupBy("digest").agg(F.min("id").alias("row")), n_rows), "digest")
         entries = eligible.where("id = row").select(F.explode("leading").alias("column"), "row", "size")
         holders = entries.groupBy("column").agg(F.min("row").alias("home"), F.max("row").alias("last"))
-        entries = entries.join(stored(holders.where("home < last").drop("last")), "column")
-        return cls(least, matrix, eligible.select("id", "row"), stored(entries))
+        entries = entries.join(lookup(holders.where("home < last").drop("last"), n_leading // 2), "column")
+        return cls(least, matrix, eligible.select("id", "row"), stored(entries), n_rows)
 
     def membership(self) -> DataFrame:
         """``doc_id`` and ``representative_id`` of every document that has the same set as one with a smaller id."""
@@ -91,9 +95,8 @@ class JaccardJoin:
 
         The result grows with the square of a group of near copies; ``groups`` doesn't.
         """
-        rows = self._homes(self.entries).withColumn("settled", F.lit(None).cast("long"))
         schema = "left_id long, right_id long, overlap long, similarity double"
-        return self._multiply(self._tiles(self.entries, rows), lambda links: links, schema)
+        return self._multiply(self._tiles(self.entries), lambda links: links, schema)
 
     def groups(self) -> DataFrame:
         """Per input row ``doc_id``, ``n_shingles`` and ``component_id``, the least id that its links reach.
@@ -102,69 +105,68 @@ class JaccardJoin:
         that can still join two components are computed, and a tile hands on a spanning forest instead of its pairs.
         """
         rows = self._diagonal_blocks()
-        forest = connected_components(self._multiply(_diagonal_tiles(rows), _spanning_edges, EDGE_SCHEMA))
-        rows = _with_component(rows, "row", forest).select("row", "block", "component")
-        entries = self.entries.join(lookup(rows), "row")
-        varied = (F.min("component") < F.max("component")) & (F.min("block") < F.max("block"))
-        undecided = stored(entries.groupBy("column").agg(varied.alias("varied")).where("varied").select("column"))
-        if not undecided.isEmpty():
-            entries = stored(self.entries.join(broadcast_if_small(undecided), "column", "left_semi"))
-            tiles = self._tiles(entries, self._settled(self._homes(entries), forest))
-            forest = connected_components(forest.union(self._multiply(tiles, _spanning_edges, EDGE_SCHEMA)))
-        forest = connected_components(forest.union(self._copy_edges(forest)))
-        result = _with_component(self.matrix.select("id", "size"), "id", forest)
-        return result.toDF("doc_id", "n_shingles", "component_id")
+        diagonal = lookup(_diagonal_tiles(rows), 3 * self.n_rows)
+        forest = connected_components(self._multiply(diagonal, _spanning_edges, EDGE_SCHEMA))
 
-    def _copy_edges(self, forest: DataFrame) -> DataFrame:
-        """Edges from copies straight to their component. They are stars already, unless one id has several texts."""
-        return _with_component(self.members.where("id != row"), "row", forest).select("id", "component")
+        known = lookup(self._with_component(rows, "row", forest).select("row", "block", "component"), self.n_rows)
+        varied = (F.min("component") < F.max("component")) & (F.min("block") < F.max("block"))
+        undecided = self.entries.join(known, "row").groupBy("column").agg(varied.alias("varied")).where("varied")
+        undecided = stored(self.entries.join(lookup(undecided, self.entries.count() // 2), "column", "left_semi"))
+        further = self._multiply(self._tiles(undecided, forest), _spanning_edges, EDGE_SCHEMA)
 
-    @staticmethod
-    def _homes(entries: DataFrame) -> DataFrame:
-        """Each row with the least row that it shares a leading column with. Similar rows tend to have the same."""
-        weight = F.max("size") + _ROW_ENTRIES
-        return stored(entries.groupBy("row").agg(F.min("home").alias("home"), weight.alias("weight")))
+        copies = self._with_component(self.members.where("id != row"), "row", forest).select("id", "component")
+        forest = connected_components(forest.union(further).union(copies))
+        result = self._with_component(self.matrix.select("id", "size"), "id", forest)
+        return result.toDF("doc_id", "n_shingles", "component_id")
 
     def _diagonal_blocks(self) -> DataFrame:
         """Pack homes into blocks. A large home is split in two ways, so that its parts overlap and connect."""
         spark = self.matrix.sparkSession
-        rows = self._homes(self.entries)
-        total = rows.agg(F.sum("weight")).first()[0] or 1
+        rows, total = _homes(self.entries)
         n_blocks = max(task_count(spark), total // BLOCK_ENTRIES.of(spark))
-        rows = _with_parts(rows, ["home"], total / n_blocks)
         first, second = (F.pmod(F.xxhash64("home", _part(seed)), F.lit(n_blocks)) for seed in (0, 1))
+        rows = self._with_parts(rows, "home", total / n_blocks)
         return rows.select("row", "home", first.alias("block"), second.alias("second_block"))
 
-    def _settled(self, rows: DataFrame, forest: DataFrame) -> DataFrame:
-        """Give the rows of a component that fills a block that component as ``settled`` and as their home."""
-        rows = _with_component(rows, "row", forest)
-        rows = _with_parts(rows, ["component"], BLOCK_ENTRIES.of(self.matrix.sparkSession))
-        settled = F.when(F.col("n_parts") > 1, F.col("component"))
-        return rows.select("row", "weight", settled.alias("settled"), F.coalesce(settled, "home").alias("home"))
-
-    def _tiles(self, entries: DataFrame, rows: DataFrame) -> DataFrame:
-        """Send each row to the blocks that have one of its leading columns, unless both are settled together."""
-        rows = _with_parts(rows.withColumn("kin", F.xxhash64("home", F.isnull("settled"))), ["kin"], self._block_size)
-        blocks = rows.select("row", "settled", F.xxhash64("kin", _part(0)).alias("block"))
-        entries = entries.select("column", "row").join(lookup(blocks), "row")
+    def _tiles(self, entries: DataFrame, forest: DataFrame | None = None) -> DataFrame:
+        """Send each row to the blocks that have one of its leading columns: row, block, other.
+
+        The rows of a component of ``forest`` that fills several blocks are *settled*, and aren't sent to each other.
+        """
+        spark = self.matrix.sparkSession
+        rows, total = _homes(entries)
+        # Small enough that even a single group has a tile for every task.
+        limit = min(BLOCK_ENTRIES.of(spark), total / math.sqrt(2 * task_count(spark)))
+        settled = F.lit(None).cast("long")
+        if forest is not None:
+            rows = self._with_parts(self._with_component(rows, "row", forest), "component", limit)
+            settled = F.when(F.col("n_parts") > 1, F.col("component"))
+        kin = F.xxhash64(F.coalesce(settled, "home"), settled.isNull()).alias("kin")
         # In a struct, null is a join key like any other.
-        entries = entries.withColumn("settled", F.struct(F.col("settled").alias("component")))
-        pattern = stored(entries.select("column", "settled", "block").distinct())
-        facing = stored(pattern.select("column", "settled").distinct()).join(
-            pattern.toDF("column", "other_settled", "other"), "column"
-        )
+        rows = rows.select("row", "weight", kin, F.struct(settled.alias("component")).alias("settled"))
+        block = F.xxhash64("kin", _part(0)).alias("block")
+        blocks = self._with_parts(rows, "kin", limit).select("row", "settled", block)
+        entries = stored(entries.select("column", "row").join(lookup(blocks, self.n_rows), "row"))
+
+        pattern = entries.select("column", "settled", "block").distinct().toDF("column", "other_settled", "other")
+        facing = pattern.join(lookup(entries.select("column", "settled").distinct(), entries.count()), "column")
         facing = facing.where("settled.component IS NULL OR settled != other_settled").drop("other_settled")
-        return entries.join(lookup(facing), ["column", "settled"]).select("row", "block", "other").distinct()
+        return lookup(entries.join(facing, ["column", "settled"]).select("row", "block", "other").distinct())
 
-    @property
-    def _block_size(self) -> int:
-        return BLOCK_ENTRIES.of(self.matrix.sparkSession)
+    def _with_parts(self, rows: DataFrame, key: str, limit: float) -> DataFrame:
+        """Add ``n_parts``: into how many parts the row's group must be split for each to weigh about ``limit``."""
+        parts = rows.groupBy(key).agg(F.ceil(F.sum("weight") / limit).alias("n_parts"))
+        return rows.join(lookup(parts.where("n_parts > 1"), self.n_rows), key, "left").fillna(1, "n_parts")
+
+    def _with_component(self, rows: DataFrame, key: str, forest: DataFrame) -> DataFrame:
+        joined = rows.join(broadcast_if_small(forest, self.n_rows).toDF(key, "component"), key, "left")
+        return joined.withColumn("component", F.coalesce("component", key))
 
     def _multiply(self, tiles: DataFrame, finish: Callable[[pa.Table], pa.Table], schema: str) -> DataFrame:
-        """Compute the tiles that ``tiles`` (row, block, other) describes and ``finish`` the links of each."""
+        """Compute the tiles of the lookup ``tiles`` (row, block, other) and ``finish`` the links of each."""
         threshold = self.threshold
         rows = self.matrix.where(F.col("digest").isNotNull()).select(F.col("id").alias("row"), "size", "columns")
-        placed = rows.join(lookup(tiles), "row").select(
+        placed = rows.join(tiles, "row").select(
             F.least("block", "other").alias("low"),
             F.greatest("block", "other").alias("high"),
             "block",
@@ -193,10 +195,13 @@ def drop_near_duplicates(
     return single.select("carried.*").union(first.select("carried.*"))
 
 
-def _with_parts(rows: DataFrame, keys: list[str], limit: float) -> DataFrame:
-    """Add ``n_parts``: into how many parts the row's group must be split for each to weigh about ``limit``."""
-    parts = rows.groupBy(*keys).agg(F.ceil(F.sum("weight") / limit).alias("n_parts"))
-    return rows.join(lookup(parts.where("n_parts > 1")), keys, "left").fillna(1, "n_parts")
+def _homes(entries: DataFrame) -> tuple[DataFrame, int]:
+    """Each row's ``weight`` and ``home``, the least row that it shares a leading column with; and the total weight.
+
+    Similar rows tend to have the same home.
+    """
+    rows = entries.groupBy("row").agg(F.min("home").alias("home"), (F.max("size") + _ROW_ENTRIES).alias("weight"))
+    return rows, rows.agg(F.sum("weight")).first()[0] or 1
 
 
 def _part(seed: int) -> Column:
@@ -210,11 +215,6 @@ def _diagonal_tiles(rows: DataFrame) -> DataFrame:
     return rows.select(F.inline(placed)).distinct().withColumn("other", F.col("block"))
 
 
-def _with_component(rows: DataFrame, key: str, forest: DataFrame) -> DataFrame:
-    joined = rows.join(broadcast_if_small(forest).toDF(key, "component"), key, "left")
-    return joined.withColumn("component", F.coalesce("component", key))
-
-
 def _sets(panel: pa.Table, width: int) -> tuple[np.ndarray, np.ndarray]:
     """Each text's distinct n-grams in ascending order, and their offsets."""
     hashes, offsets = shingles(panel["text"], width)
