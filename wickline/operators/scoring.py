@@ -40,7 +40,7 @@ def score(
     adds further columns of the manifest.
     """
     keys = list(bundles.keys)
-    manifests = bundles.sound_manifests().select(*keys, *SCALER_FIELDS, *carry)
+    manifests = bundles.sound_manifests().select(*dict.fromkeys([*keys, *SCALER_FIELDS, *carry]))
     group = keys
     if SHARD in rows.columns:
         group = [*keys, SHARD]
