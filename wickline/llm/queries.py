@@ -46,10 +46,11 @@ def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's predicted language and its single-language spans."""
+    """Each document's predicted language and its number of single-language spans."""
     docs = read_corpus(spark, data_dir).withColumn("held_out", is_held_out())
     docs = docs.withColumn("found", LanguageModel.fit(docs.where("NOT held_out")).identify("text"))
-    return docs.selectExpr("doc_id", "held_out", "found.lang AS lang_pred", "found.score", "found.spans")
+    found = "found.lang AS lang_pred", "found.score", "size(found.spans) AS n_spans"
+    return docs.selectExpr("doc_id", "held_out", *found)
 
 
 def source_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
