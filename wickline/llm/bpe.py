@@ -8,6 +8,7 @@ import json
 import re
 import unicodedata
 from array import array
+from collections.abc import Callable
 from dataclasses import dataclass
 from functools import cached_property
 from pathlib import Path
@@ -15,7 +16,7 @@ from pathlib import Path
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 from tokenizers.pre_tokenizers import ByteLevel
 
@@ -28,7 +29,7 @@ from wickline.llm.words import strings
 _OTHER, _LETTER, _NUMBER, _SPACE = range(4)
 # Endings that form a piece of their own with the apostrophe before them.
 _CONTRACTIONS = ("s", "t", "re", "ve", "m", "ll", "d")
-# Bytes of encoded pieces that a task keeps between slices, and what an entry counts for besides its ids.
+# Bytes of encoded pieces that a worker remembers, and what an entry counts for besides its ids.
 _CACHE_BYTES, _ENTRY_BYTES = 64 * 2**20, 160
 
 
@@ -61,19 +62,28 @@ class Tokenizer:
 
     def encode(self, text: Column | str) -> Column:
         """The ids of a whole text, as ``array<int>``."""
-        return over_texts(_Codec(self).encode, "array<int>", text)
+        return over_texts(self._per_worker(_Codec.encode), "array<int>", text)
 
     def decode(self, ids: Column | str) -> Column:
         """The text of a list of ids. Null and unknown ids are skipped, and broken UTF-8 becomes U+FFFD."""
-        return F.arrow_udf(_Codec(self).decode, "string")(ids)
+        return F.arrow_udf(self._per_worker(_Codec.decode), "string")(ids)
 
     def round_trip(self, text: Column | str) -> Column:
         """A struct of the ``ids`` and the text ``decoded`` from them, in one pass, to show that nothing is lost."""
-        return over_texts(_Codec(self).round_trip, "ids array<int>, decoded string", text)
+        return over_texts(self._per_worker(_Codec.round_trip), "ids array<int>, decoded string", text)
+
+    def _per_worker(self, method: Callable[["_Codec", pa.Array], pa.Array]) -> Callable[[pa.Array], pa.Array]:
+        """``method`` on a codec that stays warm from task to task: a worker keeps the value of a broadcast variable."""
+        shelf = SparkSession.active().sparkContext.broadcast({})
+
+        def call(values: pa.Array) -> pa.Array:
+            return method(shelf.value.setdefault("codec", _Codec(self)), values)
+
+        return call
 
 
 class _Codec:
-    """What a task keeps between its slices. It is shipped empty and fills itself on first use."""
+    """The automaton and the pieces already encoded. It starts empty, fills itself on use, and stays bounded."""
 
     def __init__(self, tokenizer: Tokenizer) -> None:
         self.tokenizer = tokenizer
