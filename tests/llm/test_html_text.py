@@ -24,13 +24,23 @@ STORY_TEXT = "\n".join(["Title", FIRST, "Part", SECOND, "Short.", "one", "two",
         f'<main><article>{STORY}<aside>{CHATTER}</aside><div class="ad-slot">Buy</div>{MENU}</article></main>',
         f'<form><div class="page has-sidebar"><div>{STORY}</div><div class="sidebar">{FIRST}</div></div></form>',
         f"<article>{STORY}<form><p>Sign up</p><input></form><p hidden>secret</p></article><div>{FIRST}</div>",
+        f"<div><div>{STORY}</div><div>{f'<div><b>Reader</b><p>{CHATTER}</p></div>' * 3}</div></div>",
+        f"<table><tr><td>{MENU}<td>{STORY}<td><p>{FIRST}</p><tr><td>Made in 2024</table>",
+        f'<div class="post tag-cookies">{STORY}</div><div class="comments">{CHATTER}</div>',
         f"<title>T</title><script>var a = '</p><p>x';</script><style>p {{}}</style><!-- <p>old</p> -->{STORY}",
     ],
+    ids=lambda page: page[:30],
 )
 def test_the_article_is_found_among_furniture(page):
     assert extract(f"<!DOCTYPE html><html><body>{page}</body></html>") == STORY_TEXT
 
 
+def test_a_story_whose_head_and_sections_are_boxes_of_their_own_stays_whole():
+    sections = "".join(f"<div><h2>Part</h2><p>{text}</p></div>" for text in (SECOND, THIRD))
+    page = f"{MENU}<div><div><h1>Title</h1><p>{FIRST}</p></div><div>{sections}</div></div><p>2024</p>"
+    assert extract(page) == "\n".join(["Title", FIRST, "Part", SECOND, "Part", THIRD])
+
+
 def test_density_alone_finds_content_in_several_places():
     menu = f"<div>{MENU}</div>"
     page = f"{menu}<div><p>{FIRST}</p><p>{SECOND}</p></div>{menu}<div><p>{THIRD}</p></div><div>Imprint</div>"
@@ -54,9 +64,11 @@ def test_links_and_tags_lower_the_density():
         ('<p>seen<span style="display: none">not <span>seen</span></span> too</p>', "seen too"),
         ("plain text, 1 < 2 &c", "plain text, 1 < 2 &c"),
         ('<p>cut off</p><a href="x', "cut off"),
+        (f"<p>&#{'9' * 5000};x</p>", "\ufffdx"),
         ("<![bogus[x]]><p>after</p>", "after"),
         (f"<nav>{LINKS}</nav><footer>only furniture</footer>", ""),
     ],
+    ids=lambda text: text[:20],
 )
 def test_markup_details(page, text):
     assert extract(page) == text

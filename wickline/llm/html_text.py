@@ -3,35 +3,23 @@
 Every node gets its characters per tag, discounted by how much of it is links, and the sum of its children's densities.
 The subtree with the greatest sum is the heart of the content. The least density on the path from the body to it is the
 threshold that other parts of the page have to reach. Density can't tell an article from a long comment or notice, so
-parts that the page itself declares as such don't compete. Each page is handled where it is read; nothing is shuffled.
+what is known to be furniture doesn't compete. Each page is handled where it is read; nothing is shuffled.
 """
 
 import math
-import re
 from collections import defaultdict
-from collections.abc import Iterator
+from itertools import chain, takewhile
 
 import pyarrow as pa
 from pyspark.sql import Column
 
 from wickline.llm.frames import over_texts
-from wickline.llm.html_tree import HEADINGS, Node, is_invisible, parse_blocks
+from wickline.llm.html_furniture import without_furniture
+from wickline.llm.html_tree import HEADINGS, Node, lineage, parse_blocks, subtrees
 from wickline.llm.words import strings
 
-# Elements, ARIA roles and words in a class or id by which pages declare what surrounds their content.
-_FURNITURE_TAGS = frozenset("aside dialog footer menu nav".split())
-_FURNITURE_ROLES = frozenset(
-    "alert alertdialog banner complementary contentinfo dialog form menu menubar navigation search".split()
-)
-_FURNITURE_WORDS = frozenset(
-    "ad ads advert advertisement adverts banner breadcrumb breadcrumbs comment comments consent cookie cookies "
-    "copyright disqus foot footer gdpr menu modal nav navbar navigation newsletter notice pager pagination popup promo "
-    "related replies reply respond share sharing sidebar signup social sponsor sponsored subscribe toolbar "
-    "widget".split()
-)
-# The same for headers, which hold the headline when they are an article's own.
-_HEADER_WORDS = frozenset("header masthead topbar".split())
-_NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
+# How much more the sums within a declared article with a headline count.
+_ARTICLE_WEIGHT = 4
 
 
 def main_text(html: Column | str) -> Column:
@@ -47,28 +35,23 @@ def main_text(html: Column | str) -> Column:
 def extract(html: str) -> str:
     nodes = parse_blocks(html.removeprefix("\ufeff"))
     link_share = sum(node.link_chars for node in nodes) / max(sum(node.chars for node in nodes), 1)
-    nodes = _without_furniture(nodes)
-    density, density_sum = {}, defaultdict(float)
-    for node in reversed(nodes):
-        density[node] = composite_density(node, link_share)
-        if parent := node.parent:
-            parent.chars += node.chars
-            parent.link_chars += node.link_chars
-            parent.links += node.links
-            parent.tags += node.tags + bool(node.tag)
-            # The runs of a paragraph or heading are that element's own text, not children that it gathers.
-            if parent.tag != "p" and parent.tag not in HEADINGS:
-                density_sum[parent] += density[node]
+    nodes = without_furniture(nodes)
+    density, density_sum = _densities(nodes, link_share)
 
-    heart = max(nodes, key=lambda node: density_sum[node])
-    threshold = min(density[node] for node in _lineage(heart))
-    article = _article_around(heart, nodes)
-    roots = {article} if article else _dense_subtrees(nodes, density, density_sum, threshold)
-    kept: set[Node] = set()
+    headlines = {node for node in nodes if node.tag == "h1" and node.chars > node.link_chars}
+    titled: set[Node] = set()
+    for headline in headlines:
+        titled.update(takewhile(lambda node: node not in titled, lineage(headline.parent)))
+    declared = subtrees({node for node in titled if node.tag == "article"}, nodes)
+    heart = max(nodes, key=lambda node: density_sum[node] * (_ARTICLE_WEIGHT if node in declared else 1))
+    threshold = min(density[node] for node in lineage(heart))
+
+    article = _article_around(heart, titled)
+    kept = {article} if article else _dense_subtrees(nodes, density, density_sum, threshold) | headlines
     for node in nodes:
         is_link_list = node.links > 1 and node.link_chars > 0.7 * node.chars
         is_loose_box = not article and node.parent is nodes[0] and node.tag in ("div", "section")
-        if node in roots or node.parent in kept and (density[node] >= threshold or not (is_link_list or is_loose_box)):
+        if node.parent in kept and (density[node] >= threshold or not (is_link_list or is_loose_box)):
             kept.add(node)
     return "\n".join(node.text for node in nodes if node.text and node in kept)
 
@@ -83,56 +66,35 @@ def composite_density(node: Node, page_link_share: float) -> float:
     return node.chars / tags * math.log(plainness, math.log(noise + math.e))
 
 
-def _lineage(node: Node | None) -> Iterator[Node]:
-    while node:
-        yield node
-        node = node.parent
+def _densities(nodes: list[Node], link_share: float) -> tuple[dict[Node, float], dict[Node, float]]:
+    """Sum the counts up the tree. Returns each node's density, and the sum of its children's."""
+    density, density_sum = {}, defaultdict(float)
+    for node in reversed(nodes):
+        density[node] = composite_density(node, link_share)
+        if parent := node.parent:
+            parent.chars += node.chars
+            parent.link_chars += node.link_chars
+            parent.links += node.links
+            parent.tags += node.tags + bool(node.tag)
+            # The runs of a paragraph or heading are that element's own text, not children that it gathers.
+            if parent.tag != "p" and parent.tag not in HEADINGS:
+                density_sum[parent] += density[node]
+    return density, density_sum
 
 
-def _without_furniture(nodes: list[Node]) -> list[Node]:
-    """Drop declared furniture, but not a wrapper or form that has a title or article and most of the page's text."""
-    chars, holds_content = defaultdict(int), set()
-    for node in reversed(nodes):
-        chars[node] += node.chars
-        chars[node.parent] += chars[node]
-        if node.tag in ("main", "h1") or node in holds_content:
-            holds_content |= {node, node.parent}
-    kept, in_article = {nodes[0]: None}, set()
-    for node in nodes[1:]:
-        if node.parent not in kept:
-            continue
-        if node.tag in ("article", "main") or node.parent in in_article:
-            in_article.add(node)
-        is_wrapper = node in holds_content and 2 * chars[node] > chars[nodes[0]]
-        if not node.tag or not _is_furniture(node, node in in_article, is_wrapper):
-            kept[node] = None
-    return list(kept)
-
-
-def _is_furniture(node: Node, in_article: bool, is_wrapper: bool) -> bool:
-    if node.tag in _FURNITURE_TAGS or node.tag == "header" and not in_article or node.tag == "form" and not is_wrapper:
-        return True
-    if not node.attributes:
-        return False
-    if node.attributes.get("role") in _FURNITURE_ROLES or is_invisible(node.attributes):
-        return True
-    # A heading's id is usually made from its text, and says nothing about its purpose.
-    names = [node.attributes.get("class"), None if node.tag in HEADINGS else node.attributes.get("id")]
-    words = {word.lower() for name in names for word in _NAME_WORD.findall(name or "")}
-    return not is_wrapper and bool(words & _FURNITURE_WORDS or not in_article and words & _HEADER_WORDS)
-
-
-def _article_around(heart: Node, nodes: list[Node]) -> Node | None:
-    """The least element around the densest subtree that is an article or has a headline.
+def _article_around(heart: Node, titled: set[Node]) -> Node | None:
+    """The article around the heart, or else the least element with the headline and most of its parent's text.
 
     It is taken whole, as titles, short paragraphs and lists are too sparse to reach the threshold by themselves.
     """
-    titled: set[Node] = set()
-    for node in reversed(nodes):
-        if node.tag == "h1" and node.chars > node.link_chars or node in titled:
-            titled.add(node.parent)
-    around = (node for node in _lineage(heart) if node.tag == "article" or node in titled)
-    return next((node for node in around if node.parent or node is heart), None)
+
+    def is_story(node: Node) -> bool:
+        if not node.parent:
+            return node is heart
+        return not node.parent.parent or 2 * (node.chars - node.link_chars) > node.parent.chars - node.parent.link_chars
+
+    articles = (node for node in lineage(heart) if node.tag == "article")
+    return next(chain(articles, (node for node in lineage(heart) if node in titled and is_story(node))), None)
 
 
 def _dense_subtrees(nodes: list[Node], density: dict, density_sum: dict, threshold: float) -> set[Node]:
@@ -145,5 +107,4 @@ def _dense_subtrees(nodes: list[Node], density: dict, density_sum: dict, thresho
     for node in nodes:
         if node.parent in reached and density[node] >= threshold:
             reached.add(node)
-    headlines = {node for node in nodes if node.tag == "h1" and not node.link_chars}
-    return {best[node] for node in reached if node} | headlines
+    return {best[node] for node in reached if node}

@@ -2,6 +2,7 @@
 
 import re
 from collections import Counter
+from collections.abc import Iterator
 from dataclasses import dataclass, field
 from html.parser import HTMLParser
 
@@ -30,6 +31,8 @@ _CLOSES = {
     "tbody": {"td", "th", "tr", "thead", "tbody"},
     **dict.fromkeys(HEADINGS, HEADINGS),
 }
+# A character number far beyond Unicode, which Python may refuse to convert.
+_ENDLESS_REFERENCE = re.compile(r"&#[0-9]{100,};?")
 _INVISIBLE_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
 
@@ -51,7 +54,7 @@ def parse_blocks(html: str) -> list[Node]:
     """The nodes in page order, each after its parent, beginning with the root. Any string can be read."""
     reader = _Reader()
     # Browsers take a marked section for a comment, whereas the standard parser may refuse it.
-    reader.feed(html.replace("<![", "<!-["))
+    reader.feed(_ENDLESS_REFERENCE.sub("\ufffd", html).replace("<![", "<!-["))
     # What is left unread is either text that could still become a character reference, or an unfinished tag.
     if not re.match(r"<[a-zA-Z/!?]", reader.rawdata):
         reader.close()
@@ -59,6 +62,22 @@ def parse_blocks(html: str) -> list[Node]:
     return reader.nodes
 
 
+def lineage(node: Node | None) -> Iterator[Node]:
+    """The node and its ancestors."""
+    while node:
+        yield node
+        node = node.parent
+
+
+def subtrees(roots: set[Node], nodes: list[Node]) -> set[Node]:
+    """The roots and their descendants."""
+    inside = set(roots)
+    for node in nodes:
+        if node.parent in inside:
+            inside.add(node)
+    return inside
+
+
 class _Reader(HTMLParser):
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)

@@ -24,6 +24,8 @@ from wickline.settings import Bound
 
 # Bytes of text in a panel, on average.
 PANEL_BYTES = Bound("spark.wickline.llm.panelBytes", 4 * 2**20)
+# Panels that a task sorts at most, however few shuffle partitions are configured.
+_PANELS_PER_TASK = 64
 
 
 class Tally(NamedTuple):
@@ -66,7 +68,7 @@ class Panels:
         """Deal rows with the columns ``id`` and ``text``, by both, so that the copies of a text are spread."""
         spark = docs.sparkSession
         size = docs.agg(F.sum(F.coalesce(F.octet_length("text"), F.lit(0)).cast("long") + ROW_BYTES)).first()[0] or 0
-        tasks = task_count(spark)
+        tasks = max(task_count(spark), size // (_PANELS_PER_TASK * PANEL_BYTES.of(spark)))
         count = tasks * (size // (tasks * PANEL_BYTES.of(spark)) + 1)
         return cls(docs.withColumn("panel", F.pmod(F.xxhash64("id", "text"), F.lit(count)).cast("int")), count, tasks)
 
