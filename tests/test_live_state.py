@@ -18,6 +18,10 @@ from wickline.streaming.series_state import Advance
 from wickline.streaming.tables import LiveTables
 
 
+def unneeded_history():
+    pytest.fail("Candles in order of arrival need no more than the tail")
+
+
 @pytest.mark.parametrize("average", [Ema(5), Ema(14, adjusted=True), Macd(), Macd(adjusted=True)])
 @settings(deadline=None, database=None)
 @given(closes=st.lists(st.floats(90, 110) | st.just(np.nan), min_size=1, max_size=60), data=st.data())
@@ -37,8 +41,8 @@ def test_random_cuts_and_short_blocks_give_the_rows_of_a_batch_run(spark, worksp
     features = LiveTables(workspace).features
     states = LiveTables.states(features, SERVING_STEP.state_fields)
     for part in np.split(np.array(rows), [3, 250, 251, 420]):
-        advance = Advance.of(SERVING_STEP, accepted_candles(market.table(spark, "candles", list(part))), states.read())
-        assert advance.out_of_order is None
+        batch = accepted_candles(market.table(spark, "candles", list(part)))
+        advance = Advance.of(SERVING_STEP, batch, states.read(), unneeded_history)
         features.upsert(advance.results())
         states.upsert(advance.states())
     expected = profile_features(current_candles(market.table(spark, "candles", rows)), SERVING)
@@ -52,7 +56,7 @@ def test_one_series_micro_batch_is_spread_over_the_tasks_and_leaves_a_bounded_ta
                   timestamp_millis(1000 * id + 999) AS close_time, timestamp_seconds(id + 2) AS arrived_at,
                   1D AS open, 1D AS high, 1D AS low, 1D AS close, 1D AS volume FROM range(60000)"""
     )
-    advance = Advance.of(SERVING_STEP, hot, empty_table(spark, SERVING_STEP.state_fields))
+    advance = Advance.of(SERVING_STEP, hot, empty_table(spark, SERVING_STEP.state_fields), unneeded_history)
     loads = advance.results().groupBy(F.spark_partition_id()).agg(F.count("ema_50")).collect()
     assert sum(load for _, load in loads) == 60_000 and max(load for _, load in loads) < 15_000
     assert 3_600 < advance.states().select(F.size("tail")).first()[0] < 3_660

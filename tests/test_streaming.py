@@ -95,12 +95,13 @@ def test_a_batch_that_stops_after_its_state_was_stored_is_done_again(tables, del
     assert_holds(tables.labels.read(), streams_sql.STREAM_LABELS)
 
 
-def test_a_candle_that_breaks_the_arrival_order_is_set_aside(tables, deliver):
-    rows = market.series(market.walk(20))
-    deliver("labels", candles=rows[:3] + rows[4:])
-    deliver("labels", candles=rows[3:4])
-    assert LiveTables.out_of_order(tables.labels).read().select("version").collect() == [(rows[3]["ingest_id"],)]
-    assert tables.labels.read().count() == 19 - 6
+@pytest.mark.parametrize("job", ["features", "labels"])
+def test_candles_that_break_the_arrival_order_still_count(tables, deliver, assert_holds, job):
+    rows, steady = market.series(market.walk(150)), market.series(market.walk(150, 1), "STEADY")
+    stragglers = [rows[3], market.version(rows[9], close=90.0)]
+    for part in (rows[:3] + rows[4:120] + steady[:100], stragglers + steady[100:120], rows[120:] + steady[120:]):
+        deliver(job, candles=part)
+    assert_holds(getattr(tables, job).read(), getattr(streams_sql, f"STREAM_{job.upper()}"))
 
 
 def test_accuracy_follows_replaced_votes_and_withdrawn_labels(tables, deliver, assert_holds):

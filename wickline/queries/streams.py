@@ -1,7 +1,7 @@
 """The streaming jobs run over the stored tables.
 
-Where order matters, a table is replayed in order of arrival, in two halves, and the job is started anew from
-its checkpoint for the second, as a scheduler would start it.
+Candles, trades and votes are replayed in order of arrival, in two halves. The job is started anew from its checkpoint
+for the second, as a scheduler would start it.
 """
 
 from collections.abc import Sequence

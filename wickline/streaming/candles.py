@@ -91,12 +91,14 @@ def start_following(
 
     A micro-batch starts from the states before its own number, so one that runs again after a stop gives the same.
     """
-    states = LiveTables.states(table, step.state_fields)
+    states, history = LiveTables.states(table, step.state_fields), LiveTables.history(table, step.tail_fields)
 
     def write(batch: DataFrame, number: int) -> None:
-        advance = Advance.of(step, batch, states.read(before=number))
-        if advance.out_of_order is not None:
-            LiveTables.out_of_order(table).upsert(advance.out_of_order, number)
+        advance, _ = concurrently(
+            table.spark,
+            lambda: Advance.of(step, batch, states.read(before=number), lambda: history.versions(before=number)),
+            lambda: history.upsert(batch, number),
+        )
         rows = finish(advance, number)
         concurrently(table.spark, lambda: table.upsert(rows, number), lambda: states.upsert(advance.states(), number))
 

@@ -6,9 +6,11 @@ tail meets in one row: the candles that can still change, which are those of the
 them that the windows reach.
 
 Results aren't held back until a watermark has passed. A candle's row is emitted when the candle arrives, and again if
-a late or corrected candle changes it; the sink keeps the last.
+a late or corrected candle changes it; the sink keeps the last. If files are read so far out of their order of arrival
+that a candle belongs before the tail, its series is computed again from its history, so any order gives the same rows.
 """
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -53,7 +55,10 @@ class Step:
 
     @property
     def state_fields(self) -> Fields:
-        """A series' state. Nothing up to ``settled_through`` can change; ``complete_since`` is its first full row."""
+        """A series' state.
+
+        The tail suffices for news after ``settled_through``. ``complete_since`` is the first row with all outputs.
+        """
         times = typed(("settled_through", "complete_since"), "timestamp")
         return SERIES_FIELDS | times | {"tail": array_of(self.tail_fields), STATES: "binary"}
 
@@ -65,32 +70,27 @@ class Advance:
     step: Step
     # All candles of the tails and the batch with their indicators, beside the times that concern their series.
     computed: DataFrame
-    # The arrived versions that belong among settled candles and get no results, if there are any.
-    out_of_order: DataFrame | None
 
     @classmethod
-    def of(cls, step: Step, batch: DataFrame, earlier: DataFrame) -> "Advance":
-        """Apply candles with ``close_time``, ``version`` and ``arrived_at`` to the ``earlier`` states."""
-        series = materialize(_touched_series(batch, earlier))
-        n_series, disordered = series.agg(F.count("*"), F.expr("bool_or(earliest <= settled_through)")).first()
+    def of(cls, step: Step, batch: DataFrame, states: DataFrame, history: Callable[[], DataFrame]) -> "Advance":
+        """Apply candles with ``close_time``, ``version`` and ``arrived_at`` to the ``states`` that earlier ones left.
 
-        def beside(rows: DataFrame, *times: str) -> DataFrame:
-            return join_lookup(rows, series.select(*SERIES, *times), SERIES, lookup_rows=n_series)
+        ``history`` gives those earlier candles, should a series need more of them than its tail.
+        """
+        series = materialize(_touched_series(batch, states))
+        n_series, any_afresh = series.agg(F.count("*"), F.bool_or("afresh")).first()
+        if any_afresh:
+            earlier = join_lookup(history(), series.where("afresh").select(*SERIES), SERIES, "left_semi", n_series)
+            batch = batch.unionByName(earlier, allowMissingColumns=True)
 
         arrived = batch.select(*CANDLE_KEY, "version", *[finite(name).alias(name) for name in step.inputs])
-        out_of_order = None
-        if disordered:
-            placed = beside(arrived, "changed_since")
-            arrived = placed.where("open_time >= changed_since").drop("changed_since")
-            out_of_order = placed.where("open_time < changed_since")
-
         candles = newest(arrived.unionByName(series.select(*SERIES, F.inline("tail"))), CANDLE_KEY, ["version"])
         at_reach = f"lead(unix_micros(open_time), {step.reach}) OVER ({{series}})"
         reached = Windowed({"reached_time": "{at_reach}"}, {"at_reach": at_reach}, ahead=step.reach)
         rows = with_indicators(candles, *step.indicators, reached, resume_from=series)
         rows = materialize(rows.withColumn("reached_time", F.timestamp_micros("reached_time")))
-        times = "settled_through", "complete_since", "changed_since", "final_before"
-        return cls(step, beside(rows, *times), out_of_order)
+        times = series.select(*SERIES, "settled_through", "complete_since", "changed_since", "final_before")
+        return cls(step, join_lookup(rows, times, SERIES, lookup_rows=n_series))
 
     def results(self) -> DataFrame:
         """The outputs of every candle that is new or may have changed."""
@@ -111,15 +111,18 @@ class Advance:
         return rows.groupBy(*SERIES).agg(*[F.expr(sql).alias(name) for name, sql in aggregates.items()])
 
 
-def _touched_series(batch: DataFrame, earlier: DataFrame) -> DataFrame:
+def _touched_series(batch: DataFrame, states: DataFrame) -> DataFrame:
     """Each series of the batch with its state, where its news begin and before which time its candles are final."""
     longest = "max(unix_micros(close_time) - unix_micros(open_time))"
     final_before = f"unix_micros(max(arrived_at)) - greatest({longest}, 0) - {MILLISECOND + LATENESS_MICROS}"
     news = batch.groupBy(*SERIES).agg(
-        F.min("open_time").alias("earliest"), F.expr(f"timestamp_micros({final_before}) AS final_before")
+        F.min("open_time").alias("changed_since"), F.expr(f"timestamp_micros({final_before}) AS final_before")
+    )
+    series = news.join(states.hint("merge"), list(SERIES), "left").withColumns(
+        {
+            "afresh": F.expr("(changed_since <= settled_through) IS TRUE"),
+            "complete_since": F.expr("IF(complete_since <= settled_through, complete_since, NULL)"),
+        }
     )
-    derived = {
-        "changed_since": F.expr("greatest(earliest, timestamp_micros(unix_micros(settled_through) + 1))"),
-        "complete_since": F.expr("IF(complete_since <= settled_through, complete_since, NULL)"),
-    }
-    return news.join(earlier.hint("merge"), list(SERIES), "left").withColumns(derived)
+    remembered = "settled_through", "complete_since", "tail", STATES
+    return series.withColumns({name: F.when(~F.col("afresh"), F.col(name)) for name in remembered})

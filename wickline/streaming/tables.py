@@ -101,10 +101,9 @@ class LiveTables:
         return self._table("refused_candles", INPUT_TABLES["candles"] | _REASON, ("ingest_id",))
 
     @staticmethod
-    def out_of_order(table: KeyedTable) -> KeyedTable:
-        """The candle versions that reached the stream writing ``table`` after their place had been settled."""
-        fields = KEY_FIELDS | {"version": "bigint"}
-        return KeyedTable(table.spark, f"{table.path}_out_of_order", fields, tuple(fields))
+    def history(table: KeyedTable, fields: Fields) -> KeyedTable:
+        """The candles that the stream writing ``table`` has accepted."""
+        return replace(table, path=f"{table.path}_history", fields=KEY_FIELDS | fields, precedence=("version",))
 
     @staticmethod
     def states(table: KeyedTable, fields: Fields) -> KeyedTable:
