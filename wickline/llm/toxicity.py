@@ -27,6 +27,8 @@ THRESHOLD = 0.3
 _STEMS = (3, 4, 5, 6, 8)
 # How many cues the examples choose among, and how many each of them chooses.
 _SHORTLIST, _NOMINATIONS = 200_000, 20
+# Words that are scored together at most, so that stray cues don't add up over a long text.
+_PASSAGE_WORDS = 500
 
 
 @dataclass(frozen=True)
@@ -85,12 +87,22 @@ class ToxicityModel:
         return cls.fit(docs, labels.where("toxic = 1"), prior or 0.0, bounds)
 
     def score(self, text: Column | str) -> Column:
-        """From 0 to 1, higher for texts likelier toxic. Null and empty texts score as any other without cues."""
+        """From 0 to 1, higher for texts likelier toxic. Null and empty texts score as any other without cues.
+
+        A long text has the mean odds of its passages: one that is plainly toxic decides, a doubtful one doesn't.
+        """
         return over_texts(self._scores, "double", text)
 
     def _scores(self, texts: pa.Array) -> pa.Array:
-        features = _features(len(texts), len(self.cues), *_cue_counts(texts, self.scripts, self.cues)[1:])
-        return pa.array(sigmoid(features.times(self.weights) + self.bias))
+        lexicon = Lexicon.of(texts, self.scripts)
+        n_words = np.diff(lexicon.offsets)
+        n_passages = n_words // _PASSAGE_WORDS + 1
+        passages = offsets_of(n_passages)
+        of_text = owners(passages)
+        starts = lexicon.offsets[of_text] + ranges(0, n_passages) * n_words[of_text] // n_passages[of_text]
+        _, *counts = _cue_counts(lexicon._replace(offsets=np.append(starts, lexicon.offsets[-1])), self.cues)
+        margins = _features(len(starts), len(self.cues), *counts).times(self.weights).astype(float)
+        return pa.array(sigmoid(np.logaddexp.reduceat(margins, passages[:-1]) - np.log(n_passages) + self.bias))
 
 
 def drop_toxic(
@@ -125,7 +137,7 @@ def _shortlist(sample: DataFrame, ratio: float, scripts: CharacterRanges) -> tup
     """The sorted cues whose density among positives most exceeds what unlabelled text predicts, and by how much."""
 
     def densities(rows: pa.RecordBatch) -> dict:
-        cues, texts, columns, counts, n_words = _cue_counts(rows["text"], scripts)
+        cues, texts, columns, counts, n_words = _cue_counts(Lexicon.of(rows["text"], scripts))
         density, is_positive = _density(counts, n_words), rows["is_positive"].to_numpy(zero_copy_only=False)[texts]
         seen, usual = (np.bincount(columns, density * kind, len(cues)) for kind in (is_positive, ~is_positive))
         return {"cue": cues, "seen": seen.astype(float), "usual": usual.astype(float)}
@@ -145,7 +157,7 @@ def _nominated(
     """The cues that are among the best of two positives or more. So the copies of one text can't crowd others out."""
 
     def nominations(rows: pa.RecordBatch) -> dict:
-        _, texts, columns, *_ = _cue_counts(rows["text"], scripts, cues)
+        _, texts, columns, *_ = _cue_counts(Lexicon.of(rows["text"], scripts), cues)
         best = np.lexsort((-surprise[columns], texts))[ranges(0, np.diff(run_offsets(texts))) < _NOMINATIONS]
         return {"cue": cues[columns[best]]}
 
@@ -157,7 +169,7 @@ def _training_rows(sample: DataFrame, cues: np.ndarray, scripts: CharacterRanges
     """The sample's features, in an order that doesn't depend on partitioning, and which rows are positives."""
 
     def counted(rows: pa.RecordBatch) -> dict:
-        _, texts, *entries = _cue_counts(rows["text"], scripts, cues)
+        _, texts, *entries = _cue_counts(Lexicon.of(rows["text"], scripts), cues)
         packed = np.split(np.stack(entries, axis=1).astype(np.int32), np.searchsorted(texts, np.arange(1, len(rows))))
         return {"id": rows["id"], "is_positive": rows["is_positive"], "entries": [part.tobytes() for part in packed]}
 
@@ -169,9 +181,8 @@ def _training_rows(sample: DataFrame, cues: np.ndarray, scripts: CharacterRanges
     return features, rows["is_positive"].to_numpy()
 
 
-def _cue_counts(texts: pa.Array, scripts: CharacterRanges, cues: np.ndarray | None = None) -> tuple[np.ndarray, ...]:
+def _cue_counts(lexicon: Lexicon, cues: np.ndarray | None = None) -> tuple[np.ndarray, ...]:
     """The sorted ``cues``, by default all, and per cue of a text: the text, the cue, its count and the text's words."""
-    lexicon = Lexicon.of(texts, scripts)
     lengths = np.diff(lexicon.letter_offsets)
     # The last column is the whole word, which is told from an equal beginning by its lowest bit.
     cuts = np.column_stack([np.broadcast_to(_STEMS, (len(lengths), len(_STEMS))), lengths])
