@@ -27,6 +27,8 @@ THRESHOLD = 0.3
 _STEMS = (3, 4, 5, 6, 8)
 # How many cues the examples choose among, and how many each of them chooses.
 _SHORTLIST, _NOMINATIONS = 200_000, 20
+# By how much a cue must raise the odds of being toxic. Common words don't, which keeps the training rows sparse.
+_MIN_ODDS_RATIO = 4
 # Words that are scored together at most, so that stray cues don't add up over a long text.
 _PASSAGE_WORDS = 500
 
@@ -71,7 +73,7 @@ class ToxicityModel:
         sizes = dict(sample.groupBy("is_positive").count().collect())
         if True not in sizes or prior in (0, 1):
             return cls(np.zeros(0, np.int64), np.zeros(0), -np.inf, scripts)
-        cues = _nominated(sample, *_shortlist(sample, sizes[True] / sizes[False], scripts), bounds.cues, scripts)
+        cues = _nominated(sample, *_shortlist(sample, sizes[True] / sizes[False], prior, scripts), bounds.cues, scripts)
         return cls(cues, *fit_non_negative(*_training_rows(sample, cues, scripts), prior), scripts)
 
     @classmethod
@@ -133,7 +135,7 @@ def _per_slice(sample: DataFrame, compute: Callable[[pa.RecordBatch], dict], sch
     return sample.mapInArrow(run, schema)
 
 
-def _shortlist(sample: DataFrame, ratio: float, scripts: CharacterRanges) -> tuple[np.ndarray, np.ndarray]:
+def _shortlist(sample: DataFrame, ratio: float, prior: float, scripts: CharacterRanges) -> tuple[np.ndarray, ...]:
     """The sorted cues whose density among positives most exceeds what unlabelled text predicts, and by how much."""
 
     def densities(rows: pa.RecordBatch) -> dict:
@@ -146,7 +148,9 @@ def _shortlist(sample: DataFrame, ratio: float, scripts: CharacterRanges) -> tup
     # Rounding keeps the order of summation out of the ranking.
     seen, usual = (F.round(F.sum(name), 6) for name in ("seen", "usual"))
     totals = totals.agg(seen.alias("seen"), ((usual + 1) * ratio).alias("due"))
-    ranked = totals.where("seen > due").selectExpr("cue", "seen * ln(seen / due) - seen + due AS surprise")
+    min_lift = _MIN_ODDS_RATIO / (1 + (_MIN_ODDS_RATIO - 1) * prior)
+    telling = totals.where(F.col("seen") > min_lift * F.col("due"))
+    ranked = telling.selectExpr("cue", "seen * ln(seen / due) - seen + due AS surprise")
     best = ranked.orderBy(F.desc("surprise"), "cue").limit(_SHORTLIST).toArrow().sort_by("cue")
     return best["cue"].to_numpy(), best["surprise"].to_numpy()
 
