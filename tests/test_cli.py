@@ -38,6 +38,7 @@ def test_the_jobs_chain_from_responses_to_a_signal(spark, tmp_path, capsys):
         "label": "no_processed_rows",
         "train": "f1_macro",
         "export": "no_labeled_rows",
+        "predict": "n_candles",
         "predict-all": "|ok    |97 ",
         "signal": "|AAA",
     }
@@ -45,6 +46,7 @@ def test_the_jobs_chain_from_responses_to_a_signal(spark, tmp_path, capsys):
         main([job, "--config", str(settings)])
         assert shown in capsys.readouterr().out, job
     assert list((tmp_path / "elsewhere").glob("symbol=AAA/timeframe=1h/*.csv"))
+    assert len((tmp_path / "work" / "predicted_files" / "AAA_1h_predictions.csv").read_text().splitlines()) == 1 + 97
 
 
 @pytest.mark.parametrize(
