@@ -18,9 +18,9 @@ DOCUMENT_COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
 
 
 def filter_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop what a model learned from the ``labels`` table rejects. Null and empty texts stay; repeats fare alike."""
-    docs = docs.select(DOCUMENT_COLUMNS)
-    return drop_toxic(docs, ToxicityModel.from_labels(docs, read_corpus(spark, sf_dir, "labels")))
+    """Drop what a model learned from the labelled documents rejects. Null and empty texts stay; repeats fare alike."""
+    model = ToxicityModel.from_labels(read_corpus(spark, sf_dir), read_corpus(spark, sf_dir, "labels"))
+    return drop_toxic(docs.select(DOCUMENT_COLUMNS), model)
 
 
 def keep_one_per_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
