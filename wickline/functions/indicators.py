@@ -12,7 +12,7 @@ from wickline.settings import DEFAULT_HORIZON
 # Columns that every formula may use besides ``close``. ``{series}`` stands for the partitioning and order of a window.
 HELPERS = {"_previous": "lag(close) OVER ({series})", "_row": "row_number() OVER ({series})"}
 # Keeps the relative strength defined for a window without losses.
-RSI_EPSILON = 1e-9
+_RSI_EPSILON = 1e-9
 
 _RETURN = "try_divide(close, _previous) - 1"
 _LOG_RETURN = "ln(try_divide(close, _previous))"
@@ -59,7 +59,7 @@ def rsi(length: int = 14, missing_is_flat: bool = True) -> Windowed:
         "gain": _trailing_mean(f"IF({change} < 0, 0, {change})", length),
         "loss": _trailing_mean(f"IF({change} > 0, 0, -{change})", length),
     }
-    return Windowed({"rsi": f"100 - 100 / (1 + {{gain}} / ({{loss}} + {RSI_EPSILON}))"}, measures, behind=length)
+    return Windowed({"rsi": f"100 - 100 / (1 + {{gain}} / ({{loss}} + {_RSI_EPSILON}))"}, measures, behind=length)
 
 
 def bollinger(length: int = 20, deviations: float = 2.0, relative_width: bool = True) -> Windowed:
