@@ -2,6 +2,7 @@ from collections import Counter
 from dataclasses import replace
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.llm.corpus import plan_of, table
 from wickline.llm.sharding import Shard, assign_shards, even_layout, shard_of, write_shards
@@ -58,6 +59,14 @@ def test_slots_are_gapless_and_independent_of_partitioning(spark, configure):
     assert sorted(assign_shards(docs.repartition(3), even_layout(5)).collect()) == rows
 
 
+def test_a_huge_group_stays_in_one_shard_but_is_numbered_by_many_tasks(spark, configure):
+    configure("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    docs = spark.range(6000).selectExpr("id AS doc_id", "'one copy of many' AS text")
+    placed = assign_shards(docs, even_layout(2), group_col="text").withColumn("task", F.spark_partition_id()).collect()
+    assert len({row.shard for row in placed}) == 1 and sorted(row.slot for row in placed) == list(range(6000))
+    assert max(Counter(row.task for row in placed).values()) < 2000
+
+
 def test_odd_rows_and_files(spark, tmp_path):
     rows = [(None, "a"), (None, None), (1, ""), (1, ""), (2, "x" * 3_000_000)]
     docs = table(spark, rows).selectExpr("*", "'s' AS shard", "'t' AS turn", "1 AS part", "2 AS `a.b`")

@@ -79,30 +79,33 @@ def shard_of(key: Column | str, layout: Sequence[Shard]) -> Column:
     return chosen
 
 
-def assign_shards(docs: DataFrame, layout: Sequence[Shard], key_col: str = "doc_id") -> DataFrame:
-    """Add ``shard`` and ``slot``, the row's position in its shard from 0 on, in a fixed pseudo-random order of keys.
-
-    Input columns of these names are replaced and all others kept. Rows with one key, null included, take neighbouring
-    slots. An empty table gives an empty result. A shard is numbered in ranges of the hash, never in one task.
+def assign_shards(
+    docs: DataFrame, layout: Sequence[Shard], id_col: str = "doc_id", group_col: str | None = None
+) -> DataFrame:
+    """Add ``shard`` and ``slot``, the row's position in its shard from 0 on, in a fixed pseudo-random order of ids.
+
+    The shard follows from the id, or from ``group_col`` if its groups are to stay together. A shard is numbered in
+    ranges of the id's hash, so never in one task, however large a group is. Input columns of the added names are
+    replaced and all others kept. Rows with one id, null included, take neighbouring slots. An empty table stays empty.
     """
     n_open = sum(shard.is_open for shard in layout)
     rows = docs.select(
-        shard_of(key_col, layout).alias("shard"),
-        F.xxhash64(F.lit("slot"), key_col).alias("turn"),
-        F.col(key_col).alias("key"),
+        shard_of(group_col or id_col, layout).alias("shard"),
+        F.xxhash64(F.lit("slot"), id_col).alias("turn"),
+        F.col(id_col).alias("id"),
         carried(docs, "shard", "slot"),
     )
     range_bits = max(1, (4 * task_count(docs.sparkSession) // n_open).bit_length())
     rows = rows.withColumn("part", F.struct("shard", F.shiftright("turn", 64 - range_bits).alias("range")))
     before = F.sum("count").over(Window.partitionBy("part.shard").orderBy("part.range")) - F.col("count")
     firsts = rows.groupBy("part").count().select("part", before.alias("first_slot"))
-    slot = F.col("first_slot") + F.row_number().over(Window.partitionBy("part").orderBy("turn", "key")) - 1
+    slot = F.col("first_slot") + F.row_number().over(Window.partitionBy("part").orderBy("turn", "id")) - 1
     return rows.join(firsts, "part").select("carried.*", "shard", slot.alias("slot"))
 
 
-def write_shards(docs: DataFrame, layout: Sequence[Shard], path: str, key_col: str = "doc_id") -> None:
-    """Write a new Parquet folder ``shard=N`` per shard, in files of even size that are each sorted by ``slot``."""
-    rows = assign_shards(docs, layout, key_col).hint("rebalance", "shard")
+def write_shards(docs: DataFrame, layout: Sequence[Shard], path: str, **columns: str) -> None:
+    """Write ``assign_shards`` as new Parquet folders ``shard=N``, in files of even size, each sorted by slot."""
+    rows = assign_shards(docs, layout, **columns).hint("rebalance", "shard")
     rows.sortWithinPartitions("shard", "slot").write.partitionBy("shard").parquet(path)
 
 
