@@ -8,7 +8,9 @@ product of two bounded blocks of rows, and bounds that follow from the set sizes
 * With all columns ordered rarest first, partners meet within the first ``n - ⌈t·n⌉ + 1`` columns of each, their
   *leading* columns. A row goes only to the tiles whose other block has one of its leading columns, so a passage that
   many documents quote brings no documents together.
-* Within a tile, a pair is discarded if its count is below ``t / (1 + t)`` of the two sizes together.
+* From the first column that two partners share on, each has ``t / (1 + t)`` of both sizes left. A leading entry that
+  falls short of this even against the smallest set in its column is dropped.
+* Within a tile, a pair is discarded if its count is below that share of the two sizes.
 
 Nothing is capped or sampled. N-grams are compared by 64-bit hashes.
 """
@@ -59,7 +61,7 @@ class JaccardJoin:
     matrix: DataFrame
     # For each id that may have a partner, the least id with the same set: id, row.
     members: DataFrame
-    # The leading columns that several rows have, with the least such row: column, row, size, home.
+    # Where rows may first meet a partner: column, row, size, home.
     entries: DataFrame
     # The rows that may have a partner. Their number bounds every lookup by row, so none has to be counted.
     n_rows: int
@@ -81,9 +83,7 @@ class JaccardJoin:
         eligible = matrix.where(F.col("digest").isNotNull())
         n_rows, n_leading = eligible.agg(F.count("*"), F.coalesce(F.sum(F.size("leading")), F.lit(0))).first()
         eligible = eligible.join(lookup(eligible.groupBy("digest").agg(F.min("id").alias("row")), n_rows), "digest")
-        entries = eligible.where("id = row").select(F.explode("leading").alias("column"), "row", "size")
-        holders = entries.groupBy("column").agg(F.min("row").alias("home"), F.max("row").alias("last"))
-        entries = entries.join(lookup(holders.where("home < last").drop("last"), n_leading // 2), "column")
+        entries = _meeting_entries(eligible.where("id = row"), least, n_leading)
         return cls(least, matrix, eligible.select("id", "row"), stored(entries), n_rows)
 
     def membership(self) -> DataFrame:
@@ -195,6 +195,19 @@ def drop_near_duplicates(
     return single.select("carried.*").union(first.select("carried.*"))
 
 
+def _meeting_entries(rows: DataFrame, threshold: Fraction, n_leading: int) -> DataFrame:
+    """The leading entries at which a row may first meet a partner, each with its column's least row as ``home``."""
+    share, whole = threshold.as_integer_ratio()
+    entries = rows.selectExpr("row", "size", "posexplode(reverse(leading)) AS (spare, column)")
+    holders = entries.groupBy("column").agg(
+        F.min("row").alias("home"), F.max("row").alias("last"), F.min("size").alias("smallest")
+    )
+    entries = entries.join(lookup(holders.where("home < last").drop("last"), n_leading // 2), "column")
+    remaining = F.expr(f"({share} * size + {whole - 1}) DIV {whole} + spare")
+    has_room = remaining * (share + whole) >= share * (F.col("size") + F.col("smallest"))
+    return entries.where(has_room).select("column", "row", "size", "home")
+
+
 def _homes(entries: DataFrame) -> tuple[DataFrame, int]:
     """Each row's ``weight`` and ``home``, the least row that it shares a leading column with; and the total weight.
 
