@@ -30,7 +30,7 @@ _OTHER, _LETTER, _NUMBER, _SPACE = range(4)
 # Endings that form a piece of their own with the apostrophe before them.
 _CONTRACTIONS = ("s", "t", "re", "ve", "m", "ll", "d")
 # Bytes of encoded pieces that a worker remembers, and what an entry counts for besides its ids.
-_CACHE_BYTES, _ENTRY_BYTES = 64 * 2**20, 160
+_CACHE_BYTES, _ENTRY_BYTES = 32 * 2**20, 160
 
 
 @dataclass(frozen=True)
