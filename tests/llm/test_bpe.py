@@ -1,15 +1,18 @@
+import gc
 import os
 import random
 import sys
+import tracemalloc
 from pathlib import Path
 
+import pyarrow as pa
 import pytest
 import tokenizers
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from tests.llm.corpus import plan_of, prose, table
-from wickline.llm.bpe import Tokenizer, split_pieces
+from wickline.llm.bpe import Tokenizer, _Codec, split_pieces
 from wickline.llm.bpe_prefixes import PrefixEncoder
 from wickline.llm.queries import default_tokenizer
 
@@ -84,3 +87,17 @@ def test_any_merge_table_gives_what_merging_gives(generator, pieces):
 
     encoded = PrefixEncoder(tokens, merges).encode_sorted([piece.encode() for piece in pieces])
     assert list(encoded) == [by_merging(piece) for piece in pieces]
+
+
+def test_a_codec_works_in_little_memory_and_frees_it_without_a_collection(tokenizer):
+    texts = pa.array(["Plain words, as any text has them. " * 100] * 500)
+    gc.disable()
+    tracemalloc.start()
+    try:
+        assert len(_Codec(tokenizer).encode(texts)) == len(texts)
+        left, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+        gc.enable()
+    assert left < 2 * 2**20
+    assert peak < 32 * 2**20

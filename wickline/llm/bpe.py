@@ -7,6 +7,7 @@ vocabulary travels with the tasks, and nothing is shuffled.
 import json
 import re
 import unicodedata
+import weakref
 from array import array
 from collections.abc import Callable
 from dataclasses import dataclass
@@ -22,7 +23,7 @@ from tokenizers.pre_tokenizers import ByteLevel
 
 from wickline.llm.arrays import bounded_slices, from_blobs, offsets_of, to_blobs, to_lists, to_structs
 from wickline.llm.bpe_prefixes import PrefixEncoder
-from wickline.llm.frames import SLICE_BYTES, over_texts
+from wickline.llm.frames import SLICE_BYTES, over_texts, text_slices
 from wickline.llm.letters import CharacterRanges, code_points
 from wickline.llm.words import strings
 
@@ -31,6 +32,8 @@ _OTHER, _LETTER, _NUMBER, _SPACE = range(4)
 _CONTRACTIONS = ("s", "t", "re", "ve", "m", "ll", "d")
 # Bytes of encoded pieces that a worker remembers, and what an entry counts for besides its ids.
 _CACHE_BYTES, _ENTRY_BYTES = 32 * 2**20, 160
+# Text that is cut into pieces at a time. Cutting takes far more memory than the pieces do.
+_SPLIT_BYTES = 2**17
 
 
 @dataclass(frozen=True)
@@ -92,15 +95,16 @@ class _Codec:
 
     @cached_property
     def encoder(self) -> PrefixEncoder:
-        return PrefixEncoder(self.tokenizer.tokens, self.tokenizer.merges.tolist())
+        encoder = PrefixEncoder(self.tokenizer.tokens, self.tokenizer.merges)
+        weakref.finalize(self, encoder.close)
+        return encoder
 
     @cached_property
     def spellings(self) -> pa.Array:
         return pa.array([*self.tokenizer.tokens, b""], pa.large_binary())
 
     def encode(self, texts: pa.Array) -> pa.Array:
-        pieces, offsets = split_pieces(strings(texts), self.tokenizer)
-        pieces = pieces.dictionary_encode()
+        pieces, offsets = self._pieces(texts)
         distinct = pieces.dictionary.to_pylist()
         if self.known_bytes >= _CACHE_BYTES:
             self.known = {token.encode(): array("i", [id_]).tobytes() for token, id_ in self.tokenizer.added.items()}
@@ -127,6 +131,11 @@ class _Codec:
         ids = self.encode(texts)
         return to_structs(ids=ids, decoded=self.decode(ids))
 
+    def _pieces(self, texts: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray]:
+        parts = [split_pieces(strings(texts[part]), self.tokenizer) for part in text_slices(texts, _SPLIT_BYTES)]
+        counts = np.concatenate([np.diff(offsets) for _, offsets in parts])
+        return pa.concat_arrays([pieces for pieces, _ in parts]).dictionary_encode(), offsets_of(counts)
+
 
 def split_pieces(texts: list[str], tokenizer: Tokenizer) -> tuple[pa.BinaryArray, np.ndarray]:
     """The pieces that are encoded one by one, and each text's offset among them.

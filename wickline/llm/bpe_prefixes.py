@@ -7,6 +7,8 @@ prefix ends with, and following the last tokens back from the end gives the ids
 """
 
 import math
+from array import array
+from bisect import bisect_left
 from collections.abc import Callable, Iterator, Sequence
 from functools import partial
 from typing import Any
@@ -20,6 +22,8 @@ _REMEMBERED = 1_000_000
 class _Lazy(dict):
     """A table whose entries are worked out when they are first asked for."""
 
+    __slots__ = ("compute", "matches")
+
     def __init__(self, compute: Callable[[Any], Any]) -> None:
         self.compute = compute
 
@@ -38,11 +42,24 @@ class PrefixEncoder:
 
     def __init__(self, tokens: Sequence[bytes], merges: Sequence[Sequence[int]]) -> None:
         self.lengths = [len(token) for token in tokens]
-        self.ranks = {(left, right): rank for rank, (left, right, _) in enumerate(merges)}
-        self.origins = {merged: (rank, left, right) for rank, (left, right, merged) in enumerate(merges)}
-        self.ids = {token: id_ for id_, token in enumerate(tokens) if len(token) == 1 or id_ in self.origins}
-        self.beginnings = {token[:length] for token in self.ids for length in range(1, len(token) + 1)}
+        self.ranks: dict[int, int] = {}
+        # By token, the rank of the merge that forms it and its two halves; or -1, and twice the token itself.
+        self.formed_at = array("i", [-1]) * len(tokens)
+        self.lefts, self.rights = array("i", range(len(tokens))), array("i", range(len(tokens)))
+        for rank, merge in enumerate(merges):
+            left, right, merged = map(int, merge)
+            self.ranks[left << 32 | right] = rank
+            self.formed_at[merged], self.lefts[merged], self.rights[merged] = rank, left, right
+        self.ids = {token: id_ for id_, token in enumerate(tokens) if len(token) == 1 or self.formed_at[id_] >= 0}
+        self.in_order = sorted(self.ids)
+        self.states = _Lazy(self._state)
+        self.predecessors = _Lazy(lambda token: _Lazy(partial(self._may_follow, token)))
+        self.n_remembered = 0
+
+    def close(self) -> None:
+        """Free the automaton for good. It is full of cycles, which Python may leave uncollected for a long time."""
         self._forget()
+        del self.states, self.predecessors
 
     def encode_sorted(self, pieces: Sequence[bytes]) -> Iterator[list[int]]:
         """The ids of each piece. The prefixes that a piece shares with the one before it aren't solved again."""
@@ -76,21 +93,22 @@ class PrefixEncoder:
         Their merges are undone latest first. At each moment, the two tokens that touch must not have a merge that would
         have come sooner than the one just undone. Among equal ranks the leftmost comes first.
         """
-        while self.ranks.get((left, right), math.inf) >= before:
-            left_rank, _, left_end = self.origins.get(left, (-1, left, left))
-            right_rank, right_start, _ = self.origins.get(right, (-1, right, right))
+        while self.ranks.get(left << 32 | right, math.inf) >= before:
+            left_rank, right_rank = self.formed_at[left], self.formed_at[right]
             if left_rank > right_rank:
-                left, before = left_end, left_rank
+                left, before = self.rights[left], left_rank
             elif right_rank >= 0:
-                right, before = right_start, right_rank + 1
+                right, before = self.lefts[right], right_rank + 1
             else:
                 return True
         return False
 
     def _forget(self) -> None:
+        for state in self.states.values():
+            state.clear()
+        self.states.clear()
+        self.predecessors.clear()
         self.n_remembered = 0
-        self.states = _Lazy(self._state)
-        self.predecessors = _Lazy(lambda token: _Lazy(partial(self._may_follow, token)))
 
     def _state(self, suffix: bytes) -> _Lazy:
         state = _Lazy(partial(self._transition, suffix))
@@ -102,17 +120,21 @@ class PrefixEncoder:
     def _transition(self, suffix: bytes, byte: int) -> _Lazy:
         self.n_remembered += 1
         suffix += bytes([byte])
-        while suffix not in self.beginnings:
+        while not self._begins_token(suffix):
             suffix = suffix[1:]
         return self.states[suffix]
 
+    def _begins_token(self, start: bytes) -> bool:
+        place = bisect_left(self.in_order, start)
+        return place < len(self.in_order) and self.in_order[place].startswith(start)
+
     def _may_follow(self, token: int, previous: int) -> bool:
         self.n_remembered += 1
         return previous == _START or self.compatible(previous, token)
 
     def _can_form(self, token: int) -> bool:
         """Whether a token's own bytes encode to it. In a trained vocabulary they always do."""
-        if token not in self.origins:
+        rank, left, right = self.formed_at[token], self.lefts[token], self.rights[token]
+        if rank < 0:
             return True
-        rank, left, right = self.origins[token]
         return self.compatible(left, right, rank) and self._can_form(left) and self._can_form(right)
