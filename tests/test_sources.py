@@ -10,6 +10,7 @@ from tests.compare import assert_same
 from wickline.operators.candles import current_candles
 from wickline.plans import features, ingest
 from wickline.schemas import RAW_FIELDS
+from wickline.session import task_count
 from wickline.settings import BLOCK_ROWS, Labeling
 from wickline.sources.csv_files import write_files
 from wickline.sources.raw_csv import list_raw_files
@@ -190,3 +191,29 @@ def test_wrong_schemas_are_refused(spark, workspace, tmp_path):
     features.build_processed(workspace, current_candles(candles))
     with pytest.raises(ValueError, match="future_return_3"):
         features.build_labeled(Workspace(spark, workspace.root, Labeling(horizon=3)))
+
+
+def test_a_stage_lists_many_series_per_task(spark, workspace):
+    stored = landing(spark, *[market.series([1.0], f"S{number}") for number in range(task_count(spark) + 40)])
+    workspace.bars.replace(stored)
+    context, settings = spark.sparkContext, spark.conf.getAll
+    context.setLocalProperty("spark.jobGroup.id", workspace.root)
+    try:
+        rows = workspace.bars.read()
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    assert_same(rows, stored.select(*RAW_FIELDS))
+    tracker = context.statusTracker()
+    (job,) = tracker.getJobIdsForGroup(workspace.root)
+    assert [tracker.getStageInfo(stage).numTasks for stage in tracker.getJobInfo(job).stageIds] == [task_count(spark)]
+    assert spark.conf.getAll == settings
+
+
+def test_a_new_stage_appears_whole_or_not_at_all(spark, workspace):
+    stored = landing(spark, market.series([1.0, 2.0]), market.series([3.0], "BBB")).select(*RAW_FIELDS)
+    failing = stored.repartition(2).where("IF(close + rand() < 3, true, raise_error('lost'))")
+    with pytest.raises(Exception, match="lost"):
+        workspace.bars.replace(failing, clustered=True)
+    assert not Path(workspace.bars.path).exists()
+    workspace.bars.replace(stored)
+    assert_same(workspace.bars.read(), stored)
