@@ -1,5 +1,6 @@
 """Reading responses and files, and what stages and keyed tables promise about replacing and resuming."""
 
+import struct
 from dataclasses import replace
 from pathlib import Path
 
@@ -217,3 +218,12 @@ def test_a_new_stage_appears_whole_or_not_at_all(spark, workspace):
     assert not Path(workspace.bars.path).exists()
     workspace.bars.replace(stored)
     assert_same(workspace.bars.read(), stored)
+
+
+def test_a_short_series_is_one_file_whose_damage_is_noticed(spark, workspace):
+    workspace.bars.replace(landing(spark, market.series([1 / 7])))
+    (file,) = Path(workspace.bars.path).glob("symbol=AAA/*/*")
+    # Made-up damage: one stored price is changed in place.
+    file.write_bytes(file.read_bytes().replace(struct.pack("<d", 1 / 7), struct.pack("<d", 1 / 9), 1))
+    with pytest.raises(Exception, match="CRC|FAILED_READ_FILE"):
+        workspace.bars.read().collect()
