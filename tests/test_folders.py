@@ -1,10 +1,31 @@
 """Tables with a folder per key hold the same, whether they were written new or over an earlier table."""
 
+from pathlib import Path
+
+import pyarrow.parquet as pq
 import pytest
 
+from tests import market
+from tests.compare import assert_same
+from wickline.schemas import RAW_FIELDS
 from wickline.sources.folders import replace_folders
 
 
+def test_a_new_stage_is_written_by_arrow_in_the_folders_that_spark_replaces(spark, workspace, configure):
+    configure("spark.sql.execution.arrow.maxRecordsPerBatch", 2)
+    configure("spark.sql.session.timeZone", "Asia/Tokyo")
+    symbols = "AAA", "007", "", *market.AWKWARD
+    candles = [candle for symbol in symbols for candle in market.series([1 / 3, None, 2.0, 3.0, 4.0], symbol)]
+    stored = market.table(spark, "candles", candles).select(*RAW_FIELDS)
+    workspace.bars.replace(stored)
+    files = list(Path(workspace.bars.path).glob("*/*/*"))
+    assert len(files) == len(set(symbols))
+    assert all("arrow" in pq.read_metadata(file).created_by for file in files)
+    assert_same(workspace.bars.read(), stored)
+    workspace.bars.replace(stored)
+    assert_same(workspace.bars.read(), stored)
+
+
 @pytest.mark.parametrize(
     ("file_format", "values"),
     [("text", "concat('é', id) AS line"), ("json", "struct(id / 3 AS share, int(NULL) AS none) AS a, int(NULL) AS b")],
