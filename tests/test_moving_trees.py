@@ -2,10 +2,14 @@
 
 from dataclasses import replace
 
+import numpy as np
 import pytest
 
 from tests import market
 from tests.compare import assert_same
+from wickline.kernels.fitting import fit_trees
+from wickline.kernels.trees import Trees, pack
+from wickline.operators import experiments
 from wickline.operators.labels import labeled_rows
 from wickline.plans.train import held_out_predictions, train_models
 from wickline.session import materialize
@@ -26,3 +30,25 @@ def test_trees_can_be_saved_without_a_checkpoint(workspace, labeled, monkeypatch
     training = train_models(workspace, labeled, recipes=SMALL, keep_trees=False)
     assert stored and "nodes" not in stored
     assert_same(held_out_predictions(workspace, training), expected)
+
+
+@pytest.mark.parametrize("recipe", SMALL.values(), ids=SMALL)
+def test_packed_trees_give_the_very_same_scores(recipe):
+    values = np.random.default_rng(0).normal(size=(300, 6))
+    trees = fit_trees(values[:200], np.arange(200) % 3, recipe)
+    values[::7, 2] = np.nan
+    np.testing.assert_array_equal(Trees(pack(trees)).class_scores(values), Trees(trees).class_scores(values))
+
+
+def test_walking_forward_moves_its_forests_as_bytes_and_predicts_the_same(labeled, monkeypatch):
+    kinds, score, fit = [], experiments.score_candles, experiments.fit_bundles
+
+    def scoring(rows, bundles, features):
+        kinds.append(dict(bundles.trees.dtypes)["nodes"])
+        return score(rows, bundles, features)
+
+    monkeypatch.setattr(experiments, "score_candles", scoring)
+    packed = experiments.walk_forward(labeled, recipe=SMALL["rf"])
+    assert kinds == ["binary"]
+    monkeypatch.setattr(experiments, "fit_bundles", lambda *arguments, packed: fit(*arguments))
+    assert_same(packed, experiments.walk_forward(labeled, recipe=SMALL["rf"]))
