@@ -1,13 +1,17 @@
 """Only a series of several blocks has its closes read a second time."""
 
+from dataclasses import replace
+
 import pytest
 
+from tests import market
 from tests.compare import assert_same
 from wickline.functions.indicators import forward_targets, sma
 from wickline.kernels.averages import Ema
 from wickline.operators.blocks import of_divided_series
 from wickline.operators.indicators import with_indicators
-from wickline.settings import BLOCK_ROWS, BROADCAST_ROWS
+from wickline.plans.train import train_for_serving
+from wickline.settings import BLOCK_ROWS, BROADCAST_ROWS, RECIPES
 
 
 @pytest.mark.parametrize(("block_rows", "bound", "n_read_again"), [(16, 1, 40), (16, 0, 45), (64, 1, 0)])
@@ -21,3 +25,12 @@ def test_short_series_are_spared_and_all_get_the_same_indicators(spark, configur
     source, indicators = rows.union(rows), (sma(3), Ema(5), forward_targets(2))
     assert of_divided_series(rows, source).count() == n_read_again
     assert_same(with_indicators(rows, *indicators, source=source), with_indicators(rows, *indicators))
+
+
+def test_retraining_for_serving_saves_the_same_trees_from_a_named_source(spark, workspace, configure):
+    configure(BLOCK_ROWS.key, 64)
+    candles, saved = market.table(spark, "candles", market.series(market.walk(150))), []
+    for source in (None, candles):
+        train_for_serving(workspace, candles, recipes={"rf": replace(RECIPES["rf"], size=2)}, source=source)
+        saved.append(sorted(workspace.bundles.load().trees.select("tree_id", "nodes.feature_pos").collect()))
+    assert len(saved[0]) == 2 and saved[0] == saved[1]
