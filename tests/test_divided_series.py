@@ -8,9 +8,10 @@ from tests import market
 from tests.compare import assert_same
 from wickline.functions.indicators import forward_targets, sma
 from wickline.kernels.averages import Ema
-from wickline.operators.blocks import of_divided_series
+from wickline.operators.blocks import borrowed_rows, of_divided_series
 from wickline.operators.indicators import with_indicators
 from wickline.plans.train import train_for_serving
+from wickline.queries.inputs import labeled_table
 from wickline.settings import BLOCK_ROWS, BROADCAST_ROWS, RECIPES
 
 
@@ -34,3 +35,16 @@ def test_retraining_for_serving_saves_the_same_trees_from_a_named_source(spark,
         train_for_serving(workspace, candles, recipes={"rf": replace(RECIPES["rf"], size=2)}, source=source)
         saved.append(sorted(workspace.bundles.load().trees.select("tree_id", "nodes.feature_pos").collect()))
     assert len(saved[0]) == 2 and saved[0] == saved[1]
+
+
+def test_labeled_rows_for_training_take_no_second_pass_over_a_short_series(spark, tmp_path, monkeypatch):
+    read_again = []
+
+    def borrowing(closes, behind, ahead):
+        read_again.append(closes.count())
+        return borrowed_rows(closes, behind, ahead)
+
+    monkeypatch.setattr("wickline.operators.indicators.borrowed_rows", borrowing)
+    data = market.write_tables(tmp_path, candles=market.series(market.walk(60)))
+    assert labeled_table(spark, data, timeframe="4h").count() == 5
+    assert read_again == [0]
