@@ -82,7 +82,8 @@ def features_serving(spark: SparkSession, data_dir: str) -> DataFrame:
 def features_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     """The processed stage built from all stored candles."""
     workspace = Workspace.scratch(spark)
-    build_processed(workspace, current_candles(read_checked_table(spark, data_dir, "candles")))
+    landing = read_checked_table(spark, data_dir, "candles")
+    build_processed(workspace, current_candles(landing), source=landing)
     return workspace.processed.read()
 
 
